@@ -1,0 +1,125 @@
+"""What a piece of English says about a report: the patient, the reporter, the place and the time.
+
+The phrases are matched by Spark's regular expressions, so a table of any size can be read.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from carelake.functions.text import fill_in
+
+# Everyday words for the values that reports hold.
+SEX_WORDS = {"F": "females?|wom[ae]n|girls?|lady|ladies", "M": "males?|m[ae]n|boys?"}
+REPORTER_WORDS = {
+    "physician": "physicians?|doctors?",
+    "pharmacist": "pharmacists?",
+    "lawyer": "lawyers?|attorneys?",
+    "consumer or non-health professional": "consumers?|non-health professionals?",
+    "other health professional": "(?<!non-)health professionals?|nurses?",
+}
+KIND_WORDS = {"initial": "initial", "follow-up": "follow[- ]?ups?"}
+COUNTRY_WORDS = {
+    "AU": "Australia",
+    "BR": "Brazil",
+    "CA": "Canada",
+    "CN": "China",
+    "DE": "Germany",
+    "ES": "Spain",
+    "FR": "France",
+    "GB": "Britain|the United Kingdom|the UK",
+    "IN": "India",
+    "IT": "Italy",
+    "JP": "Japan",
+    "KR": "South Korea",
+    "NL": "the Netherlands",
+    "US": "the United States|the USA?",
+}
+
+
+@dataclass(frozen=True)
+class Criterion:
+    """A test on the adverse-event mart, whose value is read from a text.
+
+    The value is what ``pattern`` captures, or the key of ``words`` whose words follow ``lead``. A
+    text that names several keys, as a comparison of men and women does, sets no value.
+    """
+
+    test: str
+    wording: str
+    pattern: str | None = None
+    words: Mapping[str, str] = field(default_factory=dict)
+    lead: str = ""
+
+    def value(self, text: Column) -> Column:
+        """The value that ``text`` states; null if it states none."""
+        readings = []
+        if self.pattern:
+            readings.append(F.get(F.regexp_extract_all(text, F.lit(self.pattern)), 0))
+        if self.words:
+            named = [
+                F.when(text.rlike(rf"(?i)\b{self.lead}(?:{words})\b"), key)
+                for key, words in self.words.items()
+            ]
+            readings.append(F.regexp_substr(F.concat_ws("|", *named), F.lit(r"\A[^|]+\z")))
+        return F.coalesce(*readings)
+
+    def sql(self, value: Column) -> Column:
+        """The test as SQL text. Patterns capture only letters and digits, so quoting is safe."""
+        return fill_in(f"{self.test} '{{}}'", value)
+
+
+CRITERIA = {
+    "sex": Criterion("patient_sex =", "sex {}", words=SEX_WORDS),
+    "age": Criterion(
+        "int(patient_age_years) =",
+        "aged {}",
+        r"(?i)\b(?:aged\s+|(?=\d{1,3}[- ]year[- ]old))(\d{1,3})\b",
+    ),
+    "age_over": Criterion("patient_age_years >", "over {}", r"(?i)\b(?:over|older\s+than)\s+(\d{1,3})\b"),
+    "age_under": Criterion(
+        "patient_age_years <",
+        "under {}",
+        r"(?i)\b(?:under|younger\s+than)\s+(\d{1,3})\b",
+        {"18": "child|children"},
+    ),
+    "age_known": Criterion(
+        "nvl2(patient_age_years, 'known', 'unknown') =", "age {}", words={"unknown": r"unknown\s+age"}
+    ),
+    "reporter": Criterion("reporter_occupation =", "reporter {}", words=REPORTER_WORDS),
+    "occurred_in": Criterion(
+        "occurrence_country =", "occurred in {}", r"\b(?i:in)\s+([A-Z]{2})\b", COUNTRY_WORDS, r"in\s+"
+    ),
+    "sent_from": Criterion(
+        "reporter_country =", "submitted from {}", r"\b(?i:from)\s+([A-Z]{2})\b", COUNTRY_WORDS, r"from\s+"
+    ),
+    "kind": Criterion(
+        "decode(is_initial_report, true, 'initial', false, 'follow-up') =", "{} report", words=KIND_WORDS
+    ),
+    "quarter": Criterion("report_quarter =", "Q{}", r"\b[qQ]([1-4])\b"),
+    "year": Criterion("report_year =", "year {}", r"\b(20\d\d)\b"),
+}
+
+
+def stated_criteria(text: Column) -> Column:
+    """A struct with the value that ``text`` states for each criterion."""
+    return F.struct(*[criterion.value(text).alias(name) for name, criterion in CRITERIA.items()])
+
+
+def describe(stated: str) -> Column:
+    """The criteria in the struct column ``stated``, in words; empty if there are none."""
+    phrases = (fill_in(c.wording, F.col(stated)[name]) for name, c in CRITERIA.items())
+    return F.concat_ws(", ", *phrases)
+
+
+def as_sql(stated: str) -> Column:
+    """The same criteria as the text of a WHERE clause; empty if there are none."""
+    return F.concat_ws(" AND ", *(c.sql(F.col(stated)[name]) for name, c in CRITERIA.items()))
+
+
+def are_met(stated: str) -> Column:
+    """Whether the report in a row meets all criteria in that row's struct column ``stated``."""
+    tests = (f"({stated}.{name} IS NULL OR {c.test} {stated}.{name})" for name, c in CRITERIA.items())
+    return F.expr(f"coalesce({' AND '.join(tests)}, false)")
