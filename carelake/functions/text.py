@@ -1,4 +1,4 @@
-"""Words and sentences."""
+"""Expressions on text."""
 
 import string
 
@@ -11,11 +11,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def words(text: Column) -> Column:
-    """The runs of ASCII letters and digits in a text, lower-cased, repeats included."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z0-9]++"), 0)
-
-
 def fill_in(template: str, *values: Column) -> Column:
     """Put values in place of a template's ``{}``; null if any of them is null.
 

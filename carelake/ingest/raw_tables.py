@@ -42,8 +42,7 @@ def load_time(moment: datetime | None = None) -> Column:
 
 def row_hash(layout: RawLayout) -> Column:
     """The MD5 of a row's source values, joined by ``|``, which identifies its content."""
-    values = ", ".join(f"coalesce(`{name}`, '{layout.null_token}')" for name in layout.columns)
-    return F.expr(f"md5(concat_ws('|', {values}))")
+    return F.md5(F.array_join(F.array(*layout.columns), "|", layout.null_token))
 
 
 def with_lineage(records: DataFrame, layout: RawLayout, loaded_at: Column) -> DataFrame:

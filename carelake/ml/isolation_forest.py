@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import uniform_draw
-from carelake.operators.ranking import top_per_key
 from carelake.session import literal_rows
 
 TREE_SCHEMA = "tree int, feature array<int>, threshold array<double>, path_length array<double>"
@@ -55,14 +54,14 @@ class IsolationForest:
         sample_size = min(settings.max_samples, total)
         height = max(1, math.ceil(math.log2(sample_size)))
 
-        def grow(key: tuple[int], sample: pd.DataFrame) -> pd.DataFrame:
-            random = np.random.default_rng([settings.seed, *key])
-            tree = _grow_tree(sample[list(features)].to_numpy(), height, random)
+        def grow(key: tuple[int], offered: pd.DataFrame) -> pd.DataFrame:
+            sample = offered.nsmallest(sample_size, "draw")[list(features)].to_numpy()
+            tree = _grow_tree(sample, height, np.random.default_rng([settings.seed, *key]))
             return pd.DataFrame([(*key, *tree)])
 
-        samples = _tree_samples(points, features, total, settings)
-        trees = samples.groupBy("tree").applyInPandas(grow, TREE_SCHEMA)
-        return cls._from_trees(trees)
+        tasks = min(settings.n_estimators, points.sparkSession.sparkContext.defaultParallelism)
+        candidates = _tree_candidates(points, features, total, settings).repartition(tasks, "tree")
+        return cls._from_trees(candidates.groupBy("tree").applyInPandas(grow, TREE_SCHEMA))
 
     def isolation_score(self, features: Sequence[str]) -> Column:
         """From 0 to 1, higher for a more unusual row; null if one of its features is null."""
@@ -115,10 +114,10 @@ def expected_path_length(size: int) -> float:
     return 2 * (math.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size
 
 
-def _tree_samples(
+def _tree_candidates(
     points: DataFrame, features: Sequence[str], total: int, settings: ForestSettings
 ) -> DataFrame:
-    """For each ``tree``, ``max_samples`` rows drawn without replacement.
+    """For each ``tree``, about twice ``max_samples`` random rows, in the random order ``draw``.
 
     One pass thins the data to a pool that is large enough for all trees. A point enters the pool in
     proportion to its copies, rounded at random; hashing whole rows would take all or none of them.
@@ -131,12 +130,14 @@ def _tree_samples(
         *[F.col(name).cast("double") for name in features],
         F.explode(F.sequence(F.lit(1), entries)).alias("entry"),
     )
-    candidates = (
-        pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    # Each entry is offered to a run of trees, which is longer the smaller the pool is.
+    offers = min(trees, math.ceil(OVERDRAW * trees * settings.max_samples / pool_size))
+    first_tree = F.floor(uniform_draw("first tree", seed, "entry", *features) * trees).cast("int")
+    return (
+        pool.withColumn("offer", F.explode(F.sequence(first_tree, first_tree + offers - 1)))
+        .withColumn("tree", F.col("offer") % trees)
         .withColumn("draw", uniform_draw("tree sample", seed, "tree", "entry", *features))
-        .where(F.col("draw") < OVERDRAW * settings.max_samples / pool_size)
     )
-    return top_per_key(candidates, ["tree"], ["draw"], settings.max_samples)
 
 
 def _grow_tree(

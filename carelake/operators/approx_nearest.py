@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.distances import as_lists, as_matrix, squared_distances
 from carelake.functions.numeric import random_rank, uniform_draw
 from carelake.operators.joins import broadcast_if_small
-from carelake.operators.nearest import as_matrix, exact_nearest, smallest_per_row, squared_distances
+from carelake.operators.nearest import exact_nearest, smallest_per_row
 from carelake.operators.ranking import top_per_key
 from carelake.operators.reshape import count_by
 from carelake.session import materialize
@@ -137,8 +138,7 @@ def _with_cells(items: DataFrame, total: int, settings: SearchSettings, seed: in
             nearest = _nearest_rows(points, shared.value, per_vector)
             sides = (points @ planes)[:, None, :] > centre_heights[nearest]
             cells = (nearest << bits) + sides @ (1 << np.arange(bits))
-            lists = pa.FixedSizeListArray.from_arrays(cells.ravel(), per_vector)
-            yield batch.append_column("cells", lists.cast(pa.list_(pa.int64())))
+            yield batch.append_column("cells", as_lists(cells))
 
     return items.mapInArrow(assign, f"{items.schema.toDDL()}, cells array<bigint>")
 

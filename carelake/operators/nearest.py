@@ -6,7 +6,7 @@ then merges those short lists. The metric decides what a vector is.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
+from carelake.functions.distances import Metric, positions_in
 from carelake.operators.joins import fits_broadcast
 from carelake.operators.ranking import top_per_key
 from carelake.session import materialize
 
-type Metric = Callable[[pa.ListArray, pa.ListArray], np.ndarray]
-
 QUERIES_PER_BLOCK = 256
 QUERIES_PER_TILE = 20_000
 ITEMS_PER_TILE = 20_000
@@ -54,7 +53,7 @@ def exact_nearest(
         .add("distance", DoubleType())
     )
 
-    def rounded_metric(query_vectors: pa.ListArray, item_vectors: pa.ListArray) -> np.ndarray:
+    def rounded_metric(query_vectors: pa.Array, item_vectors: pa.Array) -> np.ndarray:
         distances = metric(query_vectors, item_vectors)
         return distances if places is None else np.floor(distances * 10**places + 0.5) / 10**places
 
@@ -78,26 +77,6 @@ def exact_nearest(
     return best.select("query_id", "position", "item_id", "distance")
 
 
-def squared_distances(queries: pa.ListArray, items: pa.ListArray) -> np.ndarray:
-    """The metric for dense vectors of one length: squared Euclidean distance, in doubles."""
-    points = as_matrix(items)
-    return np.stack([np.square(points - query).sum(axis=1) for query in as_matrix(queries)])
-
-
-def word_count_distances(queries: pa.ListArray, items: pa.ListArray) -> np.ndarray:
-    """The metric for lists of words: the squared distance of their counts, scaled to length 1."""
-    vocabulary = pc.unique(queries.flatten())
-    shared_words = vocabulary.filter(pc.is_in(vocabulary, items.flatten()))
-    products = _word_counts(queries, shared_words) @ _word_counts(items, shared_words).T
-    lengths = np.sqrt(np.outer(_squared_lengths(queries), _squared_lengths(items)))
-    return 2 - 2 * products / np.maximum(lengths, 1)
-
-
-def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Equally long vectors as the rows of a matrix of doubles."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
-
-
 def smallest_per_row(distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each row's ``k`` smallest finite entries, the leftmost among equals.
 
@@ -139,32 +118,10 @@ def _best_matches(
 def _excluded(wanted: pa.Array, offered: pa.ChunkedArray) -> np.ndarray:
     """For each query and item, whether the query wants a value that the item does not have."""
     values = pc.unique(wanted).drop_null()
-    wanted_code, offered_code = _codes(wanted, values)[:, None], _codes(offered, values)
+    wanted_code, offered_code = positions_in(wanted, values)[:, None], positions_in(offered, values)
     return (wanted_code >= 0) & (wanted_code != offered_code)
 
 
-def _codes(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
-    return pc.index_in(values, known).fill_null(-1).to_numpy()
-
-
-def _owners(texts: pa.ListArray) -> np.ndarray:
-    return np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
-
-
-def _word_counts(texts: pa.ListArray, vocabulary: pa.Array) -> np.ndarray:
-    word = _codes(texts.flatten(), vocabulary)
-    cells = (_owners(texts) * len(vocabulary) + word)[word >= 0]
-    counts = np.bincount(cells, minlength=len(texts) * len(vocabulary))
-    return counts.reshape(len(texts), len(vocabulary)).astype(float)
-
-
-def _squared_lengths(texts: pa.ListArray) -> np.ndarray:
-    encoded = texts.flatten().dictionary_encode()
-    width = max(len(encoded.dictionary), 1)
-    cells, counts = np.unique(_owners(texts) * width + encoded.indices.to_numpy(), return_counts=True)
-    return np.bincount(cells // width, weights=counts**2, minlength=len(texts))
-
-
 def _tiles(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Copy both sides so that each group of queries meets each group of items in one ``tile``."""
     query_groups = max(1, math.ceil(queries.count() / QUERIES_PER_TILE))

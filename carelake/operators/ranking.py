@@ -16,13 +16,12 @@ def top_per_key(rows: DataFrame, keys: Columns, order: Columns, k: int) -> DataF
     Spark applies a limit on ``row_number`` before the shuffle as well as after it, so a hot key
     sends at most ``k`` rows from each input partition.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
+    return rows.withColumn("position", _rank_within(keys, order)).where(F.col("position") <= k)
 
 
 def first_per_key(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """Remove repeats: keep the first row of each key. Hot keys shrink as in ``top_per_key``."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = _rank_within(keys, order)
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -68,3 +67,8 @@ def with_running_total(
 def with_position(rows: DataFrame, order: Columns) -> DataFrame:
     """Number all rows from 1, without gaps, in a bigint column ``position``."""
     return with_running_total(rows, order, F.lit(1), "position")
+
+
+def _rank_within(keys: Columns, order: Columns) -> Column:
+    """The keys' hash goes first: Spark sorts fast by a row's first eight bytes, which ids share."""
+    return F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))

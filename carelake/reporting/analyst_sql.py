@@ -37,6 +37,7 @@ def expose_reporting_views(marts: Mapping[str, DataFrame]) -> None:
 
 def run_analyst_query(spark: SparkSession, sql: str, max_rows: int = MAX_ROWS) -> DataFrame:
     """Check and run a query. Its result, never its input, is cut to ``max_rows``."""
+    sql = sql.rstrip("; \t\r\n")
     check_query(spark, sql)
     try:
         return spark.sql(sql).limit(max_rows)
@@ -47,8 +48,7 @@ def run_analyst_query(spark: SparkSession, sql: str, max_rows: int = MAX_ROWS) -
 def check_query(spark: SparkSession, sql: str) -> None:
     """Raise ``QueryRefused`` unless ``sql`` is a single query that reads only reporting views."""
     try:
-        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql.rstrip("; \t\r\n"))
-        spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+        plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(sql)
     except ParseException as error:
         raise QueryRefused("Only a single read-only query is accepted") from error
     _check_sources(plan, frozenset(REPORTING_VIEWS))

@@ -1,11 +1,11 @@
-"""What a piece of English says about a report: the patient, the reporter, the place and the time.
-
-The phrases are matched by Spark's regular expressions, so a table of any size can be read.
-"""
+"""What a piece of English says about a report: its patient, reporter, place and time."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +16,9 @@ SEX_WORDS = {"F": "females?|wom[ae]n|girls?|lady|ladies", "M": "males?|m[ae]n|bo
 REPORTER_WORDS = {
     "physician": "physicians?|doctors?",
     "pharmacist": "pharmacists?",
+    "other health professional": "health professionals?|nurses?",
     "lawyer": "lawyers?|attorneys?",
     "consumer or non-health professional": "consumers?|non-health professionals?",
-    "other health professional": "(?<!non-)health professionals?|nurses?",
 }
 KIND_WORDS = {"initial": "initial", "follow-up": "follow[- ]?ups?"}
 COUNTRY_WORDS = {
@@ -41,71 +41,67 @@ COUNTRY_WORDS = {
 
 @dataclass(frozen=True)
 class Criterion:
-    """A test on the adverse-event mart, whose value is read from a text.
+    """A test on the adverse-event mart, as SQL that lacks its right side, and how to read that.
 
-    The value is what ``pattern`` captures, or the key of ``words`` whose words follow ``lead``. A
-    text that names several keys, as a comparison of men and women does, sets no value.
+    The value is what ``pattern`` captures, or the key of ``words`` whose words occur. Either has
+    to follow ``lead``.
     """
 
     test: str
     wording: str
-    pattern: str | None = None
-    words: Mapping[str, str] = field(default_factory=dict)
     lead: str = ""
+    pattern: str = "(?!)"
+    words: Mapping[str, str] = field(default_factory=dict)
 
-    def value(self, text: Column) -> Column:
-        """The value that ``text`` states; null if it states none."""
-        readings = []
-        if self.pattern:
-            readings.append(F.get(F.regexp_extract_all(text, F.lit(self.pattern)), 0))
-        if self.words:
-            named = [
-                F.when(text.rlike(rf"(?i)\b{self.lead}(?:{words})\b"), key)
-                for key, words in self.words.items()
-            ]
-            readings.append(F.regexp_substr(F.concat_ws("|", *named), F.lit(r"\A[^|]+\z")))
-        return F.coalesce(*readings)
+    def read(self, text: str) -> str | None:
+        """The value that ``text`` states. Naming several, as a comparison does, states none."""
+        keys = list(self.words)
+        values = {
+            match[1] or keys[match.lastindex - 2] for match in self._expression.finditer(text)
+        }
+        return values.pop() if len(values) == 1 else None
 
-    def sql(self, value: Column) -> Column:
-        """The test as SQL text. Patterns capture only letters and digits, so quoting is safe."""
-        return fill_in(f"{self.test} '{{}}'", value)
+    @cached_property
+    def _expression(self) -> re.Pattern:
+        choices = [f"({self.pattern})", *(f"((?i:{words}))" for words in self.words.values())]
+        return re.compile(rf"\b(?i:{self.lead})(?:{'|'.join(choices)})\b", re.ASCII)
 
 
+AGE = r"\d{1,3}"
 CRITERIA = {
     "sex": Criterion("patient_sex =", "sex {}", words=SEX_WORDS),
-    "age": Criterion(
-        "int(patient_age_years) =",
-        "aged {}",
-        r"(?i)\b(?:aged\s+|(?=\d{1,3}[- ]year[- ]old))(\d{1,3})\b",
-    ),
-    "age_over": Criterion("patient_age_years >", "over {}", r"(?i)\b(?:over|older\s+than)\s+(\d{1,3})\b"),
-    "age_under": Criterion(
-        "patient_age_years <",
-        "under {}",
-        r"(?i)\b(?:under|younger\s+than)\s+(\d{1,3})\b",
-        {"18": "child|children"},
+    "age": Criterion("int(patient_age_years) =", "aged {}", r"aged\s+|(?=\d+.years?.old)", AGE),
+    "age_over": Criterion("patient_age_years >", "over {}", r"(?:over|older\s+than)\s+", AGE),
+    "age_under": Criterion("patient_age_years <", "under {}", r"(?:under|younger\s+than)\s+", AGE),
+    "age_band": Criterion(
+        "patient_age_years <", "under {}", words={"18": "child|children|infants? or children"}
     ),
     "age_known": Criterion(
-        "nvl2(patient_age_years, 'known', 'unknown') =", "age {}", words={"unknown": r"unknown\s+age"}
+        "nvl2(patient_age_years, 'known', 'unknown') =", "age {}", words={"unknown": "unknown age"}
     ),
     "reporter": Criterion("reporter_occupation =", "reporter {}", words=REPORTER_WORDS),
-    "occurred_in": Criterion(
-        "occurrence_country =", "occurred in {}", r"\b(?i:in)\s+([A-Z]{2})\b", COUNTRY_WORDS, r"in\s+"
-    ),
-    "sent_from": Criterion(
-        "reporter_country =", "submitted from {}", r"\b(?i:from)\s+([A-Z]{2})\b", COUNTRY_WORDS, r"from\s+"
+    "occurred_in": Criterion("occurrence_country =", "in {}", r"in\s+", "[A-Z]{2}", COUNTRY_WORDS),
+    "sent_from": Criterion("reporter_country =", "from {}", r"from\s+", "[A-Z]{2}", COUNTRY_WORDS),
+    "sent_from_outside": Criterion(
+        "reporter_country !=", "from outside {}", r"outside\s+", "[A-Z]{2}", COUNTRY_WORDS
     ),
     "kind": Criterion(
-        "decode(is_initial_report, true, 'initial', false, 'follow-up') =", "{} report", words=KIND_WORDS
+        "decode(is_initial_report, true, 'initial', false, 'follow-up') =", "{}", words=KIND_WORDS
     ),
-    "quarter": Criterion("report_quarter =", "Q{}", r"\b[qQ]([1-4])\b"),
-    "year": Criterion("report_year =", "year {}", r"\b(20\d\d)\b"),
+    "quarter": Criterion("report_quarter =", "Q{}", "q", "[1-4]"),
+    "year": Criterion("report_year =", "year {}", pattern=r"20\d\d"),
 }
 
 
+def read_criteria(texts: pd.Series) -> pd.DataFrame:
+    """One row per text and one column per criterion, with the value that the text states."""
+    readings = {name: texts.map(c.read, na_action="ignore") for name, c in CRITERIA.items()}
+    return pd.DataFrame(readings, dtype=object)
+
+
 def stated_criteria(text: Column) -> Column:
-    """A struct with the value that ``text`` states for each criterion."""
-    return F.struct(*[criterion.value(text).alias(name) for name, criterion in CRITERIA.items()])
+    """``read_criteria`` as a struct column."""
+    return F.pandas_udf(read_criteria, ", ".join(f"{name} string" for name in CRITERIA))(text)
 
 
 def describe(stated: str) -> Column:
@@ -115,11 +111,15 @@ def describe(stated: str) -> Column:
 
 
 def as_sql(stated: str) -> Column:
-    """The same criteria as the text of a WHERE clause; empty if there are none."""
-    return F.concat_ws(" AND ", *(c.sql(F.col(stated)[name]) for name, c in CRITERIA.items()))
+    """The same criteria as the text of a WHERE clause. No value can contain a quote."""
+    tests = (fill_in(f"{c.test} '{{}}'", F.col(stated)[name]) for name, c in CRITERIA.items())
+    return F.concat_ws(" AND ", *tests)
 
 
 def are_met(stated: str) -> Column:
     """Whether the report in a row meets all criteria in that row's struct column ``stated``."""
-    tests = (f"({stated}.{name} IS NULL OR {c.test} {stated}.{name})" for name, c in CRITERIA.items())
+    tests = (
+        f"({stated}.{name} IS NULL OR {criterion.test} {stated}.{name})"
+        for name, criterion in CRITERIA.items()
+    )
     return F.expr(f"coalesce({' AND '.join(tests)}, false)")

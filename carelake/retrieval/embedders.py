@@ -1,73 +1,68 @@
 """Ways to turn text into something that can be searched by distance."""
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.text import words
-from carelake.operators.nearest import Metric, squared_distances, word_count_distances
+from carelake.functions.distances import Metric, as_lists, squared_distances, word_count_distances
+from carelake.functions.word_counts import WordCounts
 
 type EncodeBatch = Callable[[Sequence[str]], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Embedder:
-    """``embed`` adds ``embedding`` to rows that have a ``text``, and ``metric`` compares two.
+    """``embed`` prepares rows that have a ``text``; ``metric`` then compares their ``column``.
 
     A store remembers the ``name``, so that it is never searched with another embedder.
     """
 
     name: str
     embed: Callable[[DataFrame], DataFrame]
+    column: str = "embedding"
     metric: Metric = squared_distances
 
 
 def word_counts() -> Embedder:
-    """Exact lexical search: a text is kept as its words, which are a sparse vector of counts."""
-    return Embedder(
-        "word counts",
-        lambda rows: rows.withColumn("embedding", words(F.col("text"))),
-        word_count_distances,
-    )
+    """Exact lexical search. A text is the shortest form of its word counts, so it is kept as is."""
+    return Embedder("word counts", lambda rows: rows, "text", word_count_distances)
 
 
-def hashed_words(dimensions: int = 256) -> Embedder:
+def hashed_words(dimensions: int = 128) -> Embedder:
     """Word counts hashed into dense vectors of length 1 (Weinberger et al., ICML 2009)."""
 
-    def embed(rows: DataFrame) -> DataFrame:
-        counter = HashingTF(numFeatures=dimensions, inputCol="_words", outputCol="_counts")
-        scaler = Normalizer(inputCol="_counts", outputCol="_unit")
-        vectors = scaler.transform(counter.transform(rows.withColumn("_words", words(F.col("text")))))
-        embedding = vector_to_array(F.col("_unit"), "float32")
-        return vectors.select(*rows.columns, embedding.alias("embedding"))
+    def encode(texts: Sequence[str]) -> np.ndarray:
+        counts = WordCounts.of(pa.array(texts))
+        hashes = [zlib.crc32(word.encode()) for word in counts.vocabulary.to_pylist()]
+        return counts.dense(np.array(hashes, dtype=np.int64) % dimensions, dimensions)
 
-    return Embedder(f"words hashed to {dimensions}", embed)
+    return from_model(f"words hashed to {dimensions}", lambda: encode, batch_size=4096)
 
 
 def from_model(name: str, load_model: Callable[[], EncodeBatch], batch_size: int = 256) -> Embedder:
     """Embed with any model that maps a batch of texts to a matrix, such as a sentence encoder.
 
-    ``load_model`` runs once in each task. Equal texts in an Arrow batch are encoded only once,
-    which saves most of the work on templated documents. Vectors are scaled to length 1.
+    ``load_model`` runs once in each task. Equal texts in an Arrow batch are encoded only once, and
+    the vectors are scaled to length 1.
     """
 
-    def encode_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = load_model()
         for texts in batches:
-            text_no, distinct = pd.factorize(texts)
-            starts = range(0, len(distinct), batch_size)
-            vectors = np.vstack([encode(list(distinct[at : at + batch_size])) for at in starts])
+            distinct = texts.dictionary_encode()
+            parts = batched(distinct.dictionary.to_pylist(), batch_size)
+            vectors = np.vstack([encode(part) for part in parts])
             lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
             units = (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)
-            yield pd.Series(list(units[text_no]))
+            yield as_lists(units[distinct.indices.to_numpy()])
 
     def embed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("embedding", F.pandas_udf(encode_all, "array<float>")("text"))
+        return rows.withColumn("embedding", F.arrow_udf(encode_all, "array<float>")("text"))
 
     return Embedder(name, embed)

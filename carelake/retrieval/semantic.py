@@ -1,27 +1,27 @@
 """Embedders under which a text lies near its paraphrases, not only near texts with its words."""
 
 import hashlib
+import string
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.sql import SparkSession
 
-from carelake.retrieval.criteria import CRITERIA
+from carelake.retrieval.criteria import CRITERIA, read_criteria
 from carelake.retrieval.embedders import Embedder, EncodeBatch, from_model
 
 MODEL_SETTING = "spark.carelake.sentenceModel"
 MODEL_FILES = ("model.onnx", "tokenizer.json")
 MAX_MODEL_BYTES = 2**30
 
-# The concepts of a report and how many dimensions each gets; a country code gets two times 26.
+# The values of each concept that have a dimension of their own.
 CONCEPT_VALUES = {
-    "sex": list(CRITERIA["sex"].words),
-    "age_known": list(CRITERIA["age_known"].words),
-    "reporter": list(CRITERIA["reporter"].words),
-    "kind": list(CRITERIA["kind"].words),
+    **{name: list(CRITERIA[name].words) for name in ("sex", "age_known", "reporter", "kind")},
     "quarter": list("1234"),
 }
+# The age that a word suggests where no age is given.
 TYPICAL_AGE = {
     "infants?|bab(?:y|ies)|newborns?": 0,
     "child|children|boys?|girls?": 8,
@@ -60,37 +60,30 @@ def report_concepts() -> Embedder:
     Synonyms meet (woman and female, doctor and physician, Germany and DE), and close ages lie
     close together. It knows nothing beyond the fields of a report.
     """
+    return from_model("report concepts", lambda: _encode_concepts, batch_size=4096)
 
-    def embed(rows: DataFrame) -> DataFrame:
-        described = rows.withColumn("_text", F.col("text")).withColumn("text", _concepts(F.col("text")))
-        embedded = from_model("concepts", lambda: _encode_concepts).embed(described)
-        return embedded.withColumn("text", F.col("_text")).drop("_text")
 
-    return Embedder("report concepts", embed)
-
-
-def _concepts(text: Column) -> Column:
-    """The age, the year, both countries and the ``CONCEPT_VALUES`` of a text, joined by ``|``."""
-    implied_ages = [F.when(text.rlike(rf"(?i)\b(?:{w})\b"), str(age)) for w, age in TYPICAL_AGE.items()]
-    age = F.coalesce(CRITERIA["age"].value(text), *implied_ages)
-    others = [CRITERIA[name].value(text) for name in ("year", "occurred_in", "sent_from", *CONCEPT_VALUES)]
-    return F.array_join(F.array(age, *others), "|", null_replacement="")
-
-
-def _encode_concepts(descriptions: Sequence[str]) -> np.ndarray:
+def _encode_concepts(batch: Sequence[str]) -> np.ndarray:
     """Each stated concept adds a part of length 1. A constant keeps a text without any off zero."""
-    age, year, occurred_in, sent_from, *others = np.array([d.split("|") for d in descriptions]).T
-    years = np.where(age == "", "inf", age).astype(float)
-    closeness = np.exp(-np.square((years[:, None] - AGE_ANCHORS) / AGE_SPREAD) / 2) / np.pi**0.25
-    last_digit = np.char.endswith(year[:, None], list("0123456789"))
-    parts = [np.full((len(age), 1), 0.1), closeness, last_digit]
-    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    for country in (occurred_in[:, None], sent_from[:, None]):
-        parts += [np.char.startswith(country, letters) / 2**0.5, np.char.endswith(country, letters) / 2**0.5]
-    parts += [stated[:, None] == values for stated, values in zip(others, CONCEPT_VALUES.values())]
+    texts = pd.Series(batch)
+    stated = read_criteria(texts).astype("string")
+    age = stated["age"].astype("Float64")
+    for words, typical_age in TYPICAL_AGE.items():
+        age[age.isna() & texts.str.contains(rf"(?i)\b(?:{words})\b")] = typical_age
+    gaps = (age.to_numpy(float, na_value=np.inf)[:, None] - AGE_ANCHORS) / AGE_SPREAD
+    parts = [np.full((len(texts), 1), 0.1), (np.exp(-(gaps**2) / 2) / np.pi**0.25).round(4)]
+    parts += [_one_hot(stated[name], values) for name, values in CONCEPT_VALUES.items()]
+    # A year is told by its last digit, and a country by its two letters.
+    parts.append(_one_hot(stated["year"].str[-1], string.digits))
+    for country, letter in product(("occurred_in", "sent_from"), (0, 1)):
+        parts.append(_one_hot(stated[country].str[letter], string.ascii_uppercase) / np.sqrt(2))
     return np.hstack(parts)
 
 
+def _one_hot(stated: pd.Series, values: Sequence[str]) -> np.ndarray:
+    return stated.to_numpy(str, na_value="")[:, None] == list(values)
+
+
 def _load_encoder(weights: bytes, vocabulary: str) -> EncodeBatch:
     try:
         import onnxruntime

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.text import words
+from carelake.functions.word_counts import WORD_CHARACTERS
 from carelake.operators.nearest import exact_nearest
 from carelake.retrieval.documents import embedding_cost
 from carelake.retrieval.embedders import Embedder, hashed_words
@@ -30,9 +30,14 @@ class VectorStore:
         return any(b.label == self.embedder.name and b.row_count for b in self.table.batches())
 
     def build(self, documents: DataFrame, force: bool = False) -> DataFrame:
-        """Embed and store the documents, unless the store is built already. Returns the store."""
+        """Embed and store the documents, unless the store is built already. Returns the store.
+
+        Most reports share their text with many others. Storing equal texts side by side means that
+        a text is embedded, and later compared with a question, about once instead of per report.
+        """
         if force or not self.is_built():
-            self.table.replace(self.embedder.embed(documents), label=self.embedder.name)
+            by_text = documents.hint("rebalance", "text").sortWithinPartitions(F.xxhash64("text"))
+            self.table.replace(self.embedder.embed(by_text), label=self.embedder.name)
             log.info("Embedded the reports: %s", embedding_cost(self.read()).first().asDict())
         return self.read()
 
@@ -60,8 +65,10 @@ def similar_reports(
     The search is exact. Where a question sets one of the columns ``filters``, only documents with
     that value are candidates. A question without words has no hits.
     """
-    texts = questions.withColumnRenamed("question", "text").where(F.size(words(F.col("text"))) > 0)
-    queries = embedder.embed(texts).withColumnsRenamed({"question_id": "query_id", "embedding": "vector"})
-    items = embedded.withColumnsRenamed({"report_id": "item_id", "embedding": "vector"})
+    worded = questions.where(F.col("question").rlike(f"[{WORD_CHARACTERS}]"))
+    queries = embedder.embed(worded.withColumnRenamed("question", "text")).withColumnsRenamed(
+        {"question_id": "query_id", embedder.column: "vector"}
+    )
+    items = embedded.withColumnsRenamed({"report_id": "item_id", embedder.column: "vector"})
     hits = exact_nearest(queries, items, embedder.metric, k, filters)
     return hits.toDF("question_id", "position", "report_id", "distance")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.distances import squared_distances
 from carelake.operators.approx_nearest import DEFAULT_SETTINGS, SearchSettings, approx_nearest
-from carelake.operators.nearest import exact_nearest, squared_distances
+from carelake.operators.nearest import exact_nearest
 
 DIMENSIONS = 64
 NEIGHBOURS = 5

@@ -13,20 +13,23 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # On small data most time goes into building and compiling plans. These three let one JVM reuse
+    # compiled code, and stop PySpark from recording the call site of every expression.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
     """Start a session on this machine, sized for development and tests."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("carelake")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("carelake")
+    return builder.config(map=LOCAL_SETTINGS | {"spark.driver.memory": memory}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,9 +60,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Return a few rows as a local relation, which Spark reads without any Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 

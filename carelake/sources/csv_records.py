@@ -8,8 +8,6 @@ The readers give one row per record: the file's columns other than ``content``,
 values, and ``rejection``, which is null unless the record has the wrong number of fields.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +27,13 @@ def records_by_name(files: DataFrame, layout: RawLayout) -> DataFrame:
 
     A column that a file lacks is null, and columns that the layout lacks are dropped.
     """
-    blocks = _blocks(files).withColumn("_positions", _header_positions(layout))
-    records = _records(blocks, F.size("header"))
-    positions = [f"_positions[{index}]" for index in range(len(layout.columns))]
-    return _with_values(records, layout, positions).drop("_positions")
+    return _as_columns(_blocks(files), layout, _header_positions(layout), F.size("header"))
 
 
 def records_by_position(files: DataFrame, layout: RawLayout) -> DataFrame:
     """Fill the layout's columns in order. The first record is skipped whatever it says."""
-    records = _records(_blocks(files), F.lit(len(layout.columns)))
-    return _with_values(records, layout, range(len(layout.columns)))
+    width = len(layout.columns)
+    return _as_columns(_blocks(files), layout, F.lit(list(range(width))), F.lit(width))
 
 
 def records_as_fields(files: DataFrame, expected_fields: Column | None = None) -> DataFrame:
@@ -54,30 +49,22 @@ def records_as_fields(files: DataFrame, expected_fields: Column | None = None) -
 def first_records(files: DataFrame, layout: RawLayout, count: int) -> DataFrame:
     """The first ``count`` good records of each file, by header name and numbered from 1.
 
-    Each file is cut off after those records, so the rest of it is neither split nor shuffled.
+    Matching stops after those records, so the rest of a file is neither split nor shuffled.
     """
-    header = F.regexp_extract("content", RECORD, 0)
-    commas = F.size(_fields(header)) - 1
+    commas = F.size(_fields(F.regexp_extract("content", RECORD, 0))) - 1
     good = rf"(?!{LINE_END}){FIELD}(?:,{FIELD}){{%1$d}}+{LINE_END}"
     other_line = rf"(?!{good})(?:{RECORD})?+\r?\n"
-    header_and_records = F.format_string(rf"\A(?:(?:{other_line})*+{good}){{0,{count + 1}}}+", commas)
-    heads = files.withColumn("content", F.regexp_substr("content", header_and_records))
-    blocks = _split(heads).withColumns(
-        {
-            "_block": F.filter("_records", lambda text: F.size(_fields(text)) == F.size("header")),
-            "_block_no": F.lit(0),
-            "_positions": _header_positions(layout),
-        }
-    )
-    positions = [f"_positions[{index}]" for index in range(len(layout.columns))]
-    records = _with_values(_records(blocks, F.size("header")), layout, positions)
-    return records.drop("_positions", "_records", "rejection")
+    wanted = F.format_string(rf"\A(?:(?:{other_line})*+{good}){{0,{count + 1}}}+", commas)
+    heads = _split(files.withColumn("content", F.regexp_substr("content", wanted)))
+    good_records = F.filter("_records", lambda text: F.size(_fields(text)) == F.size("header"))
+    blocks = heads.withColumns({"_block": good_records, "_block_no": F.lit(0)}).drop("_records")
+    return _as_columns(blocks, layout, _header_positions(layout), F.size("header"))
 
 
 def _split(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the normalized ``header`` and the texts of the other records."""
-    lines = files.withColumn("_records", F.regexp_extract_all("content", F.lit(RECORD), 0))
-    return lines.drop("content").withColumns(
+    texts = files.withColumn("_records", F.regexp_extract_all("content", F.lit(RECORD), 0))
+    return texts.drop("content").withColumns(
         {
             "header": F.transform(_fields(F.get("_records", 0)), _normalized_name),
             "_records": F.slice("_records", 2, F.size("_records")),
@@ -99,14 +86,16 @@ def _blocks(files: DataFrame) -> DataFrame:
 
 def _records(blocks: DataFrame, expected_fields: Column) -> DataFrame:
     field_count, expected = F.size("fields"), F.col("_expected")
+    reason = F.when(field_count < expected, "too_few_fields").otherwise("too_many_fields")
     rejection = F.struct(
         "record_no",
         expected.alias("expected_fields"),
         field_count.alias("field_count"),
-        F.when(field_count < expected, "too_few_fields").otherwise("too_many_fields").alias("reason"),
+        reason.alias("reason"),
         F.col("_text").alias("record_text"),
     )
     record_no = F.col("_block_no").cast("bigint") * RECORDS_PER_BLOCK + F.col("_offset") + 1
+    # A plain explode would add a filter for empty blocks, which parses the file a second time.
     return (
         blocks.withColumn("_expected", expected_fields)
         .select("*", F.posexplode_outer("_block").alias("_offset", "_text"))
@@ -117,37 +106,41 @@ def _records(blocks: DataFrame, expected_fields: Column) -> DataFrame:
     )
 
 
-def _with_values(records: DataFrame, layout: RawLayout, positions: Sequence[int | str]) -> DataFrame:
-    values = [
-        f"nullif(get(fields, {position}), '') AS `{column}`"
-        for column, position in zip(layout.columns, positions, strict=True)
-    ]
-    return records.selectExpr("*", *values).drop("header", "fields")
+def _as_columns(
+    blocks: DataFrame, layout: RawLayout, positions: Column, expected_fields: Column
+) -> DataFrame:
+    """Take each column of the layout from the field at its position. Empty fields are null."""
+    values = F.transform("_positions", lambda at: F.nullif(F.get("fields", at), F.lit("")))
+    columns = [f"get(_values, {index}) AS `{name}`" for index, name in enumerate(layout.columns)]
+    return (
+        _records(blocks.withColumn("_positions", positions), expected_fields)
+        .withColumn("_values", values)
+        .selectExpr("*", *columns)
+        .drop("header", "fields", "_positions", "_values")
+    )
 
 
 def _header_positions(layout: RawLayout) -> Column:
     """For each column of the layout, its index in the header, or -1."""
-    header = F.col("header")
-    for column, name in layout.header_names.items():
-        header = F.transform(header, _renamer(name, column))
-    return F.transform(
-        F.lit(list(layout.columns)), lambda column: F.array_position(header, column).cast("int") - 1
-    )
 
+    def position(column: str) -> str:
+        names = (column, layout.header_names.get(column, column))
+        found = ", ".join(f"array_position(header, '{name}')" for name in names)
+        return f"int(greatest({found})) - 1"
 
-def _renamer(old: str, new: str):
-    return lambda name: F.when(name == old, new).otherwise(name)
+    return F.expr(f"array({', '.join(map(position, layout.columns))})")
 
 
 def _fields(record: Column) -> Column:
     """A record's unquoted fields. Most records have no quotes and need only a split."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
-    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
+    unquoted = F.transform(as_written, _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _normalized_name(name: Column) -> Column:

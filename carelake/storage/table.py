@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.functions.calendar import as_utc, utc_now
+from carelake.session import literal_rows
 from carelake.storage.filesystem import MetadataFolder
 
 ROWS = "rows"
@@ -143,7 +144,7 @@ class Table:
         """Read one part of those ``batches`` that have it."""
         paths = [self.part_path(batch.folder, part) for batch in batches if part in batch.parts]
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def location(self) -> str:

@@ -13,7 +13,8 @@ def dedup_by_content(raw: DataFrame, layout: RawLayout) -> DataFrame:
     """One row per distinct content, with the lineage of its first load and its ``copies``.
 
     The values are compared, not the row hash, which may be missing and cannot tell null from its
-    stand-in text. Copies are combined before the shuffle, however many there are.
+    stand-in text; the hash among the grouping keys only speeds up sorting. Copies are combined
+    before the shuffle, however many there are.
     """
     lineage_with_nulls_last = F.struct(
         "_loaded_at",
@@ -23,7 +24,7 @@ def dedup_by_content(raw: DataFrame, layout: RawLayout) -> DataFrame:
         "_row_hash",
     )
     return (
-        raw.groupBy(*layout.columns)
+        raw.groupBy(F.xxhash64(*layout.columns), *layout.columns)
         .agg(F.min(lineage_with_nulls_last).alias("first_load"), F.count("*").alias("copies"))
         .select(*layout.columns, *[f"first_load.{name}" for name in LINEAGE_COLUMNS], "copies")
     )

@@ -89,6 +89,7 @@ stg_payments = StagingModel(
 # Overlapping pages deliver a report more than once; the earliest load counts. All rows of a load
 # share their time, so the hash and then the values themselves make the choice repeatable.
 FIRST_DELIVERY_ORDER = ("_loaded_at", "_row_hash", *schemas.RAW_REPORTS.columns, "_source_file")
+REPORT_ID = casts.blank_to_null("primaryid")
 
 stg_reports = StagingModel(
     "stg_reports",
@@ -121,7 +122,7 @@ stg_reports = StagingModel(
         text("occurrence_country", "occr_country"),
     ),
     repeat_rank=(
-        f"row_number() OVER (PARTITION BY {casts.blank_to_null('primaryid')} "
+        f"row_number() OVER (PARTITION BY xxhash64({REPORT_ID}), {REPORT_ID} "
         f"ORDER BY {', '.join(f'{column} NULLS LAST' for column in FIRST_DELIVERY_ORDER)})"
     ),
 )
