@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from carelake.functions.word_counts import WordCounts
 
-type Metric = Callable[[pa.Array, pa.Array], np.ndarray]
+Metric = Callable[[pa.Array, pa.Array], np.ndarray]
 
 
 def squared_distances(queries: pa.ListArray, items: pa.ListArray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.storage.lake import Lake
 from carelake.storage.versioned import VersionedTable
 
-type SchemaChanges = Mapping[int, Callable[[VersionedTable], None]]
+SchemaChanges = Mapping[int, Callable[[VersionedTable], None]]
 
 FIRST_SCHEMA = "report_id string, drug_name string, reaction string, event_date string, age_years bigint"
 

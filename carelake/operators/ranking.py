@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.session import materialize
 
-type Columns = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, k: int) -> DataFrame:

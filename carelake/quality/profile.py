@@ -21,7 +21,7 @@ from carelake.session import run_concurrently
 from carelake.sources.tables import RawTables
 from carelake.storage.lake import Lake
 
-type ColumnsByTable = Mapping[RawLayout, Sequence[str]]
+ColumnsByTable = Mapping[RawLayout, Sequence[str]]
 
 # The columns whose nulls are counted after each load.
 WATCHED_COLUMNS: ColumnsByTable = {

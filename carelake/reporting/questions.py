@@ -21,7 +21,7 @@ from carelake.session import literal_rows, materialize, run_concurrently
 from carelake.storage.lake import Lake
 from carelake.warehouse.models import REPORTING_VIEWS
 
-type SqlWriter = Callable[[DataFrame], DataFrame]
+SqlWriter = Callable[[DataFrame], DataFrame]
 
 STATEMENTS_PER_WRITE = 256
 RESULT_SCHEMA = "sql string, status string, detail string, result array<string>"

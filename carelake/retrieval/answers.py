@@ -14,7 +14,7 @@ from carelake.retrieval.documents import report_text
 from carelake.retrieval.store import HITS_PER_QUESTION, QUESTION_FILTERS, VectorStore
 from carelake.session import materialize
 
-type LanguageModel = Callable[[], Callable[[Sequence[str]], Sequence[str]]]
+LanguageModel = Callable[[], Callable[[Sequence[str]], Sequence[str]]]
 
 INSTRUCTIONS = (
     "Use nothing but the reports below, give the id of each report that you rely on, and say so "

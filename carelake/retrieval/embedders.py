@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake.functions.distances import Metric, as_lists, squared_distances, word_count_distances
 from carelake.functions.word_counts import WordCounts
 
-type EncodeBatch = Callable[[Sequence[str]], np.ndarray]
+EncodeBatch = Callable[[Sequence[str]], np.ndarray]
 
 
 @dataclass(frozen=True)

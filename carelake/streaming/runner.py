@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from carelake.storage.lake import Lake
 
-type BatchWriter = Callable[[DataFrame, str], None]
+BatchWriter = Callable[[DataFrame, str], None]
 
 
 def process_available(
