@@ -63,7 +63,8 @@ def compact_date_between(value: Column, first: Column, last: Column) -> Column:
 
 def canonical_quarter(label: Column) -> Column:
     """Turn labels such as ``24Q4`` into ``2024q4``; null for anything that is not a quarter."""
-    return F.when(label.rlike(rf"\A{QUARTER_LABEL}\z"), F.lpad(F.translate(label, "Q", "q"), 6, "20"))
+    is_quarter = label.rlike(rf"\A{QUARTER_LABEL}\z")
+    return F.when(is_quarter, F.lpad(F.translate(label, "Q", "q"), 6, "20"))
 
 
 def quarter_bounds(quarter: Column) -> tuple[Column, Column]:

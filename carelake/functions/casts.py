@@ -38,7 +38,8 @@ def safe_int(value: str) -> str:
 def safe_double(value: str) -> str:
     """A finite double; null for junk and overflow."""
     number = f"try_cast({value} AS double)"
-    return f"CASE WHEN {value} RLIKE r'{NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
+    is_finite = f"abs({number}) < double('inf')"
+    return f"CASE WHEN {value} RLIKE r'{NUMBER}' AND {is_finite} THEN {number} END"
 
 
 def month_day_year_date(value: str) -> str:

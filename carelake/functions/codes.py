@@ -4,7 +4,8 @@ from collections.abc import Mapping
 
 from carelake.functions.casts import safe_decimal
 
-# The code lists of the reports: patient sex, reporter occupation and the unit of the age.
+# The code lists of the reports: patient sex, reporter occupation, and how many of each age unit
+# (decades, years, months, weeks, days) make a year.
 SEXES = {"1": "M", "2": "F", "0": "U"}
 OCCUPATIONS = {
     "1": "physician",
@@ -14,7 +15,12 @@ OCCUPATIONS = {
     "5": "consumer or non-health professional",
     "6": "other",
 }
-AGE_UNIT_TO_YEARS = {"800": "* 10", "801": "* 1", "802": "/ 12", "803": "/ 52", "804": "/ 365"}
+AGE_UNITS_PER_YEAR = {"800": 0.1, "801": 1, "802": 12, "803": 52, "804": 365}
+# The European Union, with Iceland, Norway, Switzerland and the United Kingdom.
+EUROPEAN_COUNTRIES = tuple(
+    "AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LT LU LV MT NL NO PL PT RO SE SI "
+    "SK".split()
+)
 
 
 def decode_sex(code: str) -> str:
@@ -34,13 +40,9 @@ def reported_measure(value: str) -> str:
 
 def age_in_years(age: str, unit: str) -> str:
     """An age given in decades, years, months, weeks or days as years; null for another unit."""
-    cases = " ".join(
-        f"WHEN '{code}' THEN {reported_measure(age)} {conversion}"
-        for code, conversion in AGE_UNIT_TO_YEARS.items()
-    )
-    return f"CAST(CASE {unit} {cases} END AS decimal(18, 6))"
+    return f"CAST({reported_measure(age)} / {_decode(unit, AGE_UNITS_PER_YEAR)} AS decimal(18, 6))"
 
 
-def _decode(code: str, labels: Mapping[str, str]) -> str:
-    cases = " ".join(f"WHEN '{known}' THEN '{label}'" for known, label in labels.items())
+def _decode(code: str, meanings: Mapping[str, str | float]) -> str:
+    cases = " ".join(f"WHEN {known!r} THEN {meaning!r}" for known, meaning in meanings.items())
     return f"CASE {code} {cases} END"

@@ -15,7 +15,8 @@ def indicator(condition: Column) -> Column:
 
 def safe_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two counts, rounded half away from zero; null for a zero denominator."""
-    return F.try_divide(numerator.cast("decimal(19, 0)"), denominator).cast(f"decimal(18, {places})")
+    quotient = F.try_divide(numerator.cast("decimal(19, 0)"), denominator)
+    return quotient.cast(f"decimal(18, {places})")
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
@@ -40,18 +41,15 @@ def decimal_mean(column: str, scale: int) -> Column:
     return F.try_divide((F.sum(column) * 10**scale).cast("double"), F.count(column) * units)
 
 
-def sum_to_cents(amount: Column) -> Column:
-    """Aggregate: the exact sum of very wide decimals, rounded once, half away from zero.
+def add_to_cents(cents: Column, fractions: Column) -> Column:
+    """Add a decimal of many places to one of two, and round once, half away from zero.
 
-    Whole dollars and fractions are summed apart, since one 38-digit accumulator cannot hold both
-    a large total and all the decimal places.
+    Their exact sum can need more than 38 digits, so it is never formed.
     """
-    dollars = F.sum(amount.cast("bigint").cast("decimal(20, 0)"))
-    fractions = F.sum(amount % 1)
-    cents = F.floor(fractions, 2)
-    total, remainder = dollars + cents, (fractions - cents) * 200
-    goes_up = (remainder > 1) | ((remainder == 1) & (total >= 0))
-    return (total + indicator(goes_up) * F.expr("0.01")).cast("decimal(38, 2)")
+    carried = F.floor(fractions, 2)
+    total, rest = cents + carried, (fractions - carried) * 200
+    goes_up = (rest > 1) | ((rest == 1) & (total >= 0))
+    return (total + indicator(goes_up) * F.lit(Decimal("0.01"))).cast("decimal(38, 2)")
 
 
 def random_rank(purpose: str, seed: int, *keys: Column | str) -> Column:

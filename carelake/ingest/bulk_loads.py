@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from carelake.functions.calendar import timestamp_literal
 from carelake.ingest.landing import land_files
-from carelake.ingest.raw_tables import RawTableLoader, load_time
+from carelake.ingest.lineage import load_time
+from carelake.ingest.raw_tables import RawTableLoader
 from carelake.operators.reshape import union_tagged
 from carelake.schemas import RAW_PAYMENTS, RAW_REPORTS
 from carelake.session import run_concurrently
@@ -18,19 +19,25 @@ from carelake.sources.report_pages import report_records
 from carelake.storage.lake import Lake
 
 
-def append_payment_files(lake: Lake, files: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def append_payment_files(
+    lake: Lake, files: DataFrame, loaded_at: datetime | None = None
+) -> DataFrame:
     """Append payment CSV files, taking their columns by position."""
     parse = partial(records_by_position, layout=RAW_PAYMENTS)
     return RawTableLoader(lake, RAW_PAYMENTS).append_new_files(files, parse, load_time(loaded_at))
 
 
-def append_report_files(lake: Lake, files: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def append_report_files(
+    lake: Lake, files: DataFrame, loaded_at: datetime | None = None
+) -> DataFrame:
     """Append report CSV files, matching their columns by header name."""
     parse = partial(records_by_name, layout=RAW_REPORTS)
     return RawTableLoader(lake, RAW_REPORTS).append_new_files(files, parse, load_time(loaded_at))
 
 
-def append_report_pages(lake: Lake, pages: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def append_report_pages(
+    lake: Lake, pages: DataFrame, loaded_at: datetime | None = None
+) -> DataFrame:
     """Append the reports of JSON API pages, of any quarter."""
     loader = RawTableLoader(lake, RAW_REPORTS)
     return loader.append_new_files(pages, report_records, load_time(loaded_at))
@@ -52,8 +59,9 @@ def daily_ingest(lake: Lake, files: DataFrame, run_date: date) -> DataFrame:
         return folder, DAILY_LOADS[folder](lake, landed.where(has_arrived))
 
     outcomes = union_tagged(dict(run_concurrently(lake.spark, ingest, DAILY_LOADS)), "folder")
-    lake.table("ingest", "load_report").append(outcomes.withColumn("run_date", F.lit(run_date)))
-    return outcomes
+    report = lake.table("ingest", "load_report")
+    report.append(outcomes.withColumn("run_date", F.lit(run_date)))
+    return report.read_last_batch()
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.calendar import Quarter
-from carelake.ingest.raw_tables import LoadSummary, RawTableLoader, load_time
+from carelake.ingest.lineage import load_time
+from carelake.ingest.raw_tables import LoadSummary, RawTableLoader
+from carelake.operators.joins import broadcast_if_small
 from carelake.schemas import RAW_CONDITIONS, RAW_PATIENTS, RAW_PAYMENTS, RAW_REPORTS, RawLayout
-from carelake.session import materialize, run_concurrently
+from carelake.session import materialize_observing, run_concurrently
 from carelake.sources.catalog import resolve_download_urls
 from carelake.sources.csv_records import first_records, records_by_name
 from carelake.sources.files import EXPORT_ENCODING, decoded
@@ -35,21 +37,23 @@ def load_payments(
     loaded_at: datetime | None = None,
 ) -> PaymentLoadSummary:
     """Load the export that each catalog dataset currently names, under the dataset's id."""
-    datasets = materialize(resolve_download_urls(catalog, exports))
-    without_file = datasets.where(~F.col("is_fetched")).select("dataset_id", "download_url")
-    log.info("%d datasets have no file to load", without_file.count())
-
-    named = datasets.where("is_fetched").select("dataset_id", F.col("download_url").alias("path"))
-    records = (
-        records_by_name(decoded(exports.join(named, "path", "left_semi"), encoding), RAW_PAYMENTS)
-        .join(named, "path")
-        .withColumn("path", F.col("dataset_id"))
+    lacks_file = ~F.col("is_fetched")
+    datasets, seen = materialize_observing(
+        resolve_download_urls(catalog, exports), without_file=F.count_if(lacks_file)
     )
-    summary = _replace(lake, RAW_PAYMENTS, records, loaded_at)
+    log.info("%d datasets have no file to load", seen["without_file"])
+
+    named = datasets.where(~lacks_file).selectExpr("dataset_id", "download_url AS path")
+    files = exports.join(broadcast_if_small(named), "path")
+    texts = decoded(files.selectExpr("dataset_id AS path", "content"), encoding)
+    summary = replace_raw_table(lake, RAW_PAYMENTS, records_by_name(texts, RAW_PAYMENTS), loaded_at)
+    without_file = datasets.where(lacks_file).select("dataset_id", "download_url")
     return PaymentLoadSummary(summary.rows_loaded, summary.errors_seen, without_file)
 
 
-def preview_exports(exports: DataFrame, count: int = 5, encoding: str = EXPORT_ENCODING) -> DataFrame:
+def preview_exports(
+    exports: DataFrame, count: int = 5, encoding: str = EXPORT_ENCODING
+) -> DataFrame:
     """The first ``count`` good records of every export, to check a delivery before loading it."""
     return first_records(decoded(exports, encoding), RAW_PAYMENTS, count).select(
         "path", F.col("record_no").cast("int"), *RAW_PAYMENTS.columns
@@ -62,7 +66,7 @@ def load_reports(
     """Load the reports received in a quarter (``2024q4`` or ``24Q4``) from API pages."""
     in_quarter = Quarter.parse(quarter).holds(F.col("fda_dt"))
     records = report_records(pages).where(in_quarter | F.col("rejection").isNotNull())
-    return _replace(lake, RAW_REPORTS, records, loaded_at)
+    return replace_raw_table(lake, RAW_REPORTS, records, loaded_at)
 
 
 def load_patients_and_conditions(
@@ -78,14 +82,16 @@ def load_patients_and_conditions(
             raise FileNotFoundError(f"No file was delivered for {layout.name}")
 
     def load(layout: RawLayout) -> tuple[str, LoadSummary]:
-        return layout.name, _replace(lake, layout, records_by_name(files[layout], layout), loaded_at)
+        records = records_by_name(files[layout], layout)
+        return layout.name, replace_raw_table(lake, layout, records, loaded_at)
 
     return dict(run_concurrently(lake.spark, load, files))
 
 
-def _replace(
-    lake: Lake, layout: RawLayout, records: DataFrame, loaded_at: datetime | None
+def replace_raw_table(
+    lake: Lake, layout: RawLayout, records: DataFrame, loaded_at: datetime | None = None
 ) -> LoadSummary:
+    """Make the good ones of some parsed records a raw table's whole content."""
     summary = RawTableLoader(lake, layout).replace(records, load_time(loaded_at))
-    log.info("%s: loaded %d rows, skipped %d", layout.name, summary.rows_loaded, summary.errors_seen)
+    log.info("Loaded %s: %s", layout.name, summary)
     return summary

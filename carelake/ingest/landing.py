@@ -4,12 +4,13 @@ import json
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.ingest.raw_tables import new_files
 from carelake.operators.reshape import union_tagged
 from carelake.schemas import RawLayout
+from carelake.session import observing, shuffle_partitions
 from carelake.storage.filesystem import MetadataFolder
 from carelake.storage.lake import Lake
 
@@ -80,16 +81,15 @@ class DailyExtracts:
 
     def land(self, rows: DataFrame) -> None:
         """Write the source columns of ``rows`` under their ``run_date``, replacing those dates."""
-        delivery, seen = uuid.uuid4().hex, Observation()
-        # Rebalancing gives a small date one file and shares a huge one among several tasks.
-        (
-            rows.select(*self.layout.columns, "run_date")
-            .hint("rebalance", "run_date")
-            .observe(seen, F.array_join(F.collect_set(F.col("run_date").cast("string")), " ").alias("dates"))
-            .withColumn("delivery", F.lit(delivery))
-            .write.partitionBy("run_date", "delivery")
-            .save(self.path, mode="append", **self._options)
+        delivery = uuid.uuid4().hex
+        # Ranges give a small date one file, and cut a huge one along the input's own partitions.
+        by_date = rows.selectExpr(*self.layout.columns, "run_date").repartitionByRange(
+            shuffle_partitions(self.spark), "run_date", F.spark_partition_id()
         )
+        dates = F.array_join(F.collect_set("run_date").cast("array<string>"), " ")
+        observed, seen = observing(by_date, dates=dates)
+        writer = observed.withColumn("delivery", F.lit(delivery)).write
+        writer.partitionBy("run_date", "delivery").save(self.path, mode="append", **self._options)
         deliveries = self.deliveries() | dict.fromkeys(seen.get["dates"].split(), delivery)
         self._index.publish(f"{len(self._index.names()) + 1:010d}.json", json.dumps(deliveries))
 
@@ -109,7 +109,7 @@ class DailyExtracts:
         return records.drop("delivery")
 
     def volumes(self) -> DataFrame:
-        """Per run date, the records and the characters that are landed, to compare with the source."""
+        """Per run date, the records and characters that are landed, to hold against the source."""
         characters = F.length(F.concat_ws("", *self.layout.columns))
         return (
             self.read()

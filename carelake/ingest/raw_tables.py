@@ -6,15 +6,14 @@ They become visible together, so a retry after a stop neither loses nor doubles
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.calendar import timestamp_literal, utc_now
-from carelake.operators.joins import semi_join
+from carelake.ingest.lineage import with_lineage
+from carelake.operators.joins import KeySet
 from carelake.schemas import LINEAGE_COLUMNS, RawLayout
-from carelake.session import literal_rows, materialize
+from carelake.session import literal_rows, observing
 from carelake.storage.lake import Lake
 from carelake.storage.table import ROWS, Batch
 
@@ -35,34 +34,13 @@ class LoadSummary:
     errors_seen: int
 
 
-def load_time(moment: datetime | None = None) -> Column:
-    """The ``_loaded_at`` of a load: one UTC time in whole seconds, by default now."""
-    return timestamp_literal((moment or utc_now()).replace(microsecond=0))
-
-
-def row_hash(layout: RawLayout) -> Column:
-    """The MD5 of a row's source values, joined by ``|``, which identifies its content."""
-    return F.md5(F.array_join(F.array(*layout.columns), "|", layout.null_token))
-
-
-def with_lineage(records: DataFrame, layout: RawLayout, loaded_at: Column) -> DataFrame:
-    """Add when a record was loaded, from which ``path``, and the hash of its content."""
-    lineage = (loaded_at, F.col("path"), row_hash(layout))
-    return records.withColumns(dict(zip(LINEAGE_COLUMNS, lineage, strict=True)))
-
-
 def new_files(files: DataFrame, known: DataFrame) -> DataFrame | None:
     """The files whose path is not in ``known``; None if there are none.
 
-    Only names are compared. The earliest new arrival then becomes a scan filter, so that the
-    content of older files is not read again on every run.
+    Only names are compared, so no file's content is shuffled to find out that it is known.
     """
-    pending = materialize(files.select("path", "arrived_at").join(known, "path", "left_anti"))
-    earliest = pending.select(F.min("arrived_at")).first()[0]
-    if earliest is None:
-        return None
-    recent = files.where(F.col("arrived_at") >= timestamp_literal(earliest))
-    return semi_join(recent, pending, "path")
+    pending = KeySet.of(files.select("path").join(known, "path", "left_anti"), "path")
+    return pending.matching(files) if pending.count else None
 
 
 class RawTableLoader:
@@ -107,25 +85,19 @@ class RawTableLoader:
 
     def _write(self, records: DataFrame, loaded_at: Column) -> tuple[Batch, int]:
         """Store good and bad records in one pass, so that the files are parsed only once."""
-        folder, seen = self.table.new_folder(), Observation()
-        is_good = F.isnull("rejection")
-        stored = with_lineage(records, self.layout, loaded_at).select(
-            *self.layout.columns,
-            *LINEAGE_COLUMNS,
-            "rejection",
-            F.when(is_good, ROWS).otherwise(REJECTED).alias("part"),
-        )
-        counted = stored.observe(
-            seen, F.count_if(is_good).alias(ROWS), F.count_if(~is_good).alias(REJECTED)
+        folder, columns = self.table.new_folder(), (*self.layout.columns, *LINEAGE_COLUMNS)
+        part = f"if(rejection IS NULL, '{ROWS}', '{REJECTED}') AS part"
+        counted, seen = observing(
+            with_lineage(records, self.layout, loaded_at).selectExpr(*columns, "rejection", part),
+            good=F.count_if(F.isnull("rejection")),
+            bad=F.count("rejection"),
         )
         counted.write.partitionBy("part").parquet(self.table.batch_path(folder))
-        counts = seen.get
-        if not counts[ROWS]:
+        good, bad = seen.get["good"], seen.get["bad"]
+        if not good:
             nothing = literal_rows(records.sparkSession, [], self.layout.schema)
             nothing.write.parquet(self.table.part_path(folder, ROWS))
-        parts = (ROWS, REJECTED) if counts[REJECTED] else (ROWS,)
-        columns = (*self.layout.columns, *LINEAGE_COLUMNS)
-        return Batch(folder, counts[ROWS], columns, parts), counts[REJECTED]
+        return Batch(folder, good, columns, (ROWS, REJECTED) if bad else (ROWS,)), bad
 
     def _outcomes(self, files: DataFrame, batch: Batch) -> DataFrame:
         """Count what was really stored. Files without any record are reported too."""

@@ -10,7 +10,9 @@ from carelake.storage.versioned import VersionedTable
 
 SchemaChanges = Mapping[int, Callable[[VersionedTable], None]]
 
-FIRST_SCHEMA = "report_id string, drug_name string, reaction string, event_date string, age_years bigint"
+FIRST_SCHEMA = (
+    "report_id string, drug_name string, reaction string, event_date string, age_years bigint"
+)
 
 
 def add_serious_flag(table: VersionedTable) -> None:

@@ -1,11 +1,12 @@
-"""Flag unusual payments for audit. A flag means that a payment is rare, not that it is improper."""
+"""Flag unusual payments for audit. A flag says that a payment is rare, not that it is improper."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import indicator
@@ -14,8 +15,7 @@ from carelake.ml.tracking import RunLog, check_inputs, load_description, save_de
 from carelake.operators.quantiles import exact_quantile
 from carelake.operators.ranking import top_rows
 from carelake.operators.reshape import count_by
-from carelake.quality.profile import null_profile
-from carelake.session import materialize
+from carelake.session import materialize_observing, observing
 from carelake.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -50,16 +50,17 @@ class AnomalyModel:
         samples and the exact cutoff both come from those.
         """
         inputs = payments.select(*FEATURES)
-        points = materialize(count_by(inputs.dropna(), *FEATURES, name="copies"))
-        forest = IsolationForest.fit(points, FEATURES, settings)
-        if forest is None:
+        counted = count_by(inputs.dropna(), *FEATURES, name="copies")
+        points, seen = materialize_observing(counted, total=F.sum("copies"))
+        if not seen["total"]:
             return cls(dict(inputs.dtypes), None, None)
+        forest = IsolationForest.fit(points, FEATURES, seen["total"], settings)
         scored = points.withColumn("normality", -forest.isolation_score(FEATURES))
         cutoff = exact_quantile(scored, "normality", Fraction(str(flagged_share)), F.col("copies"))
         return cls(dict(inputs.dtypes), forest, float(cutoff))
 
-    def score(self, payments: DataFrame) -> DataFrame:
-        """Each payment's id, features, ``anomaly_score`` and ``anomaly_flag``, with no shuffle.
+    def score(self, payments: DataFrame, keep: Sequence[str] = ("payment_id",)) -> DataFrame:
+        """The columns to ``keep``, the features, ``anomaly_score`` and ``anomaly_flag``.
 
         Lower scores are more unusual and those below 0 are flagged. A null feature gives nulls.
         """
@@ -67,7 +68,7 @@ class AnomalyModel:
         score = F.lit(None).cast("double")
         if self.forest is not None:
             score = -self.forest.isolation_score(FEATURES) - self.cutoff
-        scored = payments.select("payment_id", *FEATURES, score.alias("anomaly_score"))
+        scored = payments.select(*keep, *FEATURES, score.alias("anomaly_score"))
         return scored.withColumn("anomaly_flag", (F.col("anomaly_score") < 0).cast("int"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -99,22 +100,22 @@ def detect_payment_anomalies(
     flagged_share: float = FLAGGED_SHARE,
     settings: ForestSettings = DEFAULT_SETTINGS,
 ) -> Detection:
-    """Fit and save a model, store every payment's score in ``ml/payment_scores``, and log the run."""
+    """Fit and save a model, store all scores in ``ml/payment_scores``, and log the run."""
     model = AnomalyModel.fit(payments, flagged_share, settings)
     runs = RunLog(lake)
     model_path = runs.new_model_path(EXPERIMENT)
     model.save(lake.spark, model_path)
 
+    null_counts = {f"null_{name}": F.count_if(F.isnull(name)) for name in FEATURES}
+    observed, seen = observing(model.score(payments), **_summary_figures(), **null_counts)
     table = lake.table("ml", "payment_scores")
-    table.replace(model.score(payments))
-    scored = table.read()
-    detection = Detection(scored, anomaly_summary(scored), most_unusual(scored))
+    table.replace(observed)
 
-    metrics = detection.summary.first().asDict() | dict(null_profile(scored, FEATURES).collect())
-    parameters = asdict(settings) | {"flagged_share": flagged_share, "features": ", ".join(FEATURES)}
-    runs.log_run(EXPERIMENT, parameters, metrics, model_path)
-    log.info("Scored the payments: %s", metrics)
-    return detection
+    parameters = asdict(settings) | {"flagged_share": flagged_share, "features": FEATURES}
+    runs.log_run(EXPERIMENT, parameters, seen.get, model_path)
+    log.info("Scored the payments: %s", seen.get)
+    scored = table.read()
+    return Detection(scored, anomaly_summary(scored), most_unusual(scored))
 
 
 def load_current_model(lake: Lake) -> AnomalyModel:
@@ -124,16 +125,22 @@ def load_current_model(lake: Lake) -> AnomalyModel:
 
 def anomaly_summary(scored: DataFrame) -> DataFrame:
     """One row: how many payments were scored and flagged, and how the scores are spread."""
-    scored_rows, flagged = F.count("anomaly_score"), F.count_if(F.col("anomaly_flag") == 1)
-    return scored.agg(
-        F.count("*").alias("payment_rows"),
-        F.count_if(F.isnull("payment_count")).alias("null_count_rows"),
-        F.count_if(F.isnull("is_foreign_recipient")).alias("null_foreign_rows"),
-        scored_rows.alias("scored_rows"),
-        flagged.alias("anomalies_detected"),
-        F.try_divide(flagged, scored_rows).alias("anomaly_rate"),
-        F.avg("anomaly_score").alias("mean_anomaly_score"),
-        F.min("anomaly_score").alias("min_anomaly_score"),
+    return scored.agg(*[figure.alias(name) for name, figure in _summary_figures().items()])
+
+
+def flag_rates(scored: DataFrame, *by: str) -> DataFrame:
+    """The payments and the dollars that are flagged in each group.
+
+    A rate near 1 marks a kind of payment that is rare as a whole, such as research grants. Its
+    flags say little about the single payment.
+    """
+    is_flagged = F.col("anomaly_flag") == 1
+    flagged_usd = F.sum(F.when(is_flagged, F.col("payment_amount_usd")).otherwise(0))
+    return scored.groupBy(*by).agg(
+        F.count("anomaly_flag").alias("scored_rows"),
+        F.count_if(is_flagged).alias("flagged_rows"),
+        F.avg("anomaly_flag").alias("flagged_rate"),
+        flagged_usd.cast("decimal(38, 2)").alias("flagged_usd"),
     )
 
 
@@ -149,6 +156,19 @@ def flag_by_amount(payments: DataFrame, flagged_share: float = FLAGGED_SHARE) ->
     cutoff = exact_quantile(amounts, "payment_amount_usd", 1 - Fraction(str(flagged_share))) or 0
     cutoff_usd = F.lit(Decimal(cutoff.numerator) / cutoff.denominator).cast("decimal(22, 4)")
     margin_usd = (cutoff_usd - F.col("payment_amount_usd")).cast("decimal(22, 4)")
-    return amounts.withColumns(
-        {"cutoff_usd": cutoff_usd, "margin_usd": margin_usd, "anomaly_flag": indicator(margin_usd < 0)}
-    )
+    with_margin = amounts.withColumns({"cutoff_usd": cutoff_usd, "margin_usd": margin_usd})
+    return with_margin.withColumn("anomaly_flag", indicator(F.col("margin_usd") < 0))
+
+
+def _summary_figures() -> dict[str, Column]:
+    scored_rows, flagged = F.count("anomaly_score"), F.count_if(F.col("anomaly_flag") == 1)
+    return {
+        "payment_rows": F.count("*"),
+        "null_count_rows": F.count_if(F.isnull("payment_count")),
+        "null_foreign_rows": F.count_if(F.isnull("is_foreign_recipient")),
+        "scored_rows": scored_rows,
+        "anomalies_detected": flagged,
+        "anomaly_rate": F.try_divide(flagged, scored_rows),
+        "mean_anomaly_score": F.avg("anomaly_score"),
+        "min_anomaly_score": F.min("anomaly_score"),
+    }

@@ -1,4 +1,4 @@
-"""Read the model's inputs from free-text patient descriptions. What is not stated stays missing."""
+"""Read the model's inputs from free-text descriptions. What is not stated stays missing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from carelake.ml.scoring import score_requests
 
 # A number that is neither part of a range ("70-80"), abbreviated ("35k") nor hedged ("over 5").
 NUMBER = (
-    r"(?<!\b(?:over|under|about|around|than|least|most|to|or) \$?)(?<![\w.$-])(?<!\d,)"
+    r"(?=[-$\d])(?<!\b(?:over|under|about|around|than|least|most|to|or) \$?)(?<![\w.$-])(?<!\d,)"
     r"(-?\$?-?(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)?+(?:e[+-]?\d++)?+)"
     r"(?![\w+]|[,-]\$?\d| (?:to|or) | (?:thousand|million)\b)"
 )
@@ -34,16 +34,21 @@ PHRASES = {
     "healthcare_expenses_usd": (rf"\b(?:expenses|medical\s+costs){LINK}{NUMBER}",),
 }
 MANY_DRUGS = r"(?:(?:multiple|many|several)\s+(?:medications|drugs)|polypharmacy)"
-DENIES_MANY_DRUGS = rf"\b(?:not?|without|never)\s+(?:\w+\s+)?{MANY_DRUGS}|{MANY_DRUGS}\s*[:=]\s*(?:no|0)\b"
-AFFIRMS_MANY_DRUGS = rf"\b(?:on|takes|taking|with|has)\s+{MANY_DRUGS}|{MANY_DRUGS}\s*[:=]\s*(?:yes|1)\b"
+DENIES_MANY_DRUGS = (
+    rf"(?i)(?:\b(?:not?|without|never)|n't)\s+(?:longer\s+)?(?:\w+\s+)?{MANY_DRUGS}"
+    rf"|{MANY_DRUGS}\s*[:=]\s*(?:no|0)\b"
+)
+AFFIRMS_MANY_DRUGS = (
+    rf"(?i)\b(?:on|takes|taking|with|has)\s+{MANY_DRUGS}|{MANY_DRUGS}\s*[:=]\s*(?:yes|1)\b"
+)
 
 
 def extract_inputs(descriptions: DataFrame) -> DataFrame:
     """Add the seven inputs that ``description`` states. Two different values count as none."""
     text = F.col("description")
     values = {name: _stated_number(text, phrases) for name, phrases in PHRASES.items()}
-    denies = text.rlike(f"(?i){DENIES_MANY_DRUGS}")
-    affirms = F.regexp_replace(text, f"(?i){DENIES_MANY_DRUGS}", "").rlike(f"(?i){AFFIRMS_MANY_DRUGS}")
+    denies = text.rlike(DENIES_MANY_DRUGS)
+    affirms = F.regexp_replace(text, DENIES_MANY_DRUGS, "").rlike(AFFIRMS_MANY_DRUGS)
     values["polypharmacy_flag"] = F.when(affirms != denies, affirms)
     return descriptions.withColumns(
         {name: values[name].try_cast(data_type) for name, data_type in INPUT_TYPES.items()}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.risk import expense_to_income_ratio
-from carelake.operators.joins import key_set
+from carelake.operators.joins import KeySet
 from carelake.operators.reshape import count_by
 from carelake.storage.keyed import KeyedTable
 from carelake.storage.lake import Lake
@@ -51,7 +51,8 @@ class FeatureTable:
         features = patient_features(patient_risk)
         bad_key = count_by(features, KEY).where(F.col(KEY).isNull() | (F.col("n") > 1)).first()
         if bad_key is not None:
-            raise ValueError(f"{KEY} must be set and unique, but {bad_key.n} rows have {bad_key[0]!r}")
+            value, count = bad_key
+            raise ValueError(f"{KEY} must be set and unique, but {count} rows have {value!r}")
         written = self.table.replace(features.withColumn("was_refreshed", F.lit(False)))
         stored = self.table.read().count()
         if stored != written:
@@ -70,9 +71,9 @@ class FeatureTable:
         ``conditions`` is the whole history, the new rows included. Counting a patient afresh keeps
         distinct counts exact and makes a repeated refresh harmless.
         """
-        touched = key_set(new_conditions, KEY)
-        tallies = marts.condition_tallies(conditions).join(touched, KEY, "left_semi")
-        risk = marts.mart_patient_risk(patients.join(touched, KEY, "left_semi"), tallies, study_date)
+        touched = KeySet.of(new_conditions, KEY)
+        tallies = touched.matching(marts.condition_tallies(conditions))
+        risk = marts.mart_patient_risk(touched.matching(patients), tallies, study_date)
         self.table.merge(patient_features(risk).withColumn("was_refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:

@@ -45,12 +45,9 @@ class IsolationForest:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, features: Sequence[str], settings: ForestSettings
-    ) -> "IsolationForest | None":
-        """Fit on distinct ``points``, each standing for ``copies`` rows; None if there are none."""
-        total = points.select(F.sum("copies")).first()[0]
-        if not total:
-            return None
+        cls, points: DataFrame, features: Sequence[str], total: int, settings: ForestSettings
+    ) -> "IsolationForest":
+        """Fit on distinct ``points``, each standing for ``copies`` of ``total`` rows in all."""
         sample_size = min(settings.max_samples, total)
         height = max(1, math.ceil(math.log2(sample_size)))
 

@@ -1,6 +1,6 @@
 """Readmission labels: the stand-in for missing outcomes, and the balance of a training set."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import indicator, share_rounded_up, uniform_draw
@@ -24,8 +24,8 @@ def proxy_labels(features: DataFrame, seed: int = 42) -> DataFrame:
     """
     added = (indicator(F.expr(factor)) * percent for factor, percent in RISK_FACTOR_PERCENT.items())
     probability = sum(added, F.lit(BASE_PERCENT)) / 100
-    is_readmitted = uniform_draw("proxy label", seed, KEY) < probability
-    return features.select(KEY, probability.alias("probability"), indicator(is_readmitted).alias(LABEL))
+    label = indicator(uniform_draw("proxy label", seed, KEY) < probability)
+    return features.select(KEY, probability.alias("probability"), label.alias(LABEL))
 
 
 def known_outcomes(labels: DataFrame) -> DataFrame:
@@ -39,16 +39,22 @@ def usable_examples(training_set: DataFrame) -> DataFrame:
 
 
 def label_balance(examples: DataFrame, test_share: float = 0.2) -> DataFrame:
-    """One row: the positives, the sizes of a stratified split, and the weight that evens it out."""
+    """The ``balance_figures`` of some examples, as one row."""
+    figures = balance_figures(test_share)
+    return examples.agg(*[figure.alias(name) for name, figure in figures.items()])
+
+
+def balance_figures(test_share: float) -> dict[str, Column]:
+    """Aggregates: the positives, the sizes of a stratified split, and the weight that evens it."""
     positives, negatives = F.count_if(F.col(LABEL) == 1), F.count_if(F.col(LABEL) == 0)
     train_positives = positives - share_rounded_up(positives, test_share)
     train_negatives = negatives - share_rounded_up(negatives, test_share)
-    return examples.agg(
-        F.count("*").alias("patient_count"),
-        positives.alias("positives"),
-        F.try_divide(positives, F.count("*")).alias("positive_rate"),
-        train_positives.alias("train_positives"),
-        train_negatives.alias("train_negatives"),
-        (F.count("*") - train_positives - train_negatives).alias("test_rows"),
-        F.try_divide(train_negatives, train_positives).alias("positive_weight"),
-    )
+    return {
+        "patient_count": F.count("*"),
+        "positives": positives,
+        "positive_rate": F.try_divide(positives, F.count("*")),
+        "train_positives": train_positives,
+        "train_negatives": train_negatives,
+        "test_rows": F.count("*") - train_positives - train_negatives,
+        "positive_weight": F.try_divide(train_negatives, train_positives),
+    }

@@ -16,8 +16,8 @@ from carelake.session import materialize
 # Boosting runs hundreds of short stages, so a task needs enough rows to be worth its start-up.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
-# Keeps single patients, whose outcomes are mostly chance, from getting a leaf of their own.
-MIN_LEAF_WEIGHT_SHARE = 0.005
+# Keeps small groups of patients, whose outcomes are mostly chance, from getting their own leaf.
+MIN_LEAF_WEIGHT_SHARE = 0.02
 VECTOR = "_features"
 
 
@@ -121,6 +121,6 @@ def class_weight(positive_weight: float) -> Column:
 
 
 def _vector() -> Column:
-    """Vectors cannot hold null, so NaN stands in for it; ``predict`` discards those rows' scores."""
+    """Vectors cannot hold null, so NaN stands in; ``predict`` discards those rows' scores."""
     values = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in FEATURES)
     return array_to_vector(F.expr(f"array({values})")).alias(VECTOR)

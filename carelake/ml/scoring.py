@@ -23,7 +23,8 @@ def missing_inputs() -> Column:
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request's id and inputs once. A retry repeats the whole row."""
-    return requests.select("request_id", *[c for c in INPUT_TYPES if c in requests.columns]).distinct()
+    inputs = [name for name in INPUT_TYPES if name in requests.columns]
+    return requests.select("request_id", *inputs).distinct()
 
 
 def missing_input_counts(requests: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.ml.features import KEY, FeatureTable
-from carelake.ml.labels import LABEL, known_outcomes, label_balance, usable_examples
+from carelake.ml.labels import LABEL, balance_figures, known_outcomes, usable_examples
 from carelake.ml.metrics import THRESHOLDS, grouped_roc_auc, threshold_metrics, threshold_suffix
 from carelake.ml.readmission_model import ReadmissionModel, TrainingSettings, class_weight
 from carelake.ml.tracking import RunLog
 from carelake.operators.sampling import stratified_split
-from carelake.session import materialize
+from carelake.session import materialize, materialize_observing
 from carelake.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -36,11 +36,7 @@ def train_readmission(
     lake: Lake, labels: DataFrame, label_type: str, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> TrainingRun:
     """Look up the stored features of ``labels``, then split, fit, evaluate, save and log."""
-    labelled = _labelled_patients(lake, labels)
-    examples = _split(labelled, settings)
-    balance = label_balance(examples, settings.test_size).first().asDict()
-    balance["train_rows"] = balance["patient_count"] - balance["test_rows"]
-    balance["left_out_for_missing_features"] = labelled.count() - balance["patient_count"]
+    examples, balance = _split_examples(lake, labels, settings)
     log.info("Training on %s", balance)
 
     model = ReadmissionModel.fit(examples.where("split = 'train'"), settings)
@@ -72,11 +68,9 @@ def evaluate(scored: DataFrame) -> dict[str, float | None]:
 
 def with_predictions(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """Add ``predicted_t35`` and so on: 1 where the probability reaches that threshold."""
+    probability = F.col("probability")
     return scored.withColumns(
-        {
-            f"predicted_{threshold_suffix(threshold)}": (F.col("probability") >= threshold).cast("int")
-            for threshold in thresholds
-        }
+        {f"predicted_{threshold_suffix(at)}": (probability >= at).cast("int") for at in thresholds}
     )
 
 
@@ -104,13 +98,11 @@ def boosting_curve(
     lake: Lake, labels: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS, step: int = 10
 ) -> DataFrame:
     """Loss and AUC after every ``step`` trees of one model, to show when more stop helping."""
-    examples = _split(_labelled_patients(lake, labels), settings)
+    examples, balance = _split_examples(lake, labels, settings)
     is_train = F.col("split") == "train"
-    train_rows, test_rows = examples.select(F.count_if(is_train), F.count_if(~is_train)).first()
     curve = lake.spark.range(step, settings.n_estimators + 1, step, numPartitions=1).select(
         F.col("id").cast("int").alias("trees"),
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
-        F.lit(test_rows).cast("bigint").alias("test_rows"),
+        *[F.lit(balance[name]).cast("bigint").alias(name) for name in ("train_rows", "test_rows")],
     )
     model = ReadmissionModel.fit(examples.where(is_train), settings)
     if model.trees is None:
@@ -134,10 +126,17 @@ def boosting_curve(
     return curve.join(losses, "trees").join(areas, "trees").orderBy("trees")
 
 
-def _labelled_patients(lake: Lake, labels: DataFrame) -> DataFrame:
-    return materialize(FeatureTable(lake).training_set(known_outcomes(labels).select(KEY, LABEL)))
-
-
-def _split(labelled: DataFrame, settings: TrainingSettings) -> DataFrame:
-    examples = usable_examples(labelled)
-    return materialize(stratified_split(examples, LABEL, KEY, settings.test_size, settings.seed))
+def _split_examples(
+    lake: Lake, labels: DataFrame, settings: TrainingSettings
+) -> tuple[DataFrame, dict[str, float | None]]:
+    """The usable examples with their features and their ``split``, and the label balance."""
+    looked_up = FeatureTable(lake).training_set(known_outcomes(labels).select(KEY, LABEL))
+    labelled, seen = materialize_observing(looked_up, count=F.count("*"))
+    usable = usable_examples(labelled)
+    examples, balance = materialize_observing(
+        stratified_split(usable, LABEL, KEY, settings.test_size, settings.seed),
+        **balance_figures(settings.test_size),
+    )
+    balance["train_rows"] = balance["patient_count"] - balance["test_rows"]
+    balance["left_out_for_missing_features"] = seen["count"] - balance["patient_count"]
+    return examples, balance

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.distances import as_lists, as_matrix, squared_distances
@@ -21,12 +21,13 @@ from carelake.operators.joins import broadcast_if_small
 from carelake.operators.nearest import exact_nearest, smallest_per_row
 from carelake.operators.ranking import top_per_key
 from carelake.operators.reshape import count_by
-from carelake.session import materialize
+from carelake.session import materialize, materialize_observing
 
 log = logging.getLogger(__name__)
 
 PAIR_SCHEMA = "query_id bigint, item_id bigint, distance double"
 ROWS_PER_PRODUCT = 256
+ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -45,55 +46,72 @@ class SearchSettings:
 DEFAULT_SETTINGS = SearchSettings()
 
 
-def approx_nearest(items: DataFrame, k: int, settings: SearchSettings = DEFAULT_SETTINGS) -> DataFrame:
+def approx_nearest(
+    items: DataFrame, k: int, settings: SearchSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """For each row of ``(item_id, vector)``, ``k`` other rows near it, with their true distances.
 
     Returns ``(query_id, position, item_id, distance)``. Ids are bigints. A vector whose cells hold
     too few others is searched exactly, so every vector gets its full number of neighbours.
     """
-    items = materialize(items.select("item_id", "vector"))
-    total = items.count()
+    items, seen = materialize_observing(items.select("item_id", "vector"), count=F.count("*"))
+    total = seen["count"]
     wanted = min(k, total - 1)
     if wanted < 1:
         return _exact_neighbours(items, items, k)
 
-    audit_share = settings.audit_size / total
-    audited = items.where(uniform_draw("audit", settings.seed, "item_id") < audit_share)
-    exact_mean = _exact_neighbours(audited, items, k).select(F.avg("distance")).first()[0]
-    is_audited = uniform_draw("audit", settings.seed, "query_id") < audit_share
+    best, found = _search_until_close(items, total, k, settings)
+    if found < total * wanted:
+        served = best.where(F.col("position") == wanted).select(F.col("query_id").alias("item_id"))
+        lonely = items.join(served, "item_id", "left_anti")
+        best = _keep_best(best.unionByName(_exact_neighbours(lonely, items, k)), k)
+    return best
+
+
+def _search_until_close(
+    items: DataFrame, total: int, k: int, settings: SearchSettings
+) -> tuple[DataFrame, int]:
+    """The best pairs of as many passes as the audit asks for, and their number."""
+
+    def is_audited(key: str) -> Column:
+        return uniform_draw("audit", settings.seed, key) < settings.audit_size / total
+
+    exact = _exact_neighbours(items.where(is_audited("item_id")), items, k)
+    exact_mean = exact.select(F.avg("distance")).first()[0]
+    audited_mean = F.avg(F.when(is_audited("query_id"), F.col("distance")))
 
     best = None
     for attempt in range(settings.max_passes):
         pairs = _search_cells(items, total, k, settings, settings.seed + attempt)
-        best = materialize(_keep_best(pairs if best is None else pairs.union(best.drop("position")), k))
-        found, mean = best.select(F.count("*"), F.avg(F.when(is_audited, F.col("distance")))).first()
-        if mean is not None and mean <= exact_mean * (1 + settings.tolerance) + 1e-6:
+        if best is not None:
+            pairs = pairs.unionByName(best.drop("position"))
+        best, seen = materialize_observing(
+            _keep_best(pairs, k), count=F.count("*"), mean=audited_mean
+        )
+        mean = seen["mean"]
+        if mean is not None and mean <= exact_mean * (1 + settings.tolerance) + ROUNDING_SLACK:
             break
     else:
         log.warning("Mean neighbour distance is %s, against %s in exact search", mean, exact_mean)
-
-    if found < total * wanted:
-        served = best.where(F.col("position") == wanted).select(F.col("query_id").alias("item_id"))
-        lonely = materialize(items.join(served, "item_id", "left_anti"))
-        others = best.join(lonely.select(F.col("item_id").alias("query_id")), "query_id", "left_anti")
-        best = others.unionByName(_exact_neighbours(lonely, items, k))
-    return best.select("query_id", "position", "item_id", "distance")
+    return best, seen["count"]
 
 
 def _exact_neighbours(some_items: DataFrame, items: DataFrame, k: int) -> DataFrame:
     queries = some_items.withColumnRenamed("item_id", "query_id")
-    hits = exact_nearest(queries, items, squared_distances, k + 1, places=None).drop("position")
-    others = _keep_best(hits.where(F.col("query_id") != F.col("item_id")), k)
-    return others.select("query_id", "position", "item_id", "distance")
+    hits = exact_nearest(queries, items, squared_distances, k + 1, places=None)
+    return _keep_best(hits.where(F.col("query_id") != F.col("item_id")), k)
 
 
 def _keep_best(pairs: DataFrame, k: int) -> DataFrame:
     """A query has only a few pairs, so one shuffle by query serves both steps."""
     distinct = pairs.repartition("query_id").dropDuplicates(["query_id", "item_id"])
-    return top_per_key(distinct, ["query_id"], ["distance", "item_id"], k)
+    best = top_per_key(distinct, ["query_id"], ["distance", "item_id"], k)
+    return best.select("query_id", "position", "item_id", "distance")
 
 
-def _search_cells(items: DataFrame, total: int, k: int, settings: SearchSettings, seed: int) -> DataFrame:
+def _search_cells(
+    items: DataFrame, total: int, k: int, settings: SearchSettings, seed: int
+) -> DataFrame:
     """One pass. A crowded cell, such as one of many equal vectors, is split at random."""
     members = materialize(_with_cells(items, total, settings, seed)).select(
         "item_id", "vector", F.explode("cells").alias("cell")
@@ -104,7 +122,7 @@ def _search_cells(items: DataFrame, total: int, k: int, settings: SearchSettings
         .where("shards > 1")
     )
     shard = F.pmod(random_rank("shard", seed, "cell", "item_id"), F.coalesce("shards", F.lit(1)))
-    sharded = members.join(broadcast_if_small(materialize(crowded)), "cell", "left").select(
+    sharded = members.join(broadcast_if_small(crowded), "cell", "left").select(
         "item_id", "vector", "cell", shard.alias("shard")
     )
     # Cells take long for their size in bytes, so adaptive execution must not merge them all.
@@ -124,8 +142,9 @@ def _with_cells(items: DataFrame, total: int, settings: SearchSettings, seed: in
     further by random hyperplanes through it.
     """
     needed = math.ceil(total * settings.cells_per_vector / settings.cell_size)
-    drawn = items.orderBy(random_rank("centre", seed, "item_id")).limit(min(needed, settings.max_centres))
-    centres = np.unique(as_matrix(drawn.toArrow()["vector"].combine_chunks()), axis=0)
+    shuffled = items.orderBy(random_rank("centre", seed, "item_id"))
+    drawn = shuffled.limit(min(needed, settings.max_centres)).toArrow()
+    centres = np.unique(as_matrix(drawn["vector"].combine_chunks()), axis=0)
     bits = max(0, math.ceil(math.log2(needed / settings.max_centres)))
     planes = np.random.default_rng(seed).normal(size=(centres.shape[1], bits))
     shared = items.sparkSession.sparkContext.broadcast(centres)

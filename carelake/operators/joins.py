@@ -1,41 +1,67 @@
-"""Joins that keep a large or skewed side out of the shuffle wherever a size check allows it."""
+"""Joins that keep a large or skewed side out of the shuffle wherever a size check allows it.
 
-from pyspark.sql import DataFrame
+The other side is computed once and measured. If it is too large for a broadcast it takes a
+sort-merge join, in which adaptive execution splits the partitions of hot keys.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.session import materialize
+from carelake.session import materialize_observing
 
 BROADCAST_LIMIT_SETTING = "spark.carelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 BYTES_PER_ROW = 48
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and say whether they are small enough to send to every executor.
+def fits_broadcast(rows: DataFrame) -> Column:
+    """Aggregate: whether ``rows`` are small enough to send to every executor.
 
     Values are measured as JSON text, which works for every type and errs on the large side.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("bigint") + BYTES_PER_ROW
-    return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= limit
+    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))).cast("bigint") + BYTES_PER_ROW
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored rows for a broadcast if they fit, and else for a shuffle join.
-
-    In the shuffle join, adaptive execution splits the partitions of hot keys.
-    """
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
-
-
-def key_set(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct values of ``key``, computed once and ready to filter other tables by a join."""
-    return broadcast_if_small(materialize(rows.select(key).distinct()))
-
-
-def semi_join(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """The rows whose ``on`` value occurs in ``keys``."""
-    return rows.join(key_set(keys, on), on, "left_semi")
+    """Compute ``rows`` once, and mark them for the kind of join that their real size allows."""
+    stored, seen = materialize_observing(rows, is_small=fits_broadcast(rows))
+    return _with_join_hint(stored, seen["is_small"])
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """The distinct non-null values of a column, computed once, to filter other tables by."""
+
+    key: str
+    values: DataFrame
+    count: int
+    lowest: object
+    highest: object
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "KeySet":
+        distinct = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        values, seen = materialize_observing(
+            distinct,
+            count=F.count("*"),
+            lowest=F.min(key),
+            highest=F.max(key),
+            is_small=fits_broadcast(distinct),
+        )
+        return cls(key, _with_join_hint(values, seen.pop("is_small")), **seen)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Their range lets Parquet skip whole row groups."""
+        in_range = F.col(self.key).between(self.lowest, self.highest)
+        return rows.where(in_range).join(self.values, self.key, "left_semi")
+
+    def not_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self.values, self.key, "left_anti")
 
 
 def unseen_rows(arrivals: DataFrame, history: DataFrame, on: str) -> DataFrame:
@@ -43,8 +69,8 @@ def unseen_rows(arrivals: DataFrame, history: DataFrame, on: str) -> DataFrame:
 
     A plain anti-join would shuffle the whole history. Here it is only scanned for the arrivals.
     """
-    seen = semi_join(history.select(on), arrivals, on)
-    return arrivals.join(key_set(seen, on), on, "left_anti")
+    seen = KeySet.of(arrivals, on).matching(history)
+    return KeySet.of(seen, on).not_matching(arrivals)
 
 
 def orphan_rows(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
@@ -52,5 +78,9 @@ def orphan_rows(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
 
     Only distinct keys are compared, so a parent with a third of all children costs one row.
     """
-    referenced = children.select(on).where(F.col(on).isNotNull()).distinct()
-    return semi_join(children, referenced.join(parents, on, "left_anti"), on)
+    unknown = children.select(on).distinct().join(parents.select(on), on, "left_anti")
+    return KeySet.of(unknown, on).matching(children)
+
+
+def _with_join_hint(rows: DataFrame, is_small: bool) -> DataFrame:
+    return rows.hint("broadcast" if is_small else "merge")

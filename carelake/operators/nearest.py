@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StructType
 from carelake.functions.distances import Metric, positions_in
 from carelake.operators.joins import fits_broadcast
 from carelake.operators.ranking import top_per_key
-from carelake.session import materialize
+from carelake.session import materialize_observing
 
 QUERIES_PER_BLOCK = 256
 QUERIES_PER_TILE = 20_000
@@ -44,7 +44,8 @@ def exact_nearest(
     Queries that fit a broadcast go to the items, which are then read once and never shuffled.
     Otherwise both sides are cut into tiles of bounded size.
     """
-    queries = materialize(queries.select("query_id", "vector", *filters))
+    queries = queries.select("query_id", "vector", *filters)
+    queries, seen = materialize_observing(queries, is_small=fits_broadcast(queries))
     items = items.select("item_id", "vector", *filters)
     schema = (
         StructType()
@@ -61,7 +62,7 @@ def exact_nearest(
         hits = _best_matches(some_queries, some_items, rounded_metric, k, filters)
         return pa.Table.from_batches(hits, to_arrow_schema(schema))
 
-    if fits_broadcast(queries):
+    if seen["is_small"]:
         shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +71,7 @@ def exact_nearest(
 
         candidates = items.mapInArrow(scan, schema)
     else:
-        query_tiles, item_tiles = _tiles(queries, materialize(items))
+        query_tiles, item_tiles = _tiles(queries, items)
         tiles = query_tiles.groupBy("tile").cogroup(item_tiles.groupBy("tile"))
         candidates = tiles.applyInArrow(shortlist, schema)
     best = top_per_key(candidates, ["query_id"], ["distance", "item_id"], k)
@@ -124,8 +125,9 @@ def _excluded(wanted: pa.Array, offered: pa.ChunkedArray) -> np.ndarray:
 
 def _tiles(queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Copy both sides so that each group of queries meets each group of items in one ``tile``."""
+    items, seen = materialize_observing(items, count=F.count("*"))
     query_groups = max(1, math.ceil(queries.count() / QUERIES_PER_TILE))
-    item_groups = max(1, math.ceil(items.count() / ITEMS_PER_TILE))
+    item_groups = max(1, math.ceil(seen["count"] / ITEMS_PER_TILE))
 
     def copies(rows: DataFrame, key: str, own_groups: int, other_groups: int) -> DataFrame:
         return rows.withColumn("own", F.pmod(F.xxhash64(key), F.lit(own_groups))).withColumn(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.ranking import with_running_total
-from carelake.session import materialize
+from carelake.session import materialize_observing
 
 
 def exact_quantile(
@@ -19,15 +19,15 @@ def exact_quantile(
     shuffle, the counts are accumulated in parallel, and only the quantile's two neighbours are
     fetched.
     """
-    histogram = materialize(
+    counted = (
         rows.where(F.col(value).isNotNull())
         .groupBy(F.col(value).alias("value"))
         .agg(F.sum(F.lit(1) if copies is None else copies).alias("copies"))
     )
-    total = histogram.select(F.sum("copies")).first()[0]
-    if not total:
+    histogram, seen = materialize_observing(counted, total=F.sum("copies"))
+    if not seen["total"]:
         return None
-    place = level * (total - 1)
+    place = level * (seen["total"] - 1)
     cumulative = with_running_total(histogram, ["value"], F.col("copies"), "copies_so_far")
     neighbours = [
         F.min(F.when(F.col("copies_so_far") > index, F.col("value")))

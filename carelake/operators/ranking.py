@@ -55,7 +55,9 @@ def with_running_total(
         .agg(F.sum(amount).alias("_subtotal"))
         .select("_range", F.zeroifnull(F.sum("_subtotal").over(earlier_ranges)).alias("_carried"))
     )
-    in_range = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = (
+        Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    )
     return (
         ranged.withColumn(name, F.sum(amount).over(in_range))
         .join(carried.hint("shuffle_hash"), "_range")

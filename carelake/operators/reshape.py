@@ -28,6 +28,17 @@ def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(absent).select(*schema.names)
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep a later filter on some costly ``columns`` from evaluating their expressions again.
+
+    Spark copies a column's definition into a filter in order to push it down, but not through a
+    generator. Filters on the other columns still reach the scan.
+    """
+    names = ", ".join(columns)
+    others = [name for name in rows.columns if name not in columns]
+    return rows.selectExpr(*others, f"stack(1, {names}) AS ({names})")
+
+
 def count_by(rows: DataFrame, *columns: str, name: str = "n") -> DataFrame:
     """Rows per combination of values. Null is a value like any other."""
     return rows.groupBy(*columns).agg(F.count("*").alias(name))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.calendar import timestamp_literal
-from carelake.ml import anomalies, labels, metrics, scoring, training
+from carelake.ml import anomalies, fairness, labels, metrics, scoring, training
 from carelake.ml.features import FEATURES, KEY, FeatureTable, patient_features
 from carelake.ml.labels import LABEL
 from carelake.operators import sampling
+from carelake.plans.ml.setup import lake_with_features, outcomes, train_on_outcomes
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
 from carelake.warehouse import marts
@@ -21,7 +22,7 @@ NEW_PAYMENTS_FROM = datetime(2024, 10, 1)
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eight readmission features of every patient, and read them back."""
-    return FeatureTable(_lake_with_features(spark, data_dir)).read()
+    return FeatureTable(lake_with_features(spark, data_dir)).read()
 
 
 def refresh_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,33 +38,34 @@ def refresh_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proxy_readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's stand-in chance of readmission, and the label drawn from it."""
-    return labels.proxy_labels(patient_features(Models.in_folder(spark, data_dir).mart_patient_risk))
+    return labels.proxy_labels(_features(spark, data_dir))
 
 
 def training_set_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded outcome with its patient's stored features."""
-    return FeatureTable(_lake_with_features(spark, data_dir)).training_set(_outcomes(spark, data_dir))
+    features = FeatureTable(lake_with_features(spark, data_dir))
+    return features.training_set(outcomes(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients with a known outcome, split 80/20 within each label."""
-    return sampling.stratified_split(labels.known_outcomes(_outcomes(spark, data_dir)), LABEL, KEY)
+    return sampling.stratified_split(labels.known_outcomes(outcomes(spark, data_dir)), LABEL, KEY)
 
 
 def label_balance_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of the labels in the training set, and the weight that offsets it."""
-    return labels.label_balance(labels.usable_examples(training_set_lookup(spark, data_dir)))
+    return labels.label_balance(labels.usable_examples(_labelled_features(spark, data_dir)))
 
 
 def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone predicts readmission: the baseline that a model has to beat."""
-    examples = labels.known_outcomes(training_set_lookup(spark, data_dir))
+    examples = _labelled_features(spark, data_dir)
     return metrics.roc_auc(examples, FEATURES, LABEL).withColumnRenamed("score", "feature")
 
 
 def train_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stand-in label, and return each example with its split and its predictions."""
-    lake = _lake_with_features(spark, data_dir)
+    lake = lake_with_features(spark, data_dir)
     run = training.train_readmission(lake, labels.proxy_labels(FeatureTable(lake).read()), "proxy")
     scored = run.model.predict(run.examples).select(KEY, LABEL, "split", "probability")
     return training.with_predictions(scored)
@@ -85,7 +87,14 @@ def readmission_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss and the AUC of the readmission model after every ten trees."""
-    return training.boosting_curve(_lake_with_features(spark, data_dir), _outcomes(spark, data_dir))
+    return training.boosting_curve(lake_with_features(spark, data_dir), outcomes(spark, data_dir))
+
+
+def readmission_subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the readmission model does on held-out patients of each gender, race and income."""
+    _, run = train_on_outcomes(spark, data_dir)
+    held_out = run.model.predict(run.examples.where("split = 'test'"))
+    return fairness.subgroup_metrics(held_out, Models.in_folder(spark, data_dir).mart_patient_risk)
 
 
 def check_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +123,13 @@ def top_payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _detection(spark, data_dir).most_unusual
 
 
+def anomaly_rate_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each nature of payment that the forest flags."""
+    payments = Models.in_folder(spark, data_dir).fct_provider_payments
+    scored = anomalies.AnomalyModel.fit(payments).score(payments, keep=["payment_nature"])
+    return anomalies.flag_rates(scored, "payment_nature")
+
+
 def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the loads before October 2024, and score the later ones with the saved model."""
     payments = Models.in_folder(spark, data_dir).fct_provider_payments
@@ -128,16 +144,12 @@ def flag_payments_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.flag_by_amount(Models.in_folder(spark, data_dir).fct_provider_payments)
 
 
-def train_on_outcomes(spark: SparkSession, data_dir: str) -> tuple[Lake, training.TrainingRun]:
-    """A new lake that holds the features and a model trained on the recorded outcomes."""
-    lake = _lake_with_features(spark, data_dir)
-    return lake, training.train_readmission(lake, _outcomes(spark, data_dir), "recorded")
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_features(Models.in_folder(spark, data_dir).mart_patient_risk)
 
 
-def _lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
-    lake = Lake.scratch(spark)
-    FeatureTable(lake).build(Models.in_folder(spark, data_dir).mart_patient_risk)
-    return lake
+def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.known_outcomes(outcomes(spark, data_dir)).join(_features(spark, data_dir), KEY)
 
 
 def _detection(spark: SparkSession, data_dir: str) -> anomalies.Detection:
@@ -145,9 +157,5 @@ def _detection(spark: SparkSession, data_dir: str) -> anomalies.Detection:
     return anomalies.detect_payment_anomalies(Lake.scratch(spark), payments)
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "readmission_labels")
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.distinct_requests(read_table(spark, data_dir, "scoring_requests"))

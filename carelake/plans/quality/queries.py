@@ -54,6 +54,11 @@ def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.lineage_audit(RawTables.in_folder(spark, data_dir))
 
 
+def row_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each raw table whose stored hash is missing or does not match their values."""
+    return profile.row_hash_audit(RawTables.in_folder(spark, data_dir))
+
+
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in each key column of the raw tables."""
     return profile.approx_key_counts(RawTables.in_folder(spark, data_dir))
@@ -72,7 +77,8 @@ def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conditions of patients who do not exist."""
     models = Models.in_folder(spark, data_dir)
-    return orphan_rows(models.stg_conditions, models.stg_patients, "patient_id").select(ORPHAN_COLUMNS)
+    orphans = orphan_rows(models.stg_conditions, models.stg_patients, "patient_id")
+    return orphans.select(ORPHAN_COLUMNS)
 
 
 def staging_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:

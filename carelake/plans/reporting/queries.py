@@ -7,7 +7,6 @@ from carelake.operators.reshape import union_tagged
 from carelake.reporting import adverse_events, patients, payments
 from carelake.reporting.analyst_sql import expose_reporting_views, run_analyst_query
 from carelake.reporting.questions import answer_with_sql
-from carelake.session import run_concurrently
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
 from carelake.warehouse.build import write_mart
@@ -109,11 +108,14 @@ def analyst_union_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_questions_with_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each analyst's question into checked, capped SQL, and run it on the stored marts."""
-    lake, models = Lake.scratch(spark), Models.in_folder(spark, data_dir)
-    stored = run_concurrently(spark, lambda mart: write_mart(lake, mart, models[mart]), MARTS)
-    expose_reporting_views(dict(zip(MARTS, stored, strict=True)))
-    return answer_with_sql(lake, read_table(spark, data_dir, "analyst_questions"))
+    """Turn each analyst's question into checked, capped SQL, and run it on the reporting views.
+
+    Nearly all questions are about reports, so that mart is stored once for all of them.
+    """
+    models = Models.in_folder(spark, data_dir)
+    events = write_mart(Lake.scratch(spark), "fct_adverse_events", models.fct_adverse_events)
+    expose_reporting_views({mart: models[mart] for mart in MARTS} | {"fct_adverse_events": events})
+    return answer_with_sql(read_table(spark, data_dir, "analyst_questions"))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.retrieval import answers, context, documents, store, vectors
-from carelake.retrieval.embedders import word_counts
+from carelake.retrieval import answers, context, documents, evaluation, store, vectors
+from carelake.retrieval.embedders import hashed_words, word_counts
 from carelake.retrieval.semantic import semantic_embedder
+from carelake.session import run_concurrently
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
 from carelake.warehouse.build import write_mart
@@ -57,15 +58,34 @@ def retrieve_cited_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_report_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer in prose to each question, citing the retrieved reports that bear it out."""
     lake = Lake.scratch(spark)
-    events = write_mart(lake, "fct_adverse_events", Models.in_folder(spark, data_dir).fct_adverse_events)
+    events = _stored_events(lake, data_dir)
     semantic_store = store.VectorStore(lake, semantic_embedder(spark))
     semantic_store.build(documents.report_documents(events))
     return answers.answer_questions(semantic_store, events, _questions(spark, data_dir))
 
 
+def retrieval_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedder, the share of the retrieved reports that are what the question asks for."""
+    lake = Lake.scratch(spark)
+    events = _stored_events(lake, data_dir)
+    stores = [
+        store.VectorStore(lake, word_counts(), "word_counts"),
+        store.VectorStore(lake, hashed_words(), "hashed_words"),
+        store.VectorStore(lake, semantic_embedder(spark), "semantic"),
+    ]
+    run_concurrently(spark, lambda each: each.build(documents.report_documents(events)), stores)
+    return evaluation.retrieval_precision(stores, events, _questions(spark, data_dir))
+
+
 def approx_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours of every usable vector."""
-    return vectors.neighbours_of_all(vectors.usable_vectors(read_table(spark, data_dir, "embeddings")))
+    usable = vectors.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return vectors.neighbours_of_all(usable)
+
+
+def _stored_events(lake: Lake, data_dir: str) -> DataFrame:
+    events = Models.in_folder(lake.spark, data_dir).fct_adverse_events
+    return write_mart(lake, "fct_adverse_events", events)
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:

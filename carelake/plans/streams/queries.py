@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.ml.training import load_current_model
-from carelake.plans.ml.queries import train_on_outcomes
+from carelake.plans.ml.setup import train_on_outcomes
 from carelake.sources.files import landed_files, page_files
 from carelake.sources.tables import read_table, stream_table
 from carelake.storage.lake import Lake

@@ -5,7 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.ingest.reactions import SchemaChanges, add_serious_flag, load_reactions, rename_reaction
+from carelake.ingest.reactions import (
+    SchemaChanges,
+    add_serious_flag,
+    load_reactions,
+    rename_reaction,
+)
 from carelake.operators.reshape import conform_columns
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
@@ -33,7 +38,9 @@ def versioned_as_of_batch(spark: SparkSession, data_dir: str, version: int = 3)
     return _reactions(spark, data_dir, FLAG_ADDED).read_as_of_version(version)
 
 
-def versioned_as_of_time(spark: SparkSession, data_dir: str, moment: datetime = AUDIT_TIME) -> DataFrame:
+def versioned_as_of_time(
+    spark: SparkSession, data_dir: str, moment: datetime = AUDIT_TIME
+) -> DataFrame:
     """The version and the rows that the table had at a point in time, under today's columns."""
     table = _reactions(spark, data_dir, FLAG_ADDED)
     rows = conform_columns(table.read_as_of_time(moment), table.current().schema)
@@ -51,4 +58,5 @@ def versioned_renamed_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reactions(spark: SparkSession, data_dir: str, changes: SchemaChanges) -> VersionedTable:
-    return load_reactions(Lake.scratch(spark), read_table(spark, data_dir, "reaction_batches"), changes)
+    batches = read_table(spark, data_dir, "reaction_batches")
+    return load_reactions(Lake.scratch(spark), batches, changes)

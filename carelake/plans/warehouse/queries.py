@@ -48,9 +48,12 @@ def fct_adverse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_mart(Models.in_folder(spark, data_dir), "fct_adverse_events")
 
 
-def mart_patient_risk(spark: SparkSession, data_dir: str, study_date: date = STUDY_DATE) -> DataFrame:
+def mart_patient_risk(
+    spark: SparkSession, data_dir: str, study_date: date = STUDY_DATE
+) -> DataFrame:
     """Build and store each patient's age, condition counts and risk tier."""
-    return _stored_mart(Models(RawTables.in_folder(spark, data_dir), study_date), "mart_patient_risk")
+    models = Models(RawTables.in_folder(spark, data_dir), study_date)
+    return _stored_mart(models, "mart_patient_risk")
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

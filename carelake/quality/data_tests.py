@@ -103,7 +103,8 @@ class DataTestOutcome:
 def run_data_tests(models: ModelSource, tests: Sequence[DataTest] = DATA_TESTS) -> DataTestOutcome:
     """Run all tests in one job; a failing test does not keep the others from running."""
     failing = _failing_values(models, tests)
-    weight = F.when(_of_test([test.counts_values for test in tests]), 1).otherwise(F.col("row_count"))
+    counts_values = _of_test([test.counts_values for test in tests])
+    weight = F.when(counts_values, 1).otherwise(F.col("row_count"))
     failures = dict(failing.groupBy("test_no").agg(F.sum(weight)).collect())
     rows = [
         (test.model, test.column, test.name, failures.get(number, 0), number not in failures)

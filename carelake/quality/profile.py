@@ -1,4 +1,4 @@
-"""Profiles of the raw tables, to be read after a load. Values are taken raw and compared exactly."""
+"""Profiles of the raw tables, to read after a load. Values are taken raw and compared exactly."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.casts import safe_decimal
-from carelake.functions.numeric import indicator, safe_ratio, sum_to_cents
+from carelake.functions.numeric import add_to_cents, indicator, safe_ratio
+from carelake.ingest.lineage import row_hash
 from carelake.operators.ranking import top_rows
 from carelake.operators.reshape import count_by, union_tagged
 from carelake.schemas import (
@@ -42,6 +43,8 @@ KEY_COLUMNS: ColumnsByTable = {
     RAW_PATIENTS: ("id",),
     RAW_CONDITIONS: ("patient", "encounter", "code"),
 }
+# An amount that needs no rounding, as nearly all are written.
+WHOLE_CENTS = r"\A-?\d{1,16}+(?:\.\d\d?)?\z"
 # A sketch of 2**15 registers has a standard error of 0.6%.
 SKETCH_SIZE_LOG2 = 15
 
@@ -102,14 +105,26 @@ def most_frequent(rows: DataFrame, column: str, k: int = 10) -> DataFrame:
 
 
 def payments_by_nature(raw_payments: DataFrame) -> DataFrame:
-    """Rows and the total of the valid amounts, as written, per nature; the largest total first."""
+    """Rows and the total of the valid amounts, as written, per nature; the largest total first.
+
+    The total is rounded once. Wide decimals are slow, so only the few amounts that are not plain
+    cents are read as such, and their whole dollars and their fractions are summed apart.
+    """
+    text = F.col("amount")
+    wide = F.when(~F.col("is_plain"), F.expr(safe_decimal("amount", 37, 21)))
+    dollars = wide.cast("bigint").cast("decimal(16, 0)")
+    cents = F.when(F.col("is_plain"), text.try_cast("decimal(18, 2)")).otherwise(dollars)
+    fractions = F.expr("coalesce(sum(fraction) FILTER (WHERE fraction IS NOT NULL), 0)")
+    total = add_to_cents(F.sum(cents), fractions)
     return (
         raw_payments.selectExpr(
             "nature_of_payment_or_transfer_of_value AS payment_nature",
-            f"{safe_decimal('total_amount_of_payment_usdollars', 38, 22)} AS amount",
+            "total_amount_of_payment_usdollars AS amount",
         )
+        .withColumn("is_plain", text.rlike(WHOLE_CENTS))
+        .withColumn("fraction", (wide - dollars).cast("decimal(21, 21)"))
         .groupBy("payment_nature")
-        .agg(F.count("*").alias("payment_count"), sum_to_cents(F.col("amount")).alias("total_usd"))
+        .agg(F.count("*").alias("payment_count"), total.alias("total_usd"))
         .orderBy(F.desc_nulls_last("total_usd"), F.asc_nulls_last("payment_nature"))
     )
 
@@ -137,6 +152,23 @@ def lineage_audit(raw: RawTables) -> DataFrame:
     return union_tagged(audits, "table_name")
 
 
+def row_hash_audit(raw: RawTables) -> DataFrame:
+    """Per raw table: the rows whose stored hash is missing, or is not the hash of their values.
+
+    A wrong hash means that a row was changed after its load, or loaded by other rules. Removing
+    repeats by hash is only safe while both counts are 0.
+    """
+    audits = {
+        layout.name: raw.read(layout).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("_row_hash")).alias("missing_hashes"),
+            F.count_if(F.col("_row_hash") != row_hash(layout)).alias("wrong_hashes"),
+        )
+        for layout in RAW_LAYOUTS
+    }
+    return union_tagged(audits, "table_name")
+
+
 def approx_key_counts(raw: RawTables, keys: ColumnsByTable = KEY_COLUMNS) -> DataFrame:
     """Filled rows and estimated distinct values per key column. Only sketches are shuffled."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.calendar import Quarter
+from carelake.functions.codes import EUROPEAN_COUNTRIES
 from carelake.functions.numeric import decimal_mean
 from carelake.operators.ranking import with_position
 from carelake.operators.reshape import count_by, with_share
@@ -13,11 +14,6 @@ from carelake.operators.reshape import count_by, with_share
 ADULT_AGE = 18
 ELDERLY_AGE = 80
 PAGE_SIZE = 500
-# The European Union, with Iceland, Norway, Switzerland and the United Kingdom.
-EUROPEAN_COUNTRIES = tuple(
-    "AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IS IT LT LU LV MT NL NO PL PT RO SE SI "
-    "SK".split()
-)
 
 
 def quarter_counts(events: DataFrame) -> DataFrame:

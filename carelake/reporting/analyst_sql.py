@@ -15,7 +15,12 @@ from carelake.warehouse.models import REPORTING_VIEWS
 
 MAX_ROWS = 100
 # Plan leaves that read nothing: SELECT without FROM, and VALUES.
-CONSTANT_SOURCES = {"OneRowRelation", "UnresolvedInlineTable", "ResolvedInlineTable", "LocalRelation"}
+CONSTANT_SOURCES = {
+    "OneRowRelation",
+    "UnresolvedInlineTable",
+    "ResolvedInlineTable",
+    "LocalRelation",
+}
 # Ways for a query to run outside code or to compute a name, as Spark prints them in a plan.
 ESCAPES = re.compile(
     r'"class":"[\w.]*(?:ScriptTransformation|WithUnresolvedIdentifier)"'
@@ -67,6 +72,9 @@ def _check_sources(plan: JavaObject, visible: frozenset[str]) -> None:
     else:
         for subquery in _items(plan.subqueries()):
             _check_sources(subquery, visible)
+    if kind == "WithWindowDefinition":
+        # A named window can hold a subquery that the plan does not list among its own.
+        raise QueryRefused("Write windows in their OVER clause, not in a WINDOW clause")
     if kind == "UnresolvedRelation":
         if plan.multipartIdentifier().size() > 1 or plan.tableName().lower() not in visible:
             raise QueryRefused(f"{plan.tableName()} is not a reporting view")

@@ -41,7 +41,9 @@ def top_recipients_per_manufacturer(payments: DataFrame, k: int = 5) -> DataFram
         .agg(_payment_rows(), _total(F.col("payment_amount_usd")).alias("total_usd"))
     )
     best = top_per_key(totals, ["paying_manufacturer"], [F.desc("total_usd"), "recipient_npi"], k)
-    return best.select("paying_manufacturer", "position", "recipient_npi", "payment_rows", "total_usd")
+    return best.select(
+        "paying_manufacturer", "position", "recipient_npi", "payment_rows", "total_usd"
+    )
 
 
 def approx_quarter_cutoffs(payments: DataFrame) -> DataFrame:

@@ -1,139 +1,38 @@
 """Answer English questions with SQL on the reporting views.
 
-Whoever writes the SQL, a language model or the phrase rules here, it is run only through
+Whoever writes the SQL, a language model or phrase rules, it is run only through
 ``run_analyst_query``, and it is returned with its result so that a reader can check it.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.text import fill_in
 from carelake.reporting.analyst_sql import MAX_ROWS, QueryRefused, run_analyst_query
-from carelake.retrieval import criteria
-from carelake.retrieval.answers import TOPICS_NOT_HELD, LanguageModel, complete
+from carelake.reporting.sql_writers import SqlWriter, sql_by_phrase_rules
 from carelake.session import literal_rows, materialize, run_concurrently
 from carelake.storage.lake import Lake
-from carelake.warehouse.models import REPORTING_VIEWS
-
-SqlWriter = Callable[[DataFrame], DataFrame]
 
 STATEMENTS_PER_WRITE = 256
 RESULT_SCHEMA = "sql string, status string, detail string, result array<string>"
-ASKS_FOR_CHANGE = r"(?i)\b(?:delete|drop|insert|update|truncate|remove|alter)\b"
-NOT_IN_VIEWS = r"(?i)\b(?:anomal\w+|readmissions?)\b"
-MEAN = r"\b(?:average|mean)\b"
-LISTED_REPORT_COLUMNS = (
-    "report_id, patient_age_years, patient_sex, reporter_occupation, reporter_country, "
-    "occurrence_country, is_initial_report, report_date"
-)
-
-
-@dataclass(frozen=True)
-class Subject:
-    """A view, and the phrases that ask for one of its measures or groupings. The first one wins."""
-
-    view: str
-    measures: Mapping[str, str]
-    groupings: Mapping[str, str]
-
-
-PAYMENTS = Subject(
-    "rpt_provider_payments",
-    {MEAN: "avg(payment_amount_usd)", r"\b(?:amounts?|sum|spen[dt]|paid)\b": "sum(payment_amount_usd)"},
-    {
-        r"\bstates?\b": "recipient_state",
-        r"\bmanufacturers?\b": "paying_manufacturer",
-        r"\bnatures?\b": "payment_nature",
-        r"\bquarters?\b": "payment_year, payment_quarter",
-        r"\brecipients?\b": "recipient_npi",
-    },
-)
-PATIENTS = Subject(
-    "rpt_patient_risk",
-    {
-        rf"{MEAN}.*\bage\b": "avg(age_at_study_end)",
-        rf"{MEAN}.*\bincome\b": "avg(income_usd)",
-        rf"{MEAN}.*\bexpenses\b": "avg(healthcare_expenses_usd)",
-    },
-    {r"\bstates?\b": "risk_tier, state", r"\bgender\b": "risk_tier, gender", "": "risk_tier"},
-)
-REPORTS = Subject(
-    "rpt_adverse_events",
-    {rf"{MEAN}.*\bage\b": "avg(patient_age_years)"},
-    {
-        r"\bquarters?\b": "report_year, report_quarter",
-        r"\bcountr(?:y|ies)\b": "reporter_country",
-        r"\binitial\b.*\bfollow": "is_initial_report",
-        r"\b(?:reporters?|occupations?)\b|\bphysicians\b.*\bconsumers\b": "reporter_occupation",
-        r"\bsex\b|\bmale\b.*\bfemale\b": "patient_sex",
-    },
-)
-
-
-def sql_by_phrase_rules(questions: DataFrame) -> DataFrame:
-    """Add ``sql`` for the questions that ask for a count, a mean, a ranking or a list of reports.
-
-    It is null for all others, and wherever a stated condition could not be applied.
-    """
-    text = F.col("question")
-    condition = F.nullif(criteria.as_sql("stated"), F.lit(""))
-    listing = fill_in(
-        f"SELECT {LISTED_REPORT_COLUMNS} FROM {REPORTS.view} WHERE {{}} ORDER BY report_id",
-        F.col("condition"),
-    )
-    is_unconditional = F.isnull("condition")
-    sql = (
-        F.when(text.rlike("|".join([ASKS_FOR_CHANGE, TOPICS_NOT_HELD, NOT_IN_VIEWS])), None)
-        .when(text.rlike(r"(?i)\b(?:payments?|paid)\b"), F.when(is_unconditional, _summary(PAYMENTS)))
-        .when(text.rlike(r"(?i)\b(?:risk|tiers?)\b"), F.when(is_unconditional, _summary(PATIENTS)))
-        .otherwise(F.coalesce(_summary(REPORTS), listing))
-    )
-    return (
-        questions.withColumn("stated", criteria.stated_criteria(text))
-        .withColumn("condition", condition)
-        .select(*questions.columns, sql.alias("sql"))
-    )
-
-
-def sql_by_language_model(language_model: LanguageModel) -> SqlWriter:
-    """Have a model write the SQL, given the columns of the session's reporting views."""
-
-    def write(questions: DataFrame) -> DataFrame:
-        spark = questions.sparkSession
-        views = "\n".join(f"{view}({spark.table(view).schema.toDDL()})" for view in REPORTING_VIEWS)
-        template = (
-            f"Reply with one Spark SQL query over these views, or with nothing if they cannot "
-            f"answer the question.\n{views}\nQuestion: {{}}"
-        )
-        reply = complete(language_model, fill_in(template, F.col("question")))
-        unfenced = F.regexp_replace(reply, r"\A\s*(?:```\w*)?\s*|\s*(?:```)?\s*\z", "")
-        return questions.withColumn("sql", unfenced).replace("", None, "sql")
-
-    return write
 
 
 def answer_with_sql(
-    lake: Lake,
-    questions: DataFrame,
-    write_sql: SqlWriter = sql_by_phrase_rules,
-    max_rows: int = MAX_ROWS,
+    questions: DataFrame, write_sql: SqlWriter = sql_by_phrase_rules, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """One row per question: its ``sql``, a ``status``, and the ``result`` rows as JSON objects.
 
     Each distinct statement runs once, as a Spark job of its own, so that a bad one fails only its
     own questions. The reporting views must be exposed in the session.
     """
-    spark = lake.spark
+    spark = questions.sparkSession
     translated = materialize(write_sql(questions).select("question_id", "sql"))
     statements = (row.sql for row in translated.select("sql").dropna().distinct().toLocalIterator())
-    results = lake.table("reporting", "question_results")
-    results.replace(literal_rows(spark, [], RESULT_SCHEMA))
+    results = Lake.scratch(spark).table("reporting", "statement_results")
+    results.create(RESULT_SCHEMA)
     for some in batched(statements, STATEMENTS_PER_WRITE):
         outcomes = run_concurrently(spark, partial(_run, spark, max_rows=max_rows), some)
         results.append(literal_rows(spark, outcomes, RESULT_SCHEMA))
@@ -141,7 +40,8 @@ def answer_with_sql(
     return (
         translated.join(results.read(), "sql")
         .unionByName(unanswerable, allowMissingColumns=True)
-        .select("question_id", "status", "sql", "detail", F.size("result").alias("row_count"), "result")
+        .withColumn("row_count", F.array_size("result"))
+        .select("question_id", "status", "sql", "detail", "row_count", "result")
     )
 
 
@@ -154,29 +54,3 @@ def _run(spark: SparkSession, sql: str, max_rows: int) -> tuple:
         return sql, "refused", str(refusal), None
     except PySparkException as error:
         return sql, "failed", error.getCondition(), None
-
-
-def _summary(subject: Subject) -> Column:
-    """A query for a figure, per group if one is named; null if the question asks for no figure."""
-    text = F.col("question")
-    grouping, measure = _first_phrase(subject.groupings), _first_phrase(subject.measures)
-    source = F.concat_ws(" WHERE ", F.lit(subject.view), "condition")
-    direction = F.when(text.rlike(r"(?i)\b(?:least|fewest|lowest)\b"), "ASC").otherwise("DESC")
-    limit = fill_in("LIMIT {}", F.regexp_substr(text, F.lit(r"(?i)(?<=\btop )\d{1,6}\b")))
-    ranking = fill_in(
-        "SELECT {}, {} AS value FROM {} GROUP BY ALL ORDER BY value {} NULLS LAST, {}",
-        grouping,
-        F.coalesce(measure, F.lit("count(*)")),
-        source,
-        direction,
-        grouping,
-    )
-    figure = F.coalesce(measure, _first_phrase({r"\bhow\s+many\b|\bnumber\s+of\b": "count(*)"}))
-    return F.when(grouping.isNotNull(), F.concat_ws(" ", ranking, limit)).otherwise(
-        fill_in("SELECT {} AS value FROM {}", figure, source)
-    )
-
-
-def _first_phrase(phrases: Mapping[str, str]) -> Column:
-    text = F.col("question")
-    return F.coalesce(*[F.when(text.rlike(f"(?is){phrase}"), sql) for phrase, sql in phrases.items()])

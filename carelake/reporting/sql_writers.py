@@ -1,0 +1,146 @@
+"""Ways to write the SQL for a table of English questions. Each adds a column ``sql``."""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.text import fill_in
+from carelake.retrieval import criteria
+from carelake.retrieval.answers import TOPICS_NOT_HELD, LanguageModel, complete
+from carelake.retrieval.store import QUESTION_FILTERS
+from carelake.warehouse.models import REPORTING_VIEWS
+
+SqlWriter = Callable[[DataFrame], DataFrame]
+
+ASKS_FOR_CHANGE = r"(?i)\b(?:delete|drop|insert|update|truncate|remove|alter)\b"
+NOT_IN_VIEWS = r"(?i)\b(?:anomal\w+|readmissions?)\b"
+CODE_FENCES = r"\A\s*(?:```\w*)?\s*|\s*(?:```)?\s*\z"
+MEAN = r"\b(?:average|mean)\b"
+LISTED_REPORT_COLUMNS = (
+    "report_id, patient_age_years, patient_sex, reporter_occupation, reporter_country, "
+    "occurrence_country, is_initial_report, report_date"
+)
+
+
+@dataclass(frozen=True)
+class Subject:
+    """A view, and the phrases that ask for one of its measures or groupings. The first one wins."""
+
+    view: str
+    measures: Mapping[str, str]
+    groupings: Mapping[str, str]
+
+
+PAYMENTS = Subject(
+    "rpt_provider_payments",
+    {
+        MEAN: "avg(payment_amount_usd)",
+        r"\b(?:amounts?|sum|spen[dt]|paid)\b": "sum(payment_amount_usd)",
+    },
+    {
+        r"\bstates?\b": "recipient_state",
+        r"\bmanufacturers?\b": "paying_manufacturer",
+        r"\bnatures?\b": "payment_nature",
+        r"\bquarters?\b": "payment_year, payment_quarter",
+        r"\brecipients?\b": "recipient_npi",
+    },
+)
+PATIENTS = Subject(
+    "rpt_patient_risk",
+    {
+        rf"{MEAN}.*\bage\b": "avg(age_at_study_end)",
+        rf"{MEAN}.*\bincome\b": "avg(income_usd)",
+        rf"{MEAN}.*\bexpenses\b": "avg(healthcare_expenses_usd)",
+    },
+    {r"\bstates?\b": "risk_tier, state", r"\bgender\b": "risk_tier, gender", "": "risk_tier"},
+)
+REPORTS = Subject(
+    "rpt_adverse_events",
+    {rf"{MEAN}.*\bage\b": "avg(patient_age_years)"},
+    {
+        r"\bquarters?\b": "report_year, report_quarter",
+        r"\bcountr(?:y|ies)\b": "reporter_country",
+        r"\binitial\b.*\bfollow": "is_initial_report",
+        r"\b(?:reporters?|occupations?)\b|\bphysicians\b.*\bconsumers\b": "reporter_occupation",
+        r"\bsex\b|\bmale\b.*\bfemale\b": "patient_sex",
+    },
+)
+
+
+def sql_by_phrase_rules(questions: DataFrame) -> DataFrame:
+    """Write SQL for the questions that ask for a count, a mean, a ranking or a list of reports.
+
+    It is null for all others, and wherever a condition of the question could not be applied.
+    """
+    text = F.col("question")
+    condition = F.concat_ws(" AND ", *criteria.as_sql(), *_filters_as_sql())
+    listing = fill_in(
+        f"SELECT {LISTED_REPORT_COLUMNS} FROM {REPORTS.view} WHERE {{}} ORDER BY report_id",
+        F.col("condition"),
+    )
+    is_plain = F.isnull("condition")
+    sql = (
+        F.when(text.rlike("|".join([ASKS_FOR_CHANGE, TOPICS_NOT_HELD, NOT_IN_VIEWS])), None)
+        .when(text.rlike(r"(?i)\b(?:payments?|paid)\b"), F.when(is_plain, _summary(PAYMENTS)))
+        .when(text.rlike(r"(?i)\b(?:risk|tiers?)\b"), F.when(is_plain, _summary(PATIENTS)))
+        .otherwise(F.coalesce(_summary(REPORTS), listing))
+    )
+    return (
+        criteria.with_stated(questions)
+        .withColumn("condition", condition)
+        .replace("", None, "condition")
+        .select(*questions.columns, sql.alias("sql"))
+    )
+
+
+def sql_by_language_model(language_model: LanguageModel) -> SqlWriter:
+    """Have a model write the SQL, given the columns of the session's reporting views."""
+
+    def write(questions: DataFrame) -> DataFrame:
+        spark = questions.sparkSession
+        views = "\n".join(f"{view}({spark.table(view).schema.toDDL()})" for view in REPORTING_VIEWS)
+        template = (
+            f"Reply with one Spark SQL query over these views, or with nothing if they cannot "
+            f"answer the question.\n{views}\nRequired conditions: {{}}\nQuestion: {{}}"
+        )
+        prompt = fill_in(template, F.concat_ws(" AND ", *_filters_as_sql()), F.col("question"))
+        unfenced = F.regexp_replace(complete(language_model, prompt), CODE_FENCES, "")
+        return questions.withColumn("sql", unfenced).replace("", None, "sql")
+
+    return write
+
+
+def _filters_as_sql() -> list[Column]:
+    """A condition for each filter column that a question sets, with its value escaped."""
+    return [
+        fill_in(f"{name} = '{{}}'", F.regexp_replace(name, r"['\\{]", r"\\$0"))
+        for name in QUESTION_FILTERS
+    ]
+
+
+def _summary(subject: Subject) -> Column:
+    """A query for a figure, per group if one is named; null if the question asks for no figure."""
+    text = F.col("question")
+    grouping, measure = _first_phrase(subject.groupings), _first_phrase(subject.measures)
+    source = F.concat_ws(" WHERE ", F.lit(subject.view), "condition")
+    direction = F.when(text.rlike(r"(?i)\b(?:least|fewest|lowest)\b"), "ASC").otherwise("DESC")
+    limit = fill_in("LIMIT {}", F.regexp_substr(text, F.lit(r"(?i)(?<=\btop )\d{1,6}\b")))
+    ranking = fill_in(
+        "SELECT {}, {} AS value FROM {} GROUP BY ALL ORDER BY value {} NULLS LAST, {}",
+        grouping,
+        F.coalesce(measure, F.lit("count(*)")),
+        source,
+        direction,
+        grouping,
+    )
+    figure = F.coalesce(measure, _first_phrase({r"\bhow\s+many\b|\bnumber\s+of\b": "count(*)"}))
+    return F.when(grouping.isNotNull(), F.concat_ws(" ", ranking, limit)).otherwise(
+        fill_in("SELECT {} AS value FROM {}", figure, source)
+    )
+
+
+def _first_phrase(phrases: Mapping[str, str]) -> Column:
+    text = F.col("question")
+    return F.coalesce(*[F.when(text.rlike(f"(?is){words}"), sql) for words, sql in phrases.items()])

@@ -36,32 +36,27 @@ def answer_questions(
     the nearest report need not be a matching one. The answer quotes those that match, or says that
     none does. A ``language_model`` words the answer instead, from the same evidence.
     """
-    asked = materialize(questions.withColumn("stated", criteria.stated_criteria(F.col("question"))))
-    hits = store.search(questions, k, QUESTION_FILTERS).join(
-        asked.select("question_id", "stated"), "question_id"
+    asked = materialize(criteria.with_stated(questions))
+    judged = asked.join(_evidence(store, events, asked, k), "question_id", "left").withColumns(
+        {
+            "matches": F.filter("hits", lambda hit: hit["is_match"]),
+            "wanted": criteria.describe(),
+        }
     )
-    hit = F.struct(
-        "position", "report_id", report_text().alias("text"), criteria.are_met("stated").alias("is_match")
+    cited = (
+        F.when(F.col("status") == "answered", F.col("matches"))
+        .when(F.col("status") == "no_match", F.col("hits"))
+        .otherwise(F.array())
     )
-    evidence = (
-        events.join(broadcast_if_small(materialize(hits)), "report_id")
-        .groupBy("question_id")
-        .agg(F.array_sort(F.collect_list(hit)).alias("hits"))
-    )
-    judged = asked.join(evidence, "question_id", "left").withColumns(
-        {"matches": F.filter("hits", lambda h: h["is_match"]), "wanted": criteria.describe("stated")}
-    )
-    status = F.col("status")
-    cited = F.when(status == "answered", F.col("matches")).when(status == "no_match", F.col("hits"))
-    judged = judged.withColumn("status", _status()).withColumn("cited", F.coalesce(cited, F.array()))
+    judged = judged.withColumn("status", _status()).withColumn("cited", cited)
 
     answer = _extractive_answer()
     if language_model is not None:
-        prompt = fill_in(INSTRUCTIONS + PROMPT, citations(F.col("cited"), "\n\n"), F.col("question"))
+        context = citations(F.col("cited"), "\n\n")
+        prompt = fill_in(INSTRUCTIONS + PROMPT, context, F.col("question"))
         answer = F.coalesce(complete(language_model, F.when(F.size("cited") > 0, prompt)), answer)
-    return judged.select(
-        "question_id", "status", answer.alias("answer"), F.col("cited.report_id").alias("cited_report_ids")
-    )
+    cited_ids = F.col("cited.report_id").alias("cited_report_ids")
+    return judged.select("question_id", "status", answer.alias("answer"), cited_ids)
 
 
 def complete(language_model: LanguageModel, prompt: Column) -> Column:
@@ -81,6 +76,19 @@ def complete(language_model: LanguageModel, prompt: Column) -> Column:
     return reply.asNondeterministic()(prompt)
 
 
+def _evidence(store: VectorStore, events: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Each question's at most ``k`` ``hits``, marked by whether they meet what it ``stated``."""
+    nearest = store.search(asked, k, QUESTION_FILTERS)
+    to_check = nearest.join(asked.select("question_id", "stated"), "question_id")
+    is_match = criteria.are_met().alias("is_match")
+    hit = F.struct("position", "report_id", report_text().alias("text"), is_match)
+    return (
+        events.join(broadcast_if_small(to_check), "report_id")
+        .groupBy("question_id")
+        .agg(F.array_sort(F.collect_list(hit)).alias("hits"))
+    )
+
+
 def _status() -> Column:
     return (
         F.when(F.col("question").rlike(TOPICS_NOT_HELD), "out_of_scope")
@@ -108,5 +116,5 @@ def _extractive_answer() -> Column:
         .when(status == "no_match", nearest)
         .when(status == "no_reports", "No report lies within the question's filters.")
         .when(status == "out_of_scope", "The reports hold no drugs, reactions or outcomes.")
-        .otherwise("The question names no age, sex, reporter, country or period to look for.")
+        .otherwise("The question singles out no age, sex, reporter, place or period to look for.")
     )

@@ -1,24 +1,19 @@
 """Assemble retrieved reports into a context that an answer can cite."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import fill_in
 from carelake.operators.joins import broadcast_if_small
 from carelake.retrieval.store import HITS_PER_QUESTION, VectorStore
-from carelake.session import materialize
 
 CITATION = "[Report {}] {}"
 PROMPT = "Context:\n{}\n\nQuestion: {}"
 
 
-def with_hits(
-    store: VectorStore, questions: DataFrame, k: int = HITS_PER_QUESTION, filters: Sequence[str] = ()
-) -> DataFrame:
+def with_hits(store: VectorStore, questions: DataFrame, k: int = HITS_PER_QUESTION) -> DataFrame:
     """Add ``hits`` to every question: its at most ``k`` nearest documents, nearest first."""
-    nearest = broadcast_if_small(materialize(store.search(questions, k, filters)))
+    nearest = broadcast_if_small(store.search(questions, k))
     hit = F.struct("position", "report_id", "text")
     hits = (
         store.read()
@@ -26,7 +21,8 @@ def with_hits(
         .groupBy("question_id")
         .agg(F.array_sort(F.collect_list(hit)).alias("hits"))
     )
-    return questions.join(hits, "question_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
+    joined = questions.join(hits, "question_id", "left")
+    return joined.withColumn("hits", F.coalesce("hits", F.array()))
 
 
 def citations(hits: Column, separator: str) -> Column:

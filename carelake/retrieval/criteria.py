@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.codes import EUROPEAN_COUNTRIES
 from carelake.functions.text import fill_in
 
 # Everyday words for the values that reports hold.
@@ -68,14 +69,13 @@ class Criterion:
 
 
 AGE = r"\d{1,3}"
+EXACT_AGE_LEAD = r"aged\s+|(?<!over )(?<!under )(?<!than )(?=\d+.years?.old)"
 CRITERIA = {
     "sex": Criterion("patient_sex =", "sex {}", words=SEX_WORDS),
-    "age": Criterion("int(patient_age_years) =", "aged {}", r"aged\s+|(?=\d+.years?.old)", AGE),
+    "age": Criterion("int(patient_age_years) =", "aged {}", EXACT_AGE_LEAD, AGE),
     "age_over": Criterion("patient_age_years >", "over {}", r"(?:over|older\s+than)\s+", AGE),
     "age_under": Criterion("patient_age_years <", "under {}", r"(?:under|younger\s+than)\s+", AGE),
-    "age_band": Criterion(
-        "patient_age_years <", "under {}", words={"18": "child|children|infants? or children"}
-    ),
+    "age_band": Criterion("patient_age_years <", "under {}", words={"18": "child|children"}),
     "age_known": Criterion(
         "nvl2(patient_age_years, 'known', 'unknown') =", "age {}", words={"unknown": "unknown age"}
     ),
@@ -85,6 +85,11 @@ CRITERIA = {
     "sent_from_outside": Criterion(
         "reporter_country !=", "from outside {}", r"outside\s+", "[A-Z]{2}", COUNTRY_WORDS
     ),
+    "region": Criterion(
+        f"if(reporter_country IN {EUROPEAN_COUNTRIES}, 'Europe', NULL) =",
+        "from {}",
+        words={"Europe": "Europe|European"},
+    ),
     "kind": Criterion(
         "decode(is_initial_report, true, 'initial', false, 'follow-up') =", "{}", words=KIND_WORDS
     ),
@@ -99,27 +104,24 @@ def read_criteria(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(readings, dtype=object)
 
 
-def stated_criteria(text: Column) -> Column:
-    """``read_criteria`` as a struct column."""
-    return F.pandas_udf(read_criteria, ", ".join(f"{name} string" for name in CRITERIA))(text)
+def with_stated(questions: DataFrame) -> DataFrame:
+    """Add the criteria of each ``question`` as the struct ``stated``, for the functions below."""
+    read = F.pandas_udf(read_criteria, ", ".join(f"{name} string" for name in CRITERIA))
+    return questions.withColumn("stated", read("question"))
 
 
-def describe(stated: str) -> Column:
-    """The criteria in the struct column ``stated``, in words; empty if there are none."""
-    phrases = (fill_in(c.wording, F.col(stated)[name]) for name, c in CRITERIA.items())
+def describe() -> Column:
+    """The stated criteria in words; empty if there are none."""
+    phrases = (fill_in(c.wording, F.col(f"stated.{name}")) for name, c in CRITERIA.items())
     return F.concat_ws(", ", *phrases)
 
 
-def as_sql(stated: str) -> Column:
-    """The same criteria as the text of a WHERE clause. No value can contain a quote."""
-    tests = (fill_in(f"{c.test} '{{}}'", F.col(stated)[name]) for name, c in CRITERIA.items())
-    return F.concat_ws(" AND ", *tests)
+def as_sql() -> list[Column]:
+    """The text of a condition for each criterion, null unless stated. No value holds a quote."""
+    return [fill_in(f"{c.test} '{{}}'", F.col(f"stated.{name}")) for name, c in CRITERIA.items()]
 
 
-def are_met(stated: str) -> Column:
-    """Whether the report in a row meets all criteria in that row's struct column ``stated``."""
-    tests = (
-        f"({stated}.{name} IS NULL OR {criterion.test} {stated}.{name})"
-        for name, criterion in CRITERIA.items()
-    )
+def are_met() -> Column:
+    """Whether the report in a row meets all the criteria stated in that row."""
+    tests = (f"(stated.{name} IS NULL OR {c.test} stated.{name})" for name, c in CRITERIA.items())
     return F.expr(f"coalesce({' AND '.join(tests)}, false)")

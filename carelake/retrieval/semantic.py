@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import SparkSession
 
+from carelake.functions.codes import EUROPEAN_COUNTRIES
 from carelake.retrieval.criteria import CRITERIA, read_criteria
 from carelake.retrieval.embedders import Embedder, EncodeBatch, from_model
 
@@ -31,6 +32,9 @@ TYPICAL_AGE = {
 }
 AGE_ANCHORS = np.arange(0, 105, 5)
 AGE_SPREAD = 5.0
+HOME_COUNTRY = "US"
+# The weight of a concept that a text only implies, as Germany implies Europe.
+IMPLIED = 0.3
 
 
 def semantic_embedder(spark: SparkSession) -> Embedder:
@@ -64,20 +68,42 @@ def report_concepts() -> Embedder:
 
 
 def _encode_concepts(batch: Sequence[str]) -> np.ndarray:
-    """Each stated concept adds a part of length 1. A constant keeps a text without any off zero."""
+    """Each stated concept adds a part of length 1.
+
+    A last element fills all vectors up to the same length. Otherwise a report that says little
+    would lie nearer to a question than one that says all that is asked and more.
+    """
     texts = pd.Series(batch)
     stated = read_criteria(texts).astype("string")
-    age = stated["age"].astype("Float64")
+    parts = [_age_part(texts, stated), *_place_parts(stated)]
+    parts += [_one_hot(stated[name], values) for name, values in CONCEPT_VALUES.items()]
+    # A year is told by its last digit.
+    parts.append(_one_hot(stated["year"].str[-1], string.digits))
+    concepts = np.hstack(parts)
+    return np.column_stack([concepts, np.sqrt(len(parts) - np.square(concepts).sum(axis=1))])
+
+
+def _age_part(texts: pd.Series, stated: pd.DataFrame) -> np.ndarray:
+    """A bell curve around the age that a text states or suggests."""
+    age, over, under = (stated[name].astype("Float64") for name in ("age", "age_over", "age_under"))
+    age = age.fillna(over + AGE_SPREAD).fillna(under / 2)
     for words, typical_age in TYPICAL_AGE.items():
         age[age.isna() & texts.str.contains(rf"(?i)\b(?:{words})\b")] = typical_age
     gaps = (age.to_numpy(float, na_value=np.inf)[:, None] - AGE_ANCHORS) / AGE_SPREAD
-    parts = [np.full((len(texts), 1), 0.1), (np.exp(-(gaps**2) / 2) / np.pi**0.25).round(4)]
-    parts += [_one_hot(stated[name], values) for name, values in CONCEPT_VALUES.items()]
-    # A year is told by its last digit, and a country by its two letters.
-    parts.append(_one_hot(stated["year"].str[-1], string.digits))
-    for country, letter in product(("occurred_in", "sent_from"), (0, 1)):
-        parts.append(_one_hot(stated[country].str[letter], string.ascii_uppercase) / np.sqrt(2))
-    return np.hstack(parts)
+    return (np.exp(-(gaps**2) / 2) / np.pi**0.25).round(4)
+
+
+def _place_parts(stated: pd.DataFrame) -> list[np.ndarray]:
+    """A country is told by its two letters. It also implies its region, and home or abroad."""
+    letters = [
+        _one_hot(stated[country].str[letter], string.ascii_uppercase) / np.sqrt(2)
+        for country, letter in product(("occurred_in", "sent_from"), (0, 1))
+    ]
+    sender = stated["sent_from"]
+    is_european = sender.isin(EUROPEAN_COUNTRIES) | stated["region"].notna()
+    is_abroad = (sender != HOME_COUNTRY) | (stated["sent_from_outside"] == HOME_COUNTRY)
+    regions = pd.concat([is_european, is_abroad], axis=1).to_numpy(float, na_value=0)
+    return [*letters, IMPLIED * regions]
 
 
 def _one_hot(stated: pd.Series, values: Sequence[str]) -> np.ndarray:

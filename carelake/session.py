@@ -4,10 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -54,12 +56,33 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/carelake-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps adaptive execution from merging the partitions, which is right
+    for work that takes long for its size in bytes.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where they outlive the loss of an executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and compute some named aggregates of the rows in the same pass."""
+    observed, seen = observing(rows, **figures)
+    return materialize(observed), seen.get
+
+
+def observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next job over ``rows`` compute some named aggregates on the side."""
+    seen = Observation()
+    return rows.observe(seen, *[figure.alias(name) for name, figure in figures.items()]), seen
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

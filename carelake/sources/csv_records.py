@@ -20,6 +20,8 @@ RECORDS_PER_BLOCK = 2000
 FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 LINE_END = r"(?:\r?\n|\z)"
 RECORD = rf"(?!{LINE_END}){FIELD}(?:,{FIELD})*+"
+# A field after its comma, captured without the quotes around it.
+FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
 
 def records_by_name(files: DataFrame, layout: RawLayout) -> DataFrame:
@@ -110,6 +112,7 @@ def _as_columns(
     blocks: DataFrame, layout: RawLayout, positions: Column, expected_fields: Column
 ) -> DataFrame:
     """Take each column of the layout from the field at its position. Empty fields are null."""
+    # One loop for all columns keeps the generated code small enough for the JVM to compile it.
     values = F.transform("_positions", lambda at: F.nullif(F.get("fields", at), F.lit("")))
     columns = [f"get(_values, {index}) AS `{name}`" for index, name in enumerate(layout.columns)]
     return (
@@ -133,14 +136,9 @@ def _header_positions(layout: RawLayout) -> Column:
 
 def _fields(record: Column) -> Column:
     """A record's unquoted fields. Most records have no quotes and need only a split."""
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
-    unquoted = F.transform(as_written, _unquoted)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    contents = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_CONTENT))
+    unescaped = F.transform(contents, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    return F.when(record.contains('"'), unescaped).otherwise(F.split(record, ","))
 
 
 def _normalized_name(name: Column) -> Column:

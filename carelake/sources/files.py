@@ -1,11 +1,14 @@
 """Delivered files as rows of ``(path, arrived_at, content)``, which is what every loader takes.
 
-Files can come from a table that bundles many of them or straight from a folder.
+Files can come from a table that bundles many of them or straight from a folder. A row holds at
+most 2 GB; ``large_csv`` reads files beyond that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.sources.tables import STREAM_OPTIONS
+
 EXPORT_ENCODING = "ISO-8859-1"
 
 
@@ -15,21 +18,24 @@ def landed_files(landed_csv: DataFrame, folder: str | None = None) -> DataFrame:
     return files.selectExpr("file_path AS path", "landed_at AS arrived_at", "content", "folder")
 
 
-def page_files(report_pages: DataFrame) -> DataFrame:
+def page_files(pages: DataFrame) -> DataFrame:
     """The fetched replies of the report API."""
-    return report_pages.selectExpr("page_path AS path", "fetched_at AS arrived_at", "body AS content")
+    return pages.selectExpr("page_path AS path", "fetched_at AS arrived_at", "body AS content")
 
 
-def export_files(payment_exports: DataFrame) -> DataFrame:
+def export_files(exports: DataFrame) -> DataFrame:
     """The downloaded payment exports, still as bytes."""
-    return payment_exports.selectExpr("download_url AS path", "published_at AS arrived_at", "content")
+    return exports.selectExpr("download_url AS path", "published_at AS arrived_at", "content")
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files below a folder, as bytes. Spark opens them only if ``content`` is used."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    in_utc = "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))"
-    return reader.load(folder).selectExpr("path", f"{in_utc} AS arrived_at", "content")
+    return _as_files(spark.read.load(folder, **_folder_options(pattern)))
+
+
+def stream_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``read_folder`` as a stream, which takes up each file once and leaves it in place."""
+    return _as_files(spark.readStream.load(folder, **_folder_options(pattern), **STREAM_OPTIONS))
 
 
 def decoded(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
@@ -37,3 +43,17 @@ def decoded(files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
     if encoding.upper() == "UTF-8":
         return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
     return files.withColumn("content", F.decode("content", encoding))
+
+
+def _folder_options(pattern: str) -> dict[str, object]:
+    return {
+        "format": "binaryFile",
+        "schema": "path string, modificationTime timestamp, length bigint, content binary",
+        "recursiveFileLookup": True,
+        "pathGlobFilter": pattern,
+    }
+
+
+def _as_files(binary_files: DataFrame) -> DataFrame:
+    in_utc = "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))"
+    return binary_files.selectExpr("path", f"{in_utc} AS arrived_at", "content")

@@ -52,8 +52,8 @@ def with_reports(pages: DataFrame) -> DataFrame:
     """
     report = report_schema().simpleString()
     parsed = pages.withColumn("_page", parse_document("content", f"results: array<{report}>"))
-    untyped = parse_document("content", "results: array<string>")
-    one_by_one = F.transform(untyped["results"], lambda text: F.from_json(text, report, STRICT_JSON))
+    texts = parse_document("content", "results: array<string>")["results"]
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, report, STRICT_JSON))
     reports = F.when(F.col("_page").isNotNull(), F.col("_page.results")).otherwise(one_by_one)
     return parsed.withColumn("reports", reports).drop("content", "_page")
 
@@ -83,7 +83,7 @@ def report_records(pages: DataFrame) -> DataFrame:
 
 
 def quarter_coverage(report_pages: DataFrame) -> DataFrame:
-    """Per quarter asked for: its bounds, its pages and reports, and the reports really inside it."""
+    """Per quarter asked for: its bounds, pages and reports, and the reports really inside it."""
     start_date, end_date = quarter_bounds(F.col("quarter"))
     pages = report_pages.select(
         canonical_quarter(F.col("quarter_label")).alias("quarter"), F.col("body").alias("content")
@@ -91,7 +91,7 @@ def quarter_coverage(report_pages: DataFrame) -> DataFrame:
     reports = with_reports(pages).select(
         "*", F.posexplode_outer("reports").alias("offset", "report")
     )
-    inside = compact_date_between(F.col("report.receivedate"), F.col("start_date"), F.col("end_date"))
+    inside = compact_date_between(*map(F.col, ["report.receivedate", "start_date", "end_date"]))
     return reports.groupBy("quarter", "start_date", "end_date").agg(
         F.count_if(F.zeroifnull("offset") == 0).alias("page_count"),
         F.count("offset").alias("report_count"),

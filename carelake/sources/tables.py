@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.schemas import INPUT_SCHEMAS, RAW_LAYOUTS, RawLayout
 from carelake.storage.lake import Lake
 
+STREAM_OPTIONS = {
+    # By default a stream ignores files that are a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+    # A large backlog is worked off in steps, so that a failure costs one step and not all of it.
+    "maxBytesPerTrigger": 256 * 2**30,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A data folder holds each table as ``<name>.parquet``, either one file or a folder."""
@@ -19,15 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
     """Read one table of a data folder as a stream of its Parquet files."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a stream ignores files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**STREAM_OPTIONS | options)
     # A stream refuses the path of a single file, but takes a glob that matches a file or a folder.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
@@ -42,7 +43,8 @@ class RawTables:
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         """Raw tables that another system has written to a data folder."""
-        return cls(spark, {layout.name: table_path(data_dir, layout.name) for layout in RAW_LAYOUTS})
+        locations = {layout.name: table_path(data_dir, layout.name) for layout in RAW_LAYOUTS}
+        return cls(spark, locations)
 
     @classmethod
     def in_lake(cls, lake: Lake) -> "RawTables":

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.joins import fits_broadcast, semi_join
+from carelake.operators.joins import KeySet
 from carelake.operators.ranking import first_per_key
 from carelake.operators.reshape import union_all
 from carelake.storage.table import Commit, Table
@@ -15,7 +15,7 @@ MERGE_NO = "_merge_no"
 
 
 class KeyedTable(Table):
-    """One row per ``key``: the first by ``precedence``, and among equals the one merged last.
+    """One row per non-null ``key``: the first by ``precedence``, among equals the last merged.
 
     A merge writes only its increment, so its cost does not grow with the table. Reads settle the
     keys that recent merges touched, and every few merges the result is written out as a new base.
@@ -46,22 +46,21 @@ class KeyedTable(Table):
         if len(commit.batches) <= 1:
             return self.scan(commit.batches, commit.schema)
         base, *increments = self._merges(commit)
-        touched = self.scan(commit.batches[1:], commit.schema).select(self.key)
         base_rows, *increment_rows = (batch.row_count for batch in commit.batches)
-        if sum(increment_rows) >= base_rows or not fits_broadcast(touched):
+        if sum(increment_rows) >= base_rows:
             return self._settle(union_all([base, *increments]))
-        touched = F.broadcast(touched.toDF("_touched"))
-        same_key = F.col(self.key).eqNullSafe(F.col("_touched"))
-        contested = union_all([base.join(touched, same_key, "left_semi"), *increments])
-        untouched = base.join(touched, same_key, "left_anti").drop(MERGE_NO)
-        return untouched.unionByName(self._settle(contested))
+        touched = KeySet.of(union_all(increments), self.key)
+        settled = self._settle(union_all([touched.matching(base), *increments]))
+        untouched = touched.not_matching(base).drop(MERGE_NO)
+        return untouched.unionByName(settled).select(commit.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys, without settling all the others."""
         commit = self.current()
         if not commit.batches:
             return self.read()
-        return self._settle(semi_join(union_all(self._merges(commit)), keys, self.key))
+        wanted = KeySet.of(keys, self.key).matching(union_all(self._merges(commit)))
+        return self._settle(wanted).select(commit.schema.names)
 
     def _merges(self, commit: Commit) -> list[DataFrame]:
         return [
@@ -70,5 +69,6 @@ class KeyedTable(Table):
         ]
 
     def _settle(self, candidates: DataFrame) -> DataFrame:
+        """Each merge holds a key once, so there is no hot key to shrink before the shuffle."""
         order = [*self.precedence, F.desc(MERGE_NO)]
-        return first_per_key(candidates, [self.key], order).drop(MERGE_NO)
+        return first_per_key(candidates.repartition(self.key), [self.key], order).drop(MERGE_NO)

@@ -16,12 +16,12 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.functions.calendar import as_utc, utc_now
-from carelake.session import literal_rows
+from carelake.session import literal_rows, observing
 from carelake.storage.filesystem import MetadataFolder
 
 ROWS = "rows"
@@ -102,7 +102,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, creating the table if need be, and return their number."""
-        return self.publish(self._write(self._conform(rows), label))
+        return self._append(rows, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make ``rows`` the table's content and schema, and return their number."""
@@ -123,6 +123,11 @@ class Table:
         commit = self.current()
         return self.scan(commit.batches, commit.schema)
 
+    def read_last_batch(self) -> DataFrame:
+        """The rows of the most recent write."""
+        commit = self.current()
+        return self.scan(commit.batches[-1:], commit.schema)
+
     def scan(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
         """Read some batches under ``schema``.
 
@@ -170,18 +175,28 @@ class Table:
     def part_path(self, folder: str, part: str) -> str:
         return f"{self.batch_path(folder)}/part={part}"
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        self.create(rows.schema)
-        schema = self.current().schema
+    def _append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        version: int | None = None,
+        committed_at: datetime | None = None,
+    ) -> int:
+        previous = self.latest()
+        schema, kept = (previous.schema, previous.batches) if previous else (rows.schema, [])
         expected = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.path} holds {expected}, not {dict(rows.dtypes)}")
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        batch = self._write(rows if rows.columns == schema.names else rows[schema.names], label)
+        added = batch.row_count
+        self._commit(previous, "append", schema, [*kept, batch], added, version, committed_at)
+        return added
 
     def _write(self, rows: DataFrame, label: str | None = None) -> Batch:
-        folder, written = self.new_folder(), Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self.part_path(folder, ROWS))
-        return Batch(folder, written.get["rows"], rows.columns, label=label)
+        folder = self.new_folder()
+        counted, seen = observing(rows, count=F.count("*"))
+        counted.write.parquet(self.part_path(folder, ROWS))
+        return Batch(folder, seen.get["count"], rows.columns, label=label)
 
     def _commit(
         self,

@@ -33,12 +33,7 @@ class VersionedTable(Table):
             if any(commit.version == version for commit in self._versions()):
                 return version
             raise ValueError(f"Version {version} cannot follow version {newest}")
-        batch = self._write(self._conform(rows))
-        current = self.current()
-        batches = [*current.batches, batch]
-        self._commit(
-            current, "append", current.schema, batches, batch.row_count, version, committed_at
-        )
+        self._append(rows, version=version, committed_at=committed_at)
         return version
 
     def add_column(self, name: str, data_type: str) -> None:

@@ -1,12 +1,10 @@
 """Keep patient risk current, and answer readmission requests, as their input arrives."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from carelake.ml.readmission_model import ReadmissionModel
 from carelake.ml.scoring import score_requests
-from carelake.operators.joins import key_set, unseen_rows
-from carelake.session import materialize
+from carelake.operators.joins import KeySet, unseen_rows
 from carelake.storage.keyed import KeyedTable
 from carelake.storage.lake import Lake
 from carelake.streaming.runner import process_available
@@ -28,30 +26,21 @@ def track_patient_risk(lake: Lake, raw_patients: DataFrame, raw_conditions: Data
     tallies = lake.table("streams", f"{job}/tallies")
     tallies.create(TALLY_SCHEMA)
     risk = KeyedTable(lake.spark, lake.path("live", job), "patient_id")
+    risk.create(marts.with_risk(patients, tallies.read()).schema)
 
-    def risk_of(patient_ids: DataFrame) -> DataFrame:
-        combined = (
-            tallies.read()
-            .groupBy("patient_id", "snomed_code")
-            .agg(*[F.sum(count).alias(count) for count in ("diagnoses", "active_diagnoses")])
-        )
-        return marts.with_risk(
-            patients.join(patient_ids, "patient_id", "left_semi"),
-            combined.join(patient_ids, "patient_id", "left_semi"),
-        )
+    def recompute(patient_ids: KeySet) -> None:
+        if patient_ids.count:
+            combined = marts.combined_tallies(patient_ids.matching(tallies.read()))
+            risk.merge(marts.with_risk(patient_ids.matching(patients), combined))
 
     def update(arrived: DataFrame, label: str) -> None:
         if not tallies.holds(label):
             tallies.append(marts.condition_tallies(arrived), label)
-        risk.merge(risk_of(key_set(arrived, "patient_id")))
+        recompute(KeySet.of(tallies.read_last_batch(), "patient_id"))
 
-    risk.create(risk_of(patients).schema)
     process_available(lake, job, stg_conditions(raw_conditions), update)
-
     # Patients without conditions, and those registered after their conditions came, get a row too.
-    unlisted = materialize(patients.join(risk.read(), "patient_id", "left_anti"))
-    if not unlisted.isEmpty():
-        risk.merge(risk_of(key_set(unlisted, "patient_id")))
+    recompute(KeySet.of(patients.join(risk.read(), "patient_id", "left_anti"), "patient_id"))
     return risk.read()
 
 

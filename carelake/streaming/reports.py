@@ -24,10 +24,9 @@ def collect_report_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Flatten a stream of API pages into a table of each report's first-fetched copy."""
     first_fetched = [F.asc("_loaded_at"), F.asc("_source_file"), F.asc("record_no")]
     reports = KeyedTable(lake.spark, lake.path("live", "reports"), "primaryid", first_fetched)
-    copies = (
-        report_records(pages)
-        .where(F.col("primaryid") != "")
-        .selectExpr(*RAW_REPORTS.columns, "arrived_at AS _loaded_at", "path AS _source_file", "record_no")
+    identified = report_records(pages).where(F.col("primaryid") != "")
+    copies = identified.selectExpr(
+        *RAW_REPORTS.columns, "arrived_at AS _loaded_at", "path AS _source_file", "record_no"
     )
     reports.create(copies.schema)
     process_available(lake, "report_pages", copies, lambda rows, _label: reports.merge(rows))
@@ -42,19 +41,19 @@ def count_reports_by_quarter(lake: Lake, raw_reports: DataFrame) -> DataFrame:
     """
     job = "reports_by_quarter"
     order = [F.asc_nulls_last(column) for column in FIRST_DELIVERY_ORDER]
-    deliveries = KeyedTable(lake.spark, lake.path("streams", job, "deliveries"), "primaryid", order)
+    deliveries = KeyedTable(lake.spark, lake.path("streams", job, "deliveries"), "primaryid")
     deliveries.create(RAW_REPORTS.schema)
     counts = lake.table("live", job)
     counts.create("report_year int, report_quarter int, report_count bigint")
 
     def recount(arrived: DataFrame, label: str) -> None:
-        arrived = materialize(first_per_key(arrived, ["primaryid"], order))
+        before = materialize(deliveries.lookup(arrived))
+        after = materialize(first_per_key(before.unionByName(arrived), ["primaryid"], order))
         # The counts go first: they need the deliveries as they were before this batch.
         if not counts.holds(label):
-            before = materialize(deliveries.lookup(arrived))
             withdrawn = _count(before).withColumn("report_count", -F.col("report_count"))
             totals = (
-                union_all([counts.read(), withdrawn, _count(before.unionByName(arrived))])
+                union_all([counts.read(), withdrawn, _count(after)])
                 .groupBy("report_year", "report_quarter")
                 .agg(F.sum("report_count").alias("report_count"))
             )
@@ -65,5 +64,5 @@ def count_reports_by_quarter(lake: Lake, raw_reports: DataFrame) -> DataFrame:
     return counts.read()
 
 
-def _count(raw_reports: DataFrame) -> DataFrame:
-    return quarter_counts(fct_adverse_events(stg_reports(raw_reports)))
+def _count(first_deliveries: DataFrame) -> DataFrame:
+    return quarter_counts(fct_adverse_events(stg_reports.typed(first_deliveries)))

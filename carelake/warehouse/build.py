@@ -77,7 +77,8 @@ class Warehouse:
         columns = write_mart(self.lake, mart, rows).schema.toDDL()
         location = _sql_string(self.lake.table("marts", mart).location())
         spark, name = self.lake.spark, self.qualified_name(mart)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+        definition = f"({columns}) USING parquet LOCATION {location}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import risk
+from carelake.operators.reshape import computed_once
 
 STUDY_DATE = date(2025, 1, 1)
 HOME_COUNTRY = "United States"
@@ -50,7 +51,8 @@ def fct_provider_payments(payments: DataFrame) -> DataFrame:
         "payment_year": F.year("payment_date"),
         "payment_quarter": F.quarter("payment_date"),
     }
-    return payments.where(is_valid_payment()).withColumns(derived).selectExpr(*PAYMENT_COLUMNS)
+    valid = computed_once(payments, "payment_amount_usd", "payment_date").where(is_valid_payment())
+    return valid.withColumns(derived).selectExpr(*PAYMENT_COLUMNS)
 
 
 def fct_adverse_events(reports: DataFrame) -> DataFrame:
@@ -93,6 +95,13 @@ def condition_tallies(conditions: DataFrame) -> DataFrame:
     )
 
 
+def combined_tallies(stacked: DataFrame) -> DataFrame:
+    """Add up the ``condition_tallies`` of several loads."""
+    return stacked.groupBy("patient_id", "snomed_code").agg(
+        F.sum("diagnoses").alias("diagnoses"), F.sum("active_diagnoses").alias("active_diagnoses")
+    )
+
+
 def condition_summary(tallies: DataFrame) -> DataFrame:
     """Per patient: active conditions, all conditions and distinct codes.
 

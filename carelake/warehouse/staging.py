@@ -50,9 +50,14 @@ class StagingModel:
     def __call__(self, raw: DataFrame) -> DataFrame:
         if self.repeat_rank:
             raw = raw.selectExpr("*", f"{self.repeat_rank} AS _rank").where("_rank = 1")
+        return self.typed(raw)
+
+    def typed(self, raw: DataFrame) -> DataFrame:
+        """Convert every raw row, repeats included."""
         return raw.selectExpr(*self._select_list())
 
     def view_sql(self, raw_table: str) -> str:
+        """The model as a query on ``raw_table``."""
         source = raw_table
         if self.repeat_rank:
             source = f"(SELECT *, {self.repeat_rank} AS _rank FROM {raw_table}) WHERE _rank = 1"
@@ -75,8 +80,12 @@ stg_payments = StagingModel(
         text("physician_last_name"),
         text("recipient_state"),
         text("recipient_country"),
-        text("submitting_manufacturer", "submitting_applicable_manufacturer_or_applicable_gpo_name"),
-        text("paying_manufacturer", "applicable_manufacturer_or_applicable_gpo_making_payment_name"),
+        text(
+            "submitting_manufacturer", "submitting_applicable_manufacturer_or_applicable_gpo_name"
+        ),
+        text(
+            "paying_manufacturer", "applicable_manufacturer_or_applicable_gpo_making_payment_name"
+        ),
         converted("payment_amount_usd", "total_amount_of_payment_usdollars", casts.safe_decimal),
         converted("payment_date", "date_of_payment", casts.month_day_year_date),
         converted("payment_count", "number_of_payments_included_in_total_amount", casts.safe_int),
