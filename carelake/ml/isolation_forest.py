@@ -65,13 +65,14 @@ class IsolationForest:
 
         @F.pandas_udf("double")
         def score(batch: pd.DataFrame) -> pd.Series:
-            points = batch.to_numpy(dtype=float)
-            return pd.Series(self.score_points(points)).mask(np.isnan(points).any(axis=1))
+            complete = batch.dropna()
+            scores = self.score_points(complete.to_numpy(dtype=float))
+            return pd.Series(scores, index=complete.index).reindex(batch.index)
 
         return score(F.struct(*[F.col(name).cast("double").alias(name) for name in features]))
 
     def score_points(self, points: np.ndarray) -> np.ndarray:
-        """Score a batch. Points that no threshold separates go down the trees only once."""
+        """Score complete points. Those that no threshold separates go down the trees only once."""
         cell = np.zeros(len(points), dtype=np.int64)
         for index, values in enumerate(points.T):
             cuts = np.sort(self.threshold[self.feature == index])

@@ -71,7 +71,7 @@ def top_states_by_mean_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manufacturer_quarter_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each manufacturer paid per quarter, to how many recipients, and how much of it abroad."""
+    """What each manufacturer paid per quarter, to how many recipients, and how much abroad."""
     return payments.manufacturer_quarter_spend(_payments(spark, data_dir))
 
 

@@ -108,9 +108,7 @@ def _extractive_answer() -> Column:
         wanted,
         quoted,
     )
-    nearest = fill_in(
-        "None of the nearest reports matched the question ({}). The closest were: {}", wanted, quoted
-    )
+    nearest = fill_in("None of the nearest reports matched the question ({}). {}", wanted, quoted)
     return (
         F.when(status == "answered", matching)
         .when(status == "no_match", nearest)

@@ -31,9 +31,12 @@ def citations(hits: Column, separator: str) -> Column:
     return F.array_join(cited, separator)
 
 
-def cited_context(store: VectorStore, questions: DataFrame, k: int = HITS_PER_QUESTION) -> DataFrame:
+def cited_context(
+    store: VectorStore, questions: DataFrame, k: int = HITS_PER_QUESTION
+) -> DataFrame:
     """Per question: the number of hits, their cited texts, and the prompt for a language model."""
-    contexts = with_hits(store, questions, k).withColumn("context", citations(F.col("hits"), "\n\n"))
+    context = citations(F.col("hits"), "\n\n")
+    contexts = with_hits(store, questions, k).withColumn("context", context)
     return contexts.select(
         "question_id",
         F.size("hits").alias("hit_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from carelake.functions.codes import EUROPEAN_COUNTRIES
 from carelake.retrieval.criteria import CRITERIA, read_criteria
+from carelake.retrieval.documents import OPENING
 from carelake.retrieval.embedders import Embedder, EncodeBatch, from_model
 
 MODEL_SETTING = "spark.carelake.sentenceModel"
@@ -70,8 +71,8 @@ def report_concepts() -> Embedder:
 def _encode_concepts(batch: Sequence[str]) -> np.ndarray:
     """Each stated concept adds a part of length 1.
 
-    A last element fills all vectors up to the same length. Otherwise a report that says little
-    would lie nearer to a question than one that says all that is asked and more.
+    A last element fills the vectors of reports up to one length. Otherwise a report that says
+    little would lie nearer to a question than one that says all that is asked and more.
     """
     texts = pd.Series(batch)
     stated = read_criteria(texts).astype("string")
@@ -80,7 +81,9 @@ def _encode_concepts(batch: Sequence[str]) -> np.ndarray:
     # A year is told by its last digit.
     parts.append(_one_hot(stated["year"].str[-1], string.digits))
     concepts = np.hstack(parts)
-    return np.column_stack([concepts, np.sqrt(len(parts) - np.square(concepts).sum(axis=1))])
+    unsaid = np.sqrt(len(parts) - np.square(concepts).sum(axis=1))
+    is_report = texts.str.startswith(OPENING.partition("{}")[0])
+    return np.column_stack([concepts, unsaid * is_report])
 
 
 def _age_part(texts: pd.Series, stated: pd.DataFrame) -> np.ndarray:

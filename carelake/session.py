@@ -28,9 +28,11 @@ LOCAL_SETTINGS = {
 }
 
 
-def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "4g", task_attempts: int = 1
+) -> SparkSession:
     """Start a session on this machine, sized for development and tests."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("carelake")
+    builder = SparkSession.builder.master(f"local[{cores},{task_attempts}]").appName("carelake")
     return builder.config(map=LOCAL_SETTINGS | {"spark.driver.memory": memory}).getOrCreate()
 
 

@@ -41,7 +41,7 @@ class KeyedTable(Table):
         self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The current row of every key. While the increments are small, the base is not shuffled."""
+        """The current row of every key. While increments are small, the base is not shuffled."""
         commit = self.current()
         if len(commit.batches) <= 1:
             return self.scan(commit.batches, commit.schema)

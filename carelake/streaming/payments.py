@@ -50,7 +50,7 @@ def monitor_payment_loads(lake: Lake, raw_payments: DataFrame) -> DataFrame:
 
 
 def load_day_figures(raw_payments: DataFrame) -> DataFrame:
-    """Per load day: rows received, rows that the mart will drop and why, and rows without a hash."""
+    """Per load day: rows received, rows the mart will drop and why, and rows without a hash."""
     return (
         stg_payments(raw_payments)
         .groupBy(F.col("_loaded_at").cast("date").alias("load_date"))

@@ -58,7 +58,7 @@ def count_reports_by_quarter(lake: Lake, raw_reports: DataFrame) -> DataFrame:
                 .agg(F.sum("report_count").alias("report_count"))
             )
             counts.replace(totals.where(F.col("report_count") > 0), label)
-        deliveries.merge(arrived)
+        deliveries.merge(after)
 
     process_available(lake, job, raw_reports.where(F.col("primaryid") != ""), recount)
     return counts.read()
