@@ -1,0 +1,5 @@
+"""Tests of the library. Every person, company, report and file in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

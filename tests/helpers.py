@@ -1,7 +1,10 @@
 """Building small inputs, and comparing results with rows or with SQL."""
 
+import contextlib
+import io
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
 from pathlib import Path
 
@@ -9,15 +12,41 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from carelake.schemas import INPUT_SCHEMAS
+from carelake.schemas import INPUT_SCHEMAS, RAW_PAYMENTS, SHORT_PAYMENT_NAMES
 from carelake.session import literal_rows
+from carelake.storage.filesystem import MetadataFolder
 
 LOAD_TIME = datetime(2025, 1, 1)
 FILE_SCHEMA = "path string, arrived_at timestamp_ntz, content string"
+LONG_PAYMENT_NAMES = {short: long for long, short in SHORT_PAYMENT_NAMES.items()}
+
+
+def payment(record_id: str | None, amount: str | None = "10", **others: object) -> dict:
+    """A raw payment that is valid unless the arguments make it otherwise."""
+    values = {"payment_amount_usd": amount, "date_of_payment": "1/5/2024", **others}
+    renamed = {LONG_PAYMENT_NAMES.get(name, name): value for name, value in values.items()}
+    return {"record_id": record_id, **renamed}
+
+
+def payment_csv(*records: Mapping | str) -> str:
+    """A payment file. A record that is given as text is written as it is."""
+    lines = [
+        record
+        if isinstance(record, str)
+        else ",".join(record.get(name) or "" for name in RAW_PAYMENTS.columns)
+        for record in records
+    ]
+    return "\n".join([",".join(RAW_PAYMENTS.columns), *lines])
+
+
+def page(*reports: object) -> str:
+    """A reply of the report API."""
+    return json.dumps({"meta": {"total": len(reports)}, "results": reports})
 
 
 def input_table(name: str, records: Iterable[Mapping]) -> pa.Table:
@@ -46,6 +75,28 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def evaluated(spark: SparkSession, expression: Column | str, values: Iterable) -> dict:
+    """What an expression on the text column ``x`` gives for each value."""
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    texts = literal_rows(spark, [[value] for value in values], "x string")
+    return dict(texts.select("x", column).collect())
+
+
+@contextlib.contextmanager
+def stopped_before_publishing(table: str) -> Iterator[None]:
+    """Expect the job inside to die after it has written data for ``table``, before its commit."""
+    publish = MetadataFolder.publish
+
+    def publish_or_die(folder: MetadataFolder, name: str, text: str) -> None:
+        if f"/{table}/" in folder.path and '"operation": "create"' not in text:
+            raise OSError("stopped for the test")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):
+        patch.setattr(MetadataFolder, "publish", publish_or_die)
+        yield
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(value: object) -> tuple:
         return value is not None, round(value, 6) if isinstance(value, float) else value
@@ -54,7 +105,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
