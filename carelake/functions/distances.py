@@ -13,9 +13,13 @@ Metric = Callable[[pa.Array, pa.Array], np.ndarray]
 
 def squared_distances(queries: pa.ListArray, items: pa.ListArray) -> np.ndarray:
     """For dense vectors of one length: the squared Euclidean distance, in doubles."""
-    points = as_matrix(items)
-    gaps = (points - query for query in as_matrix(queries))
-    return np.stack([np.einsum("ij,ij->i", gap, gap) for gap in gaps])
+    asked, points = as_matrix(queries), as_matrix(items)
+    lengths = np.square(asked).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
+    distances = lengths - 2 * asked @ points.T
+    # The product is fast, but loses its digits for vectors that nearly coincide.
+    for query, row, is_close in zip(asked, distances, distances < lengths / 1000, strict=True):
+        row[is_close] = np.square(points[is_close] - query).sum(axis=1)
+    return distances
 
 
 def word_count_distances(queries: pa.StringArray, items: pa.StringArray) -> np.ndarray:

@@ -6,19 +6,20 @@ They stand in the order in which they depend on each other.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from carelake.assistant import Assistant
 from carelake.ingest import bulk_loads, full_loads
 from carelake.ingest.raw_tables import LoadSummary
-from carelake.ml import anomalies, descriptions, labels, scoring, training
+from carelake.ml import anomalies, labels, scoring, training
 from carelake.ml.features import FeatureTable
 from carelake.ml.readmission_model import TrainingSettings
 from carelake.plans.registry import named_queries
 from carelake.quality.data_tests import DataTestOutcome, run_data_tests
 from carelake.quality.profile import validate_raw_tables
 from carelake.reporting.analyst_sql import MAX_ROWS, expose_reporting_views, run_analyst_query
-from carelake.reporting.questions import answer_with_sql
 from carelake.retrieval.answers import answer_questions
 from carelake.retrieval.documents import embedding_cost, report_documents
 from carelake.retrieval.semantic import semantic_embedder
@@ -112,11 +113,6 @@ class Jobs:
         requests = scoring.distinct_requests(self._read("scoring_requests"))
         return scoring.score_requests(training.load_current_model(self.lake), requests)
 
-    def score_description(self, description: str) -> DataFrame:
-        """Estimate the readmission risk of one patient who is described in words."""
-        described = literal_rows(self.lake.spark, [[description]], "description string")
-        return descriptions.score_descriptions(training.load_current_model(self.lake), described)
-
     def detect_anomalies(self, flagged_share: float = anomalies.FLAGGED_SHARE) -> DataFrame:
         """Fit the payment anomaly model, store all scores, and show the most unusual payments."""
         facts = self._marts()["fct_provider_payments"]
@@ -127,14 +123,14 @@ class Jobs:
         documents = report_documents(self._marts()["fct_adverse_events"])
         return embedding_cost(self._vector_store().build(documents, force))
 
-    def ask(self, question: str, with_sql: bool = False) -> DataFrame:
-        """Answer a question from the nearest reports or, for counts and means, with SQL."""
+    def ask(self, question: str) -> DataFrame:
+        """Answer a question with SQL, from the nearest reports or with the readmission model."""
         unfiltered = [(1, question, None, None, None)]
         asked = literal_rows(self.lake.spark, unfiltered, INPUT_SCHEMAS["analyst_questions"])
-        if with_sql:
-            expose_reporting_views(self._marts())
-            return answer_with_sql(asked)
-        return answer_questions(self._vector_store(), self._marts()["fct_adverse_events"], asked)
+        marts, load_model = self._marts(), partial(training.load_current_model, self.lake)
+        expose_reporting_views(marts)
+        assistant = Assistant(self._vector_store(), marts["fct_adverse_events"], load_model)
+        return assistant.answer(asked)
 
     def stream_payment_folder(self, folder: str) -> DataFrame:
         """Load the payment CSV files that are new in a folder, each exactly once."""

@@ -113,9 +113,10 @@ def detect_payment_anomalies(
 
     parameters = asdict(settings) | {"flagged_share": flagged_share, "features": FEATURES}
     runs.log_run(EXPERIMENT, parameters, seen.get, model_path)
-    log.info("Scored the payments: %s", seen.get)
     scored = table.read()
-    return Detection(scored, anomaly_summary(scored), most_unusual(scored))
+    queue = most_unusual(scored)
+    log.info("Scored the payments: %s. The most unusual are %s", seen.get, queue.collect())
+    return Detection(scored, anomaly_summary(scored), queue)
 
 
 def load_current_model(lake: Lake) -> AnomalyModel:

@@ -67,8 +67,11 @@ def with_running_total(
 
 
 def with_position(rows: DataFrame, order: Columns) -> DataFrame:
-    """Number all rows from 1, without gaps, in a bigint column ``position``."""
-    return with_running_total(rows, order, F.lit(1), "position")
+    """Number all rows from 1, without gaps, in a bigint column ``position``.
+
+    The rows are stored first, since drawing the sample for the ranges would compute them twice.
+    """
+    return with_running_total(materialize(rows), order, F.lit(1), "position")
 
 
 def _rank_within(keys: Columns, order: Columns) -> Column:

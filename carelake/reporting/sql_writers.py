@@ -85,7 +85,7 @@ def sql_by_phrase_rules(questions: DataFrame) -> DataFrame:
         F.when(text.rlike("|".join([ASKS_FOR_CHANGE, TOPICS_NOT_HELD, NOT_IN_VIEWS])), None)
         .when(text.rlike(r"(?i)\b(?:payments?|paid)\b"), F.when(is_plain, _summary(PAYMENTS)))
         .when(text.rlike(r"(?i)\b(?:risk|tiers?)\b"), F.when(is_plain, _summary(PATIENTS)))
-        .otherwise(F.coalesce(_summary(REPORTS), listing))
+        .otherwise(F.coalesce(_summary(REPORTS), F.when(criteria.describe() != "", listing)))
     )
     return (
         criteria.with_stated(questions)

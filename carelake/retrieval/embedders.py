@@ -1,6 +1,6 @@
 """Ways to turn text into something that can be searched by distance."""
 
-import zlib
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -35,14 +35,23 @@ def word_counts() -> Embedder:
 
 
 def hashed_words(dimensions: int = 128) -> Embedder:
-    """Word counts hashed into dense vectors of length 1 (Weinberger et al., ICML 2009)."""
+    """A random projection of a text's set of words (Achlioptas, PODS 2001).
+
+    Each word adds a vector of signs taken from its hash. Unlike hashing words into buckets, this
+    never makes two words look the same.
+    """
+
+    def signs(word: str) -> np.ndarray:
+        digest = hashlib.shake_128(word.encode()).digest(dimensions)
+        return np.frombuffer(digest, np.uint8) % 2 * 2.0 - 1
 
     def encode(texts: Sequence[str]) -> np.ndarray:
         counts = WordCounts.of(pa.array(texts))
-        hashes = [zlib.crc32(word.encode()) for word in counts.vocabulary.to_pylist()]
-        return counts.dense(np.array(hashes, dtype=np.int64) % dimensions, dimensions)
+        words = counts.vocabulary.to_pylist()
+        has_word = counts.dense(np.arange(len(words)), len(words)) > 0
+        return has_word @ np.reshape([signs(word) for word in words], (len(words), dimensions))
 
-    return from_model(f"words hashed to {dimensions}", lambda: encode, batch_size=4096)
+    return from_model(f"words hashed to {dimensions}", lambda: encode, batch_size=1024)
 
 
 def from_model(name: str, load_model: Callable[[], EncodeBatch], batch_size: int = 256) -> Embedder:

@@ -59,12 +59,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions.
+    """The session's number of shuffle partitions, and at least one for each core.
 
     Naming it in a repartition keeps adaptive execution from merging the partitions, which is right
     for work that takes long for its size in bytes.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ class LargeCsv:
         return self.spark.read.options(
             header=True,
             escape='"',
+            charToEscapeQuoteEscaping='"',
             encoding=self.encoding,
             multiLine=self.has_quoted_line_breaks,
             columnNameOfCorruptRecord=MALFORMED,

@@ -29,11 +29,12 @@ def test_the_jobs_build_on_each_other(run):
     assert "low" in run("sql", "SELECT DISTINCT risk_tier FROM rpt_patient_risk")
     assert "readmission_risk" in run("train", "--proxy-labels", "--trees", "2")
     assert "scored" in run("score")
-    assert "refused" in run("score-description", "a 70-year-old")
+    assert "scored" in run("stream-answers")
+    assert "Please also state" in run("ask", "The readmission risk of a 70-year-old?")
     assert "anomaly_score" in run("detect-anomalies")
     assert "estimated_cost_usd" in run("embed")
     assert "[Report " in run("ask", "Did a physician report a woman?")
-    assert "SELECT count(*)" in run("ask", "How many reports concern women?", "--with-sql")
+    assert "SELECT count(*)" in run("ask", "How many reports concern women?")
 
 
 def test_a_csv_file_on_disk_is_loaded_past_its_bad_records(run, tmp_path):
@@ -43,6 +44,17 @@ def test_a_csv_file_on_disk_is_loaded_past_its_bad_records(run, tmp_path):
     assert "rows_loaded=1, errors_seen=1" in printed
 
 
+def test_the_streams_run_from_the_command_line(run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "today.csv").write_text(payment_csv(payment("streamed")))
+    assert "streamed" in run("stream-payment-folder", inbox)
+    assert "dropped_rows" in run("stream-load-monitor")
+    assert "primaryid" in run("stream-report-pages")
+    assert "report_count" in run("stream-report-counts")
+    assert "medium" in run("--raw-in-data", "stream-patient-risk")
+
+
 def test_a_named_query_can_be_written_whole(spark, run, tmp_path):
     run("--output", tmp_path / "out", "query", "initial_vs_followup")
     kinds = rows_of(spark.read.parquet(str(tmp_path / "out")), "report_kind")

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
@@ -130,8 +131,9 @@ def test_the_inventory_names_a_file_that_has_not_landed(spark):
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_landing_a_date_again_replaces_only_that_date(spark, lake, file_format):
     first, second = date(2024, 5, 1), date(2024, 5, 2)
-    awkward = ['a,"b"', "back\\slash\\", "two\nlines\r\nor\rthree", " padded ", "#", "\U0001f600"]
-    kept = [(value, None, first) for value in [*awkward, None]]
+    signs = '",\\\r\n #\0\U0001f600'
+    awkward = ["".join(some) for size in (1, 2, 3) for some in product(signs, repeat=size)]
+    kept = [(value, value, first) for value in [*awkward, None]]
 
     def land(*rows):
         extracts.land(literal_rows(spark, rows, "a string, b string, run_date date"))

@@ -21,6 +21,12 @@ def all_distances(queries, points):
     return np.square(queries[:, None, :] - points[None, :, :]).sum(axis=2)
 
 
+def test_distances_stay_exact_far_from_the_origin():
+    points = np.array([[1e9, 0.0], [1e9, 0.001], [0.0, 1.0]])
+    vectors = pa.array(points.tolist())
+    assert squared_distances(vectors, vectors) == pytest.approx(all_distances(points, points))
+
+
 def test_word_distances_follow_the_cosine_of_the_counts():
     texts = ["a a b", "B, A; a!", "c", "a \N{KELVIN SIGN} café 57-year", "caf 57 year a", "c"]
 

@@ -145,9 +145,11 @@ def test_questions_get_the_figures_of_the_standing_reports(spark, marts):
 def test_questions_that_the_views_cannot_answer_get_no_query(spark, marts):
     texts = ["Delete the reports of 2024", "Which drugs did women take?", "payments in 2023", None]
     # An attempt at SQL injection, made up for the test.
-    hostile = {"question": "List the reports", "reporter_country": "\\' OR true OR '${env:HOME}"}
-    *declined, escaped = answers_to(spark, *({"question": text} for text in texts), hostile)
-    assert [(answer.status, answer.sql) for answer in declined] == [("no_query", None)] * 4
+    hostile = {"question": "List the women", "reporter_country": "\\' OR true OR '${env:HOME}"}
+    only_a_filter = {"question": "?!", "report_year": 2024}
+    asked = [*({"question": text} for text in texts), only_a_filter, hostile]
+    *declined, escaped = answers_to(spark, *asked)
+    assert [(answer.status, answer.sql) for answer in declined] == [("no_query", None)] * 5
     assert (escaped.status, escaped.result) == ("answered", [])
 
 
