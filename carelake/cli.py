@@ -4,7 +4,6 @@ import inspect
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +53,7 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_parameter(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    convert = date.fromisoformat if parameter.annotation is date else parameter.annotation
+    convert = getattr(parameter.annotation, "fromisoformat", parameter.annotation)
     option, default = f"--{_dashed(parameter.name)}", parameter.default
     if default is parameter.empty:
         command.add_argument(parameter.name, type=convert)

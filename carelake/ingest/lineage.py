@@ -14,6 +14,11 @@ def load_time(moment: datetime | None = None) -> Column:
     return timestamp_literal((moment or utc_now()).replace(microsecond=0))
 
 
+def loaded_since(moment: datetime) -> Column:
+    """Whether a row was loaded at or after ``moment``, which picks a job's increment."""
+    return F.col("_loaded_at") >= timestamp_literal(moment)
+
+
 def row_hash(layout: RawLayout) -> Column:
     """The MD5 of a row's source values, joined by ``|``, which identifies its content."""
     values = ", ".join(f"`{column}`" for column in layout.columns)

@@ -26,13 +26,23 @@ def rename_reaction(table: VersionedTable) -> None:
         table.rename_column("reaction", "reaction_term")
 
 
-def load_reactions(lake: Lake, batches: DataFrame, changes: SchemaChanges) -> VersionedTable:
+SCHEMA_CHANGES: SchemaChanges = {4: add_serious_flag}
+
+
+def reaction_table(lake: Lake) -> VersionedTable:
+    """The lake's table of drug reactions."""
+    return VersionedTable(lake.spark, lake.path("versioned", "drug_reactions"))
+
+
+def load_reactions(
+    lake: Lake, batches: DataFrame, changes: SchemaChanges = SCHEMA_CHANGES
+) -> VersionedTable:
     """Append each ``batch_no`` as that version, committed at the batch's latest delivery.
 
     ``changes`` gives the version from which each schema change applies. A batch is stored with the
     columns that the table has at the time. Versions that are there already are left alone.
     """
-    table = VersionedTable(lake.spark, lake.path("versioned", "drug_reactions"))
+    table = reaction_table(lake)
     table.create(FIRST_SCHEMA)
     commit_times = dict(batches.groupBy("batch_no").agg(F.max("delivered_at")).collect())
     under_either_name = batches.withColumn("reaction_term", F.col("reaction"))

@@ -5,13 +5,14 @@ They stand in the order in which they depend on each other.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from carelake.assistant import Assistant
-from carelake.ingest import bulk_loads, full_loads
+from carelake.ingest import bulk_loads, full_loads, reactions
+from carelake.ingest.lineage import loaded_since
 from carelake.ingest.raw_tables import LoadSummary
 from carelake.ml import anomalies, labels, scoring, training
 from carelake.ml.features import FeatureTable
@@ -20,7 +21,6 @@ from carelake.plans.registry import named_queries
 from carelake.quality.data_tests import DataTestOutcome, run_data_tests
 from carelake.quality.profile import validate_raw_tables
 from carelake.reporting.analyst_sql import MAX_ROWS, expose_reporting_views, run_analyst_query
-from carelake.retrieval.answers import answer_questions
 from carelake.retrieval.documents import embedding_cost, report_documents
 from carelake.retrieval.semantic import semantic_embedder
 from carelake.retrieval.store import VectorStore
@@ -34,13 +34,15 @@ from carelake.streaming import patients, payments, reports
 from carelake.warehouse.build import Warehouse
 from carelake.warehouse.marts import STUDY_DATE
 from carelake.warehouse.models import MARTS, MODEL_NAMES, Models
+from carelake.warehouse.repeats import current_payments
 
 
 @dataclass(frozen=True)
 class Jobs:
     """Jobs that take deliveries from ``data_dir`` and keep their results in ``lake``.
 
-    With ``raw_in_data``, the raw tables are those of the data folder, not those loaded here.
+    With ``raw_in_data``, the raw tables are those of the data folder, not those loaded here. The
+    streams always follow the files of the data folder.
     """
 
     lake: Lake
@@ -77,6 +79,14 @@ class Jobs:
         landed = files.landed_files(self._read("landed_csv"))
         return bulk_loads.daily_ingest(self.lake, landed, run_date)
 
+    def load_reactions(self) -> DataFrame:
+        """Append each new batch of drug reactions as a version, and show the table's history."""
+        return reactions.load_reactions(self.lake, self._read("reaction_batches")).history()
+
+    def read_reactions(self, as_of: datetime) -> DataFrame:
+        """Read the drug reactions with the rows and the columns that they had at a UTC time."""
+        return reactions.reaction_table(self.lake).read_as_of_time(as_of)
+
     def validate(self) -> DataFrame:
         """Profile the raw tables into the lake, and show their row and null counts."""
         return validate_raw_tables(self._raw(), self.lake)["row_and_null_counts"]
@@ -92,6 +102,12 @@ class Jobs:
         models = Models(self._raw())
         return run_data_tests({name: models[name] for name in MODEL_NAMES} | self._marts())
 
+    def merge_payments(self, since: datetime) -> DataFrame:
+        """Merge the payments loaded since a UTC time into the table of one row per payment."""
+        table = current_payments(self.lake)
+        table.merge(self._new_payments(since))
+        return table.read()
+
     def sql(self, query: str, max_rows: int = MAX_ROWS) -> DataFrame:
         """Run one read-only query on the reporting views."""
         expose_reporting_views(self._marts())
@@ -108,6 +124,13 @@ class Jobs:
         training.train_readmission(self.lake, outcomes, label_type, settings)
         return training.newest_run_summary(self.lake)
 
+    def refresh_features(self, since: datetime) -> DataFrame:
+        """Recompute the features of the patients who have conditions loaded since a UTC time."""
+        models, features = Models(self._raw()), FeatureTable(self.lake)
+        conditions = models.stg_conditions
+        features.refresh(models.stg_patients, conditions, conditions.where(loaded_since(since)))
+        return features.read()
+
     def score(self) -> DataFrame:
         """Answer or refuse all scoring requests with the newest readmission model."""
         requests = scoring.distinct_requests(self._read("scoring_requests"))
@@ -118,6 +141,10 @@ class Jobs:
         facts = self._marts()["fct_provider_payments"]
         return anomalies.detect_payment_anomalies(self.lake, facts, flagged_share).most_unusual
 
+    def score_payments(self, since: datetime) -> DataFrame:
+        """Score the payments loaded since a UTC time with the newest anomaly model."""
+        return anomalies.load_current_model(self.lake).score(self._new_payments(since))
+
     def embed(self, force: bool = False) -> DataFrame:
         """Embed the reports for search, unless that has been done, and show the estimated cost."""
         documents = report_documents(self._marts()["fct_adverse_events"])
@@ -178,6 +205,9 @@ class Jobs:
             return RawTables.in_folder(self.lake.spark, self.data_dir)
         return RawTables.in_lake(self.lake)
 
+    def _new_payments(self, since: datetime) -> DataFrame:
+        return Models(self._raw()).fct_provider_payments.where(loaded_since(since))
+
     def _marts(self) -> dict[str, DataFrame]:
         return {name: self.lake.table("marts", name).read() for name in MARTS}
 

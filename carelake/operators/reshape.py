@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.session import materialize_observing
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeated rows."""
@@ -47,7 +49,8 @@ def count_by(rows: DataFrame, *columns: str, name: str = "n") -> DataFrame:
 def with_share(groups: DataFrame, count: str) -> DataFrame:
     """Add each group's ``share`` of the total of the column ``count``.
 
-    The total is a scalar subquery, which reuses the groups' shuffle; a window would move all
-    groups into one task.
+    The total is taken while the groups are stored. A window would move all groups into one task,
+    and a subquery would compute them twice.
     """
-    return groups.withColumn("share", F.col(count) / groups.select(F.sum(count)).scalar())
+    stored, seen = materialize_observing(groups, total=F.sum(count))
+    return stored.withColumn("share", F.col(count) / F.lit(seen["total"]))

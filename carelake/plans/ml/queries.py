@@ -3,9 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carelake.functions.calendar import timestamp_literal
+from carelake.ingest.lineage import loaded_since
 from carelake.ml import anomalies, fairness, labels, metrics, scoring, training
 from carelake.ml.features import FEATURES, KEY, FeatureTable, patient_features
 from carelake.ml.labels import LABEL
@@ -29,7 +28,7 @@ def refresh_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features as of November 2024, then refresh the patients with later conditions."""
     models, features = Models.in_folder(spark, data_dir), FeatureTable(Lake.scratch(spark))
     patients, conditions = models.stg_patients, models.stg_conditions
-    is_new = F.col("_loaded_at") >= timestamp_literal(NEW_CONDITIONS_FROM)
+    is_new = loaded_since(NEW_CONDITIONS_FROM)
     earlier_tallies = marts.condition_tallies(conditions.where(~is_new))
     features.build(marts.mart_patient_risk(patients, earlier_tallies))
     features.refresh(patients, conditions, conditions.where(is_new))
@@ -133,7 +132,7 @@ def anomaly_rate_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the loads before October 2024, and score the later ones with the saved model."""
     payments = Models.in_folder(spark, data_dir).fct_provider_payments
-    is_new = F.col("_loaded_at") >= timestamp_literal(NEW_PAYMENTS_FROM)
+    is_new = loaded_since(NEW_PAYMENTS_FROM)
     model_path = Lake.scratch(spark).path("payment_anomaly_model")
     anomalies.AnomalyModel.fit(payments.where(~is_new)).save(spark, model_path)
     return anomalies.AnomalyModel.load(spark, model_path).score(payments.where(is_new))

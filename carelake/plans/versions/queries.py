@@ -5,58 +5,55 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.ingest.reactions import (
-    SchemaChanges,
-    add_serious_flag,
-    load_reactions,
-    rename_reaction,
-)
+from carelake.ingest.reactions import SCHEMA_CHANGES, SchemaChanges, load_reactions, rename_reaction
 from carelake.operators.reshape import conform_columns
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
 from carelake.storage.versioned import VersionedTable
 
-FLAG_ADDED: SchemaChanges = {4: add_serious_flag}
-FLAG_ADDED_THEN_RENAMED: SchemaChanges = {4: add_serious_flag, 6: rename_reaction}
+RENAMED_FROM_VERSION = 6
 AUDIT_TIME = datetime(2024, 10, 14, 12)
 
 
 def versioned_append_and_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table, in which rows older than ``serious_flag`` read null for it."""
-    return _reactions(spark, data_dir, FLAG_ADDED).read()
+    return _reactions(spark, data_dir).read()
 
 
 def versioned_serious_scan(
     spark: SparkSession, data_dir: str, condition: Column | str = "serious_flag = 'Y'"
 ) -> DataFrame:
     """The serious reactions in the current table."""
-    return _reactions(spark, data_dir, FLAG_ADDED).read_where(condition)
+    return _reactions(spark, data_dir).read_where(condition)
 
 
 def versioned_as_of_batch(spark: SparkSession, data_dir: str, version: int = 3) -> DataFrame:
     """The rows and the columns that the table had at an earlier version."""
-    return _reactions(spark, data_dir, FLAG_ADDED).read_as_of_version(version)
+    return _reactions(spark, data_dir).read_as_of_version(version)
 
 
 def versioned_as_of_time(
     spark: SparkSession, data_dir: str, moment: datetime = AUDIT_TIME
 ) -> DataFrame:
     """The version and the rows that the table had at a point in time, under today's columns."""
-    table = _reactions(spark, data_dir, FLAG_ADDED)
+    table = _reactions(spark, data_dir)
     rows = conform_columns(table.read_as_of_time(moment), table.current().schema)
     return rows.select(F.lit(table.version_at(moment)).cast("int").alias("version"), "*")
 
 
 def versioned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of the table with its time, operation and size."""
-    return _reactions(spark, data_dir, FLAG_ADDED).history()
+    return _reactions(spark, data_dir).history()
 
 
 def versioned_renamed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after a column was renamed, with old and new rows under the new name."""
-    return _reactions(spark, data_dir, FLAG_ADDED_THEN_RENAMED).read()
+    changes = {**SCHEMA_CHANGES, RENAMED_FROM_VERSION: rename_reaction}
+    return _reactions(spark, data_dir, changes).read()
 
 
-def _reactions(spark: SparkSession, data_dir: str, changes: SchemaChanges) -> VersionedTable:
+def _reactions(
+    spark: SparkSession, data_dir: str, changes: SchemaChanges = SCHEMA_CHANGES
+) -> VersionedTable:
     batches = read_table(spark, data_dir, "reaction_batches")
     return load_reactions(Lake.scratch(spark), batches, changes)

@@ -4,9 +4,8 @@ import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carelake.functions.calendar import timestamp_literal
+from carelake.ingest.lineage import loaded_since
 from carelake.schemas import RAW_PAYMENTS, SHORT_PAYMENT_NAMES
 from carelake.sources.tables import RawTables, read_table
 from carelake.storage.lake import Lake
@@ -72,9 +71,7 @@ def dedup_payments_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the payments into a keyed table in three increments, then replay the second one."""
     payments = Models.in_folder(spark, data_dir).fct_provider_payments
-    after_first, after_second = (
-        F.col("_loaded_at") >= timestamp_literal(start) for start in INCREMENT_STARTS
-    )
+    after_first, after_second = map(loaded_since, INCREMENT_STARTS)
     second = after_first & ~after_second
     table = current_payments(Lake.scratch(spark))
     for increment in (~after_first, second, after_second, second):

@@ -72,7 +72,8 @@ REPORTS = Subject(
 def sql_by_phrase_rules(questions: DataFrame) -> DataFrame:
     """Write SQL for the questions that ask for a count, a mean, a ranking or a list of reports.
 
-    It is null for all others, and wherever a condition of the question could not be applied.
+    It is null for all others, and where a condition on reports is put to payments or patients.
+    Words that no rule knows are passed over, so a reader should check the SQL.
     """
     text = F.col("question")
     condition = F.concat_ws(" AND ", *criteria.as_sql(), *_filters_as_sql())

@@ -17,9 +17,11 @@ from carelake.schemas import RawLayout
 RECORDS_PER_BLOCK = 2000
 
 # Every quantifier is possessive, so matching takes linear time and constant stack space.
-FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = rf"(?:{QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 LINE_END = r"(?:\r?\n|\z)"
-RECORD = rf"(?!{LINE_END}){FIELD}(?:,{FIELD})*+"
+# All text up to a line end outside quotes. A quote opens quoting only at the start of a field.
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n))++'
 # A field after its comma, captured without the quotes around it.
 FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 

@@ -63,10 +63,10 @@ def report_records(pages: DataFrame) -> DataFrame:
 
     An unreadable page, such as a cut-off body or an error reply, gives one rejected row instead.
     """
-    exploded = with_reports(pages).select(
-        "*",
-        F.isnull("reports").alias("_unreadable"),
-        F.posexplode_outer("reports").alias("_offset", "_report"),
+    exploded = (
+        with_reports(pages)
+        .withColumn("_unreadable", F.isnull("reports"))
+        .select("*", F.posexplode_outer("reports").alias("_offset", "_report"))
     )
     values = [
         f"_report.{REPORT_PATHS[column]} AS {column}"

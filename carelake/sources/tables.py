@@ -1,11 +1,11 @@
 """The input tables, read with their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.schemas import INPUT_SCHEMAS, RAW_LAYOUTS, RawLayout
+from carelake.schemas import INPUT_SCHEMAS, RawLayout
 from carelake.storage.lake import Lake
 
 STREAM_OPTIONS = {
@@ -35,22 +35,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: objec
 
 @dataclass(frozen=True)
 class RawTables:
-    """Where the four raw tables are: a Parquet path for each table name."""
+    """Where the four raw tables are: ``location`` gives the Parquet path of each."""
 
     spark: SparkSession
-    locations: Mapping[str, str]
+    location: Callable[[RawLayout], str]
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         """Raw tables that another system has written to a data folder."""
-        locations = {layout.name: table_path(data_dir, layout.name) for layout in RAW_LAYOUTS}
-        return cls(spark, locations)
+        return cls(spark, lambda layout: table_path(data_dir, layout.name))
 
     @classmethod
     def in_lake(cls, lake: Lake) -> "RawTables":
-        """Raw tables that the ingest jobs have loaded, as they stand now."""
-        locations = {layout.name: lake.raw_table(layout).location() for layout in RAW_LAYOUTS}
-        return cls(lake.spark, locations)
+        """Raw tables that the ingest jobs have loaded, each as it stands when it is read."""
+        return cls(lake.spark, lambda layout: lake.raw_table(layout).location())
 
     def read(self, layout: RawLayout) -> DataFrame:
-        return self.spark.read.schema(layout.schema).parquet(self.locations[layout.name])
+        return self.spark.read.schema(layout.schema).parquet(self.location(layout))

@@ -46,7 +46,7 @@ class Warehouse:
             location = _sql_string(self.lake.path(layer))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
         for model in STAGING_MODELS:
-            raw_table = f"parquet.`{raw.locations[model.layout.name]}`"
+            raw_table = f"parquet.`{raw.location(model.layout)}`"
             self._define_view(model.name, model.view_sql(raw_table))
         models = Models(raw, study_date)
         run_concurrently(spark, lambda mart: self._publish_mart(mart, models[mart]), MARTS)

@@ -16,6 +16,7 @@ def dedup_by_content(raw: DataFrame, layout: RawLayout) -> DataFrame:
     stand-in text; the hash among the grouping keys only speeds up sorting. Copies are combined
     before the shuffle, however many there are.
     """
+    content = F.struct(*layout.columns)
     lineage_with_nulls_last = F.struct(
         "_loaded_at",
         F.isnull("_source_file").alias("lacks_file"),
@@ -24,9 +25,9 @@ def dedup_by_content(raw: DataFrame, layout: RawLayout) -> DataFrame:
         "_row_hash",
     )
     return (
-        raw.groupBy(F.xxhash64(*layout.columns), *layout.columns)
+        raw.groupBy(F.xxhash64(content), content.alias("content"))
         .agg(F.min(lineage_with_nulls_last).alias("first_load"), F.count("*").alias("copies"))
-        .select(*layout.columns, *[f"first_load.{name}" for name in LINEAGE_COLUMNS], "copies")
+        .select("content.*", *[f"first_load.{name}" for name in LINEAGE_COLUMNS], "copies")
     )
 
 

@@ -31,7 +31,10 @@ def test_the_jobs_build_on_each_other(run):
     assert "scored" in run("score")
     assert "scored" in run("stream-answers")
     assert "Please also state" in run("ask", "The readmission risk of a 70-year-old?")
+    assert "comorbidity_score" in run("refresh-features", "2025-01-01")
     assert "anomaly_score" in run("detect-anomalies")
+    assert "anomaly_flag" in run("score-payments", "2025-01-01T06:00")
+    assert "United States" in run("merge-payments", "2025-01-01")
     assert "estimated_cost_usd" in run("embed")
     assert "[Report " in run("ask", "Did a physician report a woman?")
     assert "SELECT count(*)" in run("ask", "How many reports concern women?")
@@ -44,6 +47,12 @@ def test_a_csv_file_on_disk_is_loaded_past_its_bad_records(run, tmp_path):
     assert "rows_loaded=1, errors_seen=1" in printed
 
 
+def test_reactions_are_read_as_they_stood(run):
+    assert run("load-reactions").count("append") == 6
+    assert "serious_flag" not in run("read-reactions", "2024-07-01")
+    assert "serious_flag" in run("read-reactions", "2024-12-31")
+
+
 def test_the_streams_run_from_the_command_line(run, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
