@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from carelake.ml.features import KEY, FeatureTable
 from carelake.ml.labels import LABEL, balance_figures, known_outcomes, usable_examples
 from carelake.ml.metrics import THRESHOLDS, grouped_roc_auc, threshold_metrics, threshold_suffix
-from carelake.ml.readmission_model import ReadmissionModel, TrainingSettings, class_weight
+from carelake.ml.readmission_model import (
+    DEFAULT_SETTINGS,
+    ReadmissionModel,
+    TrainingSettings,
+    class_weight,
+)
 from carelake.ml.tracking import RunLog
 from carelake.operators.sampling import stratified_split
 from carelake.session import materialize, materialize_observing
@@ -19,7 +24,6 @@ from carelake.storage.lake import Lake
 log = logging.getLogger(__name__)
 
 EXPERIMENT = "readmission_risk"
-DEFAULT_SETTINGS = TrainingSettings()
 THRESHOLD_METRICS = ("precision", "recall", "f1")
 
 

@@ -8,6 +8,7 @@ from carelake.ingest.lineage import loaded_since
 from carelake.ml import anomalies, fairness, labels, metrics, scoring, training
 from carelake.ml.features import FEATURES, KEY, FeatureTable, patient_features
 from carelake.ml.labels import LABEL
+from carelake.ml.readmission_model import DEFAULT_SETTINGS, TrainingSettings
 from carelake.operators import sampling
 from carelake.plans.ml.setup import lake_with_features, outcomes, train_on_outcomes
 from carelake.sources.tables import read_table
@@ -62,36 +63,48 @@ def feature_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(examples, FEATURES, LABEL).withColumnRenamed("score", "feature")
 
 
-def train_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_readmission_model(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on the stand-in label, and return each example with its split and its predictions."""
     lake = lake_with_features(spark, data_dir)
-    run = training.train_readmission(lake, labels.proxy_labels(FeatureTable(lake).read()), "proxy")
+    drawn = labels.proxy_labels(FeatureTable(lake).read())
+    run = training.train_readmission(lake, drawn, "proxy", settings)
     scored = run.model.predict(run.examples).select(KEY, LABEL, "split", "probability")
     return training.with_predictions(scored)
 
 
-def predict_patient_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_patient_readmission(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on recorded outcomes, then score every patient with the model as loaded back."""
-    lake, run = train_on_outcomes(spark, data_dir)
+    lake, run = train_on_outcomes(spark, data_dir, settings)
     scored = training.load_current_model(lake).predict(FeatureTable(lake).read())
     with_split = scored.join(run.examples.select(KEY, LABEL, "split"), KEY, "left")
     return training.with_predictions(with_split.select(KEY, LABEL, "split", "probability"))
 
 
-def readmission_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_run_log(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train on recorded outcomes, and read that run's parameters and metrics from the log."""
-    lake, _ = train_on_outcomes(spark, data_dir)
+    lake, _ = train_on_outcomes(spark, data_dir, settings)
     return training.newest_run_summary(lake)
 
 
-def readmission_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_boosting_curve(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The loss and the AUC of the readmission model after every ten trees."""
-    return training.boosting_curve(lake_with_features(spark, data_dir), outcomes(spark, data_dir))
+    lake = lake_with_features(spark, data_dir)
+    return training.boosting_curve(lake, outcomes(spark, data_dir), settings)
 
 
-def readmission_subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_subgroup_metrics(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How well the readmission model does on held-out patients of each gender, race and income."""
-    _, run = train_on_outcomes(spark, data_dir)
+    _, run = train_on_outcomes(spark, data_dir, settings)
     held_out = run.model.predict(run.examples.where("split = 'test'"))
     return fairness.subgroup_metrics(held_out, Models.in_folder(spark, data_dir).mart_patient_risk)
 
@@ -101,9 +114,11 @@ def check_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.missing_input_counts(_requests(spark, data_dir))
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Answer or refuse each scoring request with the model trained on recorded outcomes."""
-    lake, _ = train_on_outcomes(spark, data_dir)
+    lake, _ = train_on_outcomes(spark, data_dir, settings)
     return scoring.score_requests(training.load_current_model(lake), _requests(spark, data_dir))
 
 

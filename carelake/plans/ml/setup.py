@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.ml.features import FeatureTable
+from carelake.ml.readmission_model import DEFAULT_SETTINGS, TrainingSettings
 from carelake.ml.training import TrainingRun, train_readmission
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
@@ -16,10 +17,12 @@ def lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def train_on_outcomes(spark: SparkSession, data_dir: str) -> tuple[Lake, TrainingRun]:
+def train_on_outcomes(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> tuple[Lake, TrainingRun]:
     """A new lake that holds the features and a model trained on the recorded outcomes."""
     lake = lake_with_features(spark, data_dir)
-    return lake, train_readmission(lake, outcomes(spark, data_dir), "recorded")
+    return lake, train_readmission(lake, outcomes(spark, data_dir), "recorded", settings)
 
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

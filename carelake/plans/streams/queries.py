@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.ml.readmission_model import DEFAULT_SETTINGS, TrainingSettings
 from carelake.ml.training import load_current_model
 from carelake.plans.ml.setup import train_on_outcomes
 from carelake.sources.files import landed_files, page_files
@@ -41,8 +42,10 @@ def stream_patient_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.track_patient_risk(Lake.scratch(spark), standing, arriving)
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train and save the readmission model, then answer each arriving request once."""
-    lake, _ = train_on_outcomes(spark, data_dir)
+    lake, _ = train_on_outcomes(spark, data_dir, settings)
     arriving = stream_table(spark, data_dir, "scoring_requests")
     return patients.answer_requests(lake, load_current_model(lake), arriving)

@@ -121,9 +121,9 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str | Path, sql: str) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ in the last digits."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):

@@ -1,16 +1,21 @@
 """Every named query whose result SQL can state is held against that SQL, run by DuckDB."""
 
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import datetime
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from carelake.functions.calendar import utc_now
 from carelake.plans.expected_sql import PLANS_FOLDER, load_statements
 from carelake.plans.registry import named_queries
-from tests.helpers import assert_matches_sql, physical_plan, rows_of
+from tests.helpers import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 STATEMENTS = load_statements(PLANS_FOLDER)
+WITH_SQL = [name for name in QUERIES if name in STATEMENTS]
 # Loads stamp their rows with the time of the run, so their SQL states all the other columns.
 ROWS_OF_LOAD = {
     "load_payments": "catalog_payment_rows",
@@ -23,26 +28,46 @@ ROWS_OF_LOAD = {
 PLANS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@dataclass(frozen=True)
+class Run:
+    started: datetime
+    frame: DataFrame
+    rows: pa.Table
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
+@pytest.fixture(scope="module")
+def runs(spark, data_dir):
+    """A future for each query. Small jobs leave most cores idle, so several run at a time."""
+
+    def run(name):
+        started = utc_now().replace(microsecond=0)
+        frame = QUERIES[name](spark, data_dir)
+        return Run(started, frame, frame.toArrow())
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in [*WITH_SQL, *ROWS_OF_LOAD]}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(runs, data_dir, name):
+    run = runs[name].result()
+    assert_matches_sql(run.rows, data_dir, STATEMENTS[name])
+    plan = physical_plan(run.frame)
     assert [node for node in PLANS_THAT_DO_NOT_SCALE if node in plan] == []
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", ROWS_OF_LOAD)
-def test_load_matches_its_sql_and_has_one_load_time(spark, data_dir, name):
-    started = utc_now() - timedelta(seconds=1)
-    loaded = QUERIES[name](spark, data_dir)
-    assert_matches_sql(loaded.drop("_loaded_at"), data_dir, STATEMENTS[ROWS_OF_LOAD[name]])
-    [(loaded_at,)] = set(rows_of(loaded, "_loaded_at"))
-    assert started <= loaded_at <= utc_now()
+def test_load_matches_its_sql_and_has_one_load_time(runs, data_dir, name):
+    run, sql = runs[name].result(), STATEMENTS[ROWS_OF_LOAD[name]]
+    assert_matches_sql(run.rows.drop_columns("_loaded_at"), data_dir, sql)
+    [loaded_at] = run.rows["_loaded_at"].unique().to_pylist()
+    assert run.started <= loaded_at <= utc_now()
     assert loaded_at.microsecond == 0
 
 
