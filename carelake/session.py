@@ -71,7 +71,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage, where they outlive the loss of an executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh columns, since Spark cannot always join a checkpoint back to its own source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from carelake.operators.joins import BROADCAST_LIMIT_SETTING
 from carelake.session import local_session
 from carelake.storage.lake import Lake
+from tests.helpers import session_settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -55,9 +56,5 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 def join_strategy(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Run a test twice: as it is, and as if nothing were small enough for a broadcast."""
     settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    if request.param == "shuffle":
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-    yield request.param
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings if request.param == "shuffle" else {}):
+        yield request.param

@@ -82,6 +82,18 @@ def evaluated(spark: SparkSession, expression: Column | str, values: Iterable) -
     return dict(texts.select("x", column).collect())
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that are otherwise at their defaults, for the code inside."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 @contextlib.contextmanager
 def stopped_before_publishing(table: str) -> Iterator[None]:
     """Expect the job inside to die after it has written data for ``table``, before its commit."""

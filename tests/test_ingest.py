@@ -23,6 +23,7 @@ from tests.helpers import (
     payment,
     payment_csv,
     rows_of,
+    session_settings,
     stopped_before_publishing,
 )
 
@@ -106,6 +107,13 @@ def test_the_daily_ingest_loads_each_file_once_despite_a_stop(lake, deliveries):
     assert rows_of(rejected, "path", "record_no") == [("p1", 2), ("p2", 1)]
 
 
+def test_new_files_are_found_without_adaptive_execution(spark, lake, deliveries):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for day in (1, 2):
+            bulk_loads.daily_ingest(lake, deliveries, date(2024, 5, day))
+    assert lake.raw_table(RAW_PAYMENTS).read().count() == 3
+
+
 def test_pages_loaded_before_are_skipped(spark, lake, join_strategy):
     pages = {"a": page({"safetyreportid": "1"}), "b": "not json"}
     bulk_loads.append_report_pages(lake, files(spark, pages))

@@ -14,7 +14,7 @@ from carelake.operators import joins, ranking, reshape
 from carelake.operators.quantiles import exact_quantile
 from carelake.operators.sampling import stratified_split
 from carelake.session import literal_rows
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import physical_plan, rows_of, session_settings
 
 
 def keys(spark, *values):
@@ -62,12 +62,9 @@ def test_running_totals_carry_across_ranges_but_not_across_groups(spark):
     random = Random(1)
     rows = [(random.choice(["a", "a", "b", None]), n, random.randint(-5, 9)) for n in range(500)]
     frame = literal_rows(spark, random.sample(rows, len(rows)), "g string, n int, amount int")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = ranking.with_running_total(frame, ["n"], F.col("amount"), "total", by=["g"])
         positions = ranking.with_position(frame, [F.desc("n")])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     expected = [(n, sum(a for h, _, a in rows[: n + 1] if h == g)) for g, n, _ in rows]
     assert rows_of(totals, "n", "total") == expected

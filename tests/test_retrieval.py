@@ -11,7 +11,7 @@ from carelake.session import literal_rows, materialize
 from carelake.storage.lake import Lake
 from carelake.warehouse.marts import fct_adverse_events
 from carelake.warehouse.staging import stg_reports
-from tests.helpers import input_rows, rows_of, stopped_before_publishing
+from tests.helpers import input_rows, rows_of, session_settings, stopped_before_publishing
 from tests.tiny_encoder import write_tiny_encoder
 
 IN_YEARS = {"age_cod": "801", "rept_dt": "20241101"}
@@ -119,11 +119,8 @@ def test_a_pretrained_encoder_averages_whole_texts_without_their_padding(spark,
     pytest.importorskip("onnxruntime")
     word_vectors = {"[PAD]": [9, 9], "doctor": [1, 0], "physician": [1, 0], "x": [0, 1]}
     write_tiny_encoder(tmp_path, word_vectors)
-    spark.conf.set(semantic.MODEL_SETTING, str(tmp_path))
-    try:
+    with session_settings(spark, {semantic.MODEL_SETTING: str(tmp_path)}):
         encoder = semantic.semantic_embedder(spark)
-    finally:
-        spark.conf.unset(semantic.MODEL_SETTING)
     vectors = vectors_of(spark, encoder, "doctor", "physician", "doctor " * 600 + "x " * 800)
     assert vectors == pytest.approx(np.array([[1, 0], [1, 0], [0.6, 0.8]]))
 
