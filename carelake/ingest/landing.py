@@ -33,8 +33,12 @@ FORMAT_OPTIONS = {
 
 def inventory(sources: Mapping[str, DataFrame], expected: DataFrame | None = None) -> DataFrame:
     """List the files of each source with their size, after confirming the ``expected`` paths."""
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    sizes = {name: files.select("path", "arrived_at", size) for name, files in sources.items()}
+
+    def sized(files: DataFrame) -> DataFrame:
+        size = F.col("length") if "length" in files.columns else F.octet_length("content")
+        return files.select("path", "arrived_at", size.cast("bigint").alias("size_bytes"))
+
+    sizes = {name: sized(files) for name, files in sources.items()}
     listed = union_tagged(sizes, "source").withColumn("is_empty", F.col("size_bytes") == 0)
     if expected is not None:
         require_files(listed, expected)

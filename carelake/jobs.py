@@ -66,11 +66,19 @@ class Jobs:
         return full_loads.load_patients_and_conditions(self.lake, *sources)
 
     def load_csv(
-        self, table: str, path: str, encoding: str = "UTF-8", by_position: bool = False
+        self,
+        table: str,
+        path: str,
+        encoding: str = "UTF-8",
+        by_position: bool = False,
+        one_line_records: bool = False,
     ) -> LoadSummary:
-        """Replace a raw table, such as raw_payments, by a CSV file or folder of any size."""
+        """Replace a raw table, such as raw_payments, by a CSV file or folder of any size.
+
+        If every record is known to be one line, many tasks can share a single file.
+        """
         layout = {layout.name: layout for layout in RAW_LAYOUTS}[table]
-        csv = LargeCsv(self.lake.spark, path, encoding)
+        csv = LargeCsv(self.lake.spark, path, encoding, has_quoted_line_breaks=not one_line_records)
         records = csv.records_by_position(layout) if by_position else csv.records_by_name(layout)
         return full_loads.replace_raw_table(self.lake, layout, records)
 

@@ -3,6 +3,7 @@
 To add a test, pass ``[*DATA_TESTS, not_null("stg_patients", "birth_date")]`` to the functions here.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from carelake.functions.codes import OCCUPATIONS, SEXES
 from carelake.operators.reshape import count_by, union_all
 from carelake.session import literal_rows
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "model string, column_name string, test string, failures bigint, passed boolean"
 
 
@@ -110,6 +113,7 @@ def run_data_tests(models: ModelSource, tests: Sequence[DataTest] = DATA_TESTS)
         (test.model, test.column, test.name, failures.get(number, 0), number not in failures)
         for number, test in enumerate(tests)
     ]
+    log.info("%d of %d data tests failed", len(failures), len(tests))
     return DataTestOutcome(not failures, literal_rows(failing.sparkSession, rows, REPORT_SCHEMA))
 
 

@@ -48,12 +48,20 @@ def top_recipients_per_manufacturer(payments: DataFrame, k: int = 5) -> DataFram
 
 def approx_quarter_cutoffs(payments: DataFrame) -> DataFrame:
     """Each quarter's estimated median payment and audit cutoffs, from one mergeable sketch."""
-    estimates = F.percentile_approx(
-        "payment_amount_usd", list(AUDIT_QUANTILES.values()), QUANTILE_ACCURACY
-    )
-    return payments.groupBy("payment_year", "payment_quarter").agg(
-        _payment_rows(), *[estimates[i].alias(name) for i, name in enumerate(AUDIT_QUANTILES)]
-    )
+    amount = F.col("payment_amount_usd")
+    levels = list(AUDIT_QUANTILES.values())
+    estimates = F.percentile_approx(amount.cast("double"), levels, QUANTILE_ACCURACY)
+
+    def as_amount(estimate: Column) -> Column:
+        """Doubles hold 15 digits, too few for a placeholder amount of all nines at either end."""
+        return (
+            F.when(estimate >= F.max(amount), F.max(amount))
+            .when(estimate <= F.min(amount), F.min(amount))
+            .otherwise(estimate.cast("decimal(18, 2)"))
+        )
+
+    cutoffs = [as_amount(estimates[i]).alias(name) for i, name in enumerate(AUDIT_QUANTILES)]
+    return payments.groupBy("payment_year", "payment_quarter").agg(_payment_rows(), *cutoffs)
 
 
 def _payment_rows() -> Column:

@@ -29,7 +29,7 @@ def export_files(exports: DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files below a folder, as bytes. Spark opens them only if ``content`` is used."""
+    """The files below a folder, as bytes with their ``length``. Only ``content`` opens them."""
     return _as_files(spark.read.load(folder, **_folder_options(pattern)))
 
 
@@ -56,4 +56,4 @@ def _folder_options(pattern: str) -> dict[str, object]:
 
 def _as_files(binary_files: DataFrame) -> DataFrame:
     in_utc = "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))"
-    return binary_files.selectExpr("path", f"{in_utc} AS arrived_at", "content")
+    return binary_files.selectExpr("path", f"{in_utc} AS arrived_at", "content", "length")

@@ -62,6 +62,12 @@ class KeyedTable(Table):
         wanted = KeySet.of(keys, self.key).matching(union_all(self._merges(commit)))
         return self._settle(wanted).select(commit.schema.names)
 
+    def location(self) -> str:
+        """Only for a compacted table, since a plain reader would also see superseded rows."""
+        if len(self.batches()) > 1:
+            raise ValueError(f"Compact {self.path} before reading it as plain Parquet")
+        return super().location()
+
     def _merges(self, commit: Commit) -> list[DataFrame]:
         return [
             self.scan([batch], commit.schema).withColumn(MERGE_NO, F.lit(number))

@@ -13,7 +13,8 @@ from carelake.ingest.raw_tables import LoadSummary, RawTableLoader
 from carelake.ingest.reactions import add_serious_flag, load_reactions, rename_reaction
 from carelake.schemas import RAW_PATIENTS, RAW_PAYMENTS, RAW_REPORTS, RawLayout
 from carelake.session import literal_rows
-from carelake.sources.files import export_files
+from carelake.sources.files import export_files, read_folder
+from carelake.sources.large_csv import LargeCsv
 from tests.helpers import (
     FILE_SCHEMA,
     files,
@@ -22,6 +23,7 @@ from tests.helpers import (
     page,
     payment,
     payment_csv,
+    physical_plan,
     rows_of,
     session_settings,
     stopped_before_publishing,
@@ -136,6 +138,27 @@ def test_the_inventory_names_a_file_that_has_not_landed(spark):
         landing.inventory(sources, files(spark, {"here.csv": "", "late.csv": ""}))
 
 
+def test_a_folder_is_listed_without_opening_its_files(spark, tmp_path):
+    (tmp_path / "delivery.csv").write_bytes(b"a,b")
+    listed = landing.inventory({"inbox": read_folder(spark, str(tmp_path))})
+    assert "content" not in physical_plan(listed)
+    assert rows_of(listed, "size_bytes", "is_empty") == [(3, False)]
+
+
+def test_one_large_file_is_loaded_by_many_tasks_and_its_bad_records_are_kept(spark, lake, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text(payment_csv(*(payment(str(number)) for number in range(500)), "too,short"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        csv = LargeCsv(spark, str(export), has_quoted_line_breaks=False)
+        records = csv.records_by_name(RAW_PAYMENTS)
+        summary = full_loads.replace_raw_table(lake, RAW_PAYMENTS, records)
+
+    loader = RawTableLoader(lake, RAW_PAYMENTS)
+    assert summary == LoadSummary(rows_loaded=500, errors_seen=1)
+    assert len(loader.table.read().inputFiles()) > 1
+    assert rows_of(loader.rejected_records(), "record_text") == [("too,short",)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_landing_a_date_again_replaces_only_that_date(spark, lake, file_format):
     first, second = date(2024, 5, 1), date(2024, 5, 2)

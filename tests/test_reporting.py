@@ -91,8 +91,10 @@ def test_the_countries_to_profile_can_be_chosen(marts):
     assert rows_of(patterns, "reporter_country") == [("US",)]
 
 
-def test_estimated_cutoffs_are_amounts_of_about_the_right_rank(marts):
-    facts, amounts = marts["fct_provider_payments"], defaultdict(list)
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_estimated_cutoffs_are_amounts_of_about_the_right_rank(spark, request, data):
+    facts = Models.in_folder(spark, request.getfixturevalue(data)).fct_provider_payments
+    amounts = defaultdict(list)
     for row in facts.select("payment_year", "payment_quarter", "payment_amount_usd").collect():
         amounts[row[:2]].append(row.payment_amount_usd)
     estimates = payments.approx_quarter_cutoffs(facts).collect()

@@ -83,6 +83,10 @@ def test_without_a_precedence_the_last_merge_wins(spark, lake):
     table.merge(pairs(spark, ("a", 9), ("b", 9)))
     table.merge(pairs(spark, ("a", None)))
     assert rows_of(table.read()) == [("a", None), ("b", 9)]
+    with pytest.raises(ValueError, match="Compact"):
+        table.location()
+    table.compact()
+    assert rows_of(spark.read.parquet(table.location())) == [("a", None), ("b", 9)]
 
 
 @pytest.fixture(scope="module")
