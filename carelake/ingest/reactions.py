@@ -1,6 +1,8 @@
 """Load batches of drug reactions as the versions of one table, whose columns change over time."""
 
+import math
 from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +48,14 @@ def load_reactions(
     table.create(FIRST_SCHEMA)
     commit_times = dict(batches.groupBy("batch_no").agg(F.max("delivered_at")).collect())
     under_either_name = batches.withColumn("reaction_term", F.col("reaction"))
-    for version in sorted({*commit_times, *changes}):
-        if version in changes:
-            changes[version](table)
-        if version in commit_times:
-            rows = under_either_name.where(F.col("batch_no") == version)
-            columns = table.current().schema.names
-            table.append_version(rows.select(columns), version, commit_times[version])
+    for change, next_change in pairwise([-math.inf, *sorted(changes), math.inf]):
+        if change in changes:
+            changes[change](table)
+        columns = table.current().schema.names
+        versions = {
+            version: under_either_name.where(F.col("batch_no") == version).selectExpr(*columns)
+            for version in commit_times
+            if change <= version < next_change
+        }
+        table.append_versions(versions, commit_times)
     return table

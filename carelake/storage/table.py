@@ -10,11 +10,9 @@ a rebuild, and no file is ever overwritten or deleted. A table has one writer at
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +100,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, creating the table if need be, and return their number."""
-        return self._append(rows, label)
+        self.create(rows.schema)
+        return self.publish(self.stage(rows, label))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make ``rows`` the table's content and schema, and return their number."""
@@ -111,12 +110,27 @@ class Table:
         self._commit(previous, "replace", rows.schema, [batch], batch.row_count)
         return batch.row_count
 
-    def publish(self, batch: Batch, replace: bool = False) -> int:
+    def stage(self, rows: DataFrame, label: str | None = None) -> Batch:
+        """Write rows that have the table's columns, without making them visible yet."""
+        schema = self.current().schema
+        expected = {field.name: field.dataType.simpleString() for field in schema}
+        if dict(rows.dtypes) != expected:
+            raise ValueError(f"{self.path} holds {expected}, not {dict(rows.dtypes)}")
+        return self._write(rows if rows.columns == schema.names else rows[schema.names], label)
+
+    def publish(
+        self,
+        batch: Batch,
+        replace: bool = False,
+        version: int | None = None,
+        committed_at: datetime | None = None,
+    ) -> int:
         """Make a written batch visible, beside the current ones or instead of them."""
         current = self.current()
         operation, kept = ("replace", []) if replace else ("append", current.batches)
-        self._commit(current, operation, current.schema, [*kept, batch], batch.row_count)
-        return batch.row_count
+        batches, added = [*kept, batch], batch.row_count
+        self._commit(current, operation, current.schema, batches, added, version, committed_at)
+        return added
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame that is returned."""
@@ -129,21 +143,8 @@ class Table:
         return self.scan(commit.batches[-1:], commit.schema)
 
     def scan(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
-        """Read some batches under ``schema``.
-
-        Columns are only ever added at the end or renamed in place, so a column's position tells
-        which stored column it is. Columns that a batch is too old to have read as null.
-        """
-        alike = defaultdict(list, {tuple(schema.names): []})
-        for batch in batches:
-            alike[tuple(batch.columns)].append(batch)
-        scans = []
-        for stored_names, group in alike.items():
-            stored = StructType()
-            for name, field in zip(stored_names, schema):
-                stored.add(name, field.dataType)
-            scans.append(self.read_part(ROWS, stored, group).toDF(*schema.names[: len(stored)]))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+        """Read the rows of some batches under ``schema``."""
+        return self.read_part(ROWS, schema, batches)
 
     def read_part(self, part: str, schema: StructType | str, batches: Sequence[Batch]) -> DataFrame:
         """Read one part of those ``batches`` that have it."""
@@ -175,23 +176,6 @@ class Table:
     def part_path(self, folder: str, part: str) -> str:
         return f"{self.batch_path(folder)}/part={part}"
 
-    def _append(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        version: int | None = None,
-        committed_at: datetime | None = None,
-    ) -> int:
-        previous = self.latest()
-        schema, kept = (previous.schema, previous.batches) if previous else (rows.schema, [])
-        expected = {field.name: field.dataType.simpleString() for field in schema}
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"{self.path} holds {expected}, not {dict(rows.dtypes)}")
-        batch = self._write(rows if rows.columns == schema.names else rows[schema.names], label)
-        added = batch.row_count
-        self._commit(previous, "append", schema, [*kept, batch], added, version, committed_at)
-        return added
-
     def _write(self, rows: DataFrame, label: str | None = None) -> Batch:
         folder = self.new_folder()
         counted, seen = observing(rows, count=F.count("*"))

@@ -1,14 +1,18 @@
 """An append-only table that can change its columns and be read as it stood earlier."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from carelake.functions.calendar import as_utc
-from carelake.storage.table import Commit, Table
+from carelake.session import run_concurrently
+from carelake.storage.table import Batch, Commit, Table
 
 LOG_SCHEMA = (
     "version int, committed_at timestamp_ntz, operation string, rows_added bigint, "
@@ -22,19 +26,30 @@ class VersionedTable(Table):
     def append_version(
         self, rows: DataFrame, version: int | None = None, committed_at: datetime | None = None
     ) -> int:
-        """Append rows as ``version``, by default the next one, and return its number.
+        """Append rows as ``version``, by default the next one, and return its number."""
+        if version is None:
+            version = next((commit.version for commit in self._versions()), 0) + 1
+        self.append_versions({version: rows}, {version: committed_at})
+        return version
+
+    def append_versions(
+        self, versions: Mapping[int, DataFrame], commit_times: Mapping[int, datetime | None]
+    ) -> None:
+        """Write some versions side by side, then commit them in order.
 
         A version that is already there is left as it is, so a load can simply be run again.
         """
-        newest = next((commit.version for commit in self._versions()), None)
-        if version is None:
-            version = 1 if newest is None else newest + 1
-        if newest is not None and version <= newest:
-            if any(commit.version == version for commit in self._versions()):
-                return version
-            raise ValueError(f"Version {version} cannot follow version {newest}")
-        self._append(rows, version=version, committed_at=committed_at)
-        return version
+        if not versions:
+            return
+        stored = (commit.version for commit in self._versions())
+        known = set(takewhile(lambda version: version >= min(versions), stored))
+        new = sorted(versions.keys() - known)
+        if new and known and new[0] < max(known):
+            raise ValueError(f"Version {new[0]} cannot follow version {max(known)}")
+        self.create(versions[min(versions)].schema)
+        batches = run_concurrently(self.spark, self.stage, [versions[version] for version in new])
+        for version, batch in zip(new, batches, strict=True):
+            self.publish(batch, version=version, committed_at=commit_times[version])
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a nullable column unless it exists. Stored rows read null for it."""
@@ -54,6 +69,21 @@ class VersionedTable(Table):
         ]
         self._commit(current, "rename_column", StructType(fields), current.batches)
 
+    def scan(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
+        """Read batches of any age under ``schema``.
+
+        Columns are only ever added at the end or renamed in place, so a column's position tells
+        which stored column it is. Columns that a batch is too old to have read as null.
+        """
+        alike = defaultdict(list, {tuple(schema.names): []})
+        for batch in batches:
+            alike[tuple(batch.columns)].append(batch)
+        scans = []
+        for stored_names, group in alike.items():
+            stored = StructType([StructField(n, f.dataType) for n, f in zip(stored_names, schema)])
+            scans.append(super().scan(group, stored).toDF(*schema.names[: len(stored)]))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+
     def read_where(self, condition: Column | str) -> DataFrame:
         """The current rows that meet ``condition``.
 
