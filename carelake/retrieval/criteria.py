@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -54,13 +54,10 @@ class Criterion:
     pattern: str = "(?!)"
     words: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, text: str) -> str | None:
-        """The value that ``text`` states. Naming several, as a comparison does, states none."""
+    def values_in(self, text: str) -> list[str]:
+        """All values that ``text`` names."""
         keys = list(self.words)
-        values = {
-            match[1] or keys[match.lastindex - 2] for match in self._expression.finditer(text)
-        }
-        return values.pop() if len(values) == 1 else None
+        return [match[1] or keys[match.lastindex - 2] for match in self._expression.finditer(text)]
 
     @cached_property
     def _expression(self) -> re.Pattern:
@@ -99,9 +96,25 @@ CRITERIA = {
 
 
 def read_criteria(texts: pd.Series) -> pd.DataFrame:
-    """One row per text and one column per criterion, with the value that the text states."""
-    readings = {name: texts.map(c.read, na_action="ignore") for name, c in CRITERIA.items()}
-    return pd.DataFrame(readings, dtype=object)
+    """One row per text and one column per criterion, with the value that the text states.
+
+    Naming several values, as a comparison does, states none. Reports share most of their
+    sentences, so each distinct sentence is read only once.
+    """
+
+    @cache
+    def named_in(sentence: str) -> list[tuple[str, str]]:
+        return [(name, value) for name, c in CRITERIA.items() for value in c.values_in(sentence)]
+
+    def stated_by(text: str) -> dict[str, str | None]:
+        stated = {}
+        for sentence in text.split(". "):
+            for name, value in named_in(sentence):
+                stated[name] = value if stated.get(name, value) == value else None
+        return stated
+
+    readings = list(map(stated_by, texts.fillna("")))
+    return pd.DataFrame(readings, texts.index, list(CRITERIA), dtype=object)
 
 
 def with_stated(questions: DataFrame) -> DataFrame:
