@@ -90,8 +90,9 @@ def _age_part(texts: pd.Series, stated: pd.DataFrame) -> np.ndarray:
     """A bell curve around the age that a text states or suggests."""
     age, over, under = (stated[name].astype("Float64") for name in ("age", "age_over", "age_under"))
     age = age.fillna(over + AGE_SPREAD).fillna(under / 2)
+    without_age = texts.where(age.isna() & stated["age_known"].isna(), "")
     for words, typical_age in TYPICAL_AGE.items():
-        age[age.isna() & texts.str.contains(rf"(?i)\b(?:{words})\b")] = typical_age
+        age[age.isna() & without_age.str.contains(rf"(?i)\b(?:{words})\b")] = typical_age
     gaps = (age.to_numpy(float, na_value=np.inf)[:, None] - AGE_ANCHORS) / AGE_SPREAD
     return (np.exp(-(gaps**2) / 2) / np.pi**0.25).round(4)
 
