@@ -15,7 +15,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from carelake.llm.blocks import (
     unpack_slots,
 )
 from carelake.llm.expressions import or_empty
+from carelake.llm.pre_tokens import splitter
 
 # The pattern that the public rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,10 +70,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     """
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
     id_type = np.min_scalar_type(max(vocabulary.ranks.values())).newbyteorder("<")
-    pattern = regex.compile(vocabulary.split_pattern)
+    pre_tokens = splitter(vocabulary.split_pattern)
 
     def split(rows: pa.Table) -> Fields:
-        per_text = [pa.array(pattern.findall(text.as_py()), pa.binary()) for text in rows["text"]]
+        per_text = [pa.array(pre_tokens(text.as_py()), pa.binary()) for text in rows["text"]]
         words, slots = list_words(pa.concat_arrays(per_text))
         return {
             "doc_ids": rows["doc_id"].combine_chunks(),
