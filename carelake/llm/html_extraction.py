@@ -108,15 +108,19 @@ def _hash(text: str) -> int:
 
 
 def _shared_lines(path: str, page: Row, neighbours: list[Row]) -> list[int]:
-    """The lines to delete, by the nearest neighbour that is not a copy of the page."""
+    """The lines to delete, by the nearest neighbour that is not a copy of the page.
+
+    A copy has all of the page's text, or its title and nearly all of its text. A title that both
+    neighbours have names the site, and so says nothing.
+    """
     content = {n: size for n, size in enumerate(page.sizes) if page.roles[n] != FURNITURE}
-    for other in sorted(neighbours, key=lambda other: -len(os.path.commonprefix([path, other.path]))):
-        shared = longest_common_subsequence(page.hashes, other.outline.hashes)
+    titles = [other.outline.title for other in neighbours]
+    is_telling = page.title != _hash("") and titles.count(page.title) == 1
+    nearest_first = sorted(neighbours, key=lambda n: -len(os.path.commonprefix([path, n.path])))
+    for other in (neighbour.outline for neighbour in nearest_first):
+        shared = longest_common_subsequence(page.hashes, other.hashes)
         own = sum(content.values()) - sum(content.get(n, 0) for n in shared)
-        has_same_title = page.title == other.outline.title != _hash("")
-        has_same_path = path.partition("?")[0] == other.path.partition("?")[0]
-        leeway = MINOR_SHARE * sum(content.values()) if has_same_title and has_same_path else 0
-        if own > leeway:
+        if own > MINOR_SHARE * sum(content.values()) * (is_telling and other.title == page.title):
             return [n for n in shared if page.roles[n] != ARTICLE_PROSE]
     return []
 
