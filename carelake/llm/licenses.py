@@ -30,6 +30,7 @@ SHORTHANDS = {
     "{under}": "(?:licen[cs]ed|released|distributed|available|published|provided|covered) "
     "(?:under|by) (?:the terms of )?(?:the |an? )?",
     "{v}": "(?:version |ver |v ?)?",
+    "{suffix}": "(?:v?| version | | v ?)",
     "{cc}": "(?:cc|creative commons)",
     "{gpl}": "general public licen[cs]e(?: as published by the free software foundation)?"
     "(?: either)?",
