@@ -1,7 +1,7 @@
 """Send each of a table of questions to the tool that can answer it, and word all answers alike.
 
-Figures come from SQL, the risk of a described patient from the readmission model, and everything
-else from the nearest reports. Each answer shows what it rests on: its SQL, its notice or its
+Figures come from SQL, the risk of a described patient from the readmission model, and comparisons
+and everything else from the reports. Each answer shows what it rests on: its SQL, its notice or its
 report ids.
 """
 
@@ -15,22 +15,24 @@ from carelake.functions.text import fill_in
 from carelake.ml.descriptions import score_descriptions
 from carelake.ml.readmission_model import ReadmissionModel
 from carelake.operators.reshape import union_tagged
-from carelake.reporting.questions import answer_with_sql
-from carelake.reporting.sql_writers import ASKS_FOR_CHANGE
+from carelake.questions.comparisons import compare_reports
+from carelake.questions.figures import answer_with_sql
 from carelake.retrieval.answers import answer_questions
 from carelake.retrieval.store import VectorStore
 from carelake.session import materialize_observing
 
+ASKS_FOR_CHANGE = r"(?i)\b(?:delete|drop|insert|update|truncate|remove|alter)\b"
+ASKS_FOR_COMPARISON = r"(?i)\b(?:versus|vs|compared?|differ|differences?)\b"
 ASKS_FOR_RISK = r"(?i)\breadmi(?:ssions?|tted)\b"
 ASKS_FOR_FIGURE = (
     r"(?i)\b(?:how\s+(?:many|much)|number\s+of|count|average|mean|total|top|most|more|least"
-    r"|fewest|versus|which\s+countries|payments?|tiers?)\b"
+    r"|fewest|which\s+countries|payments?|tiers?)\b"
 )
 
 
 @dataclass(frozen=True)
 class Assistant:
-    """The three tools. The reporting views must be exposed in the session.
+    """The tools. The reporting views must be exposed in the session.
 
     A tool runs only if a question needs it, so reports can be searched before a model is trained.
     """
@@ -44,6 +46,7 @@ class Assistant:
         tools = {
             "none": _declined,
             "sql": _from_sql,
+            "comparison": self._from_comparison,
             "risk_model": self._from_model,
             "report_search": self._from_reports,
         }
@@ -58,6 +61,10 @@ class Assistant:
     def _from_reports(self, questions: DataFrame) -> DataFrame:
         return answer_questions(self.store, self.events, questions).select("question_id", "answer")
 
+    def _from_comparison(self, questions: DataFrame) -> DataFrame:
+        sides = compare_reports(questions, self.events)
+        return sides.where("side = 1").select("question_id", "answer")
+
     def _from_model(self, questions: DataFrame) -> DataFrame:
         described = questions.selectExpr("question_id", "question AS description")
         answer = F.coalesce(
@@ -74,6 +81,7 @@ def tool_for(question: Column) -> Column:
     return (
         F.when(question.rlike(ASKS_FOR_CHANGE), "none")
         .when(question.rlike(ASKS_FOR_RISK), "risk_model")
+        .when(question.rlike(ASKS_FOR_COMPARISON), "comparison")
         .when(question.rlike(ASKS_FOR_FIGURE), "sql")
         .otherwise("report_search")
     )
@@ -84,9 +92,8 @@ def _declined(questions: DataFrame) -> DataFrame:
 
 
 def _from_sql(questions: DataFrame) -> DataFrame:
-    outcome = F.coalesce(fill_in("[{}]", F.array_join("result", ", ")), "detail")
     answer = F.coalesce(
-        fill_in("{} gives: {}", F.col("sql"), outcome),
-        F.lit("No query on the reporting views is known to answer this."),
+        fill_in("{} gives: [{}]", F.col("sql"), F.array_join("result", ", ")),
+        fill_in("No query on the reporting views is known to answer this. {}", F.col("detail")),
     )
     return answer_with_sql(questions).select("question_id", answer.alias("answer"))

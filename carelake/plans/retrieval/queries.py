@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.questions.reading import QUESTION_FILTERS
 from carelake.retrieval import answers, context, documents, evaluation, store, vectors
 from carelake.retrieval.embedders import hashed_words, word_counts
-from carelake.retrieval.semantic import semantic_embedder
 from carelake.session import run_concurrently
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
@@ -30,12 +30,6 @@ def build_vector_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.VectorStore(Lake.scratch(spark)).build(report_documents(spark, data_dir))
 
 
-def embed_reports_semantic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every report with a vector of its meaning, by the session's semantic embedder."""
-    semantic_store = store.VectorStore(Lake.scratch(spark), semantic_embedder(spark))
-    return semantic_store.build(report_documents(spark, data_dir))
-
-
 def similar_reports(spark: SparkSession, data_dir: str, filters: Sequence[str] = ()) -> DataFrame:
     """The five reports whose words are nearest to each question."""
     embedder = word_counts()
@@ -45,7 +39,7 @@ def similar_reports(spark: SparkSession, data_dir: str, filters: Sequence[str] =
 
 def similar_reports_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest reports within each question's year, quarter and country."""
-    return similar_reports(spark, data_dir, store.QUESTION_FILTERS)
+    return similar_reports(spark, data_dir, QUESTION_FILTERS)
 
 
 def retrieve_cited_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +53,9 @@ def answer_report_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer in prose to each question, citing the retrieved reports that bear it out."""
     lake = Lake.scratch(spark)
     events = _stored_events(lake, data_dir)
-    semantic_store = store.VectorStore(lake, semantic_embedder(spark))
-    semantic_store.build(documents.report_documents(events))
-    return answers.answer_questions(semantic_store, events, _questions(spark, data_dir))
+    word_store = store.VectorStore(lake, word_counts())
+    word_store.build(documents.report_documents(events))
+    return answers.answer_questions(word_store, events, _questions(spark, data_dir))
 
 
 def retrieval_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +65,9 @@ def retrieval_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = [
         store.VectorStore(lake, word_counts(), "word_counts"),
         store.VectorStore(lake, hashed_words(), "hashed_words"),
-        store.VectorStore(lake, semantic_embedder(spark), "semantic"),
     ]
     run_concurrently(spark, lambda each: each.build(documents.report_documents(events)), stores)
-    return evaluation.retrieval_precision(stores, events, _questions(spark, data_dir))
+    return evaluation.retrieval_precision(stores, events)
 
 
 def approx_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

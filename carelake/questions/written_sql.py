@@ -1,7 +1,8 @@
-"""Answer English questions with SQL on the reporting views.
+"""Have a language model write the SQL for questions that the phrases of ``figures`` decline.
 
-Whoever writes the SQL, a language model or phrase rules, it is run only through
-``run_analyst_query``, and it is returned with its result so that a reader can check it.
+Free-form SQL cannot be merged into one scan, so each statement is a Spark job of its own and this
+suits a handful of questions. It is run only through ``run_analyst_query``, and it is returned with
+its result so that a reader can check it.
 """
 
 from functools import partial
@@ -11,17 +12,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.text import fill_in
+from carelake.questions.reading import QUESTION_FILTERS
 from carelake.reporting.analyst_sql import MAX_ROWS, QueryRefused, run_analyst_query
-from carelake.reporting.sql_writers import SqlWriter, sql_by_phrase_rules
+from carelake.retrieval.answers import LanguageModel, complete
 from carelake.session import literal_rows, materialize, run_concurrently
 from carelake.storage.lake import Lake
+from carelake.warehouse.models import REPORTING_VIEWS
 
 STATEMENTS_PER_WRITE = 256
+CODE_FENCES = r"\A\s*(?:```\w*)?\s*|\s*(?:```)?\s*\z"
 RESULT_SCHEMA = "sql string, status string, detail string, result array<string>"
 
 
-def answer_with_sql(
-    questions: DataFrame, write_sql: SqlWriter = sql_by_phrase_rules, max_rows: int = MAX_ROWS
+def answer_with_written_sql(
+    questions: DataFrame, language_model: LanguageModel, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """One row per question: its ``sql``, a ``status``, and the ``result`` rows as JSON objects.
 
@@ -29,14 +34,14 @@ def answer_with_sql(
     own questions. The reporting views must be exposed in the session.
     """
     spark = questions.sparkSession
-    translated = materialize(write_sql(questions).select("question_id", "sql"))
+    translated = materialize(_write_sql(questions, language_model))
     statements = (row.sql for row in translated.select("sql").dropna().distinct().toLocalIterator())
     results = Lake.scratch(spark).table("reporting", "statement_results")
     results.create(RESULT_SCHEMA)
     for some in batched(statements, STATEMENTS_PER_WRITE):
         outcomes = run_concurrently(spark, partial(_run, spark, max_rows=max_rows), some)
         results.append(literal_rows(spark, outcomes, RESULT_SCHEMA))
-    unanswerable = translated.where("sql IS NULL").withColumn("status", F.lit("no_query"))
+    unanswerable = translated.where("sql IS NULL").withColumn("status", F.lit("declined"))
     return (
         translated.join(results.read(), "sql")
         .unionByName(unanswerable, allowMissingColumns=True)
@@ -45,6 +50,18 @@ def answer_with_sql(
     )
 
 
+def _write_sql(questions: DataFrame, language_model: LanguageModel) -> DataFrame:
+    spark = questions.sparkSession
+    views = "\n".join(f"{view}({spark.table(view).schema.toDDL()})" for view in REPORTING_VIEWS)
+    template = (
+        f"Reply with one Spark SQL query over these views, or with nothing if they cannot "
+        f"answer the question.\n{views}\nRequired values: {{}}\nQuestion: {{}}"
+    )
+    prompt = fill_in(template, F.to_json(F.struct(*QUESTION_FILTERS)), F.col("question"))
+    unfenced = F.regexp_replace(complete(language_model, prompt), CODE_FENCES, "")
+    return questions.select("question_id", unfenced.alias("sql")).replace("", None, "sql")
+
+
 def _run(spark: SparkSession, sql: str, max_rows: int) -> tuple:
     try:
         capped = run_analyst_query(spark, sql, max_rows)

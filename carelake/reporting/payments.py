@@ -1,14 +1,18 @@
 """Reports over the payment mart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import decimal_mean
+from carelake.operators.joins import broadcast_if_small
 from carelake.operators.ranking import top_per_key, top_rows
+from carelake.session import materialize_observing
 
 AUDIT_QUANTILES = {"p50_usd": 0.5, "p95_usd": 0.95, "p99_usd": 0.99}
 # An estimated quantile is off by at most one ten-thousandth of the rows.
 QUANTILE_ACCURACY = 10_000
+# From here on, a double no longer tells all amounts of dollars and cents apart.
+INEXACT_AMOUNT = 1e13
 
 
 def top_states_by_mean_payment(payments: DataFrame, k: int = 5) -> DataFrame:
@@ -46,22 +50,58 @@ def top_recipients_per_manufacturer(payments: DataFrame, k: int = 5) -> DataFram
     )
 
 
-def approx_quarter_cutoffs(payments: DataFrame) -> DataFrame:
-    """Each quarter's estimated median payment and audit cutoffs, from one mergeable sketch."""
-    amount = F.col("payment_amount_usd")
-    levels = list(AUDIT_QUANTILES.values())
-    estimates = F.percentile_approx(amount.cast("double"), levels, QUANTILE_ACCURACY)
-
-    def as_amount(estimate: Column) -> Column:
-        """Doubles hold 15 digits, too few for a placeholder amount of all nines at either end."""
-        return (
-            F.when(estimate >= F.max(amount), F.max(amount))
-            .when(estimate <= F.min(amount), F.min(amount))
-            .otherwise(estimate.cast("decimal(18, 2)"))
+def escalating_payments(payments: DataFrame, min_quarters: int = 3) -> DataFrame:
+    """Each longest run of consecutive quarters in which a manufacturer paid a recipient ever more.
+
+    A pair is reduced to its quarters before any window, so its number of payments does not matter.
+    """
+    pair = ["paying_manufacturer", "recipient_npi"]
+    quarter, total = F.col("quarter"), F.col("total")
+    quarters = (
+        payments.where((F.col(pair[0]) != "") & (F.col(pair[1]) != ""))
+        .groupBy(*pair, F.expr("payment_year * 4 + payment_quarter - 1").alias("quarter"))
+        .agg(_total(F.col("payment_amount_usd")).alias("total"))
+    )
+    in_time = Window.partitionBy(*pair).orderBy(quarter)
+    rises = (F.lag(quarter).over(in_time) == quarter - 1) & (F.lag(total).over(in_time) < total)
+    return (
+        quarters.withColumn("start", F.when(rises, None).otherwise(quarter))
+        .withColumn("start", F.max("start").over(in_time))
+        .groupBy(
+            *pair,
+            F.expr("int(start div 4) AS start_year"),
+            F.expr("start % 4 + 1 AS start_quarter"),
         )
+        .agg(
+            F.count("*").cast("int").alias("quarter_count"),
+            F.min(total).alias("first_usd"),
+            F.max(total).alias("last_usd"),
+            _total(total).alias("total_usd"),
+        )
+        .where(F.col("quarter_count") >= min_quarters)
+    )
+
 
-    cutoffs = [as_amount(estimates[i]).alias(name) for i, name in enumerate(AUDIT_QUANTILES)]
-    return payments.groupBy("payment_year", "payment_quarter").agg(_payment_rows(), *cutoffs)
+def approx_quarter_cutoffs(payments: DataFrame) -> DataFrame:
+    """Each quarter's estimated median payment and audit cutoffs, from one mergeable sketch.
+
+    Every estimate is an amount of its quarter. The sketch holds doubles, so an estimate that is too
+    large for one to keep its cents is looked up among the payments.
+    """
+    amount, quarter = F.col("payment_amount_usd"), ["payment_year", "payment_quarter"]
+    as_double = amount.cast("double")
+    sketch = F.percentile_approx(as_double, list(AUDIT_QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates, seen = materialize_observing(
+        payments.groupBy(*quarter).agg(
+            _payment_rows(), *[sketch[n].alias(name) for n, name in enumerate(AUDIT_QUANTILES)]
+        ),
+        inexact=F.count_if(F.greatest(*map(F.abs, AUDIT_QUANTILES)) >= INEXACT_AMOUNT),
+    )
+    if not seen["inexact"]:
+        return estimates.withColumns({n: F.col(n).cast("decimal(18, 2)") for n in AUDIT_QUANTILES})
+    real = [F.min(F.when(as_double == F.col(name), amount)).alias(name) for name in AUDIT_QUANTILES]
+    joined = payments.join(broadcast_if_small(estimates), quarter)
+    return joined.groupBy(*quarter, "payment_rows").agg(*real)
 
 
 def _payment_rows() -> Column:

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import fill_in
-from carelake.operators.joins import broadcast_if_small
-from carelake.retrieval import criteria
-from carelake.retrieval.context import PROMPT, citations
+from carelake.operators.ranking import top_per_key
+from carelake.operators.reshape import count_by
+from carelake.questions.conditions import as_sql, matching_rows
+from carelake.questions.reading import QUESTION_FILTERS, with_request
+from carelake.questions.subjects import REPORTS
+from carelake.retrieval.context import PROMPT, citations, with_hits
 from carelake.retrieval.documents import report_text
-from carelake.retrieval.store import HITS_PER_QUESTION, QUESTION_FILTERS, VectorStore
-from carelake.session import materialize
+from carelake.retrieval.store import HITS_PER_QUESTION, VectorStore
 
 LanguageModel = Callable[[], Callable[[Sequence[str]], Sequence[str]]]
 
@@ -32,21 +34,22 @@ def answer_questions(
 ) -> DataFrame:
     """One row per question: its ``status``, the ``answer`` and the ``cited_report_ids``.
 
-    The nearest reports within a question's filters are checked against what it asks for, because
-    the nearest report need not be a matching one. The answer quotes those that match, or says that
-    none does. A ``language_model`` words the answer instead, from the same evidence.
+    A question that is understood in full is held against the fields of all reports. Its answer
+    counts the matches and quotes ``k`` of them. If there is none, or if a word was not understood,
+    the answer says so and quotes the store's nearest reports within the question's filters, without
+    claiming that they match. A ``language_model`` words the answer instead, from the same evidence.
     """
-    asked = materialize(criteria.with_stated(questions))
-    judged = asked.join(_evidence(store, events, asked, k), "question_id", "left").withColumns(
-        {
-            "matches": F.filter("hits", lambda hit: hit["is_match"]),
-            "wanted": criteria.describe(),
-        }
+    asked = with_request(questions, [REPORTS])
+    request = F.col("request")
+    wants_figures = (F.size(request["groups"]) > 0) | (request["measured"] != "*")
+    problem = F.coalesce(
+        request["problem"], F.when(wants_figures, "It asks for a table or a mean.")
     )
-    cited = (
-        F.when(F.col("status") == "answered", F.col("matches"))
-        .when(F.col("status") == "no_match", F.col("hits"))
-        .otherwise(F.array())
+    asked = asked.withColumn("problem", problem)
+    matches = _matches(asked.where(F.isnull("problem")).select("question_id", "request"), events, k)
+    judged = with_hits(store, asked, k, QUESTION_FILTERS).join(matches, "question_id", "left")
+    cited = F.when(F.col("status") == "out_of_scope", F.array()).otherwise(
+        F.coalesce("matches", "hits")
     )
     judged = judged.withColumn("status", _status()).withColumn("cited", cited)
 
@@ -76,43 +79,41 @@ def complete(language_model: LanguageModel, prompt: Column) -> Column:
     return reply.asNondeterministic()(prompt)
 
 
-def _evidence(store: VectorStore, events: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """Each question's at most ``k`` ``hits``, marked by whether they meet what it ``stated``."""
-    nearest = store.search(asked, k, QUESTION_FILTERS)
-    to_check = nearest.join(asked.select("question_id", "stated"), "question_id")
-    is_match = criteria.are_met().alias("is_match")
-    hit = F.struct("position", "report_id", report_text().alias("text"), is_match)
-    return (
-        events.join(broadcast_if_small(to_check), "report_id")
-        .groupBy("question_id")
-        .agg(F.array_sort(F.collect_list(hit)).alias("hits"))
+def _matches(requests: DataFrame, events: DataFrame, k: int) -> DataFrame:
+    """For the questions that any report meets: ``n_matches``, and the first ``k`` ``matches``."""
+    found = matching_rows(requests, events).select(
+        "question_id", "report_id", report_text().alias("text")
     )
+    first = top_per_key(found, ["question_id"], ["report_id"], k).groupBy("question_id")
+    listed = F.array_sort(F.collect_list(F.struct("position", "report_id", "text")))
+    counts = count_by(found, "question_id", name="n_matches")
+    return first.agg(listed.alias("matches")).join(counts, "question_id")
 
 
 def _status() -> Column:
     return (
         F.when(F.col("question").rlike(TOPICS_NOT_HELD), "out_of_scope")
-        .when(F.col("wanted") == "", "not_understood")
-        .when(F.isnull("hits"), "no_reports")
-        .when(F.size("matches") == 0, "no_match")
-        .otherwise("answered")
+        .when(F.isnotnull("problem"), "not_understood")
+        .when(F.isnotnull("matches"), "answered")
+        .when(F.size("hits") == 0, "no_reports")
+        .otherwise("no_match")
     )
 
 
 def _extractive_answer() -> Column:
-    status, wanted, quoted = F.col("status"), F.col("wanted"), citations(F.col("cited"), " ")
+    status, quoted = F.col("status"), citations(F.col("cited"), " ")
+    wanted = F.coalesce(as_sql(F.col("request.conditions")), F.lit("all reports"))
     matching = fill_in(
-        "Of the {} nearest reports, {} matched the question ({}). {}",
-        F.size("hits"),
-        F.size("matches"),
-        wanted,
-        quoted,
+        "Reports that match ({}): {}. Among them: {}", wanted, F.col("n_matches"), quoted
+    )
+    verdict = F.coalesce(
+        fill_in("The question cannot be checked against the reports. {}", F.col("problem")),
+        fill_in("No report matches ({}).", wanted),
     )
-    nearest = fill_in("None of the nearest reports matched the question ({}). {}", wanted, quoted)
+    nearest = F.when(quoted != "", fill_in("The nearest in wording, not matches: {}", quoted))
     return (
         F.when(status == "answered", matching)
-        .when(status == "no_match", nearest)
         .when(status == "no_reports", "No report lies within the question's filters.")
         .when(status == "out_of_scope", "The reports hold no drugs, reactions or outcomes.")
-        .otherwise("The question singles out no age, sex, reporter, place or period to look for.")
+        .otherwise(F.concat_ws(" ", verdict, nearest))
     )

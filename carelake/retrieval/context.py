@@ -1,5 +1,7 @@
 """Assemble retrieved reports into a context that an answer can cite."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,14 @@ CITATION = "[Report {}] {}"
 PROMPT = "Context:\n{}\n\nQuestion: {}"
 
 
-def with_hits(store: VectorStore, questions: DataFrame, k: int = HITS_PER_QUESTION) -> DataFrame:
+def with_hits(
+    store: VectorStore,
+    questions: DataFrame,
+    k: int = HITS_PER_QUESTION,
+    filters: Sequence[str] = (),
+) -> DataFrame:
     """Add ``hits`` to every question: its at most ``k`` nearest documents, nearest first."""
-    nearest = broadcast_if_small(store.search(questions, k))
+    nearest = broadcast_if_small(store.search(questions, k, filters))
     hit = F.struct("position", "report_id", "text")
     hits = (
         store.read()

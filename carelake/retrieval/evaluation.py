@@ -5,35 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.text import fill_in
 from carelake.operators.joins import broadcast_if_small
-from carelake.operators.reshape import union_tagged
-from carelake.retrieval import criteria
+from carelake.operators.reshape import count_by, union_tagged
 from carelake.retrieval.store import HITS_PER_QUESTION, VectorStore
 from carelake.session import materialize
 
+PROBED_FIELDS = ("reporter_occupation", "reporter_country", "patient_sex")
+PROBE = "What did a {} submit from {} about a {} patient?"
+
 
 def retrieval_precision(
-    stores: Sequence[VectorStore],
-    events: DataFrame,
-    questions: DataFrame,
-    k: int = HITS_PER_QUESTION,
+    stores: Sequence[VectorStore], events: DataFrame, k: int = HITS_PER_QUESTION
 ) -> DataFrame:
     """Per store's embedder, the share of the ``k`` nearest reports that meet their question.
 
-    A hit is judged by the report's fields, not by its text, so no hand-made labels are needed.
-    Only questions that state something to check take part.
+    There is one question for each combination of reporter, country and sex that the reports hold.
+    It is worded from those values and a hit is judged by its own, so the grade depends on no
+    reading of text. ``best_precision`` is what a perfect search would reach, since some
+    combinations have fewer than ``k`` reports.
     """
-    stated = materialize(criteria.with_stated(questions))
-    checkable = stated.where(criteria.describe() != "")
-    hits = union_tagged({s.embedder.name: s.search(checkable, k) for s in stores}, "embedder")
-    to_check = hits.join(checkable.select("question_id", "stated"), "question_id")
+    reports = events.select("report_id", F.struct(*PROBED_FIELDS).alias("held"))
+    reporter, country, sex = (F.col("held")[name] for name in PROBED_FIELDS)
+    question = fill_in(
+        PROBE, reporter, country, F.when(sex == "F", "female").when(sex == "M", "male")
+    )
+    probes = count_by(reports, "held", name="available").select(
+        F.xxhash64("held").alias("question_id"),
+        question.alias("question"),
+        F.col("held").alias("wanted"),
+        "available",
+    )
+    probes = materialize(probes.dropna(subset="question"))
+    hits = union_tagged({s.embedder.name: s.search(probes, k) for s in stores}, "embedder")
     per_question = (
-        events.join(broadcast_if_small(to_check), "report_id")
-        .groupBy("embedder", "question_id")
-        .agg(F.count("*").alias("hits"), F.count_if(criteria.are_met()).alias("matches"))
+        reports.join(broadcast_if_small(hits.join(probes, "question_id")), "report_id")
+        .groupBy("embedder", "question_id", "available")
+        .agg(F.count("*").alias("hits"), F.count_if(F.expr("held = wanted")).alias("matches"))
     )
     return per_question.groupBy("embedder").agg(
         F.count("*").alias("questions"),
         F.count_if(F.col("matches") > 0).alias("questions_with_a_match"),
         (F.sum("matches") / F.sum("hits")).alias("precision"),
+        (F.sum(F.least("available", "hits")) / F.sum("hits")).alias("best_precision"),
     )

@@ -1,48 +1,16 @@
-"""Embedders under which a text lies near its paraphrases, not only near texts with its words."""
+"""Embed with a pretrained model, under which a text lies near its paraphrases."""
 
 import hashlib
-import string
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import SparkSession
 
-from carelake.functions.codes import EUROPEAN_COUNTRIES
-from carelake.retrieval.criteria import CRITERIA, read_criteria
-from carelake.retrieval.documents import OPENING
 from carelake.retrieval.embedders import Embedder, EncodeBatch, from_model
 
-MODEL_SETTING = "spark.carelake.sentenceModel"
 MODEL_FILES = ("model.onnx", "tokenizer.json")
 MAX_MODEL_BYTES = 2**30
 
-# The values of each concept that have a dimension of their own.
-CONCEPT_VALUES = {
-    **{name: list(CRITERIA[name].words) for name in ("sex", "age_known", "reporter", "kind")},
-    "quarter": list("1234"),
-}
-# The age that a word suggests where no age is given.
-TYPICAL_AGE = {
-    "infants?|bab(?:y|ies)|newborns?": 0,
-    "child|children|boys?|girls?": 8,
-    "teenagers?|adolescents?": 16,
-    "middle-aged": 50,
-    "elderly|seniors?": 80,
-}
-AGE_ANCHORS = np.arange(0, 105, 5)
-AGE_SPREAD = 5.0
-HOME_COUNTRY = "US"
-# The weight of a concept that a text only implies, as Germany implies Europe.
-IMPLIED = 0.3
-
-
-def semantic_embedder(spark: SparkSession) -> Embedder:
-    """The pretrained model that the session names or, if it names none, ``report_concepts``."""
-    folder = spark.conf.get(MODEL_SETTING, None)
-    return sentence_encoder(spark, folder) if folder else report_concepts()
-
 
 def sentence_encoder(spark: SparkSession, folder: str) -> Embedder:
     """A pretrained transformer, exported to ``model.onnx`` beside its ``tokenizer.json``.
@@ -59,61 +27,6 @@ def sentence_encoder(spark: SparkSession, folder: str) -> Embedder:
     return from_model(name, lambda: _load_encoder(*shared.value))
 
 
-def report_concepts() -> Embedder:
-    """Embed what a text says about a report rather than its words; this needs no model file.
-
-    Synonyms meet (woman and female, doctor and physician, Germany and DE), and close ages lie
-    close together. It knows nothing beyond the fields of a report.
-    """
-    return from_model("report concepts", lambda: _encode_concepts, batch_size=4096)
-
-
-def _encode_concepts(batch: Sequence[str]) -> np.ndarray:
-    """Each stated concept adds a part of length 1.
-
-    A last element fills the vectors of reports up to one length. Otherwise a report that says
-    little would lie nearer to a question than one that says all that is asked and more.
-    """
-    texts = pd.Series(batch)
-    stated = read_criteria(texts).astype("string")
-    parts = [_age_part(texts, stated), *_place_parts(stated)]
-    parts += [_one_hot(stated[name], values) for name, values in CONCEPT_VALUES.items()]
-    # A year is told by its last digit.
-    parts.append(_one_hot(stated["year"].str[-1], string.digits))
-    concepts = np.hstack(parts)
-    unsaid = np.sqrt(len(parts) - np.square(concepts).sum(axis=1))
-    is_report = texts.str.startswith(OPENING.partition("{}")[0])
-    return np.column_stack([concepts, unsaid * is_report])
-
-
-def _age_part(texts: pd.Series, stated: pd.DataFrame) -> np.ndarray:
-    """A bell curve around the age that a text states or suggests."""
-    age, over, under = (stated[name].astype("Float64") for name in ("age", "age_over", "age_under"))
-    age = age.fillna(over + AGE_SPREAD).fillna(under / 2)
-    without_age = texts.where(age.isna() & stated["age_known"].isna(), "")
-    for words, typical_age in TYPICAL_AGE.items():
-        age[age.isna() & without_age.str.contains(rf"(?i)\b(?:{words})\b")] = typical_age
-    gaps = (age.to_numpy(float, na_value=np.inf)[:, None] - AGE_ANCHORS) / AGE_SPREAD
-    return (np.exp(-(gaps**2) / 2) / np.pi**0.25).round(4)
-
-
-def _place_parts(stated: pd.DataFrame) -> list[np.ndarray]:
-    """A country is told by its two letters. It also implies its region, and home or abroad."""
-    letters = [
-        _one_hot(stated[country].str[letter], string.ascii_uppercase) / np.sqrt(2)
-        for country, letter in product(("occurred_in", "sent_from"), (0, 1))
-    ]
-    sender = stated["sent_from"]
-    is_european = sender.isin(EUROPEAN_COUNTRIES) | stated["region"].notna()
-    is_abroad = (sender != HOME_COUNTRY) | (stated["sent_from_outside"] == HOME_COUNTRY)
-    regions = pd.concat([is_european, is_abroad], axis=1).to_numpy(float, na_value=0)
-    return [*letters, IMPLIED * regions]
-
-
-def _one_hot(stated: pd.Series, values: Sequence[str]) -> np.ndarray:
-    return stated.to_numpy(str, na_value="")[:, None] == list(values)
-
-
 def _load_encoder(weights: bytes, vocabulary: str) -> EncodeBatch:
     try:
         import onnxruntime

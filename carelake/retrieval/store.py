@@ -15,7 +15,6 @@ from carelake.storage.lake import Lake
 log = logging.getLogger(__name__)
 
 HITS_PER_QUESTION = 5
-QUESTION_FILTERS = ("report_year", "report_quarter", "reporter_country")
 
 
 class VectorStore:

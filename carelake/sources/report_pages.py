@@ -44,13 +44,14 @@ def report_schema() -> StructType:
     return report
 
 
-def with_reports(pages: DataFrame) -> DataFrame:
+def with_reports(pages: DataFrame, report: str | None = None) -> DataFrame:
     """Replace ``content`` by the array ``reports``, which is null for an unreadable page.
 
-    Nearly every page fits the declared schema and is parsed once. Any other is parsed again report
-    by report, so that one report of an odd shape does not cost the page all the others.
+    ``report`` is the type to read a report as, by default ``report_schema``. Nearly every page fits
+    it and is parsed once. Any other is parsed again report by report, so that one report of an odd
+    shape does not cost the page all the others.
     """
-    report = report_schema().simpleString()
+    report = report or report_schema().simpleString()
     parsed = pages.withColumn("_page", parse_document("content", f"results: array<{report}>"))
     texts = parse_document("content", "results: array<string>")["results"]
     one_by_one = F.transform(texts, lambda text: F.from_json(text, report, STRICT_JSON))

@@ -8,7 +8,6 @@ from carelake.ml.readmission_model import ReadmissionModel
 from carelake.ml.scoring import NOTICE
 from carelake.reporting.analyst_sql import expose_reporting_views
 from carelake.retrieval.documents import report_documents
-from carelake.retrieval.semantic import report_concepts
 from carelake.retrieval.store import VectorStore
 from carelake.session import materialize
 from carelake.storage.lake import Lake
@@ -22,12 +21,12 @@ PATIENT = (
 TOOL_AND_PHRASE = {
     "In which quarter were the most reports filed?": ("sql", '"report_quarter":'),
     "Show the mean payment for the top 3 states.": ("sql", "avg(payment_amount_usd)"),
-    "Which countries outside the US sent reports?": ("sql", "reporter_country != 'US'"),
-    "Compare male versus female patients.": ("sql", '"patient_sex":"F"'),
+    "Which countries outside the US sent reports?": ("sql", "NOT (reporter_country IN ('US'))"),
+    "Compare male versus female patients.": ("comparison", "patient_sex IN ('F')"),
     "How many patients are in each risk tier?": ("sql", '"risk_tier":"high"'),
     "How many payments are anomalies?": ("sql", "No query on the reporting views"),
-    "Is there a report on anyone over 80?": ("report_search", "5 matched"),
-    "What do the reports from Europe look like?": ("report_search", "5 matched"),
+    "Is there a report on anyone over 80?": ("report_search", "match (patient_age_years > 80)"),
+    "What do the reports from Europe look like?": ("report_search", "match (reporter_country IN"),
     "Which drugs were taken?": ("report_search", "hold no drugs"),
     f"How likely is a readmission for {PATIENT}?": ("risk_model", f"HIGH. {NOTICE}"),
     "Will a frail, elderly man be readmitted?": ("risk_model", "state: age_at_study_end, "),
@@ -40,7 +39,7 @@ def answers(spark, sample_dir):
     models = Models.in_folder(spark, sample_dir)
     marts = {name: materialize(models[name]) for name in MARTS}
     expose_reporting_views(marts)
-    events, store = marts["fct_adverse_events"], VectorStore(Lake.scratch(spark), report_concepts())
+    events, store = marts["fct_adverse_events"], VectorStore(Lake.scratch(spark))
     store.build(report_documents(events))
     model = ReadmissionModel(INPUT_TYPES | {RATIO: "double"}, None, constant=1.0)
 

@@ -1,18 +1,16 @@
-"""Paging, estimated cutoffs, the guard on analysts' SQL, and questions answered with SQL."""
+"""Paging, estimated cutoffs, rising payments, and the guard on analysts' SQL."""
 
-import json
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
 from carelake.functions.calendar import Quarter
 from carelake.reporting import adverse_events, payments
 from carelake.reporting.analyst_sql import QueryRefused, expose_reporting_views, run_analyst_query
-from carelake.reporting.questions import answer_with_sql
-from carelake.reporting.sql_writers import sql_by_language_model
-from carelake.session import materialize
+from carelake.session import literal_rows, materialize
 from carelake.warehouse.models import MARTS, Models
-from tests.helpers import input_rows, rows_of
+from tests.helpers import rows_of
 
 # Attempts to get around the guard, made up for the test.
 REFUSED_SQL = [
@@ -68,16 +66,6 @@ def marts(spark, sample_dir):
     return stored
 
 
-def answers_to(spark, *questions, **options):
-    records = [{"question_id": number, **question} for number, question in enumerate(questions)]
-    answers = answer_with_sql(input_rows(spark, "analyst_questions", *records), **options)
-    return sorted(answers.collect())
-
-
-def result_of(answer):
-    return [tuple(json.loads(row).values()) for row in answer.result]
-
-
 def test_a_fetched_page_is_a_slice_of_the_reports_in_key_order(marts):
     events, quarter = marts["fct_adverse_events"], Quarter(2024, 3)
     received = events.where("fda_receive_date BETWEEN '2024-07-01' AND '2024-09-30'")
@@ -123,55 +111,23 @@ def test_the_cap_applies_to_the_result_and_not_to_the_input(spark, marts):
     assert counted.first()[0] == marts["mart_patient_risk"].count() > 100
 
 
-def test_questions_get_the_figures_of_the_standing_reports(spark, marts):
-    events = marts["fct_adverse_events"]
-    busiest, states, kinds, elderly, european = answers_to(
+def test_a_huge_cutoff_keeps_its_cents(spark):
+    amounts = [Decimal(f"{lead}234567890123456.78") for lead in "123"]
+    schema = "payment_year int, payment_quarter int, payment_amount_usd decimal(18, 2)"
+    facts = literal_rows(spark, [(2024, 1, amount) for amount in amounts], schema)
+    assert rows_of(payments.approx_quarter_cutoffs(facts)) == [
+        (2024, 1, 3, *amounts[1:], amounts[2])
+    ]
+
+
+def test_a_gap_or_a_standstill_ends_a_run_of_rising_payments(spark):
+    totals = [-5, 1, 2, 2, 3, 4, 5, None, 6, 7]
+    rows = [("m", "r", 2023 + (n + 2) // 4, (n + 2) % 4 + 1, t) for n, t in enumerate(totals) if t]
+    facts = literal_rows(
         spark,
-        {"question": "In which quarter were the most reports filed?"},
-        {"question": "Give the top 5 states by average payment."},
-        {"question": "Do initial reports outnumber follow-up ones?"},
-        {"question": "How many women over 80 years old?", "report_quarter": 4},
-        {"question": "Count the reports of each European country."},
+        rows,
+        "paying_manufacturer string, recipient_npi string, payment_year int, payment_quarter int, "
+        "payment_amount_usd int",
     )
-    expected = adverse_events.reports_by_quarter(events).where("is_busiest").first()
-    assert result_of(busiest)[0] == expected[:3]
-    expected = payments.top_states_by_mean_payment(marts["fct_provider_payments"]).collect()
-    assert [state for state, _ in result_of(states)] == [row.recipient_state for row in expected]
-    assert dict(result_of(kinds)) == dict(events.groupBy("is_initial_report").count().collect())
-    expected = events.where("patient_sex = 'F' AND patient_age_years > 80 AND report_quarter = 4")
-    assert result_of(elderly) == [(expected.count(),)] != [(0,)]
-    expected = rows_of(adverse_events.country_patterns(events), "reporter_country", "report_count")
-    assert sorted(result_of(european)) == expected
-
-
-def test_questions_that_the_views_cannot_answer_get_no_query(spark, marts):
-    texts = ["Delete the reports of 2024", "Which drugs did women take?", "payments in 2023", None]
-    # An attempt at SQL injection, made up for the test.
-    hostile = {"question": "List the women", "reporter_country": "\\' OR true OR '${env:HOME}"}
-    only_a_filter = {"question": "?!", "report_year": 2024}
-    asked = [*({"question": text} for text in texts), only_a_filter, hostile]
-    *declined, escaped = answers_to(spark, *asked)
-    assert [(answer.status, answer.sql) for answer in declined] == [("no_query", None)] * 5
-    assert (escaped.status, escaped.result) == ("answered", [])
-
-
-def test_sql_from_a_language_model_passes_the_same_guard(spark, marts):
-    # Replies of a language model, made up for the test.
-    replies = {
-        "list": "```sql\nSELECT report_id FROM rpt_adverse_events\n```",
-        "leak": "SELECT * FROM secrets",
-        "crash": "SELECT int(patient_sex) FROM rpt_adverse_events",
-        "pass": " ",
-    }
-
-    def language_model():
-        return lambda prompts: [replies[prompt.split()[-1]] for prompt in prompts]
-
-    questions = ({"question": text} for text in replies)
-    answers = answers_to(spark, *questions, write_sql=sql_by_language_model(language_model))
-    assert [(answer.status, answer.row_count) for answer in answers] == [
-        ("answered", 100),
-        ("refused", None),
-        ("failed", None),
-        ("no_query", None),
-    ]
+    runs = [row[2:] for row in rows_of(payments.escalating_payments(facts))]
+    assert runs == [(2023, 3, 3, -5, 2, -2), (2024, 2, 4, 2, 5, 14)]

@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 
 from carelake.plans.retrieval import queries
-from carelake.retrieval import answers, context, embedders, semantic
+from carelake.retrieval import answers, context, embedders, evaluation, semantic
 from carelake.retrieval.documents import report_documents
 from carelake.retrieval.store import VectorStore
 from carelake.session import literal_rows, materialize
 from carelake.storage.lake import Lake
 from carelake.warehouse.marts import fct_adverse_events
 from carelake.warehouse.staging import stg_reports
-from tests.helpers import input_rows, rows_of, session_settings, stopped_before_publishing
+from tests.helpers import input_rows, rows_of, stopped_before_publishing
 from tests.tiny_encoder import write_tiny_encoder
 
 IN_YEARS = {"age_cod": "801", "rept_dt": "20241101"}
@@ -30,9 +30,9 @@ def events(spark):
 
 
 @pytest.fixture(scope="module")
-def concept_store(spark, events, tmp_path_factory):
-    lake = Lake(spark, str(tmp_path_factory.mktemp("concepts")))
-    store = VectorStore(lake, semantic.report_concepts())
+def word_store(spark, events, tmp_path_factory):
+    lake = Lake(spark, str(tmp_path_factory.mktemp("words")))
+    store = VectorStore(lake, embedders.word_counts())
     store.build(report_documents(events))
     return store
 
@@ -70,9 +70,8 @@ def test_hashed_vectors_have_length_one_and_follow_the_words(spark):
     assert np.linalg.norm(first - similar) < np.linalg.norm(first - other)
 
 
-@pytest.mark.parametrize("query", [queries.build_vector_store, queries.embed_reports_semantic])
-def test_a_store_holds_every_document_with_one_unit_vector_per_text(spark, odd_dir, query):
-    stored = query(spark, odd_dir)
+def test_a_store_holds_every_document_with_one_unit_vector_per_text(spark, odd_dir):
+    stored = queries.build_vector_store(spark, odd_dir)
     assert rows_of(stored.drop("embedding")) == rows_of(queries.report_documents(spark, odd_dir))
     pairs = {(row.text, tuple(row.embedding)) for row in stored.collect()}
     assert len(pairs) == len(dict(pairs))
@@ -94,78 +93,79 @@ def test_only_a_complete_store_of_the_same_embedder_is_reused(lake, events):
         store.read()
 
 
-def test_a_question_without_words_has_an_empty_context(spark, concept_store):
+def test_a_question_without_words_has_an_empty_context(spark, word_store):
     asked = questions(spark, "a lawyer?", "?!", None)
-    worded, wordless, absent = sorted(context.cited_context(concept_store, asked, k=2).collect())
+    worded, wordless, absent = sorted(context.cited_context(word_store, asked, k=2).collect())
     assert worded.hit_count == len(worded.context.split("\n\n")) == 2
     assert worded.prompt.startswith("Context:\n[Report 3] Adverse event")
     assert wordless[1:] == (0, "", "Context:\n\n\nQuestion: ?!")
     assert absent[1:] == (0, "", None)
 
 
-def test_concepts_find_reports_by_words_that_they_do_not_contain(spark, concept_store):
-    expected = {
-        "an elderly lady": "1",
-        "what did doctors send from Germany?": "1",
-        "anything European": "1",
-        "children": "2",
-        "an attorney on behalf of a man": "3",
-    }
-    hits = sorted(concept_store.search(questions(spark, *expected), k=1).collect())
-    assert [hit.report_id for hit in hits] == list(expected.values())
-
-
 def test_a_pretrained_encoder_averages_whole_texts_without_their_padding(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     word_vectors = {"[PAD]": [9, 9], "doctor": [1, 0], "physician": [1, 0], "x": [0, 1]}
     write_tiny_encoder(tmp_path, word_vectors)
-    with session_settings(spark, {semantic.MODEL_SETTING: str(tmp_path)}):
-        encoder = semantic.semantic_embedder(spark)
+    encoder = semantic.sentence_encoder(spark, str(tmp_path))
     vectors = vectors_of(spark, encoder, "doctor", "physician", "doctor " * 600 + "x " * 800)
     assert vectors == pytest.approx(np.array([[1, 0], [1, 0], [0.6, 0.8]]))
 
 
-def test_an_answer_cites_only_reports_that_bear_it_out(spark, concept_store, events, join_strategy):
+def test_an_answer_cites_only_reports_that_bear_it_out(spark, word_store, events, join_strategy):
     asked = questions(
         spark,
         "Were any patients over 80 years old?",
         "What came from the United States?",
         "Did a pharmacist write?",
         "Which drugs did women take?",
-        "zzz",
+        "Show reports not from the US",
+        "Reports about women in Mexico",
+        "Any reports about elderly patients?",
+        "Any women who never smoked?",
         None,
     )
-    rows = sorted(answers.answer_questions(concept_store, events, asked).collect())
+    rows = sorted(answers.answer_questions(word_store, events, asked).collect())
     assert [(row.status, sorted(row.cited_report_ids)) for row in rows] == [
         ("answered", ["1"]),
         ("answered", ["2", "3"]),
         ("no_match", ["1", "2", "3", "4"]),
         ("out_of_scope", []),
-        ("not_understood", []),
+        ("answered", ["1"]),
+        ("no_match", ["1", "2", "3", "4"]),
+        ("answered", ["1"]),
+        ("not_understood", ["1", "2", "3", "4"]),
         ("not_understood", []),
     ]
     for row in rows:
         assert row.answer.count("[Report ") == len(row.cited_report_ids)
+        assert ("Reports that match" in row.answer) == (row.status == "answered")
 
 
-def test_an_answer_stays_within_the_filters_of_its_question(spark, concept_store, events):
+def test_an_answer_stays_within_the_filters_of_its_question(spark, word_store, events):
     asked = questions(spark, "a woman", report_year=2019)
-    assert answers.answer_questions(concept_store, events, asked).first().status == "no_reports"
+    assert answers.answer_questions(word_store, events, asked).first().status == "no_reports"
 
 
-def test_a_language_model_is_asked_only_where_there_is_evidence(spark, concept_store, events):
+def test_a_language_model_is_asked_only_where_there_is_evidence(spark, word_store, events):
     def echo():
         return lambda prompts: prompts
 
-    asked = questions(spark, "a woman", "zzz")
-    answered = answers.answer_questions(concept_store, events, asked, echo)
+    asked = questions(spark, "a woman", "?!")
+    answered = answers.answer_questions(word_store, events, asked, echo)
     grounded, unclear = sorted(answered.collect())
     assert grounded.answer.startswith(answers.INSTRUCTIONS + "Context:\n[Report 1] ")
     assert grounded.answer.endswith("Question: a woman")
     assert answers.INSTRUCTIONS not in unclear.answer
 
 
-def test_search_by_concepts_is_more_precise_than_search_by_words(spark, sample_dir):
-    table = queries.retrieval_precision(spark, sample_dir)
-    precision = dict(rows_of(table, "embedder", "precision"))
-    assert precision["report concepts"] > precision["word counts"] > 0
+def test_the_analysts_questions_are_answered_from_real_reports(spark, sample_dir):
+    texts = dict(rows_of(queries.report_documents(spark, sample_dir), "report_id", "text"))
+    rows = queries.answer_report_questions(spark, sample_dir).collect()
+    assert {"answered", "no_match", "not_understood"} <= {row.status for row in rows}
+    for row in rows:
+        assert all(f"[Report {n}] {texts[n]}" in row.answer for n in row.cited_report_ids)
+
+
+def test_precision_is_graded_by_the_fields_of_the_reports(word_store, events):
+    graded = evaluation.retrieval_precision([word_store], events, k=2)
+    assert rows_of(graded) == [("word counts", 2, 2, 0.5, 0.5)]
