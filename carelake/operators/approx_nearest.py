@@ -1,11 +1,11 @@
 """Approximate nearest neighbours of every vector of a table, in close to linear time.
 
-A pass sends each vector to the cells of its few nearest centres, which are drawn from the data,
-and searches only within cells. Passes with fresh centres are added until an exact search for a
-small audit sample shows that the neighbours are close enough to the true ones.
+Equal vectors are collapsed first. A pass then sends each vector to its nearest *regions*, within
+each region to its nearest *cells*, and searches only within cells. The centres of both are drawn
+from the data. Passes with fresh centres and wider cells are added until an exact search for a small
+audit sample shows that the neighbours are close enough to the true ones.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,25 +19,28 @@ from carelake.functions.distances import as_lists, as_matrix, squared_distances
 from carelake.functions.numeric import random_rank, uniform_draw
 from carelake.operators.joins import broadcast_if_small
 from carelake.operators.nearest import exact_nearest, smallest_per_row
-from carelake.operators.ranking import top_per_key
+from carelake.operators.ranking import top_per_key, with_running_total
 from carelake.operators.reshape import count_by
-from carelake.session import materialize, materialize_observing
-
-log = logging.getLogger(__name__)
+from carelake.session import materialize, materialize_observing, shuffle_partitions
 
 PAIR_SCHEMA = "query_id bigint, item_id bigint, distance double"
 ROWS_PER_PRODUCT = 256
+VECTORS_PER_TASK = 100_000
+WIDEST_CELL = 32_768
 ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``tolerance`` is how far the audited mean distance may lie above the exact one."""
+    """``tolerance`` is how far the audited mean distance may lie above the exact one.
+
+    ``cell_size`` is that of the first pass, and ``spill`` the number of regions, and of cells in
+    each of them, that a vector joins.
+    """
 
     tolerance: float = 0.07
     cell_size: int = 1024
-    cells_per_vector: int = 3
-    max_centres: int = 16_384
+    spill: int = 2
     audit_size: int = 200
     max_passes: int = 16
     seed: int = 42
@@ -46,135 +49,159 @@ class SearchSettings:
 DEFAULT_SETTINGS = SearchSettings()
 
 
+class ToleranceNotMet(RuntimeError):
+    """The allowed passes did not bring the neighbours close enough to the true ones."""
+
+
 def approx_nearest(
     items: DataFrame, k: int, settings: SearchSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """For each row of ``(item_id, vector)``, ``k`` other rows near it, with their true distances.
 
-    Returns ``(query_id, position, item_id, distance)``. Ids are bigints. A vector whose cells hold
-    too few others is searched exactly, so every vector gets its full number of neighbours.
+    Returns ``(query_id, position, item_id, distance)``. Ids are bigints. Every vector gets its full
+    number of neighbours and the audit holds, or else ``ToleranceNotMet`` is raised.
     """
     items, seen = materialize_observing(items.select("item_id", "vector"), count=F.count("*"))
-    total = seen["count"]
-    wanted = min(k, total - 1)
-    if wanted < 1:
-        return _exact_neighbours(items, items, k)
-
-    best, found = _search_until_close(items, total, k, settings)
-    if found < total * wanted:
-        served = best.where(F.col("position") == wanted).select(F.col("query_id").alias("item_id"))
-        lonely = items.join(served, "item_id", "left_anti")
-        best = _keep_best(best.unionByName(_exact_neighbours(lonely, items, k)), k)
-    return best
-
-
-def _search_until_close(
-    items: DataFrame, total: int, k: int, settings: SearchSettings
-) -> tuple[DataFrame, int]:
-    """The best pairs of as many passes as the audit asks for, and their number."""
+    # Of equal vectors, only the first k + 1 can ever be someone's neighbour.
+    ids = F.sort_array(F.collect_list("item_id"))
+    groups = top_per_key(items, ["vector"], ["item_id"], k + 1).groupBy("vector")
+    distinct = materialize(groups.agg(ids[0].alias("query_id"), ids.alias("ids")))
+    lists = _search_until_close(distinct, min(k + 1, seen["count"]), settings)
+
+    # Each row takes the list of its vector, without itself.
+    others = F.filter("nearest", lambda other: other["item_id"] != F.col("own_id"))
+    return (
+        items.withColumnRenamed("item_id", "own_id")
+        .join(distinct.join(lists, "query_id"), "vector")
+        .select("own_id", F.posexplode(F.slice(others, 1, k)))
+        .selectExpr("own_id AS query_id", "pos + 1 AS position", "col.item_id", "col.distance")
+    )
 
-    def is_audited(key: str) -> Column:
-        return uniform_draw("audit", settings.seed, key) < settings.audit_size / total
 
-    exact = _exact_neighbours(items.where(is_audited("item_id")), items, k)
-    exact_mean = exact.select(F.avg("distance")).first()[0]
-    audited_mean = F.avg(F.when(is_audited("query_id"), F.col("distance")))
+def _search_until_close(distinct: DataFrame, length: int, settings: SearchSettings) -> DataFrame:
+    """Each distinct vector's ``length`` ``nearest`` rows, its own among them."""
+    total = distinct.count()
+    best = distinct.select(
+        "query_id", F.explode("ids").alias("item_id"), F.lit(0.0).alias("distance")
+    )
+    # A vector with enough copies has them as its neighbours, so the audit draws from the others.
+    needy = distinct.where(F.size("ids") < length)
+    shuffled = needy.orderBy(random_rank("audit", settings.seed, "query_id"))
+    audited = materialize(shuffled.limit(settings.audit_size))
+    if audited.isEmpty():
+        return _as_lists(best)
+    rows = distinct.select(F.explode("ids").alias("item_id"), "vector")
+    exact = _audit(exact_nearest(audited, rows, squared_distances, length, places=None), audited)
 
-    best = None
     for attempt in range(settings.max_passes):
-        pairs = _search_cells(items, total, k, settings, settings.seed + attempt)
-        if best is not None:
-            pairs = pairs.unionByName(best.drop("position"))
+        cell_size = min(settings.cell_size * 2**attempt, max(settings.cell_size, WIDEST_CELL))
+        cells = _cells(distinct, total, cell_size, settings.spill, settings.seed + attempt)
+        by_cell = cells.repartition(shuffle_partitions(cells.sparkSession), "cell").groupBy("cell")
+        pairs = by_cell.applyInArrow(lambda cell: _neighbours_within(cell, length), PAIR_SCHEMA)
+        # A query has only a few pairs, so one shuffle by query serves both steps.
+        pairs = pairs.union(best).repartition("query_id").dropDuplicates(["query_id", "item_id"])
         best, seen = materialize_observing(
-            _keep_best(pairs, k), count=F.count("*"), mean=audited_mean
+            top_per_key(pairs, ["query_id"], ["distance", "item_id"], length).drop("position"),
+            count=F.count("*"),
         )
-        mean = seen["mean"]
-        if mean is not None and mean <= exact_mean * (1 + settings.tolerance) + ROUNDING_SLACK:
-            break
-    else:
-        log.warning("Mean neighbour distance is %s, against %s in exact search", mean, exact_mean)
-    return best, seen["count"]
+        is_close = _audit(best, audited) <= exact * (1 + settings.tolerance + ROUNDING_SLACK)
+        if is_close and seen["count"] == total * length:
+            return _as_lists(best)
+    raise ToleranceNotMet(f"{settings.max_passes} passes were too few; allow more, or wider cells")
 
 
-def _exact_neighbours(some_items: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    queries = some_items.withColumnRenamed("item_id", "query_id")
-    hits = exact_nearest(queries, items, squared_distances, k + 1, places=None)
-    return _keep_best(hits.where(F.col("query_id") != F.col("item_id")), k)
+def _as_lists(pairs: DataFrame) -> DataFrame:
+    nearest = F.sort_array(F.collect_list(F.struct("distance", "item_id")))
+    return pairs.groupBy("query_id").agg(nearest.alias("nearest"))
 
 
-def _keep_best(pairs: DataFrame, k: int) -> DataFrame:
-    """A query has only a few pairs, so one shuffle by query serves both steps."""
-    distinct = pairs.repartition("query_id").dropDuplicates(["query_id", "item_id"])
-    best = top_per_key(distinct, ["query_id"], ["distance", "item_id"], k)
-    return best.select("query_id", "position", "item_id", "distance")
+def _audit(pairs: DataFrame, audited: DataFrame) -> float:
+    """The summed distances of the audited vectors, each counted once per copy."""
+    weights = F.broadcast(audited.select("query_id", F.size("ids").alias("copies")))
+    return pairs.join(weights, "query_id").selectExpr("sum(distance * copies)").first()[0]
 
 
-def _search_cells(
-    items: DataFrame, total: int, k: int, settings: SearchSettings, seed: int
-) -> DataFrame:
-    """One pass. A crowded cell, such as one of many equal vectors, is split at random."""
-    members = materialize(_with_cells(items, total, settings, seed)).select(
-        "item_id", "vector", F.explode("cells").alias("cell")
-    )
-    crowded = (
-        count_by(members, "cell")
-        .select("cell", F.ceil(F.col("n") / (2 * settings.cell_size)).alias("shards"))
-        .where("shards > 1")
-    )
-    shard = F.pmod(random_rank("shard", seed, "cell", "item_id"), F.coalesce("shards", F.lit(1)))
-    sharded = members.join(broadcast_if_small(crowded), "cell", "left").select(
-        "item_id", "vector", "cell", shard.alias("shard")
-    )
-    # Cells take long for their size in bytes, so adaptive execution must not merge them all.
-    cores = items.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, total * settings.cells_per_vector // (256 * settings.cell_size))
-    return (
-        sharded.repartition(tasks, "cell", "shard")
-        .groupBy("cell", "shard")
-        .applyInArrow(lambda cell: _neighbours_within(cell, k), PAIR_SCHEMA)
-    )
-
+def _cells(distinct: DataFrame, total: int, cell_size: int, spill: int, seed: int) -> DataFrame:
+    """A row for each vector and ``cell`` that it joins. A cell has at most twice ``cell_size``."""
+    n_regions = math.ceil(math.sqrt(total * spill / cell_size))
+    members = materialize(_with_regions(distinct, n_regions, spill, seed))
+    members = members.withColumn("region", F.explode("region"))
 
-def _with_cells(items: DataFrame, total: int, settings: SearchSettings, seed: int) -> DataFrame:
-    """Add each vector's ``cells``.
-
-    There are at most ``max_centres`` centres. Where more cells are needed, a centre's region is cut
-    further by random hyperplanes through it.
-    """
-    needed = math.ceil(total * settings.cells_per_vector / settings.cell_size)
-    shuffled = items.orderBy(random_rank("centre", seed, "item_id"))
-    drawn = shuffled.limit(min(needed, settings.max_centres)).toArrow()
-    centres = np.unique(as_matrix(drawn["vector"].combine_chunks()), axis=0)
-    bits = max(0, math.ceil(math.log2(needed / settings.max_centres)))
-    planes = np.random.default_rng(seed).normal(size=(centres.shape[1], bits))
-    shared = items.sparkSession.sparkContext.broadcast(centres)
-    per_vector = min(settings.cells_per_vector, len(centres))
+    # A large region is worked on in shards, each of which gets all of the region's centres.
+    shards = count_by(members, "region").select(
+        "region", F.ceil(F.col("n") / VECTORS_PER_TASK).alias("shards")
+    )
+    members = members.join(broadcast_if_small(shards), "region")
+    is_centre = uniform_draw("cell", seed, "region", "query_id") < spill / cell_size
+    every_shard = F.explode(F.expr("sequence(0L, shards - 1)"))
+    centres = materialize(members.where(is_centre).withColumn("shard", every_shard))
+    members = members.withColumn("shard", F.pmod(random_rank("shard", seed, "query_id"), "shards"))
+
+    def assign(rows: pa.Table, own_centres: pa.Table) -> pa.Table:
+        names = np.zeros((len(rows), 1), np.int64)
+        if len(rows) and len(own_centres):
+            own_centres = own_centres.sort_by("query_id")
+            names = own_centres["query_id"].to_numpy()[_nearest_rows(rows, own_centres, spill)]
+        return rows.append_column("centre", as_lists(names))
+
+    key = ["region", "shard"]
+    schema = f"{members.schema.toNullable().toDDL()}, centre array<bigint>"
+    with_centres = members.groupBy(*key).cogroup(centres.groupBy(*key))
+    assigned = materialize(with_centres.applyInArrow(assign, schema))
+    assigned = assigned.withColumn("centre", F.explode("centre"))
+    cells = assigned.select(*distinct.columns, F.xxhash64("region", "centre").alias("cell"))
+    return _cut_crowded(cells, 2 * cell_size, seed)
+
+
+def _with_regions(distinct: DataFrame, count: int, spill: int, seed: int) -> DataFrame:
+    """Add each vector's list of regions. Their centres grow only as the root of the vectors."""
+    drawn = distinct.orderBy(random_rank("region", seed, "query_id")).select("vector").limit(count)
+    centres = distinct.sparkSession.sparkContext.broadcast(drawn.toArrow())
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre_heights = shared.value @ planes
         for batch in batches:
-            points = as_matrix(batch["vector"])
-            nearest = _nearest_rows(points, shared.value, per_vector)
-            sides = (points @ planes)[:, None, :] > centre_heights[nearest]
-            cells = (nearest << bits) + sides @ (1 << np.arange(bits))
-            yield batch.append_column("cells", as_lists(cells))
+            nearest = _nearest_rows(pa.table(batch), centres.value, spill)
+            yield batch.append_column("region", as_lists(nearest))
 
-    return items.mapInArrow(assign, f"{items.schema.toDDL()}, cells array<bigint>")
+    return distinct.mapInArrow(
+        assign, f"{distinct.schema.toNullable().toDDL()}, region array<bigint>"
+    )
 
 
-def _neighbours_within(cell: pa.Table, k: int) -> pa.Table:
-    cell = cell.sort_by("item_id")
-    ids, points = cell["item_id"].to_numpy(), as_matrix(cell["vector"].combine_chunks())
-    nearest = _nearest_rows(points, points, min(k + 1, len(points)))
-    query, place = np.nonzero(nearest != np.arange(len(points))[:, None])
-    item = nearest[query, place]
-    distance = np.square(points[query] - points[item]).sum(axis=1)
-    return pa.table({"query_id": ids[query], "item_id": ids[item], "distance": distance})
+def _cut_crowded(cells: DataFrame, most: int, seed: int) -> DataFrame:
+    """Cut each cell of more than ``most`` rows into slices along a random direction."""
+    crowded = broadcast_if_small(count_by(cells, "cell").where(F.col("n") > most))
+    if crowded.isEmpty():
+        return cells
+
+    def term(element: Column, place: Column) -> Column:
+        return element * (uniform_draw("direction", seed, place) - 0.5)
+
+    height = F.aggregate(F.transform("vector", term), F.lit(0.0), lambda total, part: total + part)
+    inside = cells.join(crowded, "cell").withColumn("height", height)
+    ranked = with_running_total(inside, ["height", "query_id"], F.lit(1), "rank", ["cell"])
+    layer = F.floor((F.col("rank") - 1) * F.ceil(F.col("n") / most) / F.col("n"))
+    sliced = ranked.withColumn("cell", F.xxhash64("cell", layer)).select(*cells.columns)
+    return cells.join(crowded, "cell", "left_anti").unionByName(sliced)
+
+
+def _neighbours_within(cell: pa.Table, length: int) -> pa.Table:
+    cell = cell.sort_by("query_id").combine_chunks()
+    nearest, points = _nearest_rows(cell, cell, length), as_matrix(cell["vector"].chunk(0))
+    query, other = np.repeat(np.arange(len(cell)), nearest.shape[1]), nearest.ravel()
+    distance = np.square(points[query] - points[other]).sum(axis=1)
+    ids = cell["ids"].chunk(0).take(other)
+    pair = ids.value_parent_indices().to_numpy()
+    query_ids = cell["query_id"].to_numpy()[query]
+    return pa.table(
+        {"query_id": query_ids[pair], "item_id": ids.flatten(), "distance": distance[pair]}
+    )
 
 
-def _nearest_rows(points: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
-    """For each point, the indices of its ``k`` nearest targets, by blocks of matrix products."""
-    origin = np.median(targets, axis=0)
+def _nearest_rows(rows: pa.Table, others: pa.Table, k: int) -> np.ndarray:
+    """For each row, the indices of its up to ``k`` nearest others, by blocks of matrix products."""
+    points, targets = (as_matrix(side["vector"].combine_chunks()) for side in (rows, others))
+    origin, k = np.median(targets, axis=0), min(k, len(targets))
     targets = targets - origin
     half_norms, blocks = np.square(targets).sum(axis=1) / 2, []
     for start in range(0, len(points), ROWS_PER_PRODUCT):

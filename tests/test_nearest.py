@@ -9,7 +9,7 @@ import pytest
 
 from carelake.functions.distances import squared_distances, word_count_distances
 from carelake.operators import nearest
-from carelake.operators.approx_nearest import SearchSettings, approx_nearest
+from carelake.operators.approx_nearest import SearchSettings, ToleranceNotMet, approx_nearest
 from carelake.plans.retrieval.queries import approx_nearest_vectors
 from carelake.session import literal_rows
 from tests.helpers import rows_of
@@ -60,11 +60,11 @@ def test_exact_search_filters_first_and_breaks_ties_by_id(spark, join_strategy,
     assert rows_of(hits) == expected
 
 
-@pytest.mark.parametrize("max_centres", [4, 1000])
-def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, max_centres):
+@pytest.mark.parametrize("cell_size", [48, 2000])
+def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, cell_size):
     points = np.random.default_rng(4).normal(size=(1200, 16))
-    points[:400] = points[0]
-    settings = SearchSettings(cell_size=96, max_centres=max_centres)
+    points[:400], points[400:500] = points[0], points[500:600]
+    settings = SearchSettings(cell_size=cell_size)
 
     hits = rows_of(approx_nearest(literal_rows(spark, enumerate(points), ITEM_SCHEMA), 5, settings))
 
@@ -79,11 +79,18 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, max_
 @pytest.mark.parametrize("size", [0, 1, 3, 30])
 def test_vectors_in_sparse_cells_still_get_all_their_neighbours(spark, size):
     points = np.random.default_rng(5).normal(size=(size, 2))
-    settings = SearchSettings(cell_size=2, cells_per_vector=1, max_passes=1)
+    settings = SearchSettings(cell_size=4, spill=1)
     hits = approx_nearest(literal_rows(spark, enumerate(points), ITEM_SCHEMA), 5, settings)
     assert len(set(rows_of(hits, "query_id", "item_id"))) == size * min(5, size - 1)
 
 
+def test_a_budget_that_is_too_small_is_an_error(spark):
+    points = np.random.default_rng(6).normal(size=(400, 16))
+    settings = SearchSettings(cell_size=8, spill=1, max_passes=1)
+    with pytest.raises(ToleranceNotMet):
+        approx_nearest(literal_rows(spark, enumerate(points), ITEM_SCHEMA), 5, settings)
+
+
 def test_unusable_vectors_are_neither_queries_nor_neighbours(spark, odd_dir):
     pairs = rows_of(approx_nearest_vectors(spark, odd_dir), "vec_id", "neighbour_id")
     assert len(pairs) == 20 * 5
