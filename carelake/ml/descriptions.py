@@ -1,4 +1,8 @@
-"""Read the model's inputs from free-text descriptions. What is not stated stays missing."""
+"""Read the model's inputs from free-text descriptions. What is not plainly stated stays missing.
+
+Only clauses that state a present fact about the patient are read, and only in known wordings, whose
+units are checked. A missing input makes a request be refused, which is safer than a wrong one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,43 +19,82 @@ NUMBER = (
 )
 LINK = r"\s*(?:of|is|are|:|=)?\s*"
 CONDITIONS = r"(?:conditions?|diagnos[ei]s)"
+# Clauses are read one per line. A statement has to reach to the end of its clause, or to another.
+START = r"(?:^|\b(?:and|but|with|has|have|who|an?|her|his|their|the) )"
+END = r"(?= ?$| (?:and|but|with|who)\b)"
+IN_DOLLARS = r"(?: dollars| usd)?"
+COUNT = rf"(?!-?\$){NUMBER}"
 # The ways in which a description can state each number.
 PHRASES = {
-    "age_at_study_end": (rf"{NUMBER}[- ](?:years?[- ]old|y/?o\b)", rf"\baged?{LINK}{NUMBER}"),
+    "age_at_study_end": (
+        rf"{COUNT}[- ](?:years?[- ]old|y/?o)"
+        rf"(?:{END}| (?:on|taking|takes|has|is)\b|(?: \w+)? (?:patient|(?:wo)?man|(?:fe)?male)\b)",
+        rf"(?:\baged|(?:^|\b(?:and|her|his|patient|patient's) )age){LINK}{COUNT}(?: years)?{END}",
+    ),
     "comorbidity_score": (
-        rf"{NUMBER}\s+(?:active|ongoing|current)\s+{CONDITIONS}",
-        rf"\b(?:active\s+{CONDITIONS}\s*[:=]\s*|comorbidity\s+score{LINK}){NUMBER}",
+        rf"{COUNT} (?:active|ongoing|current) {CONDITIONS}",
+        rf"\b(?:active {CONDITIONS} ?[:=] ?|comorbidity score{LINK}){COUNT}{END}",
     ),
     "total_condition_count": (
-        rf"{NUMBER}\s+(?:{CONDITIONS}\s+)?(?:in\s+)?total\b",
-        rf"\btotal\s+{CONDITIONS}\s*[:=]\s*{NUMBER}",
+        rf"{COUNT} (?:{CONDITIONS} (?:in )?total|total {CONDITIONS})\b",
+        rf"{CONDITIONS}\s+(?:out )?of {COUNT} (?:in )?total{END}",
+        rf"\btotal {CONDITIONS} ?[:=] ?{COUNT}{END}",
     ),
     "distinct_condition_types": (
-        rf"{NUMBER}\s+(?:distinct|different)\s+(?:{CONDITIONS}|types?)",
-        rf"\bdistinct\s+condition\s+types\s*[:=]\s*{NUMBER}",
+        rf"{COUNT} (?:distinct|different) (?:types of )?{CONDITIONS}",
+        rf"\bdistinct condition types ?[:=] ?{COUNT}{END}",
+    ),
+    "income_usd": (
+        rf"(?:{START}(?:annual |yearly )?income{LINK}|\bearn(?:s|ing) ){NUMBER}{IN_DOLLARS}"
+        rf"(?: (?:per|a) year| annually)?{END}",
+    ),
+    "healthcare_expenses_usd": (
+        rf"{START}(?:total |lifetime )?(?:(?:health ?care|medical) (?:expenses|costs)|expenses)"
+        rf"{LINK}{NUMBER}{IN_DOLLARS}(?: in total| to date| so far)?{END}",
     ),
-    "income_usd": (rf"\b(?:income{LINK}|earn(?:s|ing)\s+){NUMBER}",),
-    "healthcare_expenses_usd": (rf"\b(?:expenses|medical\s+costs){LINK}{NUMBER}",),
 }
-MANY_DRUGS = r"(?:(?:multiple|many|several)\s+(?:medications|drugs)|polypharmacy)"
+MANY_DRUGS = r"(?:(?:multiple|many|several) (?:medications|drugs)|polypharmacy)"
+NEGATION = r"(?:\b(?:no longer|not?|without|never|denies|neither|nor)|n't)\b"
 DENIES_MANY_DRUGS = (
-    rf"(?i)(?:\b(?:not?|without|never)|n't)\s+(?:longer\s+)?(?:\w+\s+)?{MANY_DRUGS}"
-    rf"|{MANY_DRUGS}\s*[:=]\s*(?:no|0)\b"
+    rf"(?im){NEGATION} (?:(?:currently|now|being|on|takes?|taking|have) )*{MANY_DRUGS}{END}"
+    rf"|{MANY_DRUGS} ?[:=] ?(?:no|0){END}"
 )
 AFFIRMS_MANY_DRUGS = (
-    rf"(?i)\b(?:on|takes|taking|with|has)\s+{MANY_DRUGS}|{MANY_DRUGS}\s*[:=]\s*(?:yes|1)\b"
+    r"(?im)(?:^|\b(?:and|but|who|s?he|patient|(?:wo)?man|(?:fe)?male|old) )"
+    rf"(?:(?:is|currently|now|also|still) )*(?:on|takes|taking|with|has) {MANY_DRUGS}{END}"
+    rf"|^{MANY_DRUGS} ?[:=] ?(?:yes|1){END}"
+)
+
+CLAUSE_BREAK = r" ?(?:[.,](?!\d)|[;?!()\r\n]) ?"
+# Once someone else is named, nothing is known to be about the patient until the text says so.
+ABOUT_OTHERS = (
+    r"(?im)^.*\b(?:(?:grand)?(?:mother|father|parent|son|daughter|child|children)|mom|dad|wife"
+    r"|husband|spouse|partner|sister|brother|sibling|aunt|uncle|cousin|niece|nephew|relative|family"
+    r"|friend|neighbou?r|roommate|caregiver|carer)s?\b(?s:.*?)(?=^(?:the )?patient (?!'s)|\z)"
+)
+NOT_A_PRESENT_FACT = (
+    r"(?im)^.*\b(?:unknown|unclear|uncertain|unsure|sure|known|whether|if|may|might|could|should"
+    r"|maybe|perhaps|possibly|probably|suspected|approximately|roughly|nearly|almost|was|were|had"
+    r"|used to|previously|formerly|once|ago|since|until|last year|plans?|stopped|quit)\b.*"
 )
 
 
 def extract_inputs(descriptions: DataFrame) -> DataFrame:
     """Add the seven inputs that ``description`` states. Two different values count as none."""
-    text = F.col("description")
+    clauses = F.regexp_replace(F.regexp_replace("description", r"\h+", " "), CLAUSE_BREAK, "\n")
+    facts = F.regexp_replace(F.regexp_replace(clauses, ABOUT_OTHERS, ""), NOT_A_PRESENT_FACT, "")
+    # A negation reaches to the end of its clause, and a clause with two of them is not read.
+    single = F.regexp_replace(facts, rf"(?im)^.*{NEGATION}.*{NEGATION}.*", "")
+    affirmed = F.regexp_replace("_facts", rf"(?i){NEGATION}.*", "?")
+    text = F.col("_affirmed")
     values = {name: _stated_number(text, phrases) for name, phrases in PHRASES.items()}
-    denies = text.rlike(DENIES_MANY_DRUGS)
-    affirms = F.regexp_replace(text, DENIES_MANY_DRUGS, "").rlike(AFFIRMS_MANY_DRUGS)
+    denies, affirms = F.col("_facts").rlike(DENIES_MANY_DRUGS), text.rlike(AFFIRMS_MANY_DRUGS)
     values["polypharmacy_flag"] = F.when(affirms != denies, affirms)
-    return descriptions.withColumns(
-        {name: values[name].try_cast(data_type) for name, data_type in INPUT_TYPES.items()}
+    return (
+        descriptions.withColumn("_facts", single)
+        .withColumn("_affirmed", affirmed)
+        .withColumns({name: values[name].try_cast(kind) for name, kind in INPUT_TYPES.items()})
+        .drop("_facts", "_affirmed")
     )
 
 
@@ -62,7 +105,7 @@ def score_descriptions(model: ReadmissionModel, descriptions: DataFrame) -> Data
 
 
 def _stated_number(text: Column, phrases: tuple[str, ...]) -> Column:
-    found = F.concat(*[F.regexp_extract_all(text, F.lit(f"(?i){phrase}")) for phrase in phrases])
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(f"(?im){phrase}")) for phrase in phrases])
     numbers = F.array_distinct(F.transform(found, lambda number: F.translate(number, "$,", "")))
     # Several numbers joined by spaces, or none at all, do not cast to a number.
     return F.array_join(numbers, " ")
