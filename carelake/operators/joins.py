@@ -5,6 +5,7 @@ sort-merge join, in which adaptive execution splits the partitions of hot keys.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from carelake.session import materialize_observing
 BROADCAST_LIMIT_SETTING = "spark.carelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 BYTES_PER_ROW = 48
+MAX_PUSHED_KEYS = 200
 
 
 def fits_broadcast(rows: DataFrame) -> Column:
@@ -55,14 +57,20 @@ class KeySet:
         return cls(key, _with_join_hint(values, seen.pop("is_small")), **seen)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys. Their range lets Parquet skip whole row groups."""
-        in_range = F.col(self.key).between(self.lowest, self.highest)
-        return rows.where(in_range).join(self.values, self.key, "left_semi")
+        """The rows that have one of the keys."""
+        return rows.where(self._scan_filter).join(self.values, self.key, "left_semi")
 
     def not_matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return rows.join(self.values, self.key, "left_anti")
 
+    @cached_property
+    def _scan_filter(self) -> Column:
+        """What lets Parquet skip pages and row groups: a few keys, or the range of many."""
+        if 1 < self.count <= MAX_PUSHED_KEYS:
+            return F.col(self.key).isin([value for (value,) in self.values.collect()])
+        return F.col(self.key).between(self.lowest, self.highest)
+
 
 def unseen_rows(arrivals: DataFrame, history: DataFrame, on: str) -> DataFrame:
     """The arrivals whose ``on`` value is not in a much larger history.

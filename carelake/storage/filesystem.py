@@ -1,7 +1,10 @@
-"""Small metadata files on whichever Hadoop file system holds the data."""
+"""Files and folders on whichever file system holds the data."""
 
+import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +42,52 @@ class MetadataFolder:
         target = self._new_path(self._folder, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> dict[str, str]:
+    """The URI of each matching file below a folder, empty ones too, with its path from there."""
+    files, location = _hadoop_path(spark, folder)
+    if not files.exists(location):
+        return {}
+    root = files.makeQualified(location).toUri().toString()
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    uris = reader.text(literal_path(root)).inputFiles()
+    return {uri: plain_path(uri).removeprefix(f"{plain_path(root).rstrip('/')}/") for uri in uris}
+
+
+def plain_path(uri: str) -> str:
+    """The path of a URI, without scheme, host and percent-encoding."""
+    return unquote(urlsplit(uri).path)
+
+
+def literal_path(uri: str) -> str:
+    """A URI as Spark's readers take it, with no character read as a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def arrow_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Where Python tasks find a path that is spelled as for Spark, with nothing percent-encoded."""
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
+    return fs.FileSystem.from_uri(path)
+
+
+class OwnFolders:
+    """The folders that this process has written, which are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        self._paths.add(path)
+
+    def remove_if_own(self, spark: SparkSession, path: str) -> None:
+        if path in self._paths:
+            files, location = _hadoop_path(spark, path)
+            files.delete(location, True)
+            self._paths.discard(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

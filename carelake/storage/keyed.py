@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.operators.joins import KeySet
 from carelake.operators.ranking import first_per_key
 from carelake.operators.reshape import union_all
-from carelake.storage.table import Commit, Table
+from carelake.storage.table import Batch, Commit, Table
 
 MAX_UNCOMPACTED_MERGES = 8
 MERGE_NO = "_merge_no"
@@ -18,7 +18,9 @@ class KeyedTable(Table):
     """One row per non-null ``key``: the first by ``precedence``, among equals the last merged.
 
     A merge writes only its increment, so its cost does not grow with the table. Reads settle the
-    keys that recent merges touched, and every few merges the result is written out as a new base.
+    keys that recent merges touched. Every few merges the increments are folded into one, and the
+    base is rewritten only once they have reached its size. Files are sorted by key, so that looking
+    up a few keys reads only a few pages of each.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, precedence: Sequence[Column] = ()):
@@ -33,12 +35,19 @@ class KeyedTable(Table):
         hold each key once.
         """
         self.append(first_per_key(rows, [self.key], self.precedence) if self.precedence else rows)
-        if len(self.batches()) > MAX_UNCOMPACTED_MERGES:
+        commit = self.current()
+        base, *increments = commit.batches
+        if len(increments) < MAX_UNCOMPACTED_MERGES:
+            return
+        if sum(batch.row_count for batch in increments) >= base.row_count:
             self.compact()
+        else:
+            self.combine_last(len(increments), self._settle(union_all(self._merges(commit)[1:])))
 
     def compact(self) -> None:
         """Write the current rows as one batch, after which reads are plain scans."""
-        self.replace(self.read())
+        if batches := self.batches():
+            self.combine_last(len(batches), self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key. While increments are small, the base is not shuffled."""
@@ -68,6 +77,9 @@ class KeyedTable(Table):
             raise ValueError(f"Compact {self.path} before reading it as plain Parquet")
         return super().location()
 
+    def _write(self, rows: DataFrame, label: str | None = None) -> Batch:
+        return super()._write(rows.sortWithinPartitions(self.key), label)
+
     def _merges(self, commit: Commit) -> list[DataFrame]:
         return [
             self.scan([batch], commit.schema).withColumn(MERGE_NO, F.lit(number))

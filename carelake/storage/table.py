@@ -2,7 +2,7 @@
 
 Spark writes each batch of rows into a new folder; a small log entry then names the folders that
 make up the table. A job that stops half-way has published nothing, readers are never disturbed by
-a rebuild, and no file is ever overwritten or deleted. A table has one writer at a time.
+a rebuild, and no file is ever overwritten. A table has one writer at a time.
 
     <table>/data/<batch>/part=rows/*.parquet
     <table>/log/0000000001.json
@@ -20,9 +20,10 @@ from pyspark.sql.types import StructType
 
 from carelake.functions.calendar import as_utc, utc_now
 from carelake.session import literal_rows, observing
-from carelake.storage.filesystem import MetadataFolder
+from carelake.storage.filesystem import MetadataFolder, OwnFolders
 
 ROWS = "rows"
+OWN_BATCHES = OwnFolders()
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,12 @@ class Table:
         self._commit(previous, "replace", rows.schema, [batch], batch.row_count)
         return batch.row_count
 
+    def combine_last(self, count: int, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the last ``count`` batches, whose content they have to keep."""
+        current = self.current()
+        batch = self.stage(rows, current.batches[-count].label)
+        self._commit(current, "combine", current.schema, [*current.batches[:-count], batch])
+
     def stage(self, rows: DataFrame, label: str | None = None) -> Batch:
         """Write rows that have the table's columns, without making them visible yet."""
         schema = self.current().schema
@@ -166,6 +173,15 @@ class Table:
         folders = MetadataFolder(self.spark, f"{self.path}/data").names()
         return [self.batch_path(folder) for folder in folders if folder not in used]
 
+    def clear_replaced(self) -> None:
+        """Remove those ``unused_folders`` that this process wrote itself.
+
+        DataFrames that were read before the table was replaced stop working. What other processes
+        wrote is left to the storage's retention rules.
+        """
+        for path in self.unused_folders():
+            OWN_BATCHES.remove_if_own(self.spark, path)
+
     @staticmethod
     def new_folder() -> str:
         return uuid.uuid4().hex
@@ -180,6 +196,7 @@ class Table:
         folder = self.new_folder()
         counted, seen = observing(rows, count=F.count("*"))
         counted.write.parquet(self.part_path(folder, ROWS))
+        OWN_BATCHES.add(self.batch_path(folder))
         return Batch(folder, seen.get["count"], rows.columns, label=label)
 
     def _commit(

@@ -7,11 +7,13 @@ from carelake.ml.scoring import score_requests
 from carelake.operators.joins import KeySet, unseen_rows
 from carelake.storage.keyed import KeyedTable
 from carelake.storage.lake import Lake
+from carelake.storage.table import Table
 from carelake.streaming.runner import process_available
 from carelake.warehouse import marts
 from carelake.warehouse.staging import stg_conditions, stg_patients
 
 TALLY_SCHEMA = "patient_id string, snomed_code string, diagnoses bigint, active_diagnoses bigint"
+MAX_TALLY_BATCHES = 16
 
 
 def track_patient_risk(lake: Lake, raw_patients: DataFrame, raw_conditions: DataFrame) -> DataFrame:
@@ -19,7 +21,9 @@ def track_patient_risk(lake: Lake, raw_patients: DataFrame, raw_conditions: Data
 
     ``raw_conditions`` is a stream and ``raw_patients`` a standing table. Each micro-batch is stored
     as tallies per patient and code, and only the patients that it names are computed again. No
-    patient's codes are ever held as one value, so none of them can outgrow a task.
+    patient's codes are ever held as one value, so none of them can outgrow a task. Tallies and
+    results are stored in patient order, so a small micro-batch reads only a few of their pages.
+    The standing table is read once per run, to take in new patients.
     """
     job = "patient_risk"
     patients = stg_patients(raw_patients).select("patient_id")
@@ -31,19 +35,32 @@ def track_patient_risk(lake: Lake, raw_patients: DataFrame, raw_conditions: Data
     def recompute(patient_ids: KeySet) -> None:
         if patient_ids.count:
             combined = marts.combined_tallies(patient_ids.matching(tallies.read()))
-            risk.merge(marts.with_risk(patient_ids.matching(patients), combined))
+            risk.merge(marts.with_risk(patient_ids.values, combined))
 
     def update(arrived: DataFrame, label: str) -> None:
         if not tallies.holds(label):
-            tallies.append(marts.condition_tallies(arrived), label)
-        recompute(KeySet.of(tallies.read_last_batch(), "patient_id"))
+            _fold_tallies(tallies)
+            tallies.append(
+                marts.condition_tallies(arrived).sortWithinPartitions("patient_id"), label
+            )
+        if risk.batches():
+            recompute(KeySet.of(risk.lookup(tallies.read_last_batch()), "patient_id"))
 
     process_available(lake, job, stg_conditions(raw_conditions), update)
-    # Patients without conditions, and those registered after their conditions came, get a row too.
     recompute(KeySet.of(patients.join(risk.read(), "patient_id", "left_anti"), "patient_id"))
     return risk.read()
 
 
+def _fold_tallies(tallies: Table) -> None:
+    """Add up many batches into one. The first takes part only once the others have its size."""
+    batches = tallies.batches()
+    if len(batches) >= MAX_TALLY_BATCHES:
+        if batches[0].row_count > sum(batch.row_count for batch in batches[1:]):
+            batches = batches[1:]
+        combined = marts.combined_tallies(tallies.scan(batches, tallies.current().schema))
+        tallies.combine_last(len(batches), combined.sortWithinPartitions("patient_id"))
+
+
 def answer_requests(lake: Lake, model: ReadmissionModel, requests: DataFrame) -> DataFrame:
     """Append one answer or refusal per request of a stream to a table, and return that table.
 

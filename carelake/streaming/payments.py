@@ -18,22 +18,29 @@ def load_payment_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Append a stream of payment files to the raw table, and their valid payments to the facts.
 
     The raw table knows which files it holds, and the fact table which raw batches it was derived
-    from, so a restart at any point neither loses nor doubles a row. Returns the facts.
+    from, so a restart at any point neither loses nor doubles a row. If another load has replaced
+    the raw table, the facts are derived afresh. Returns the facts.
     """
     loader = RawTableLoader(lake, RAW_PAYMENTS)
     raw, facts = loader.table, lake.table("live", "fct_provider_payments")
     facts.create(fct_provider_payments(stg_payments(raw.read())).schema)
     parse = partial(records_by_position, layout=RAW_PAYMENTS)
 
-    def load(arrived: DataFrame, _label: str) -> None:
-        loader.append_new_files(arrived, parse, F.col("arrived_at"))
+    def derive_facts() -> None:
         stored, derived = raw.current(), {batch.label for batch in facts.batches()}
-        for batch in stored.batches:
+        is_stale = not derived <= {batch.folder for batch in stored.batches}
+        for number, batch in enumerate(stored.batches):
             if batch.folder not in derived:
+                write = facts.replace if is_stale and number == 0 else facts.append
                 staged = stg_payments(raw.scan([batch], stored.schema))
-                facts.append(fct_provider_payments(staged), label=batch.folder)
+                write(fct_provider_payments(staged), label=batch.folder)
+
+    def load(arrived: DataFrame, _label: str) -> None:
+        loader.load_new_files(arrived, parse, F.col("arrived_at"))
+        derive_facts()
 
     process_available(lake, "payment_files", files, load)
+    derive_facts()
     return facts.read()
 
 

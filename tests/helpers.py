@@ -122,6 +122,20 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the file scans of a frame gave when it was collected."""
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:

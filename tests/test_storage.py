@@ -11,7 +11,7 @@ from carelake.session import literal_rows
 from carelake.storage import keyed
 from carelake.storage.filesystem import MetadataFolder
 from carelake.storage.versioned import VersionedTable
-from tests.helpers import physical_plan, rows_of, stopped_before_publishing
+from tests.helpers import physical_plan, rows_of, rows_scanned, stopped_before_publishing
 
 
 def pairs(spark, *rows):
@@ -78,6 +78,22 @@ def test_merges_in_any_order_leave_the_best_row_of_each_key(
     assert rows_of(table.lookup(pairs(spark, ("7", 0), ("absent", 0)))) == [("7", best["7"])]
 
 
+def test_small_merges_neither_rewrite_nor_read_the_whole_base(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_UNCOMPACTED_MERGES", 2)
+    table = keyed.KeyedTable(spark, lake.path("large"), "id")
+    rows = spark.range(400_000, numPartitions=1).selectExpr("md5(string(id)) AS id", "0 AS value")
+    table.merge(rows)
+    [base], few = table.batches(), [row.id for row in rows.take(3)]
+    for key in few:
+        table.merge(pairs(spark, (key, 1)))
+    assert table.batches()[0] == base
+    assert len(table.batches()) == 2
+
+    found = table.lookup(pairs(spark, *[(key, 0) for key in few]))
+    assert rows_of(found) == [(key, 1) for key in sorted(few)]
+    assert 0 < rows_scanned(found) < 100_000
+
+
 def test_without_a_precedence_the_last_merge_wins(spark, lake):
     table = keyed.KeyedTable(spark, lake.path("latest"), "id")
     table.merge(pairs(spark, ("a", 9), ("b", 9)))

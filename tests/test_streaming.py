@@ -6,16 +6,26 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from carelake.ingest.full_loads import replace_raw_table
 from carelake.ml.features import INPUT_TYPES, RATIO
 from carelake.ml.readmission_model import ReadmissionModel
 from carelake.reporting.adverse_events import quarter_counts
 from carelake.schemas import RAW_PAYMENTS
+from carelake.sources.csv_records import records_by_position
 from carelake.sources.files import decoded, page_files, stream_folder
 from carelake.sources.tables import read_table, stream_table
 from carelake.streaming import patients, payments, reports
 from carelake.warehouse.marts import RISK_COLUMNS
 from carelake.warehouse.models import Models
-from tests.helpers import deliver, page, payment, payment_csv, rows_of, stopped_before_publishing
+from tests.helpers import (
+    deliver,
+    files,
+    page,
+    payment,
+    payment_csv,
+    rows_of,
+    stopped_before_publishing,
+)
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 6, 1, 23, 30)
 
@@ -50,6 +60,15 @@ def test_each_payment_file_is_loaded_exactly_once(spark, lake, inbox, stop_at):
     assert len(list(inbox.iterdir())) == 2
 
 
+def test_facts_follow_a_raw_table_that_was_replaced(spark, lake, inbox):
+    for day in "12":
+        full = files(spark, {"full": payment_csv(payment("full"))})
+        replace_raw_table(lake, RAW_PAYMENTS, records_by_position(full, RAW_PAYMENTS))
+        (inbox / f"{day}.csv").write_text(payment_csv(payment(day)))
+        facts = payments.load_payment_files(lake, decoded(stream_folder(spark, str(inbox))))
+        assert rows_of(facts, "payment_id") == [(day,), ("full",)]
+
+
 def test_a_late_payment_counts_for_its_own_load_day(spark, lake, inbox):
     def run():
         return payments.monitor_payment_loads(lake, stream_table(spark, str(inbox), "raw_payments"))
@@ -106,7 +125,9 @@ def test_a_quarter_that_loses_its_last_report_disappears(spark, lake, inbox):
         assert rows_of(reports.count_reports_by_quarter(lake, arriving)) == [(2024, quarter, 1)]
 
 
-def test_patient_risk_ends_as_the_mart(spark, lake, inbox, odd_dir, join_strategy):
+def test_patient_risk_ends_as_the_mart(spark, lake, inbox, odd_dir, join_strategy, monkeypatch):
+    monkeypatch.setattr(patients, "MAX_TALLY_BATCHES", 2)
+
     def run(known):
         arriving = stream_table(spark, str(inbox), "raw_conditions")
         return rows_of(patients.track_patient_risk(lake, known, arriving))
@@ -114,8 +135,9 @@ def test_patient_risk_ends_as_the_mart(spark, lake, inbox, odd_dir, join_strateg
     everyone = read_table(spark, odd_dir, "raw_patients")
     registered_first = everyone.where("id != 'p3'")
     later, earlier = latest_first(odd_dir, "raw_conditions")
-    deliver(inbox, "raw_conditions", *later)
-    run(registered_first)
+    for some in (later[::2], later[1::2]):
+        deliver(inbox, "raw_conditions", *some)
+        run(registered_first)
     deliver(inbox, "raw_conditions", *earlier)
     with stopped_before_publishing("live/patient_risk"):
         run(registered_first)
