@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from carelake.functions.calendar import timestamp_literal
 from carelake.ingest.landing import land_files
 from carelake.ingest.lineage import load_time
+from carelake.ingest.load_report import record_loads
 from carelake.ingest.raw_tables import RawTableLoader
-from carelake.operators.reshape import union_tagged
-from carelake.schemas import RAW_PAYMENTS, RAW_REPORTS
+from carelake.schemas import RAW_PAYMENTS, RAW_REPORTS, RawLayout
 from carelake.session import run_concurrently
 from carelake.sources.csv_records import records_as_fields, records_by_name, records_by_position
 from carelake.sources.report_pages import report_records
@@ -39,11 +39,15 @@ def append_report_pages(
     lake: Lake, pages: DataFrame, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Append the reports of JSON API pages, of any quarter."""
-    loader = RawTableLoader(lake, RAW_REPORTS)
-    return loader.append_new_files(pages, report_records, load_time(loaded_at))
+    return RawTableLoader(lake, RAW_REPORTS).append_new_files(
+        pages, lambda new: report_records(new).hint("rebalance"), load_time(loaded_at)
+    )
 
 
-DAILY_LOADS = {"payments": append_payment_files, "reports": append_report_files}
+DAILY_LOADS = {
+    "payments": (RAW_PAYMENTS, records_by_position),
+    "reports": (RAW_REPORTS, records_by_name),
+}
 
 
 def daily_ingest(lake: Lake, files: DataFrame, run_date: date) -> DataFrame:
@@ -54,14 +58,16 @@ def daily_ingest(lake: Lake, files: DataFrame, run_date: date) -> DataFrame:
     """
     has_arrived = F.col("arrived_at") <= timestamp_literal(datetime.combine(run_date, time.max))
 
-    def ingest(folder: str) -> tuple[str, DataFrame]:
+    def ingest(folder: str) -> tuple[str, tuple[RawLayout, DataFrame]]:
+        layout, parse = DAILY_LOADS[folder]
         landed = land_files(lake, folder, files.where(has_arrived & (F.col("folder") == folder)))
-        return folder, DAILY_LOADS[folder](lake, landed.where(has_arrived))
+        seen = landed.where(has_arrived)
+        RawTableLoader(lake, layout).load_new_files(
+            seen, partial(parse, layout=layout), load_time()
+        )
+        return folder, (layout, seen)
 
-    outcomes = union_tagged(dict(run_concurrently(lake.spark, ingest, DAILY_LOADS)), "folder")
-    report = lake.table("ingest", "load_report")
-    report.append(outcomes.withColumn("run_date", F.lit(run_date)))
-    return report.read_last_batch()
+    return record_loads(lake, dict(run_concurrently(lake.spark, ingest, DAILY_LOADS)), run_date)
 
 
 @dataclass(frozen=True)

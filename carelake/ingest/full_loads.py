@@ -11,10 +11,16 @@ from carelake.functions.calendar import Quarter
 from carelake.ingest.lineage import load_time
 from carelake.ingest.raw_tables import LoadSummary, RawTableLoader
 from carelake.operators.joins import broadcast_if_small
+from carelake.operators.reshape import count_by
 from carelake.schemas import RAW_CONDITIONS, RAW_PATIENTS, RAW_PAYMENTS, RAW_REPORTS, RawLayout
 from carelake.session import materialize_observing, run_concurrently
 from carelake.sources.catalog import resolve_download_urls
-from carelake.sources.csv_records import first_records, records_by_name
+from carelake.sources.csv_records import (
+    blocks_by_name,
+    first_records,
+    record_blocks,
+    records_by_name,
+)
 from carelake.sources.files import EXPORT_ENCODING, decoded
 from carelake.sources.report_pages import report_records
 from carelake.storage.lake import Lake
@@ -44,13 +50,29 @@ def load_payments(
     log.info("%d datasets have no file to load", seen["without_file"])
 
     named = datasets.where(~lacks_file).selectExpr("dataset_id", "download_url AS path")
-    files = exports.join(broadcast_if_small(named), "path")
-    texts = decoded(files.selectExpr("dataset_id AS path", "content"), encoding)
-    summary = replace_raw_table(lake, RAW_PAYMENTS, records_by_name(texts, RAW_PAYMENTS), loaded_at)
+    records = _dataset_records(named, exports, encoding)
+    summary = replace_raw_table(lake, RAW_PAYMENTS, records, loaded_at)
     without_file = datasets.where(lacks_file).select("dataset_id", "download_url")
     return PaymentLoadSummary(summary.rows_loaded, summary.errors_seen, without_file)
 
 
+def _dataset_records(named: DataFrame, exports: DataFrame, encoding: str) -> DataFrame:
+    """The records of each dataset's file, under the dataset's id.
+
+    A file is decoded and split once, however many datasets name it. The n datasets of a popular
+    file are dealt into about √n teams, and each block goes to every team as a piece of work of its
+    own.
+    """
+    team = F.pmod(F.xxhash64("dataset_id"), F.floor(F.sqrt("n"))).alias("team")
+    sized = named.join(broadcast_if_small(count_by(named, "path")), "path")
+    ids = F.collect_list("dataset_id").alias("ids")
+    teams = broadcast_if_small(sized.groupBy("path", team).agg(ids))
+    files = exports.select("path", "content").join(teams.select("path"), "path", "left_semi")
+    blocks = record_blocks(decoded(files, encoding)).join(teams, "path")
+    records = blocks_by_name(blocks.hint("rebalance", "path", "_block_no", "team"), RAW_PAYMENTS)
+    return records.withColumn("path", F.explode("ids")).drop("ids", "team")
+
+
 def preview_exports(
     exports: DataFrame, count: int = 5, encoding: str = EXPORT_ENCODING
 ) -> DataFrame:
@@ -66,7 +88,7 @@ def load_reports(
     """Load the reports received in a quarter (``2024q4`` or ``24Q4``) from API pages."""
     in_quarter = Quarter.parse(quarter).holds(F.col("fda_dt"))
     records = report_records(pages).where(in_quarter | F.col("rejection").isNotNull())
-    return replace_raw_table(lake, RAW_REPORTS, records, loaded_at)
+    return replace_raw_table(lake, RAW_REPORTS, records.hint("rebalance"), loaded_at)
 
 
 def load_patients_and_conditions(

@@ -1,7 +1,5 @@
 """The landing zone, where deliveries are kept as they came, before and after they are loaded."""
 
-import json
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -10,8 +8,7 @@ from pyspark.sql import functions as F
 from carelake.ingest.raw_tables import new_files
 from carelake.operators.reshape import union_tagged
 from carelake.schemas import RawLayout
-from carelake.session import observing, shuffle_partitions
-from carelake.storage.filesystem import MetadataFolder
+from carelake.session import shuffle_partitions
 from carelake.storage.lake import Lake
 
 NAMES_IN_ERROR = 10
@@ -71,10 +68,10 @@ def land_files(lake: Lake, source: str, files: DataFrame) -> DataFrame:
 class DailyExtracts:
     """A source's rows as plain CSV or JSON files, in one folder per run date.
 
-    Landing a date again writes a new delivery into its folder and then points the source's index
-    at it. Other dates are untouched, and a rerun that fails leaves the earlier delivery in force.
+    Landing a date again has Spark overwrite that date's folder once all new files are written, so
+    any reader finds each row once. Other dates are untouched.
 
-        <lake>/extracts/<source>/run_date=2024-10-01/delivery=<id>/part-*.csv
+        <lake>/extracts/<source>/run_date=2024-10-01/part-*.csv
     """
 
     def __init__(self, lake: Lake, source: str, layout: RawLayout, file_format: str):
@@ -82,36 +79,20 @@ class DailyExtracts:
         self.path = lake.path("extracts", source)
         self.layout = layout
         self._options = {"format": file_format, **FORMAT_OPTIONS[file_format]}
-        self._index = MetadataFolder(self.spark, f"{self.path}/_index")
 
     def land(self, rows: DataFrame) -> None:
         """Write the source columns of ``rows`` under their ``run_date``, replacing those dates."""
-        delivery = uuid.uuid4().hex
         # Ranges give a small date one file, and cut a huge one along the input's own partitions.
         by_date = rows.selectExpr(*self.layout.columns, "run_date").repartitionByRange(
             shuffle_partitions(self.spark), "run_date", F.spark_partition_id()
         )
-        dates = F.array_join(F.collect_set("run_date").cast("array<string>"), " ")
-        observed, seen = observing(by_date, dates=dates)
-        writer = observed.withColumn("delivery", F.lit(delivery)).write
-        writer.partitionBy("run_date", "delivery").save(self.path, mode="append", **self._options)
-        deliveries = self.deliveries() | dict.fromkeys(seen.get["dates"].split(), delivery)
-        self._index.publish(f"{len(self._index.names()) + 1:010d}.json", json.dumps(deliveries))
-
-    def deliveries(self) -> dict[str, str]:
-        """The delivery that is in force for each run date (yyyy-MM-dd)."""
-        names = self._index.names()
-        return json.loads(self._index.read(names[-1])) if names else {}
+        writer = by_date.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, mode="overwrite", **self._options)
 
     def read(self) -> DataFrame:
         """The landed records with their ``run_date``."""
-        schema = f"{self.layout.source_schema}, run_date date, delivery string"
-        paths = [
-            f"{self.path}/run_date={run_date}/delivery={delivery}"
-            for run_date, delivery in self.deliveries().items()
-        ]
-        records = self.spark.read.load(paths, schema=schema, basePath=self.path, **self._options)
-        return records.drop("delivery")
+        schema = f"{self.layout.source_schema}, run_date date"
+        return self.spark.read.load(self.path, schema=schema, **self._options)
 
     def volumes(self) -> DataFrame:
         """Per run date, the records and characters that are landed, to hold against the source."""

@@ -4,7 +4,7 @@ A load stores its good rows, its rejected records and its per-file outcome as pa
 They become visible together, so a retry after a stop neither loses nor doubles a file.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from carelake.ingest.lineage import with_lineage
 from carelake.operators.joins import KeySet
 from carelake.schemas import LINEAGE_COLUMNS, RawLayout
 from carelake.session import literal_rows, observing
+from carelake.storage.catalog import update_raw_views
 from carelake.storage.lake import Lake
 from carelake.storage.table import ROWS, Batch
 
@@ -47,6 +48,7 @@ class RawTableLoader:
     """Loads one raw table of a lake, which it creates if it is absent."""
 
     def __init__(self, lake: Lake, layout: RawLayout):
+        self.lake = lake
         self.layout = layout
         self.table = lake.raw_table(layout)
         self.table.create(layout.schema)
@@ -54,7 +56,9 @@ class RawTableLoader:
     def replace(self, records: DataFrame, loaded_at: Column) -> LoadSummary:
         """Make the good records the table's whole content, so that a rerun leaves the same rows."""
         batch, errors_seen = self._write(records, loaded_at)
-        return LoadSummary(self.table.publish(batch, replace=True), errors_seen)
+        rows_loaded = self.table.publish(batch, replace=True)
+        update_raw_views(self.lake, self.layout)
+        return LoadSummary(rows_loaded, errors_seen)
 
     def append_new_files(
         self, files: DataFrame, parse: Callable[[DataFrame], DataFrame], loaded_at: Column
@@ -63,16 +67,32 @@ class RawTableLoader:
 
         ``status`` is LOADED, PARTIALLY_LOADED, LOAD_FAILED, or LOAD_SKIPPED for a known file.
         """
-        pending = new_files(files, self.loaded_files()) if self.table.batches() else files
+        return self.outcomes(files, self.load_new_files(files, parse, loaded_at))
+
+    def load_new_files(
+        self, files: DataFrame, parse: Callable[[DataFrame], DataFrame], loaded_at: Column
+    ) -> list[Batch]:
+        """Append the files that were not loaded before, and return the batch that holds them."""
+        if self.table.batches():
+            pending = new_files(files, self.loaded_files())
+        else:
+            pending = None if files.select("path").isEmpty() else files
         loaded = []
         if pending is not None:
             batch, _ = self._write(parse(pending), loaded_at)
-            self._outcomes(pending, batch).write.parquet(self.table.part_path(batch.folder, FILES))
+            self._count_stored(pending, batch).write.parquet(
+                self.table.part_path(batch.folder, FILES)
+            )
             loaded = [replace(batch, parts=(*batch.parts, FILES))]
             self.table.publish(*loaded)
-        outcomes = self.table.read_part(FILES, FILES_SCHEMA, loaded)
+        update_raw_views(self.lake, self.layout)
+        return loaded
+
+    def outcomes(self, files: DataFrame, batches: Sequence[Batch]) -> DataFrame:
+        """What became of the files of some batches; any other of ``files`` counts as skipped."""
+        loaded = self.table.read_part(FILES, FILES_SCHEMA, batches)
         skipped = {"status": "LOAD_SKIPPED", "rows_loaded": 0, "errors_seen": 0}
-        return files.select("path").join(outcomes, "path", "left").fillna(skipped)
+        return files.select("path").join(loaded, "path", "full").fillna(skipped)
 
     def loaded_files(self) -> DataFrame:
         """The outcome of every file appended since the table was last replaced."""
@@ -99,7 +119,7 @@ class RawTableLoader:
             nothing.write.parquet(self.table.part_path(folder, ROWS))
         return Batch(folder, good, columns, (ROWS, REJECTED) if bad else (ROWS,)), bad
 
-    def _outcomes(self, files: DataFrame, batch: Batch) -> DataFrame:
+    def _count_stored(self, files: DataFrame, batch: Batch) -> DataFrame:
         """Count what was really stored. Files without any record are reported too."""
         stored = self.table.spark.read.schema("_source_file string, part string").parquet(
             self.table.batch_path(batch.folder)

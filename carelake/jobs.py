@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from carelake.assistant import Assistant
-from carelake.ingest import bulk_loads, full_loads, reactions
+from carelake.ingest import bulk_loads, folders, full_loads, reactions
 from carelake.ingest.lineage import loaded_since
 from carelake.ingest.raw_tables import LoadSummary
 from carelake.ml import anomalies, labels, scoring, training
@@ -22,7 +22,7 @@ from carelake.quality.data_tests import DataTestOutcome, run_data_tests
 from carelake.quality.profile import validate_raw_tables
 from carelake.reporting.analyst_sql import MAX_ROWS, expose_reporting_views, run_analyst_query
 from carelake.retrieval.documents import embedding_cost, report_documents
-from carelake.retrieval.semantic import semantic_embedder
+from carelake.retrieval.semantic import sentence_encoder
 from carelake.retrieval.store import VectorStore
 from carelake.schemas import INPUT_SCHEMAS, RAW_LAYOUTS, RAW_PATIENTS
 from carelake.session import literal_rows
@@ -32,8 +32,9 @@ from carelake.sources.tables import RawTables, read_table, stream_table
 from carelake.storage.lake import Lake
 from carelake.streaming import patients, payments, reports
 from carelake.warehouse.build import Warehouse
-from carelake.warehouse.marts import STUDY_DATE
+from carelake.warehouse.marts import STUDY_DATE, study_date_of
 from carelake.warehouse.models import MARTS, MODEL_NAMES, Models
+from carelake.warehouse.refresh import refresh_from_landing
 from carelake.warehouse.repeats import current_payments
 
 
@@ -87,6 +88,14 @@ class Jobs:
         landed = files.landed_files(self._read("landed_csv"))
         return bulk_loads.daily_ingest(self.lake, landed, run_date)
 
+    def append_exports(self, folder: str) -> DataFrame:
+        """Append the payment CSV files of any size that are new in a folder; report on each."""
+        return folders.append_exports(self.lake, folder)
+
+    def refresh(self, landing_folder: str) -> DataTestOutcome:
+        """Load the new files of a landing folder, then rebuild and test the models they feed."""
+        return refresh_from_landing(Warehouse(self.lake), landing_folder).data_tests
+
     def load_reactions(self) -> DataFrame:
         """Append each new batch of drug reactions as a version, and show the table's history."""
         return reactions.load_reactions(self.lake, self._read("reaction_batches")).history()
@@ -124,7 +133,8 @@ class Jobs:
     def train(self, proxy_labels: bool = False, trees: int = 100) -> DataFrame:
         """Rebuild the patient features, then train, save and log the readmission model."""
         features, settings = FeatureTable(self.lake), TrainingSettings(n_estimators=trees)
-        features.build(self._marts()["mart_patient_risk"])
+        risk = self.lake.table("marts", "mart_patient_risk")
+        features.build(risk.read(), study_date_of(risk))
         if proxy_labels:
             outcomes, label_type = labels.proxy_labels(features.read()), "proxy"
         else:
@@ -153,18 +163,23 @@ class Jobs:
         """Score the payments loaded since a UTC time with the newest anomaly model."""
         return anomalies.load_current_model(self.lake).score(self._new_payments(since))
 
-    def embed(self, force: bool = False) -> DataFrame:
-        """Embed the reports for search, unless that has been done, and show the estimated cost."""
+    def embed(self, force: bool = False, sentence_model: str = "") -> DataFrame:
+        """Embed the reports for search, unless that has been done, and show the estimated cost.
+
+        They are embedded by their words, or by the pretrained model in the folder that is named.
+        """
         documents = report_documents(self._marts()["fct_adverse_events"])
-        return embedding_cost(self._vector_store().build(documents, force))
+        return embedding_cost(self._vector_store(sentence_model).build(documents, force))
 
-    def ask(self, question: str) -> DataFrame:
+    def ask(self, question: str, sentence_model: str = "") -> DataFrame:
         """Answer a question with SQL, from the nearest reports or with the readmission model."""
         unfiltered = [(1, question, None, None, None)]
         asked = literal_rows(self.lake.spark, unfiltered, INPUT_SCHEMAS["analyst_questions"])
         marts, load_model = self._marts(), partial(training.load_current_model, self.lake)
         expose_reporting_views(marts)
-        assistant = Assistant(self._vector_store(), marts["fct_adverse_events"], load_model)
+        assistant = Assistant(
+            self._vector_store(sentence_model), marts["fct_adverse_events"], load_model
+        )
         return assistant.answer(asked)
 
     def stream_payment_folder(self, folder: str) -> DataFrame:
@@ -217,7 +232,12 @@ class Jobs:
         return Models(self._raw()).fct_provider_payments.where(loaded_since(since))
 
     def _marts(self) -> dict[str, DataFrame]:
-        return {name: self.lake.table("marts", name).read() for name in MARTS}
-
-    def _vector_store(self) -> VectorStore:
-        return VectorStore(self.lake, semantic_embedder(self.lake.spark))
+        """The marts that have been built."""
+        tables = {name: self.lake.table("marts", name) for name in MARTS}
+        if not any(table.batches() for table in tables.values()):
+            raise FileNotFoundError(f"No mart has been built in {self.lake.root}")
+        return {name: table.read() for name, table in tables.items() if table.batches()}
+
+    def _vector_store(self, sentence_model: str) -> VectorStore:
+        encoder = sentence_encoder(self.lake.spark, sentence_model) if sentence_model else None
+        return VectorStore(self.lake, encoder)

@@ -1,6 +1,5 @@
 """Staging models and marts over the raw tables of a data folder."""
 
-import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +56,9 @@ def mart_patient_risk(
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all ten models, in namespaces of their own, and count the rows of each."""
-    warehouse = Warehouse(Lake.scratch(spark), prefix=f"scratch_{uuid.uuid4().hex}_")
-    warehouse.build(RawTables.in_folder(spark, data_dir))
-    return warehouse.row_counts()
+    with Warehouse.scratch(spark) as warehouse:
+        warehouse.build(RawTables.in_folder(spark, data_dir))
+        return warehouse.row_counts()
 
 
 def dedup_payments_by_content(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,13 +31,23 @@ def records_by_name(files: DataFrame, layout: RawLayout) -> DataFrame:
 
     A column that a file lacks is null, and columns that the layout lacks are dropped.
     """
-    return _as_columns(_blocks(files), layout, _header_positions(layout), F.size("header"))
+    return blocks_by_name(_blocks(files), layout)
 
 
 def records_by_position(files: DataFrame, layout: RawLayout) -> DataFrame:
     """Fill the layout's columns in order. The first record is skipped whatever it says."""
+    return blocks_by_position(_blocks(files), layout)
+
+
+def blocks_by_name(blocks: DataFrame, layout: RawLayout) -> DataFrame:
+    """``records_by_name`` for files that are cut into ``record_blocks`` already."""
+    return _as_columns(blocks, layout, _header_positions(layout), F.size("header"))
+
+
+def blocks_by_position(blocks: DataFrame, layout: RawLayout) -> DataFrame:
+    """``records_by_position`` for files that are cut into ``record_blocks`` already."""
     width = len(layout.columns)
-    return _as_columns(_blocks(files), layout, F.lit(list(range(width))), F.lit(width))
+    return _as_columns(blocks, layout, F.lit(list(range(width))), F.lit(width))
 
 
 def records_as_fields(files: DataFrame, expected_fields: Column | None = None) -> DataFrame:
@@ -62,7 +72,20 @@ def first_records(files: DataFrame, layout: RawLayout, count: int) -> DataFrame:
     heads = _split(files.withColumn("content", F.regexp_substr("content", wanted)))
     good_records = F.filter("_records", lambda text: F.size(_fields(text)) == F.size("header"))
     blocks = heads.withColumns({"_block": good_records, "_block_no": F.lit(0)}).drop("_records")
-    return _as_columns(blocks, layout, _header_positions(layout), F.size("header"))
+    return blocks_by_name(blocks, layout)
+
+
+def record_blocks(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the ``header``, and a row for each ``_block`` of record texts."""
+    starts = F.sequence(F.lit(0), F.size("_records"), F.lit(RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("_records", start + 1, RECORDS_PER_BLOCK))
+    numbered = F.posexplode(blocks).alias("_block_no", "_block")
+    return _split(files).select("*", numbered).drop("_records")
+
+
+def header_names(record: Column) -> Column:
+    """The names in the text of a header, without padding and in lower case."""
+    return F.transform(_fields(record), _normalized_name)
 
 
 def _split(files: DataFrame) -> DataFrame:
@@ -70,7 +93,7 @@ def _split(files: DataFrame) -> DataFrame:
     texts = files.withColumn("_records", F.regexp_extract_all("content", F.lit(RECORD), 0))
     return texts.drop("content").withColumns(
         {
-            "header": F.transform(_fields(F.get("_records", 0)), _normalized_name),
+            "header": header_names(F.get("_records", 0)),
             "_records": F.slice("_records", 2, F.size("_records")),
         }
     )
@@ -78,14 +101,7 @@ def _split(files: DataFrame) -> DataFrame:
 
 def _blocks(files: DataFrame) -> DataFrame:
     """Deal out the records in blocks, so that a huge file is parsed and written by many tasks."""
-    starts = F.sequence(F.lit(0), F.size("_records"), F.lit(RECORDS_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("_records", start + 1, RECORDS_PER_BLOCK))
-    return (
-        _split(files)
-        .select("*", F.posexplode(blocks).alias("_block_no", "_block"))
-        .drop("_records")
-        .hint("rebalance", "path", "_block_no")
-    )
+    return record_blocks(files).hint("rebalance", "path", "_block_no")
 
 
 def _records(blocks: DataFrame, expected_fields: Column) -> DataFrame:

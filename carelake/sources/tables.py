@@ -39,6 +39,7 @@ class RawTables:
 
     spark: SparkSession
     location: Callable[[RawLayout], str]
+    lake: Lake | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "RawTables":
@@ -48,7 +49,9 @@ class RawTables:
     @classmethod
     def in_lake(cls, lake: Lake) -> "RawTables":
         """Raw tables that the ingest jobs have loaded, each as it stands when it is read."""
-        return cls(lake.spark, lambda layout: lake.raw_table(layout).location())
+        return cls(lake.spark, lambda layout: lake.raw_table(layout).location(), lake)
 
     def read(self, layout: RawLayout) -> DataFrame:
+        if self.lake is not None:
+            return self.lake.raw_table(layout).read()
         return self.spark.read.schema(layout.schema).parquet(self.location(layout))

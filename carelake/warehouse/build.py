@@ -1,30 +1,40 @@
 """Rebuild the warehouse and publish it in the Spark catalog, one namespace per layer."""
 
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.reshape import union_all
 from carelake.session import run_concurrently
 from carelake.sources.tables import RawTables
+from carelake.storage.catalog import follow_raw_table
 from carelake.storage.lake import Lake
+from carelake.warehouse import staging
 from carelake.warehouse.marts import STUDY_DATE
 from carelake.warehouse.models import MARTS, REPORTING_VIEWS, Models
-from carelake.warehouse.staging import STAGING_MODELS
 
+LAYERS = ("raw", "staging", "marts", "reporting")
+STAGING_OF_MART = {
+    "fct_provider_payments": (staging.stg_payments,),
+    "fct_adverse_events": (staging.stg_reports,),
+    "mart_patient_risk": (staging.stg_patients, staging.stg_conditions),
+}
 LAYER_OF_MODEL = {
-    **{model.name: "staging" for model in STAGING_MODELS},
+    **{model.name: "staging" for model in staging.STAGING_MODELS},
     **dict.fromkeys(MARTS, "marts"),
     **dict.fromkeys(REPORTING_VIEWS, "reporting"),
 }
 
 
-def write_mart(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a mart's content and return the mart as stored."""
+def write_mart(lake: Lake, name: str, rows: DataFrame, study_date: date = STUDY_DATE) -> DataFrame:
+    """Replace a mart's content, noting the date that it was built for, and return it as stored."""
     table = lake.table("marts", name)
-    table.replace(rows)
+    table.replace(rows, label=study_date.isoformat())
     return table.read()
 
 
@@ -35,23 +45,41 @@ class Warehouse:
     lake: Lake
     prefix: str = ""
 
-    def build(self, raw: RawTables, study_date: date = STUDY_DATE) -> None:
-        """Define the staging views, rewrite the marts, then define the reporting views.
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator["Warehouse"]:
+        """A warehouse in a new lake, whose namespaces leave the catalog again afterwards."""
+        warehouse = cls(Lake.scratch(spark), f"scratch_{uuid.uuid4().hex}_")
+        try:
+            yield warehouse
+        finally:
+            for layer in reversed(LAYERS):
+                spark.sql(f"DROP DATABASE IF EXISTS `{warehouse.prefix}{layer}` CASCADE")
+
+    def build(
+        self, raw: RawTables, study_date: date = STUDY_DATE, marts: Sequence[str] = MARTS
+    ) -> None:
+        """Define the staging views of some marts, rewrite those, then define their reporting views.
 
         Every step can be repeated, so a build that stopped is completed by running it again.
-        Until a mart is fully written, its readers keep seeing the previous build.
+        Until a mart is fully written, its readers keep seeing the previous build. The staging
+        views show later loads at once.
         """
         spark = self.lake.spark
-        for layer in dict.fromkeys(LAYER_OF_MODEL.values()):
-            location = _sql_string(self.lake.path(layer))
+        for layer in LAYERS:
+            location = _sql_string(self.lake.path("catalog", layer))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
-        for model in STAGING_MODELS:
-            raw_table = f"parquet.`{raw.location(model.layout)}`"
+        for model in (model for mart in marts for model in STAGING_OF_MART[mart]):
+            if raw.lake is None:
+                raw_table = f"parquet.`{raw.location(model.layout)}`"
+            else:
+                raw_table = follow_raw_table(raw.lake, model.layout, f"{self.prefix}raw")
             self._define_view(model.name, model.view_sql(raw_table))
         models = Models(raw, study_date)
-        run_concurrently(spark, lambda mart: self._publish_mart(mart, models[mart]), MARTS)
+        run_concurrently(spark, lambda mart: self._publish_mart(mart, models), marts)
         for view, mart in REPORTING_VIEWS.items():
-            self._define_view(view, f"SELECT * FROM {self.qualified_name(mart)}")
+            if mart in marts:
+                self._define_view(view, f"SELECT * FROM {self.qualified_name(mart)}")
 
     def __getitem__(self, model: str) -> DataFrame:
         return self.lake.spark.table(self.qualified_name(model))
@@ -73,8 +101,8 @@ class Warehouse:
     def _define_view(self, model: str, query: str) -> None:
         self.lake.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified_name(model)} AS {query}")
 
-    def _publish_mart(self, mart: str, rows: DataFrame) -> None:
-        columns = write_mart(self.lake, mart, rows).schema.toDDL()
+    def _publish_mart(self, mart: str, models: Models) -> None:
+        columns = write_mart(self.lake, mart, models[mart], models.study_date).schema.toDDL()
         location = _sql_string(self.lake.table("marts", mart).location())
         spark, name = self.lake.spark, self.qualified_name(mart)
         definition = f"({columns}) USING parquet LOCATION {location}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import risk
 from carelake.operators.reshape import computed_once
+from carelake.storage.table import Table
 
 STUDY_DATE = date(2025, 1, 1)
 HOME_COUNTRY = "United States"
@@ -34,6 +35,12 @@ PATIENT_COLUMNS = """
 """.split()
 
 
+def study_date_of(table: Table) -> date:
+    """The study date that a stored mart or feature table was built for."""
+    label = table.current().batches[0].label
+    return date.fromisoformat(label) if label else STUDY_DATE
+
+
 def is_valid_payment() -> Column:
     """Whether a staged payment has what the fact table needs: an id, an amount and a date."""
     return (

@@ -93,10 +93,12 @@ def test_the_daily_ingest_loads_each_file_once_despite_a_stop(lake, deliveries):
     with stopped_before_publishing("raw_payments"):
         bulk_loads.daily_ingest(lake, deliveries, date(2024, 5, 2))
     retried = bulk_loads.daily_ingest(lake, deliveries, date(2024, 5, 2))
-    assert rows_of(retried.where("folder = 'payments'"), *OUTCOME) == [
+    assert rows_of(retried, *OUTCOME) == [
         ("p0", "LOADED", 1, 0),
         ("p1", "LOAD_SKIPPED", 0, 0),
         ("p2", "LOAD_FAILED", 0, 1),
+        ("r1", "LOAD_SKIPPED", 0, 0),
+        ("r2", "LOADED", 1, 0),
     ]
 
     idle = bulk_loads.daily_ingest(lake, deliveries, date(2024, 5, 3))
@@ -172,10 +174,15 @@ def test_landing_a_date_again_replaces_only_that_date(spark, lake, file_format):
     extracts = landing.DailyExtracts(lake, "letters", RawLayout("t", ("a", "b")), file_format)
     land(*kept, ("old", "old", second))
     land(("new", "new", second))
-    with stopped_before_publishing("letters"):
-        land(("lost", "lost", first))
+    failing = spark.range(1).selectExpr(
+        "'lost' a", "string(raise_error('stop')) b", f"DATE '{first}' run_date"
+    )
+    with pytest.raises(Exception, match="stop"):
+        extracts.land(failing)
 
     assert rows_of(extracts.read()) == in_order([*kept, ("new", "new", second)])
+    plain = spark.read.load(f"{extracts.path}/run_date={second}", file_format, header=True)
+    assert rows_of(plain) == [("new", "new")]
 
 
 def test_loading_reaction_batches_again_adds_only_new_versions(spark, lake):
