@@ -46,32 +46,32 @@ class FeatureTable:
     def __init__(self, lake: Lake):
         self.table = KeyedTable(lake.spark, lake.path("features", "patient_risk_features"), KEY)
 
-    def build(self, patient_risk: DataFrame) -> int:
-        """Replace all features from the risk mart, and return the confirmed number of patients."""
+    def build(self, patient_risk: DataFrame, study_date: date = marts.STUDY_DATE) -> int:
+        """Replace all features from the risk mart, and return the confirmed number of patients.
+
+        The mart's ``study_date`` is stored with them, so that a refresh gives the same ages.
+        """
         features = patient_features(patient_risk)
         bad_key = count_by(features, KEY).where(F.col(KEY).isNull() | (F.col("n") > 1)).first()
         if bad_key is not None:
             value, count = bad_key
             raise ValueError(f"{KEY} must be set and unique, but {count} rows have {value!r}")
-        written = self.table.replace(features.withColumn("was_refreshed", F.lit(False)))
+        unrefreshed = features.withColumn("was_refreshed", F.lit(False))
+        written = self.table.replace(unrefreshed, label=study_date.isoformat())
         stored = self.table.read().count()
         if stored != written:
             raise OSError(f"Wrote {written} patients to {self.table.path} but read back {stored}")
         return stored
 
     def refresh(
-        self,
-        patients: DataFrame,
-        conditions: DataFrame,
-        new_conditions: DataFrame,
-        study_date: date = marts.STUDY_DATE,
+        self, patients: DataFrame, conditions: DataFrame, new_conditions: DataFrame
     ) -> None:
         """Recompute the patients named in ``new_conditions``; all three frames are staged rows.
 
         ``conditions`` is the whole history, the new rows included. Counting a patient afresh keeps
         distinct counts exact and makes a repeated refresh harmless.
         """
-        touched = KeySet.of(new_conditions, KEY)
+        touched, study_date = KeySet.of(new_conditions, KEY), marts.study_date_of(self.table)
         tallies = touched.matching(marts.condition_tallies(conditions))
         risk = marts.mart_patient_risk(touched.matching(patients), tallies, study_date)
         self.table.merge(patient_features(risk).withColumn("was_refreshed", F.lit(True)))

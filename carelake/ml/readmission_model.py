@@ -11,25 +11,28 @@ from pyspark.sql import functions as F
 from carelake.ml.features import FEATURES, KEY
 from carelake.ml.labels import LABEL
 from carelake.ml.tracking import check_inputs, load_description, save_description
-from carelake.session import materialize
 
 # Boosting runs hundreds of short stages, so a task needs enough rows to be worth its start-up.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
-# Keeps small groups of patients, whose outcomes are mostly chance, from getting their own leaf.
-MIN_LEAF_WEIGHT_SHARE = 0.02
+MOST_SMALL_TASKS = 32
 VECTOR = "_features"
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The parameters of a training run, which are logged with it."""
+    """The parameters of a training run, which are logged with it.
+
+    ``min_leaf_weight`` is the least share of the training weight in a leaf. It keeps small groups
+    of patients, whose outcomes are mostly chance, from getting their own; 0 turns that off.
+    """
 
     n_estimators: int = 100
     max_depth: int = 4
     learning_rate: float = 0.1
     test_size: float = 0.2
     seed: int = 42
+    min_leaf_weight: float = 0.02
 
 
 DEFAULT_SETTINGS = TrainingSettings()
@@ -49,17 +52,19 @@ class ReadmissionModel:
     constant: float | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, settings: TrainingSettings) -> "ReadmissionModel":
-        """Fit on complete, labelled rows, weighting positives so that both labels count equally."""
-        schema = dict(examples.select(*FEATURES).dtypes)
-        total, positives = examples.select(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    def fit(
+        cls, examples: DataFrame, positives: int, negatives: int, settings: TrainingSettings
+    ) -> "ReadmissionModel":
+        """Fit on stored, complete rows with so many of each label, weighted to count equally."""
+        schema, total = dict(examples.select(*FEATURES).dtypes), positives + negatives
         if positives in (0, total):
             return cls(schema, trees=None, constant=float(positives > 0))
-        positive_weight = (total - positives) / positives
+        positive_weight = negatives / positives
 
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(max(total / MAX_ROWS_PER_TASK, min(total / MIN_ROWS_PER_TASK, cores)))
-        # Split candidates come from a sample, so the rows are put in an order of their own first.
+        # Split candidates are sampled per partition. So that one seed gives one model on every
+        # cluster, the partitions and their order depend on nothing but the rows.
+        small_tasks = min(total / MIN_ROWS_PER_TASK, MOST_SMALL_TASKS)
+        tasks = math.ceil(max(total / MAX_ROWS_PER_TASK, small_tasks))
         ordered = examples.repartition(tasks, KEY).sortWithinPartitions(KEY)
         weighted = ordered.select(LABEL, _vector(), class_weight(positive_weight).alias("weight"))
         classifier = GBTClassifier(
@@ -69,10 +74,10 @@ class ReadmissionModel:
             maxIter=settings.n_estimators,
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
-            minWeightFractionPerNode=MIN_LEAF_WEIGHT_SHARE,
+            minWeightFractionPerNode=settings.min_leaf_weight,
             seed=settings.seed,
         )
-        return cls(schema, classifier.fit(materialize(weighted)), positive_weight)
+        return cls(schema, classifier.fit(weighted), positive_weight)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of readmission. It is null for a row that lacks a feature."""

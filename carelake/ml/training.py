@@ -43,7 +43,7 @@ def train_readmission(
     examples, balance = _split_examples(lake, labels, settings)
     log.info("Training on %s", balance)
 
-    model = ReadmissionModel.fit(examples.where("split = 'train'"), settings)
+    model = _fit(examples, balance, settings)
     metrics = balance | evaluate(model.predict(examples.where("split = 'test'")))
 
     runs = RunLog(lake)
@@ -108,7 +108,7 @@ def boosting_curve(
         F.col("id").cast("int").alias("trees"),
         *[F.lit(balance[name]).cast("bigint").alias(name) for name in ("train_rows", "test_rows")],
     )
-    model = ReadmissionModel.fit(examples.where(is_train), settings)
+    model = _fit(examples, balance, settings)
     if model.trees is None:
         undefined = F.lit(None).cast("double")
         return curve.withColumns(dict.fromkeys(["train_loss", "train_auc", "test_auc"], undefined))
@@ -130,6 +130,11 @@ def boosting_curve(
     return curve.join(losses, "trees").join(areas, "trees").orderBy("trees")
 
 
+def _fit(examples: DataFrame, balance: dict, settings: TrainingSettings) -> ReadmissionModel:
+    counts = balance["train_positives"], balance["train_negatives"]
+    return ReadmissionModel.fit(examples.where("split = 'train'"), *counts, settings)
+
+
 def _split_examples(
     lake: Lake, labels: DataFrame, settings: TrainingSettings
 ) -> tuple[DataFrame, dict[str, float | None]]:

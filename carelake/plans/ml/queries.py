@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.ingest.lineage import loaded_since
-from carelake.ml import anomalies, fairness, labels, metrics, scoring, training
+from carelake.ml import anomalies, drift, fairness, labels, metrics, scoring, training
 from carelake.ml.features import FEATURES, KEY, FeatureTable, patient_features
 from carelake.ml.labels import LABEL
 from carelake.ml.readmission_model import DEFAULT_SETTINGS, TrainingSettings
@@ -36,6 +36,12 @@ def refresh_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.table.read()
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the values in the scoring requests lie from the stored ones."""
+    requests = scoring.distinct_requests(read_table(spark, data_dir, "scoring_requests"))
+    return drift.training_serving_skew(build_feature_table(spark, data_dir), requests)
+
+
 def proxy_readmission_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's stand-in chance of readmission, and the label drawn from it."""
     return labels.proxy_labels(_features(spark, data_dir))

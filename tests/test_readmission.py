@@ -1,7 +1,7 @@
 """Features, labels, metrics, training and scoring of the readmission model."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 from random import Random
 
 import numpy as np
@@ -72,6 +72,31 @@ def test_a_repeated_refresh_gives_the_features_of_a_full_build(spark, lake, odd_
     assert rebuilt.training_set(outcomes(spark, odd_dir), [KEY]).columns == [LABEL, *FEATURES]
 
 
+def test_a_refresh_keeps_the_study_date_of_the_build(spark, lake, odd_dir):
+    later = date(2030, 1, 1)
+    models, features = Models(Models.in_folder(spark, odd_dir).raw, later), FeatureTable(lake)
+    features.build(models.mart_patient_risk, later)
+    before = rows_of(features.read())
+    features.table.compact()
+    features.refresh(models.stg_patients, models.stg_conditions, models.stg_conditions)
+    assert rows_of(features.read()) == before
+
+
+def test_the_full_model_fits_its_training_rows_and_logs_its_leaf_weight(trained):
+    lake, run = trained
+    train = run.model.predict(run.examples.where("split = 'train'")).toPandas()
+    assert pairwise_auc(train["probability"], train[LABEL]) >= 0.8
+    assert RunLog(lake).newest_run(training.EXPERIMENT).parameters["min_leaf_weight"] == "0.02"
+
+
+def test_the_full_curve_on_stand_in_labels_has_ten_improving_rows(spark, sample_dir):
+    lake = lake_with_features(spark, sample_dir)
+    curve = training.boosting_curve(lake, labels.proxy_labels(FeatureTable(lake).read())).collect()
+    assert [row.trees for row in curve] == list(range(10, 101, 10))
+    assert 0 < curve[-1].train_loss < curve[0].train_loss
+    assert curve[-1].train_auc >= 0.6
+
+
 def test_stand_in_labels_follow_their_probabilities(spark):
     kinds = [(None, None, None, None), (4, 64, 2.0, 0), (0, 65, 2.01, 0), (5, 65, 2.01, 1)]
     factors = literal_rows(
@@ -176,6 +201,21 @@ def test_descriptions_are_scored_like_the_requests_that_they_describe(spark, mod
         ("income: -1; expenses of $1.2E7", {"income_usd": -1, "healthcare_expenses_usd": 1.2e7}),
         ("age 70-80, income $35k, over 5 active conditions, expenses 2 million", {}),
         ("a 40-year-old whose partner is aged 45", {}),
+        ("not currently on multiple medications", {"polypharmacy_flag": 0}),
+        ("she denies taking multiple medications", {"polypharmacy_flag": 0}),
+        ("unknown whether on multiple medications", {}),
+        ("told to avoid taking multiple medications", {}),
+        ("No allergies. He is on many medications.", {"polypharmacy_flag": 1}),
+        ("does not have 6 active conditions", {}),
+        ("expenses $12,000 in total", {"healthcare_expenses_usd": 12_000}),
+        ("3 hospital stays, 12 total", {}),
+        ("lives with her 90-year-old mother", {}),
+        ("Aged 61. Her mother, aged 90, earns $9,000", {"age_at_study_end": 61}),
+        ("aged 6 months", {}),
+        ("diagnosed at age 45; has a 12-year-old pacemaker", {}),
+        ("income $4,000 per month", {}),
+        ("monthly income $4,000, travel expenses $300", {}),
+        ("earns $48,000 a year", {"income_usd": 48_000}),
         (None, {}),
     ],
 )
@@ -217,7 +257,8 @@ def test_the_boosting_curve_ends_at_the_figures_of_the_whole_model(spark, sample
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_label_is_everyones_probability(spark, tmp_path, label):
     examples = with_ratio(requests_for(spark, SICK, HEALTHY)).withColumn(LABEL, F.lit(label))
-    ReadmissionModel.fit(examples, TrainingSettings()).save(spark, str(tmp_path))
+    model = ReadmissionModel.fit(examples, 2 * label, 2 - 2 * label, TrainingSettings())
+    model.save(spark, str(tmp_path))
     scored = ReadmissionModel.load(spark, str(tmp_path)).predict(examples)
     assert rows_of(scored, "probability") == [(label,)] * 2
 
