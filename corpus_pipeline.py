@@ -23,7 +23,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that an earlier document has, and the documents that this empties."""
+    """Delete the blocks of lines that an earlier document has; drop what this leaves empty."""
     shortened = drop_repeated_blocks(for_text_work(docs))
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
