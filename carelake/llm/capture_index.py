@@ -77,8 +77,8 @@ def capture_histories(
     )
     pages = materialize(pages)
     starts = _range_starts(pages, splitters)
-    schema = StructType([entries.schema["capture"]]).add("position", "long").add("capture_no", "long")
-    schema = schema.toNullable()
+    schema = StructType([entries.schema["capture"]]).toNullable()
+    schema.add("position", "long").add("capture_no", "long")
     arrow_schema = to_arrow_schema(schema)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

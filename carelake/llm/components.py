@@ -38,7 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _pairs(*pairs: tuple[str, str]) -> Column:
-    return F.inline(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]))
+    return F.inline(
+        F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs])
+    )
 
 
 def _edges(links: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ half the product of its children's, which mixes all depths. These probabilities
 not on their order, so the trees can be built from an aggregate of the corpus.
 
 A *gram* is a little-endian integer of ``depth`` context bytes and the byte that follows them. A
-node's key is its decision followed by its context, newest byte first, so ``key >> 8`` is its parent.
+node's key is its decision followed by its context, newest byte first, so ``key >> 8`` is its
+parent.
 """
 
 import math

@@ -77,7 +77,7 @@ def contained_items(
     shingle_words: int = SHINGLE_WORDS,
     min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
-    """Every match: the document's ``key`` and ``doc_id``, the ``item_id`` and the ``containment``."""
+    """Every match: the document's ``key`` and ``doc_id``, ``item_id`` and ``containment``."""
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
     words = matches(F.lower(or_empty("text")), WORD)

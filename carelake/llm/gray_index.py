@@ -56,7 +56,9 @@ def spanning_links(
 
     pairs = _page_pairs(pages, height, prefixes)
     for side in "ab":
-        codes = pages.select("turn", F.col("page").alias(side), F.col("codes").alias(f"{side}_codes"))
+        codes = pages.select(
+            "turn", F.col("page").alias(side), F.col("codes").alias(f"{side}_codes")
+        )
         pairs = pairs.join(codes.hint("merge"), ["turn", side])
     work = pairs.select("turn", (F.col("a") == F.col("b")).alias("is_same"), "a_codes", "b_codes")
     return work.mapInArrow(search, "a bigint, b bigint")
@@ -64,11 +66,10 @@ def spanning_links(
 
 def _pages(fingerprints: DataFrame, turns: list[int], page_size: int) -> tuple[DataFrame, int]:
     """The pages of each rotation, numbered in Gray order, and the number of levels above them."""
-    value = F.col("fingerprint")
     rotations = [
         F.struct(
             F.lit(turn).alias("turn"),
-            F.shiftleft(value, turn).bitwiseOR(F.shiftrightunsigned(value, 64 - turn)).alias("code"),
+            F.expr(f"fingerprint << {turn} | fingerprint >>> {64 - turn} AS code"),
         )
         for turn in turns
     ]
@@ -95,7 +96,8 @@ def _pages(fingerprints: DataFrame, turns: list[int], page_size: int) -> tuple[D
     pages, seen = materialize_observing(
         in_order.select("turn", "code").mapInArrow(
             describe,
-            "turn bigint, part bigint, number bigint, ones bigint, zeros bigint, codes array<bigint>",
+            "turn bigint, part bigint, number bigint, ones bigint, zeros bigint, "
+            "codes array<bigint>",
         ),
         last=F.zeroifnull(F.max("number")),
     )
@@ -183,7 +185,7 @@ def _search_pages(
 
 
 def _are_connected(roots_by_node: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether everything below both nodes is in one group already, so that no link can add to it."""
+    """Whether all that is below both nodes is one group already, to which no link can add."""
     first = roots_by_node[:, 0]
     is_one_group = (roots_by_node == first[:, None]).all(axis=1)
     return is_one_group[a] & is_one_group[b] & (first[a] == first[b])

@@ -23,7 +23,9 @@ from carelake.llm.rows import with_fields
 RULES_FILE = Path(__file__).with_name("license_rules.txt")
 TOP_PRIORITY = 100
 # Phrases whose every occurrence is reported, whatever the rules make of it, and their labels.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"
+}
 # What the names in braces stand for in a rule.
 SHORTHANDS = {
     "{license}": "licen[cs]e",
@@ -118,7 +120,10 @@ def with_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
 
     labels = F.array_union(F.col("phrases.label"), F.col("detections.label"))
     return with_fields(docs, scan(or_empty("text").cast("binary"))).withColumns(
-        {"labels": F.sort_array(labels), "score": F.zeroifnull(F.array_max("detections.confidence"))}
+        {
+            "labels": F.sort_array(labels),
+            "score": F.zeroifnull(F.array_max("detections.confidence")),
+        }
     )
 
 

@@ -116,7 +116,7 @@ def _outlines(docs: DataFrame, min_block_words: int) -> DataFrame:
 
 
 def _pairs(outlines: DataFrame, min_block_words: int, max_rare_count: int) -> DataFrame:
-    """The overlapping documents, with each one's size and the span of the lines that paired them."""
+    """The overlapping documents, with their sizes and the spans of the lines that paired them."""
     held = outlines.select(
         "key", F.size("hashes").alias("size"), F.posexplode(F.arrays_zip("hashes", "words"))
     )

@@ -46,4 +46,6 @@ def _ranges(characters: Iterable[str]) -> str:
     points = set(map(ord, characters))
     firsts = sorted(point for point in points if point - 1 not in points)
     lasts = sorted(point for point in points if point + 1 not in points)
-    return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in zip(firsts, lasts, strict=True))
+    return "".join(
+        rf"\U{first:08x}-\U{last:08x}" for first, last in zip(firsts, lasts, strict=True)
+    )

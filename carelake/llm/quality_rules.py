@@ -162,7 +162,9 @@ def estimate_rules(
 
     def trial(number: int, text: Column) -> Column:
         fails = rules[number].fails(text).alias("fails")
-        return F.struct(F.lit(number).alias("rule"), clock.alias("start"), fails, clock.alias("end"))
+        return F.struct(
+            F.lit(number).alias("rule"), clock.alias("start"), fails, clock.alias("end")
+        )
 
     trials = let(F.col("text"), lambda text: F.array(*[trial(n, text) for n in range(len(rules))]))
     per_rule = sample.select(F.inline(trials)).groupBy("rule")

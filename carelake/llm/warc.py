@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +23,7 @@ from carelake.llm.warc_records import Record, base32_sha1, pack_record, read_rec
 from carelake.operators.joins import broadcast_if_small
 from carelake.operators.ranking import first_per_key
 from carelake.session import shuffle_partitions
+from carelake.storage.filesystem import arrow_file_system
 
 FILE_BYTES = 2**30
 BUFFER_BYTES = 2**20
@@ -35,7 +35,9 @@ CAPTURE_SCHEMA = (
     "page_id bigint, url string, date string, record_type string, refers_to bigint, "
     "payload_bytes bigint, payload_digest string, path string, offset bigint, length bigint"
 )
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "urn:carelake:unknown-url"
 UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -59,7 +61,9 @@ def write_archives(
     """
     rows = pages.select(
         F.struct(
-            page_key().alias("key"), F.zeroifnull(F.unix_seconds(fetched_at)).alias("seconds"), "url"
+            page_key().alias("key"), F.zeroifnull(
+                F.unix_seconds(fetched_at)
+            ).alias("seconds"), "url"
         ).alias("capture"),
         or_empty("html").cast("binary").alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
@@ -75,7 +79,7 @@ def write_archives(
     )
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, location = _file_system(folder)
+        files, location = arrow_file_system(folder)
         packed = (_page_record(**row) for batch in batches for row in batch.to_pylist())
         for first in packed:
             name = f"part-{uuid.uuid4().hex}.warc.gz"
@@ -111,7 +115,7 @@ def read_captures(archives: DataFrame, with_payloads: bool = False) -> DataFrame
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            files, location = _file_system(path)
+            files, location = arrow_file_system(path)
             with files.open_input_stream(location, None, BUFFER_BYTES) as stream:
                 for offset, length, record in read_records(stream):
                     if record.fields.get("warc-type") in ("response", "revisit"):
@@ -211,10 +215,3 @@ def _integer(text: str | None) -> int | None:
 
 def _date(moment: datetime) -> str:
     return moment.strftime("%Y-%m-%dT%H:%M:%SZ")
-
-
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark spells it, in which nothing is percent-encoded."""
-    if path.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(path)

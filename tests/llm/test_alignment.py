@@ -16,7 +16,9 @@ def common_length(a, b):
     def longest(i, j):
         if i == len(a) or j == len(b):
             return 0
-        return 1 + longest(i + 1, j + 1) if a[i] == b[j] else max(longest(i + 1, j), longest(i, j + 1))
+        if a[i] == b[j]:
+            return 1 + longest(i + 1, j + 1)
+        return max(longest(i + 1, j), longest(i, j + 1))
 
     return longest(0, 0)
 

@@ -30,7 +30,9 @@ def expected_ids(vocabulary):
 
 
 @pytest.mark.parametrize("block_bytes", [1, 3000, bpe.BLOCK_BYTES])
-def test_ids_are_those_of_tiktoken_wherever_blocks_end(spark, vocabulary, expected_ids, block_bytes):
+def test_ids_are_those_of_tiktoken_wherever_blocks_end(
+    spark, vocabulary, expected_ids, block_bytes
+):
     long_word = "".join(random.Random(1).choices("abcé", k=20_000))
     texts = [*ODD_TEXTS, long_word, " " * 5000, *(prose(n % 5, 200) for n in range(12))]
     encoded = bpe.encode(documents(spark, texts), vocabulary, block_bytes)
@@ -40,7 +42,9 @@ def test_ids_are_those_of_tiktoken_wherever_blocks_end(spark, vocabulary, expect
 
 def test_every_character_is_split_as_tiktoken_splits_it(spark, vocabulary, expected_ids):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 50)]
-    texts = ["".join(f"{chr(p)}'s " for p in points[n : n + 4000]) for n in range(0, len(points), 4000)]
+    texts = [
+        "".join(f"{chr(p)}'s " for p in points[n : n + 4000]) for n in range(0, len(points), 4000)
+    ]
     found = by_id(bpe.encode(documents(spark, texts), vocabulary), "token_ids")
     assert [n for n, text in enumerate(texts) if found[n] != expected_ids(text)] == []
 

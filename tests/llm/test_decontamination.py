@@ -52,7 +52,9 @@ def test_odd_items_have_defined_matches(spark):
     item = prose("item", 12)
     rows = [(7, item), (7, item), (3, item), (1, None), (2, "?!"), (None, "Yes, sir")]
     items = literal_rows(spark, rows, "item_id bigint, text string")
-    checked = with_contamination(documents(spark, [item, "yes sir", "yes sir I do", "", None]), items)
+    checked = with_contamination(
+        documents(spark, [item, "yes sir", "yes sir I do", "", None]), items
+    )
     assert rows_of(checked.drop("text")) == [
         (0, True, 2, 3, 1.0),
         (1, True, 1, None, 1.0),

@@ -18,7 +18,9 @@ LONE_PAGES = {
     None: "",
     "": "",
     "just  text": "just text",
-    "<p>a &amp;lt; b&#33; &eacute;&#x41;</p><p> \n </p><P>1 < 2\n\t3<br>4": "a &lt; b! éA\n1 < 2 3\n4",
+    "<p>a &amp;lt; b&#33; &eacute;&#x41;</p><p> \n </p><P>1 < 2\n\t3<br>4": (
+        "a &lt; b! éA\n1 < 2 3\n4"
+    ),
     "<p>un<b>bro</b>ken <a href='x>y'>link</a> in text</p>": "unbroken link in text",
     "<script>a='</p><p>x'</script><style>p{}</style><!-- <p>y</p> --><title>t</title>z": "z",
     "<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>": "one\ntwo\na\nb",
@@ -107,5 +109,7 @@ def test_the_query_returns_each_article_exactly(spark, sample_dir):
         return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
 
     pages = by_id(read_pages(spark, sample_dir), "html")
-    found = {r.page_id: (r.text, r.n_chars) for r in extract_page_texts(spark, sample_dir).collect()}
+    found = {
+        r.page_id: (r.text, r.n_chars) for r in extract_page_texts(spark, sample_dir).collect()
+    }
     assert found == {n: (article(page), len(article(page))) for n, page in pages.items()}

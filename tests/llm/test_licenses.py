@@ -63,7 +63,8 @@ def test_no_rule_can_match_without_its_keyword():
     signatures, draw = load_signatures(), random.Random(0)
     assert len(signatures) > 250
     examples = [
-        (rule, example_of(_parser.parse(rule.pattern), draw)) for rule in signatures for _ in range(60)
+        (rule, example_of(_parser.parse(rule.pattern), draw))
+        for rule in signatures for _ in range(60)
     ]
     assert {text for rule, text in examples if set(rule.keywords).isdisjoint(text.split())} == set()
     assert {text for _, text in examples if text != " ".join(text.split())} == set()
@@ -78,7 +79,9 @@ def test_places_count_words_from_the_start_of_a_long_text(spark):
     texts = [f"{prose(1, 100_000)}\nCC-BY-NC; all RIGHTS_reserved", *ODD_TEXTS]
     found, *others = sorted(with_licenses(documents(spark, texts)).drop("text").collect())
     assert found.phrases == [("cc-by", 100_000), ("reserved", 100_003)]
-    assert found.detections == [("cc-by-nc", 100_000, 100_003, 0.8), ("reserved", 100_003, 100_006, 0.6)]
+    assert found.detections == [
+        ("cc-by-nc", 100_000, 100_003, 0.8), ("reserved", 100_003, 100_006, 0.6)
+    ]
     assert (found.labels, found.score) == (["cc-by", "cc-by-nc", "reserved"], 0.8)
     assert {(len(row.labels), row.score) for row in others} == {(0, 0.0)}
 

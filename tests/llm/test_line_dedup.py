@@ -49,7 +49,9 @@ def test_a_long_document_is_aligned_with_each_of_its_sources(spark):
 
 def test_white_space_around_lines_is_ignored_and_kept(spark):
     line = prose("shared", 8)
-    result = without_repeated_blocks(documents(spark, [line, f" own \r\n\t{line} \r\n\nend\n", None]))
+    result = without_repeated_blocks(
+        documents(spark, [line, f" own \r\n\t{line} \r\n\nend\n", None])
+    )
     assert rows_of(result) == [(0, line, []), (1, " own \r\n\nend\n", [1]), (2, None, [])]
 
 

@@ -23,7 +23,9 @@ ROWS = [*enumerate(ODD_TEXTS), (20, TEXT), (20, TEXT), (20, "same id"), (None, T
 
 def archive(spark, pages):
     archives = warc.write_archives(pages, scratch_folder(spark), F.lit(None).cast("timestamp"))
-    return capture_histories(warc.read_captures(archives)).select("page_id", "record_type", "url_key")
+    return capture_histories(warc.read_captures(archives)).select(
+        "page_id", "record_type", "url_key"
+    )
 
 
 OPERATORS = {
@@ -46,7 +48,11 @@ OPERATORS = {
 def table(spark, rows):
     """Rows that serve both as documents and as pages."""
     return literal_rows(spark, rows, "doc_id bigint, text string").withColumns(
-        {"page_id": F.col("doc_id"), "url": F.expr("'http://a.net/' || text"), "html": F.col("text")}
+        {
+            "page_id": F.col("doc_id"),
+            "url": F.expr("'http://a.net/' || text"),
+            "html": F.col("text"),
+        }
     )
 
 

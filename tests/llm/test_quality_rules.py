@@ -89,7 +89,8 @@ def test_a_word_list_matches_whole_words_in_any_case(spark):
 
 
 def test_the_query_is_native_and_agrees_with_the_labels(spark, sample_dir):
-    judged, texts = judge_quality(spark, sample_dir), by_id(read_documents(spark, sample_dir), "text")
+    judged = judge_quality(spark, sample_dir)
+    texts = by_id(read_documents(spark, sample_dir), "text")
     assert not any(word in physical_plan(judged) for word in ("Python", "Arrow", "Pandas"))
     rows = {row.doc_id: row for row in judged.collect()}
     for doc_id, text in texts.items():

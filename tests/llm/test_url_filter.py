@@ -48,7 +48,9 @@ def test_odd_urls_have_defined_parts(spark, join_strategy):
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://myexample.com/en/": ("myexample.com", "/en/", "com/", "allow"),
         "http://a.net:80/es/\nb://c": ("a.net:80", "/es/\nb://c", None, "allow"),
-        f"http://{'a.' * 9999}net{'/fr' * 9999}": ("a." * 9999 + "net", "/fr" * 9999, "net/fr/", "block"),
+        f"http://{'a.' * 9999}net{'/fr' * 9999}": (
+            ("a." * 9999 + "net", "/fr" * 9999, "net/fr/", "block")
+        ),
     }
     assert judged(spark, expected, URL_RULES, bare_hosts=False) == expected
 

@@ -122,7 +122,9 @@ def test_histories_are_in_global_order_even_for_a_hot_url(spark, run_size, page_
     urls = [None, *["http://hot.test/"] * 30, *(f"http://hot.test/{n}" for n in range(15))]
     urls += [f"http://a{n}.test/" for n in range(15)]
     dates = [None, *(f"2024-01-0{day}T00:00:00Z" for day in range(1, 5))]
-    rows = [(draw.choice([None, -2, 1, 16]), draw.choice(urls), draw.choice(dates)) for _ in range(2500)]
+    rows = [
+        (draw.choice([None, -2, 1, 16]), draw.choice(urls), draw.choice(dates)) for _ in range(2500)
+    ]
     captures = literal_rows(
         spark,
         [(*row, "file", n) for n, row in enumerate(rows)],
