@@ -2,8 +2,12 @@
 
 Each stage's result is written as Parquet below ``spark.checkpoint.dir`` and read back by the next,
 so a lost executor costs part of one stage and never the stages before it.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean and tokenize the documents of a data folder.")
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    folders = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), folders.data).write.parquet(folders.output)
