@@ -28,7 +28,8 @@ MEANINGS = {
         f"{REPORTS} patient_age_years BETWEEN 40 AND 60"
     ),
     "HOW MANY EVENTS OCCURRED IN IN OR DE DURING Q3 2024?": (
-        f"{REPORTS} occurrence_country IN ('IN', 'DE') AND (report_year, report_quarter) = (2024, 3)"
+        f"{REPORTS} occurrence_country IN ('IN', 'DE') "
+        "AND report_year = 2024 AND report_quarter = 3"
     ),
     "How many reports came from a non-health professional?": (
         f"{REPORTS} reporter_occupation_raw = '5'"
