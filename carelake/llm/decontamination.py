@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carelake.llm.expressions import let, matches, or_empty, shingle_hashes, shingles
 from carelake.llm.rows import document_key, unused_name, with_found
 from carelake.operators.joins import broadcast_if_small
+from carelake.operators.reshape import count_by
 from carelake.session import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -25,6 +26,9 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # How much longer than necessary a sketch is; each further hash weeds out chance candidates.
 SPARE_HASHES = 2
+# A shingle of more items than this, such as "which of the following is", enters sketches last.
+# Otherwise every document with a benchmark's template would be a candidate for all of its items.
+TEMPLATE_ITEMS = 8
 
 
 def with_contamination(
@@ -124,22 +128,27 @@ def _sketch_items(
 
     bound = _partition_bound(F.col("size"))
     sketch_length = (bound - needed(bound) + 1 + SPARE_HASHES).cast("int")
-    items = (
-        benchmark.select("item_id", "text")
-        .distinct()
-        .withColumn("shingles", F.array_distinct(texts))
-        .withColumn("size", F.size("shingles"))
-        .select(
-            F.xxhash64("item_id", "text").alias("item"),
-            "item_id",
-            "shingles",
-            "size",
-            needed(F.col("size")).alias("needed"),
-            bound.alias("bound"),
-            F.slice(F.sort_array(F.array_distinct(hashes)), 1, sketch_length).alias("sketch"),
-        )
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.select(
+        F.xxhash64("item_id", "text").alias("item"),
+        "item_id",
+        F.array_distinct(texts).alias("shingles"),
+        F.array_distinct(hashes).alias("hashes"),
+    )
+    items = materialize(items).withColumn("size", F.size("shingles"))
+
+    held = items.select("item", F.explode("hashes").alias("hash"))
+    in_templates = broadcast_if_small(count_by(held, "hash").where(F.col("n") > TEMPLATE_ITEMS))
+    ordered = F.sort_array(F.collect_list(F.struct(F.zeroifnull("n"), "hash")))["hash"]
+    orders = held.join(in_templates, "hash", "left").groupBy("item").agg(ordered.alias("order"))
+    sketched = items.join(orders, "item").withColumns(
+        {
+            "needed": needed(F.col("size")),
+            "bound": bound,
+            "sketch": F.slice("order", 1, sketch_length),
+        }
     )
-    return materialize(items).where(F.col("size") > 0)
+    return materialize(sketched.drop("hashes", "order"))
 
 
 def _candidates(docs: DataFrame, hashes: Column, items: DataFrame) -> DataFrame:

@@ -48,6 +48,13 @@ def test_case_and_punctuation_do_not_hide_an_item(spark):
     assert set(by_id(drop_contaminated(docs, benchmark(spark, [item])), "text")) == {1, 2}
 
 
+def test_a_shared_template_is_no_leak_but_a_whole_item_is(spark):
+    template = prose("template", 20)
+    items = [*(f"{template} {prose(n, 20)}" for n in range(50)), f"{template} only"]
+    found = contained_items(documents(spark, [template, items[7]]), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id") == [(0, 50), (1, 7), (1, 50)]
+
+
 def test_odd_items_have_defined_matches(spark):
     item = prose("item", 12)
     rows = [(7, item), (7, item), (3, item), (1, None), (2, "?!"), (None, "Yes, sir")]
