@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.alignment import longest_common_subsequence
 from carelake.llm.expressions import or_empty, url_host, url_path, url_query
-from carelake.llm.html_lines import ARTICLE, BODY, MAIN, PROSE, Line, text_lines
+from carelake.llm.html_lines import ARTICLE, BODY, MAIN, NAMED, PROSE, Line, text_lines
 from carelake.llm.rows import page_key
 from carelake.operators.joins import broadcast_if_small
 from carelake.operators.ranking import first_per_key, with_position
@@ -150,12 +150,12 @@ def _roles(lines: list[Line]) -> list[int]:
 
 
 def _content_zone(lines: list[Line]) -> int:
-    """The narrowest of article, main and body that has the headline or a fair part of the text."""
+    """The surest zone that can hold the article. A mere name has to cover most of the text."""
     running_text = [line for line in lines if not line.is_links]
     total = sum(len(line.text) for line in running_text)
-    for zone in (ARTICLE, MAIN):
+    headed = max((line.place.zone for line in lines if line.place.block == "h1"), default=BODY)
+    for zone, share in ((ARTICLE, MINOR_SHARE), (MAIN, MINOR_SHARE), (NAMED, 0.5)):
         size = sum(len(line.text) for line in running_text if line.place.zone >= zone)
-        has_headline = any(line.place.block == "h1" and line.place.zone >= zone for line in lines)
-        if has_headline or size > MINOR_SHARE * total:
+        if size > share * total or headed >= zone > NAMED:
             return zone
     return BODY

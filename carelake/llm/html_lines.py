@@ -15,6 +15,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read such a number, which is no character anyway.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -37,7 +39,9 @@ FURNITURE_WORDS = frozenset(
 )
 # A class that starts with one of these describes its element, as in "has-sidebar".
 STATE_WORDS = frozenset("category has is no tag with without".split())
-BODY, MAIN, ARTICLE = range(3)
+CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Zones of a page, from the least to the most certain to hold its article.
+BODY, NAMED, MAIN, ARTICLE = range(4)
 
 
 class Place(NamedTuple):
@@ -78,7 +82,8 @@ def text_lines(page: str) -> tuple[str, list[Line]]:
                 break
 
     line_place = places[0]
-    for markup in MARKUP.finditer(page + "<br>"):
+    page = ENDLESS_REFERENCE.sub("&#0", page) + "<br>"
+    for markup in MARKUP.finditer(page):
         place, text = places[-1], page[position : markup.start()]
         # Furniture inside a block, such as a button, is left out without ending the line.
         if text and place.furniture == line_place.furniture:
@@ -106,14 +111,19 @@ def text_lines(page: str) -> tuple[str, list[Line]]:
 
 def _enter(outer: Place, tag: str, attributes: str, position: int) -> Place:
     values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
-    zone = outer.zone
+    zone, names = outer.zone, _name_words(tag, values)
     if tag == "article" or "articlebody" in values.get("itemprop", ""):
         zone = ARTICLE
     elif tag == "main" or values.get("role") == "main":
         return Place(tag, tag, max(zone, MAIN))
-    kinds = _furniture_kinds(tag, values)
-    # The header of an article holds its headline.
-    is_furniture = bool(kinds - {"header"} if zone == ARTICLE else kinds)
+    elif names & CONTENT_WORDS:
+        zone = max(zone, NAMED)
+    kinds = names & FURNITURE_WORDS | ({tag} if tag in MARGINS or tag in WIDGETS else set())
+    if zone >= MAIN or names & (CONTENT_WORDS - {"main"}):
+        # The header of an article holds its headline.
+        kinds.discard("header")
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_furniture = is_hidden or bool(kinds)
     return Place(
         tag,
         tag if tag in BLOCKS else outer.block,
@@ -124,17 +134,11 @@ def _enter(outer: Place, tag: str, attributes: str, position: int) -> Place:
     )
 
 
-def _furniture_kinds(tag: str, values: dict[str, str]) -> set[str]:
-    kinds = {tag} if tag in MARGINS or tag in WIDGETS else set()
-    if not values or tag in ("html", "body"):
-        return kinds
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        kinds.add("hidden")
-    # Inline classes style running text, and the id of a heading repeats its words.
-    if tag in BLOCKS:
-        sources = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-        for name in " ".join(values.get(source, "") for source in sources).split():
-            words = re.findall("[a-z]+", name)
-            if STATE_WORDS.isdisjoint(words[:1]):
-                kinds |= FURNITURE_WORDS.intersection(words)
-    return kinds
+def _name_words(tag: str, values: dict[str, str]) -> set[str]:
+    """The words by which a block is named. The id of a heading only repeats its text."""
+    if not values or tag not in BLOCKS or tag == "body":
+        return set()
+    sources = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    names = " ".join(values.get(source, "") for source in sources).split()
+    worded = (re.findall("[a-z]+", name) for name in names)
+    return {word for words in worded if STATE_WORDS.isdisjoint(words[:1]) for word in words}

@@ -25,6 +25,7 @@ LONE_PAGES = {
     "<script>a='</p><p>x'</script><style>p{}</style><!-- <p>y</p> --><title>t</title>z": "z",
     "<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>": "one\ntwo\na\nb",
     "<p class=ad>buy<p>kept <button>press</button>whole<p hidden>no": "kept whole",
+    f"a&#{'9' * 5000};": "a\ufffd",
     "<p>cut off <a hre": "cut off",
     "<p>text</p><!-- never closed": "text",
     "<div>" * 20_000 + "deep": "deep",
@@ -36,6 +37,9 @@ LONE_PAGES = {
     f"<form><div class='has-sidebar'><h1>Title</h1><p>{STORY}</p><div class='sidebar'>more</div>"
     "<div><a href='/'>Home</a> | <a href='/a'>About</a></div></div></form>": f"Title\n{STORY}",
     f"<div><p>{STORY}</p></div><article><a href='/b'>Next story</a></article>": STORY,
+    "<div class='main-header'>Site</div><div class='entry-header'><h1>Title</h1></div>"
+    f"<div class='entry-content'>{STORY}</div><div>Weather: fine</div>": f"Title\n{STORY}",
+    f"<div class='post-title'><h1>Title</h1></div><div>{STORY}</div>": f"Title\n{STORY}",
 }
 
 
