@@ -2,9 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.ingest.lineage import load_time
@@ -19,8 +18,8 @@ from carelake.sources.split_csv import SplitCsv
 from carelake.storage.filesystem import list_files, literal_path, plain_path
 from carelake.storage.lake import Lake
 
-# From the URIs of some files, with their names, to their records.
-Reader = Callable[[SparkSession, Mapping[str, str]], DataFrame]
+# From the ``uri`` and ``path`` of some files to their records.
+Reader = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,26 +38,29 @@ class FolderSource:
         for pattern, read in self.readers.items():
             names = list_files(spark, folder, pattern)
             listed = literal_rows(spark, names.items(), "uri string, path string")
-            loader.load_new_files(listed, partial(_read_listed, read), load_time())
+            loader.load_new_files(listed, read, load_time())
             seen.append(listed.select("path"))
         return union_all(seen)
 
 
-def _read_listed(read: Reader, files: DataFrame) -> DataFrame:
-    return read(files.sparkSession, dict(files.select("uri", "path").collect()))
+def read_payment_files(files: DataFrame) -> DataFrame:
+    """The records of payment files of any size, by position."""
+    return SplitCsv(files.sparkSession, _names(files)).records_by_position(RAW_PAYMENTS)
 
 
-def _read_payments(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
-    return SplitCsv(spark, names).records_by_position(RAW_PAYMENTS)
+def _read_report_files(files: DataFrame) -> DataFrame:
+    return SplitCsv(files.sparkSession, _names(files)).records_by_name(RAW_REPORTS)
 
 
-def _read_reports(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
-    return SplitCsv(spark, names).records_by_name(RAW_REPORTS)
+def _names(files: DataFrame) -> dict[str, str]:
+    """Spark plans a scan from a list of its files, so that list has to be known here."""
+    return dict(files.select("uri", "path").collect())
 
 
-def _read_pages(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
+def _read_pages(listed: DataFrame) -> DataFrame:
     """Spark reads no row from an empty file, which is an unreadable page all the same."""
-    paths = [(plain_path(uri), name) for uri, name in names.items()]
+    spark = listed.sparkSession
+    paths = [(plain_path(uri), name) for uri, name in _names(listed).items()]
     named = literal_rows(spark, paths, "file string, path string")
     files = spark.read.load(list(map(literal_path, names)), "binaryFile").select(
         F.regexp_replace("path", "^[^/]*(//[^/]*)?", "").alias("file"),
@@ -70,8 +72,8 @@ def _read_pages(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
 
 
 SOURCES = {
-    "payments": FolderSource(RAW_PAYMENTS, {"*.csv": _read_payments}),
-    "reports": FolderSource(RAW_REPORTS, {"*.csv": _read_reports, "*.json": _read_pages}),
+    "payments": FolderSource(RAW_PAYMENTS, {"*.csv": read_payment_files}),
+    "reports": FolderSource(RAW_REPORTS, {"*.csv": _read_report_files, "*.json": _read_pages}),
 }
 
 

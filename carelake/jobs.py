@@ -184,8 +184,7 @@ class Jobs:
 
     def stream_payment_folder(self, folder: str) -> DataFrame:
         """Load the payment CSV files that are new in a folder, each exactly once."""
-        arriving = files.decoded(files.stream_folder(self.lake.spark, folder, "*.csv"))
-        return payments.load_payment_files(self.lake, arriving)
+        return payments.load_payment_folder(self.lake, folder)
 
     def stream_load_monitor(self) -> DataFrame:
         """Bring the figures per load day up to date with new raw payments."""

@@ -4,34 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.functions.calendar import Quarter
 from carelake.operators.reshape import union_tagged
-from carelake.questions.comparisons import compare_reports
 from carelake.questions.figures import answer_with_sql
 from carelake.reporting import adverse_events, patients, payments
 from carelake.reporting.analyst_sql import expose_reporting_views, run_analyst_query
 from carelake.reporting.drug_reactions import reported_pairs
-from carelake.session import literal_rows
 from carelake.sources.files import page_files
 from carelake.sources.tables import read_table
 from carelake.storage.lake import Lake
 from carelake.warehouse.build import write_mart
 from carelake.warehouse.models import MARTS, Models
 
-PAYMENT_AND_PATIENT_QUESTIONS = (
-    "How many payments were made in 2024?",
-    "What is the total of all payments?",
-    "What is the largest payment?",
-    "What is the average payment in Texas or Ohio?",
-    "How many payments were not made in California?",
-    "How many patients are between 40 and 60?",
-    "How many living patients are not high risk?",
-    "How many patients smoke?",
-    "Delete all payments from 2024",
-)
-COMPARISON_QUESTIONS = (
-    "How do reports from physicians versus consumers differ?",
-    "What does the data say about male versus female patients?",
-    "Compare reports from the US with those not from the US.",
-)
 BEST_PAID_RECIPIENTS = """
     SELECT recipient_npi,
            count(*) AS payment_rows,
@@ -148,24 +130,6 @@ def answer_questions_with_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_with_sql(read_table(spark, data_dir, "analyst_questions"))
 
 
-def answer_payment_patient_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figure and the SQL for each standing question on payments and patients, or a refusal."""
-    models = Models.in_folder(spark, data_dir)
-    expose_reporting_views({m: models[m] for m in ("fct_provider_payments", "mart_patient_risk")})
-    answers = answer_with_sql(_numbered(spark, PAYMENT_AND_PATIENT_QUESTIONS))
-    return answers.selectExpr("question_id AS question_no", "status", "sql AS sql_text", "value")
-
-
-def answer_comparison_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing comparisons of two groups of reports, in figures and in prose with examples."""
-    compared = compare_reports(_numbered(spark, COMPARISON_QUESTIONS), _events(spark, data_dir))
-    return compared.withColumnRenamed("question_id", "question_no")
-
-
-def _numbered(spark: SparkSession, questions: tuple[str, ...]) -> DataFrame:
-    return literal_rows(spark, enumerate(questions, start=1), "question_id int, question string")
-
-
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.in_folder(spark, data_dir).fct_adverse_events
 

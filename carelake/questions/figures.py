@@ -2,7 +2,7 @@
 
 The questions of a view are not run one after another. The view is aggregated once by all the fields
 that they name, and that is joined with the table of requests. So a view is scanned once for all
-figures and once for all lists, however many questions there are, and no row reaches the driver.
+figures and once for all lists, however many questions there are, and no row is collected.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -53,19 +53,62 @@ RAW_PAYMENTS = RawLayout(
 )
 RAW_REPORTS = RawLayout(
     "raw_reports",
-    tuple(
-        "primaryid caseid caseversion i_f_cod event_dt mfr_dt init_fda_dt fda_dt rept_cod mfr_num "
-        "mfr_sndr age age_cod age_grp sex wt wt_cod rept_dt to_mfr occp_cod reporter_country "
-        "occr_country".split()
+    (
+        "primaryid",
+        "caseid",
+        "caseversion",
+        "i_f_cod",
+        "event_dt",
+        "mfr_dt",
+        "init_fda_dt",
+        "fda_dt",
+        "rept_cod",
+        "mfr_num",
+        "mfr_sndr",
+        "age",
+        "age_cod",
+        "age_grp",
+        "sex",
+        "wt",
+        "wt_cod",
+        "rept_dt",
+        "to_mfr",
+        "occp_cod",
+        "reporter_country",
+        "occr_country",
     ),
     null_token="None",
 )
 RAW_PATIENTS = RawLayout(
     "raw_patients",
-    tuple(
-        "id birthdate deathdate ssn drivers passport prefix first last suffix maiden marital race "
-        "ethnicity gender birthplace address city state county fips zip lat lon "
-        "healthcare_expenses healthcare_coverage income".split()
+    (
+        "id",
+        "birthdate",
+        "deathdate",
+        "ssn",
+        "drivers",
+        "passport",
+        "prefix",
+        "first",
+        "last",
+        "suffix",
+        "maiden",
+        "marital",
+        "race",
+        "ethnicity",
+        "gender",
+        "birthplace",
+        "address",
+        "city",
+        "state",
+        "county",
+        "fips",
+        "zip",
+        "lat",
+        "lon",
+        "healthcare_expenses",
+        "healthcare_coverage",
+        "income",
     ),
 )
 RAW_CONDITIONS = RawLayout(

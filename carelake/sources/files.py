@@ -1,7 +1,7 @@
 """Delivered files as rows of ``(path, arrived_at, content)``, which is what every loader takes.
 
 Files can come from a table that bundles many of them or straight from a folder. A row holds at
-most 2 GB; ``large_csv`` reads files beyond that.
+most 2 GB; ``split_csv`` and ``large_csv`` read files beyond that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,4 +56,6 @@ def _folder_options(pattern: str) -> dict[str, object]:
 
 def _as_files(binary_files: DataFrame) -> DataFrame:
     in_utc = "convert_timezone('UTC', CAST(modificationTime AS timestamp_ntz))"
-    return binary_files.selectExpr("path", f"{in_utc} AS arrived_at", "content", "length")
+    return binary_files.selectExpr(
+        "path", f"{in_utc} AS arrived_at", "content", "length", "_metadata.file_path AS uri"
+    )

@@ -5,16 +5,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.ingest.folders import Reader, read_payment_files
 from carelake.ingest.raw_tables import RawTableLoader
+from carelake.operators.joins import broadcast_if_small
 from carelake.schemas import RAW_PAYMENTS
 from carelake.sources.csv_records import records_by_position
+from carelake.sources.files import stream_folder
 from carelake.storage.lake import Lake
 from carelake.streaming.runner import process_available
 from carelake.warehouse.marts import fct_provider_payments, is_valid_payment
 from carelake.warehouse.staging import stg_payments
 
 
-def load_payment_files(lake: Lake, files: DataFrame) -> DataFrame:
+def load_payment_folder(lake: Lake, folder: str) -> DataFrame:
+    """``load_payment_files`` for CSV files of any size. The stream carries only their names."""
+
+    def parse(files: DataFrame) -> DataFrame:
+        arrivals = broadcast_if_small(files.select("path", "arrived_at"))
+        return read_payment_files(files).join(arrivals, "path")
+
+    names = stream_folder(lake.spark, folder, "*.csv").drop("content")
+    return load_payment_files(lake, names, parse)
+
+
+def load_payment_files(lake: Lake, files: DataFrame, parse: Reader | None = None) -> DataFrame:
     """Append a stream of payment files to the raw table, and their valid payments to the facts.
 
     The raw table knows which files it holds, and the fact table which raw batches it was derived
@@ -24,7 +38,7 @@ def load_payment_files(lake: Lake, files: DataFrame) -> DataFrame:
     loader = RawTableLoader(lake, RAW_PAYMENTS)
     raw, facts = loader.table, lake.table("live", "fct_provider_payments")
     facts.create(fct_provider_payments(stg_payments(raw.read())).schema)
-    parse = partial(records_by_position, layout=RAW_PAYMENTS)
+    parse = parse or partial(records_by_position, layout=RAW_PAYMENTS)
 
     def derive_facts() -> None:
         stored, derived = raw.current(), {batch.label for batch in facts.batches()}

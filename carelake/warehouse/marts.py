@@ -13,26 +13,81 @@ STUDY_DATE = date(2025, 1, 1)
 HOME_COUNTRY = "United States"
 
 # The published columns of each mart, in order.
-PAYMENT_COLUMNS = """
-    payment_id recipient_npi physician_profile_id physician_first_name physician_last_name
-    recipient_type recipient_state recipient_country is_foreign_recipient paying_manufacturer
-    submitting_manufacturer payment_nature payment_form payment_amount_usd payment_date
-    payment_count program_year payment_year payment_quarter _loaded_at _source_file
-""".split()
-EVENT_COLUMNS = """
-    report_id case_id case_version initial_or_followup is_initial_report report_type
-    patient_age_raw age_unit age_group patient_age_years patient_sex_raw patient_sex
-    patient_weight_raw weight_unit reporter_occupation_raw reporter_occupation reporter_country
-    manufacturer_sender manufacturer_report_number sent_to_manufacturer event_date report_date
-    fda_receive_date initial_fda_receive_date manufacturer_receive_date report_year
-    report_quarter occurrence_country _loaded_at _source_file
-""".split()
+PAYMENT_COLUMNS = (
+    "payment_id",
+    "recipient_npi",
+    "physician_profile_id",
+    "physician_first_name",
+    "physician_last_name",
+    "recipient_type",
+    "recipient_state",
+    "recipient_country",
+    "is_foreign_recipient",
+    "paying_manufacturer",
+    "submitting_manufacturer",
+    "payment_nature",
+    "payment_form",
+    "payment_amount_usd",
+    "payment_date",
+    "payment_count",
+    "program_year",
+    "payment_year",
+    "payment_quarter",
+    "_loaded_at",
+    "_source_file",
+)
+EVENT_COLUMNS = (
+    "report_id",
+    "case_id",
+    "case_version",
+    "initial_or_followup",
+    "is_initial_report",
+    "report_type",
+    "patient_age_raw",
+    "age_unit",
+    "age_group",
+    "patient_age_years",
+    "patient_sex_raw",
+    "patient_sex",
+    "patient_weight_raw",
+    "weight_unit",
+    "reporter_occupation_raw",
+    "reporter_occupation",
+    "reporter_country",
+    "manufacturer_sender",
+    "manufacturer_report_number",
+    "sent_to_manufacturer",
+    "event_date",
+    "report_date",
+    "fda_receive_date",
+    "initial_fda_receive_date",
+    "manufacturer_receive_date",
+    "report_year",
+    "report_quarter",
+    "occurrence_country",
+    "_loaded_at",
+    "_source_file",
+)
 CONDITION_COUNTS = ["comorbidity_score", "total_condition_count", "distinct_condition_types"]
 RISK_COLUMNS = [*CONDITION_COUNTS, "polypharmacy_flag", "risk_tier"]
-PATIENT_COLUMNS = """
-    patient_id first_name last_name birth_date death_date is_deceased age_at_study_end gender race
-    ethnicity marital_status state zip income_usd healthcare_expenses_usd healthcare_coverage_usd
-""".split()
+PATIENT_COLUMNS = (
+    "patient_id",
+    "first_name",
+    "last_name",
+    "birth_date",
+    "death_date",
+    "is_deceased",
+    "age_at_study_end",
+    "gender",
+    "race",
+    "ethnicity",
+    "marital_status",
+    "state",
+    "zip",
+    "income_usd",
+    "healthcare_expenses_usd",
+    "healthcare_coverage_usd",
+)
 
 
 def study_date_of(table: Table) -> date:

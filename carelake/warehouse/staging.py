@@ -152,7 +152,8 @@ stg_patients = StagingModel(
         converted("birth_date", "birthdate", casts.iso_date),
         converted("death_date", "deathdate", casts.iso_date),
         text("marital_status", "marital"),
-        *map(text, "race ethnicity gender birthplace address city state county zip".split()),
+        *map(text, ("race", "ethnicity", "gender", "birthplace")),
+        *map(text, ("address", "city", "state", "county", "zip")),
         converted("latitude", "lat", casts.safe_double),
         converted("longitude", "lon", casts.safe_double),
         converted("healthcare_expenses_usd", "healthcare_expenses", casts.safe_decimal),

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -157,6 +157,16 @@ def assert_matches_sql(actual: pa.Table, data_dir: str | Path, sql: str) -> None
             assert found == tuple(map(_roughly, wanted))
 
 
+def assert_describes(row: Row, reports: DataFrame) -> None:
+    """One side of a comparison has the figures and the examples of these reports."""
+    [(count, mean)] = rows_of(reports.selectExpr("count(*)", "avg(double(patient_age_years))"))
+    cited = [report_id for (report_id,) in rows_of(reports, "report_id")[:5]]
+    assert (row.report_count, row.mean_age_years) == (count, pytest.approx(mean))
+    assert row.cited_ids == ", ".join(cited)
+    assert f" is {count}" in row.answer
+    assert all(f"Report {report_id}" in row.answer for report_id in cited)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 

@@ -12,7 +12,7 @@ from carelake.questions.written_sql import answer_with_written_sql
 from carelake.reporting.analyst_sql import expose_reporting_views, run_analyst_query
 from carelake.session import materialize
 from carelake.warehouse.models import MARTS, Models
-from tests.helpers import input_rows, physical_plan, rows_of
+from tests.helpers import assert_describes, input_rows, physical_plan
 
 REPORTS = "SELECT count(*) FROM rpt_adverse_events WHERE"
 PAYMENTS = "SELECT count(*) FROM rpt_provider_payments WHERE"
@@ -188,15 +188,6 @@ def test_sql_from_a_language_model_passes_the_guard(spark):
     ]
 
 
-def assert_describes(row, reports):
-    [(count, mean)] = rows_of(reports.selectExpr("count(*)", "avg(double(patient_age_years))"))
-    cited = [report_id for (report_id,) in rows_of(reports, "report_id")[:5]]
-    assert (row.report_count, row.mean_age_years) == (count, pytest.approx(mean))
-    assert row.cited_ids == ", ".join(cited)
-    assert f" is {count}" in row.answer
-    assert all(f"Report {report_id}" in row.answer for report_id in cited)
-
-
 def test_a_comparison_counts_each_side_over_all_reports(spark, marts):
     sides = {
         "Reports from Germany versus New Zealand": ("reporter_country = 'DE'", "false"),
@@ -219,24 +210,6 @@ def test_a_comparison_counts_each_side_over_all_reports(spark, marts):
     ] == [(None, True)] * 8
 
 
-def test_the_standing_comparisons(spark, marts, sample_dir):
-    conditions = [
-        *(f"reporter_occupation_raw = '{code}'" for code in "15"),
-        *(f"patient_sex = '{sex}'" for sex in "MF"),
-        *(f"reporter_country {sign} 'US'" for sign in ("=", "!=")),
-    ]
-    rows = sorted(queries.answer_comparison_questions(spark, sample_dir).collect())
-    for row, condition in zip(rows, conditions, strict=True):
-        assert_describes(row, marts["fct_adverse_events"].where(condition))
-        assert row.answer.count("Report ") == 10
-
-
-def test_the_standing_questions_on_payments_and_patients(spark, odd_dir):
-    rows = sorted(queries.answer_payment_patient_questions(spark, odd_dir).collect())
-    assert [row.status for row in rows] == ["answered"] * 7 + ["declined"] * 2
-    assert [[(row.value,)] for row in rows[:7]] == [run(spark, row.sql_text) for row in rows[:7]]
-
-
 def test_the_analysts_questions_get_the_rows_of_their_sql(spark, sample_dir):
     rows = queries.answer_questions_with_sql(spark, sample_dir).collect()
     answered = [row for row in rows if row.status == "answered"]
