@@ -12,6 +12,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,15 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from carelake.session import scratch_folder, shuffle_partitions
 
 BLOCK_BYTES = 16 * 2**20
 BYTES_PER_ROW = 64
-VALUES_PER_BUCKET = 1_000_000
+VALUES_PER_BUCKET = 500_000
+ANSWER_SCHEMA = "bucket int, block bigint, answers binary"
 # Blocks are large rows, so Parquet has to check the size of a row group after each one.
 BLOCK_FILE_OPTIONS = {
     "compression": "zstd",
@@ -94,8 +98,9 @@ class Blocks:
 
         def described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = itertools.count(TaskContext.get().partitionId() << 32)
-            for rows in _cut(batches, block_bytes):
+            for rows in _cut_blocks(batches, block_bytes):
                 fields = {"block": next(numbers), **describe(rows)}
+                pa.default_memory_pool().release_unused()
                 yield pa.record_batch({name: _one_row(value) for name, value in fields.items()})
 
         spark = texts.sparkSession
@@ -111,95 +116,128 @@ class Blocks:
         spark.sql(f"DROP TABLE {name}")
         return cls(rows, partitions)
 
-    def deal(self, values: str, size: str, counts: str | None = None) -> "Parcels":
-        """Deal out the list column ``values``, whose length is in ``size``, with its counts."""
-        listed = self.rows.agg(F.sum(size)).first()[0] or 0
-        buckets = max(self.partitions, math.ceil(listed / VALUES_PER_BUCKET))
+    def deal(self, values: str, counts: str | None = None) -> "Parcels":
+        """Deal out the list column ``values``, with the ``counts`` that belong to it."""
+        listed = self.rows.select(F.explode(values).alias("value"))
+        distinct = listed.agg(F.approx_count_distinct("value")).first()[0]
+        buckets = max(self.partitions, math.ceil(distinct / VALUES_PER_BUCKET))
         lists = {"values": values} | ({"counts": counts} if counts else {})
         columns = [F.col(column).alias(name) for name, column in lists.items()]
-        return Parcels(self.rows.select("block", *columns), buckets, self.partitions)
+        return Parcels(self.rows.select("block", *columns), listed.schema[0].dataType, buckets)
 
     def reassemble(
         self,
         columns: list[str],
-        answers: dict[str, DataFrame],
-        build: Callable[[Fields], pa.RecordBatch],
+        answers: dict[str, "Answers"],
+        build: Callable[[Fields], Iterable[pa.RecordBatch]],
         schema: str,
     ) -> DataFrame:
-        """Join answered parcels to their blocks, as lists in slot order, and build result rows."""
+        """Join answers to their blocks, as lists in slot order, and build the result from them."""
         joined = self.rows.select("block", *columns)
-        for name, parcels in answers.items():
+        for name, (parcels, _) in answers.items():
             in_order = F.sort_array(F.collect_list(F.struct("bucket", "answers")))["answers"]
             per_block = parcels.repartition(self.partitions, "block").groupBy("block")
-            listed = per_block.agg(F.flatten(in_order).alias(name))
-            joined = joined.join(listed.hint("merge"), "block", "left")
+            joined = joined.join(per_block.agg(in_order.alias(name)).hint("merge"), "block", "left")
             joined = joined.withColumn(name, F.coalesce(name, F.array()))
-        return joined.mapInArrow(lambda batches: map(build, _each_row(batches)), schema)
+        types = {name: answer_type for name, (_, answer_type) in answers.items()}
+
+        def build_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _each_row(batches):
+                yield from build(row | {name: _unpack(row[name], types[name])[0] for name in types})
+
+        return joined.mapInArrow(build_all, schema)
+
+
+class Answers(NamedTuple):
+    """Parcels on their way back: each value is replaced by its answer."""
+
+    parcels: DataFrame
+    answer_type: pa.DataType
 
 
 @dataclass(frozen=True)
 class Parcels:
-    """The blocks' lists, cut into one parcel per block and bucket.
+    """The blocks' lists, cut into one compressed parcel per block and bucket.
 
-    The number of buckets follows the measured length of all lists, so a bucket fits in a task.
+    A task streams the parcels of one bucket and keeps only its distinct values in memory. The
+    number of buckets follows the measured number of distinct values, which bounds that memory.
     """
 
     lists: DataFrame
+    value_type: DataType
     buckets: int
-    partitions: int
 
     def totals(self) -> DataFrame:
-        """A row per distinct value of the corpus: ``bucket``, ``value`` and its summed ``count``."""
-
-        def add_up(parcels: pa.Table) -> pa.Table:
-            listed = pa.table([_flat(parcels, "values"), _flat(parcels, "counts")], ["value", "n"])
-            summed = listed.group_by("value", use_threads=False).aggregate([("n", "sum")])
-            bucket = pa.repeat(parcels["bucket"][0], len(summed))
-            return pa.table({"bucket": bucket, "value": summed["value"], "count": summed["n_sum"]})
-
-        value_type = self.lists.schema["values"].dataType.elementType.simpleString()
-        schema = f"bucket bigint, value {value_type}, count bigint"
-        return self._dealt(self.lists).groupBy("bucket").applyInArrow(add_up, schema)
-
-    def compute_once(self, compute: Callable[[pa.Array], pa.Array], answer_type: str) -> DataFrame:
+        """Each distinct ``value`` of the corpus, with its summed ``count`` and its ``bucket``."""
+        value_type, buckets = to_arrow_type(self.value_type), self.buckets
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = pa.schema({"value": value_type, "count": pa.int64()}).empty_table()
+            for parcels in batches:
+                values, _ = _unpack(parcels["values"], value_type)
+                counts, _ = _unpack(parcels["counts"], pa.int64())
+                both = pa.concat_tables([totals, pa.table([values, counts], schema=totals.schema)])
+                summed = both.group_by("value", use_threads=False).aggregate([("count", "sum")])
+                totals = summed.rename_columns({"count_sum": "count"})
+            for batch in totals.to_batches():
+                yield batch.append_column("bucket", pa.array(_buckets(batch["value"], buckets)))
+
+        schema = f"value {self.value_type.simpleString()}, count bigint, bucket int"
+        return self._in_buckets(self._cut(self.lists)).mapInArrow(add_up, schema)
+
+    def compute_once(
+        self, compute: Callable[[pa.Array], pa.Array], answer_type: pa.DataType
+    ) -> Answers:
         """Answer the parcels by a function that sees each distinct value of the corpus once."""
+        value_type = to_arrow_type(self.value_type)
 
-        def answer(parcels: pa.Table) -> pa.Table:
-            coded = _flat(parcels, "values").dictionary_encode()
-            return _answered(parcels, compute(coded.dictionary).take(coded.indices))
+        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, answers = pa.array([], value_type), pa.array([], answer_type)
+            for parcels in batches:
+                values, offsets = _unpack(parcels["values"], value_type)
+                new = values.filter(pc.invert(pc.is_in(values, known))).unique()
+                known, answers = map(pa.concat_arrays, ([known, new], [answers, compute(new)]))
+                yield _answered(parcels, answers.take(pc.index_in(values, known)), offsets)
 
-        by_bucket = self._dealt(self.lists.drop("counts")).groupBy("bucket")
-        return by_bucket.applyInArrow(answer, _answer_schema(answer_type))
+        parcels = self._in_buckets(self._cut(self.lists.drop("counts")))
+        return Answers(parcels.mapInArrow(answer, ANSWER_SCHEMA), answer_type)
 
-    def look_up(self, table: DataFrame, column: str) -> DataFrame:
+    def look_up(self, table: DataFrame, column: str) -> Answers:
         """Answer the parcels from a table that has the ``bucket`` and ``value`` of ``totals``."""
-
-        def answer(parcels: pa.Table, known: pa.Table) -> pa.Table:
-            places = pc.index_in(_flat(parcels, "values"), known["value"].combine_chunks())
-            return _answered(parcels, known[column].combine_chunks().take(places))
-
-        known = table.select("bucket", "value", column).repartition(self.partitions, "bucket")
-        by_bucket = self._dealt(self.lists.drop("counts")).groupBy("bucket")
-        schema = _answer_schema(table.schema[column].dataType.simpleString())
-        return by_bucket.cogroup(known.groupBy("bucket")).applyInArrow(answer, schema)
-
-    def _dealt(self, lists: DataFrame) -> DataFrame:
-        buckets = self.buckets
+        value_type = to_arrow_type(self.value_type)
+
+        def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            entries = []
+            for batch in batches:
+                entries.append(batch.filter(batch["block"].is_null()).select(["value", column]))
+                if parcels := batch.filter(batch["block"].is_valid()):
+                    entries = [known := pa.concat_batches(entries)]
+                    values, offsets = _unpack(parcels["values"], value_type)
+                    places = pc.index_in(values, known["value"])
+                    yield _answered(parcels, known[column].take(places), offsets)
+
+        entries = table.select("bucket", "value", column)
+        both = entries.unionByName(self._cut(self.lists.drop("counts")), allowMissingColumns=True)
+        entries_first = self._in_buckets(both).sortWithinPartitions(F.isnotnull("block"))
+        answer_type = to_arrow_type(table.schema[column].dataType)
+        return Answers(entries_first.mapInArrow(answer, ANSWER_SCHEMA), answer_type)
+
+    def _cut(self, lists: DataFrame) -> DataFrame:
+        buckets, names = self.buckets, lists.drop("block").columns
 
         def cut(row: Fields) -> pa.RecordBatch:
-            bucket_of = (_hashes(row["values"]) * buckets >> 32).astype(np.int64)
-            bucket, starts = np.unique(bucket_of, return_index=True)
-            offsets = np.append(starts, len(bucket_of))
-            address = {"bucket": bucket, "block": np.full(len(bucket), row.pop("block"))}
-            stretches = {name: pa.ListArray.from_arrays(offsets, row[name]) for name in row}
-            return pa.record_batch(address | stretches)
+            bucket, sizes = np.unique(_buckets(row["values"], buckets), return_counts=True)
+            address = {"bucket": bucket, "block": np.full(len(bucket), row["block"])}
+            return pa.record_batch(address | {n: _pack(row[n], offsets_of(sizes)) for n in names})
 
-        schema = f"bucket bigint, {lists.schema.toDDL()}"
-        parcels = lists.mapInArrow(lambda batches: map(cut, _each_row(batches)), schema)
-        return parcels.repartition(self.partitions, "bucket")
+        schema = ", ".join(["bucket int, block bigint", *(f"`{name}` binary" for name in names)])
+        return lists.mapInArrow(lambda batches: map(cut, _each_row(batches)), schema)
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.buckets, "bucket")
 
-def _cut(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+
+def _cut_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
     """Regroup batches into tables that end with the row that reaches ``block_bytes``."""
     held, room = [], block_bytes
     for batch in batches:
@@ -230,18 +268,28 @@ def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[Fields]:
             }
 
 
-def _flat(parcels: pa.Table, column: str) -> pa.Array:
-    return parcels[column].combine_chunks().flatten()
+def _pack(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Compress each stretch of values."""
+    stretches = (pa.record_batch([values[a:b]], [""]) for a, b in itertools.pairwise(offsets))
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.array([compressor.compress(batch.serialize()) for batch in stretches], pa.binary())
+
+
+def _unpack(packed: pa.Array, value_type: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+    """The values and offsets that ``_pack`` was given."""
+    schema, decompressor = pa.schema({"": value_type}), zstandard.ZstdDecompressor()
+    buffers = (pa.py_buffer(decompressor.decompress(data)) for data in packed.to_pylist())
+    stretches = [pa.ipc.read_record_batch(buffer, schema)[0] for buffer in buffers]
+    values = pa.chunked_array(stretches, value_type).combine_chunks()
+    return values, offsets_of(np.array([len(stretch) for stretch in stretches]))
 
 
-def _answered(parcels: pa.Table, answers: pa.Array) -> pa.Table:
-    offsets = offsets_of(pc.list_value_length(parcels["values"]).to_numpy())
-    lists = pa.ListArray.from_arrays(offsets, answers)
-    return parcels.select(["bucket", "block"]).append_column("answers", lists)
+def _answered(parcels: pa.RecordBatch, answers: pa.Array, offsets: np.ndarray) -> pa.RecordBatch:
+    return parcels.select(["bucket", "block"]).append_column("answers", _pack(answers, offsets))
 
 
-def _answer_schema(answer_type: str) -> str:
-    return f"bucket bigint, block bigint, answers array<{answer_type}>"
+def _buckets(values: pa.Array, count: int) -> np.ndarray:
+    return (_hashes(values) * count >> 32).astype(np.int32)
 
 
 def _hashes(values: pa.Array) -> np.ndarray:

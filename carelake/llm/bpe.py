@@ -34,6 +34,7 @@ from carelake.llm.pre_tokens import splitter
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 * 2**20
+TEXTS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -80,28 +81,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
             "lengths": pa.array(map(len, per_text), pa.int32()),
             "slots": pack_slots(slots),
             "words": words,
-            "n_words": len(words),
         }
 
     def encode_words(words: pa.Array) -> pa.Array:
         merged = (merge_bytes(word, ranks.value) for word in words.to_numpy(zero_copy_only=False))
         return pa.array([np.array(ids, id_type).tobytes() for ids in merged], pa.binary())
 
-    def put_together(block: Fields) -> pa.RecordBatch:
-        by_position = block["word_ids"].take(unpack_slots(block["slots"]))
-        per_text = _joined(by_position, block["lengths"]).to_pylist()
-        ids = [np.frombuffer(packed, id_type).astype(np.int32) for packed in per_text]
-        return pa.record_batch({"doc_id": block["doc_ids"], "token_ids": pa.array(ids)})
+    def put_together(block: Fields) -> Iterator[pa.RecordBatch]:
+        slots, offsets = unpack_slots(block["slots"]), offsets_of(block["lengths"])
+        for start in range(0, len(block["lengths"]), TEXTS_PER_BATCH):
+            stop = min(start + TEXTS_PER_BATCH, len(block["lengths"]))
+            doc_ids, lengths = block["doc_ids"][start:stop], block["lengths"][start:stop]
+            by_position = block["word_ids"].take(slots[offsets[start] : offsets[stop]])
+            per_text = _joined(by_position, lengths).to_pylist()
+            ids = [np.frombuffer(packed, id_type).astype(np.int32) for packed in per_text]
+            yield pa.record_batch({"doc_id": doc_ids, "token_ids": pa.array(ids)})
 
     doc_id_type = docs.select("doc_id").dtypes[0][1]
     blocks = Blocks.of(
         docs.select("doc_id", F.make_valid_utf8(or_empty("text"))).toDF("doc_id", "text"),
         split,
-        f"doc_ids array<{doc_id_type}>, lengths array<int>, slots binary, "
-        "words array<binary>, n_words bigint",
+        f"doc_ids array<{doc_id_type}>, lengths array<int>, slots binary, words array<binary>",
         block_bytes,
     )
-    word_ids = blocks.deal("words", "n_words").compute_once(encode_words, "binary")
+    word_ids = blocks.deal("words").compute_once(encode_words, pa.binary())
     return blocks.reassemble(
         ["doc_ids", "lengths", "slots"],
         {"word_ids": word_ids},

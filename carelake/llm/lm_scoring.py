@@ -62,23 +62,23 @@ def score_texts(
         texts,
         lambda rows: _count_block(rows, depth),
         f"doc_ids array<{doc_id_type}>, held_out array<boolean>, lengths array<int>, slots binary, "
-        "words array<binary>, word_counts array<bigint>, n_words bigint, "
-        "grams array<bigint>, gram_counts array<bigint>, n_grams bigint",
+        "words array<binary>, word_counts array<bigint>, "
+        "grams array<bigint>, gram_counts array<bigint>",
         block_bytes,
     )
-    words = blocks.deal("words", "n_words", "word_counts")
-    grams = blocks.deal("grams", "n_grams", "gram_counts")
+    words = blocks.deal("words", "word_counts")
+    grams = blocks.deal("grams", "gram_counts")
     word_totals, training = materialize_observing(
         words.totals(), tokens=F.zeroifnull(F.sum("count")), types=F.count_if(F.col("count") > 0)
     )
     smoothed_total = training["tokens"] + smoothing * (training["types"] + 1)
 
-    def score(block: Fields) -> pa.RecordBatch:
+    def score(block: Fields) -> Iterator[pa.RecordBatch]:
         slots, starts = unpack_slots(block["slots"]), offsets_of(block["lengths"])[:-1]
         counts = block["word_totals"].to_numpy()
         word_scores = np.log10((counts + smoothing) / smoothed_total)
         spelled = _spell_out(block["words"].take(slots), block["lengths"], depth)
-        return pa.record_batch(
+        yield pa.record_batch(
             {
                 "doc_id": block["doc_ids"],
                 "held_out": block["held_out"],
@@ -111,7 +111,9 @@ def score_texts(
 
 def _count_block(rows: pa.Table, depth: int) -> Fields:
     """List a block's distinct words and grams, with their counts in its training rows."""
-    per_text = [pa.array([*text.as_py().lower().split(), END], pa.binary()) for text in rows["text"]]
+    per_text = [
+        pa.array([*text.as_py().lower().split(), END], pa.binary()) for text in rows["text"]
+    ]
     tokens, lengths = pa.concat_arrays(per_text), pa.array(map(len, per_text), pa.int32())
     words, slots = list_words(tokens)
     is_training = ~rows["held_out"].to_numpy()
@@ -131,10 +133,8 @@ def _count_block(rows: pa.Table, depth: int) -> Fields:
         "slots": pack_slots(slots),
         "words": words,
         "word_counts": pa.array(word_counts),
-        "n_words": len(words),
         "grams": pa.array(grams[order]),
         "gram_counts": pa.array(np.bincount(places, counts).astype(np.int64)[order]),
-        "n_grams": len(grams),
     }
 
 
