@@ -59,8 +59,8 @@ def _names(files: DataFrame) -> dict[str, str]:
 
 def _read_pages(listed: DataFrame) -> DataFrame:
     """Spark reads no row from an empty file, which is an unreadable page all the same."""
-    spark = listed.sparkSession
-    paths = [(plain_path(uri), name) for uri, name in _names(listed).items()]
+    spark, names = listed.sparkSession, _names(listed)
+    paths = [(plain_path(uri), name) for uri, name in names.items()]
     named = literal_rows(spark, paths, "file string, path string")
     files = spark.read.load(list(map(literal_path, names)), "binaryFile").select(
         F.regexp_replace("path", "^[^/]*(//[^/]*)?", "").alias("file"),

@@ -23,6 +23,8 @@ from carelake.session import materialize
 QUESTION_FILTERS = ("report_year", "report_quarter", "reporter_country")
 WORD_CHARACTER = r'[^ ,.?!;:"—]'
 UNREAD_WORDS_SHOWN = 10
+ASKS_WHO = r"(?i)^\s*who\b"
+ASKS_WHETHER = r"(?i)^\s*(?:is|are|was|were|do|does|did)\b"
 # Wordings in which one noun serves two phrases, and the same with a phrase for each.
 REWORDINGS = {
     r"(?i)\b(top \d+) (?=(?:states|manufacturers|natures|recipients|countries|quarters)\b)": (
@@ -81,7 +83,7 @@ def _request(view: Column, terms: Column) -> Column:
     listed = F.filter(conditions, lambda c: (c["operator"] == "IN") & (c["text"] != ""))
     wanted_fields = F.filter(listed, lambda condition: ~condition["is_negated"])["field"]
     states_nothing = F.forall(conditions, lambda condition: condition["text"] == "")
-    is_yes_or_no = F.col("question").rlike(r"(?i)^\s*(?:is|are|was|were|do|does|did)\b")
+    is_yes_or_no = F.col("question").rlike(ASKS_WHETHER)
     shown = F.array_join(F.slice(unread, 1, UNREAD_WORDS_SHOWN), ", ")
     problems = {
         "It asks for several things at once.": F.greatest(*map(F.size, singles)) > 1,
@@ -89,6 +91,8 @@ def _request(view: Column, terms: Column) -> Column:
         "It names values of one field in separate places.": (
             F.size(wanted_fields) > F.size(F.array_distinct(wanted_fields))
         ),
+        "It asks who; ask which recipient or manufacturer.": F.col("question").rlike(ASKS_WHO),
+        "Its ranges exclude each other; ask for one at a time.": _are_disjoint(conditions),
         "It is unclear how far a negation reaches.": _has_open_negation(terms),
         "It is unclear whether a bound is on the rows or on their figure.": (
             F.array_contains(conditions["field"], measure["field"])
@@ -118,6 +122,19 @@ def _request(view: Column, terms: Column) -> Column:
     )
 
 
+def _are_disjoint(conditions: Column) -> Column:
+    """As in "children and seniors", where "and" does not mean that both conditions hold."""
+
+    def bounds(sign: str) -> Column:
+        return F.filter(conditions, lambda c: c["operator"].startswith(sign) & ~c["is_negated"])
+
+    def lies_above(lower: Column, upper: Column) -> Column:
+        low, high = (bound["values"][0].cast("double") for bound in (lower, upper))
+        return (lower["field"] == upper["field"]) & (low >= high)
+
+    return F.exists(bounds(">"), lambda low: F.exists(bounds("<"), lambda up: lies_above(low, up)))
+
+
 def _has_open_negation(terms: Column) -> Column:
     """As in "not women over 80". A period that follows is taken to stand outside the negation."""
 

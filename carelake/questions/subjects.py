@@ -44,7 +44,7 @@ AT_END = r"(?= ?[,.?!;]| ?$| (?:and|in|from|by|who|are|were|is|have|live|during|
 COMMON = (
     # "How many physicians" does not count the rows of any view.
     Phrase(
-        "how many|(?:total )?number of|count (?:of|the|all)",
+        "how many(?: total)?|(?:total )?number of|count (?:of|the|all)",
         MEASURE,
         "*",
         "count",
@@ -76,13 +76,13 @@ def _periods(year: str, quarter: str) -> list[Phrase]:
 
 
 def _ages(age: str) -> list[Phrase]:
-    whole_years = f"int({age})"
+    whole_years, span = f"int({age})", r"\d{1,3} to \d{1,3}"
     return [
         *ranges(age, NUMBER, "(?:aged )?", YEARS_OLD),
         *ranges(age, NUMBER, "aged ", after=AT_END),
         *ranges(age, f"(?:the age of |age )?{NUMBER}", before=AFTER_PEOPLE, after=AT_END),
         compared(age, ">=", f"(?:aged )?{NUMBER}(?:{YEARS_OLD})? (?:or|and) (?:older|over)"),
-        compared(whole_years, "BETWEEN", rf"aged \d{{1,3}} to \d{{1,3}}(?:{YEARS_OLD})?"),
+        compared(whole_years, "BETWEEN", f"aged {span}(?:{YEARS_OLD})?|{span}{YEARS_OLD}"),
         compared(whole_years, "=", rf"aged \d{{1,3}}(?:{YEARS_OLD})?|\d{{1,3}}[- ]years?[- ]olds?"),
         Phrase("infants?|babies", CONDITION, age, "<", ("1",)),
         Phrase("children|child|minors", CONDITION, age, "<", ("18",)),

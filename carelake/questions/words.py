@@ -18,7 +18,7 @@ RISK_TIERS = {
     tier: f"{tier}|{tier} risk|{tier}-risk|{tier} tier|{tier} risk tier|{tier}-risk tier"
     for tier in ("high", "medium", "low")
 }
-VITAL_STATES = {"false": "living|alive|still alive", "true": "deceased|dead"}
+VITAL_STATES = {"false": "living|alive|still alive", "true": "deceased|dead|died"}
 QUARTERS = {
     str(number): f"q{number}|{ordinal} quarter"
     for number, ordinal in enumerate(("first", "second", "third", "fourth"), start=1)

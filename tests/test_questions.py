@@ -45,6 +45,9 @@ MEANINGS = {
     "How many deceased patients over 70 are low or medium risk?": (
         f"{PATIENTS} is_deceased AND age_at_study_end > 70 AND risk_tier != 'high'"
     ),
+    "How many patients are not 30 to 50 years old?": (
+        f"{PATIENTS} age_at_study_end < 30 OR age_at_study_end > 50"
+    ),
     "How many payments were made in Texas?": f"{PAYMENTS} recipient_state = 'TX'",
     "How many payments were not made in New York in 2023?": (
         f"{PAYMENTS} recipient_state != 'NY' AND payment_year = 2023"
@@ -92,6 +95,8 @@ REASONS = {
     "Which states have an average payment over $100?": "bound",
     "What is the average number of payments?": "several things",
     "How many are the top 5 payments?": "without naming groups",
+    "How many reports involve children and elderly patients?": "exclude each other",
+    "Who received the largest payment?": "asks who",
     "payments in 2023": "no figure",
     None: "no figure",
 }
@@ -190,7 +195,8 @@ def test_sql_from_a_language_model_passes_the_guard(spark):
 
 def test_a_comparison_counts_each_side_over_all_reports(spark, marts):
     sides = {
-        "Reports from Germany versus New Zealand": ("reporter_country = 'DE'", "false"),
+        "Compare 1999 with 2024": ("report_year = 1999", "report_year = 2024"),
+        "From Germany versus Japan": ("reporter_country = 'DE'", "reporter_country = 'JP'"),
         "What is the difference between men and women in Q2?": (
             "patient_sex = 'M' AND report_quarter = 2",
             "patient_sex = 'F' AND report_quarter = 2",
@@ -202,11 +208,11 @@ def test_a_comparison_counts_each_side_over_all_reports(spark, marts):
     unclear = ["Compare smokers with women", "Compare the women", "Men vs women vs children", None]
     events = marts["fct_adverse_events"]
     rows = sorted(compare_reports(questions(spark, [*sides, *unclear]), events).collect())
-    for row, condition in zip(rows[:6], sum(sides.values(), ()), strict=True):
+    for row, condition in zip(rows[:8], sum(sides.values(), ()), strict=True):
         assert_describes(row, events.where(condition))
     assert "no such reports" in rows[0].answer
     assert [
-        (r.report_count, "cannot be answered" in r.answer) for r in rows[6:]
+        (r.report_count, "cannot be answered" in r.answer) for r in rows[8:]
     ] == [(None, True)] * 8
 
 
