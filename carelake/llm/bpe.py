@@ -122,13 +122,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
 
     @F.arrow_udf("binary")
-    def join_token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids = lists.flatten()
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table.value)))
-            pieces = table.value.take(pc.if_else(is_known, ids, None))
-            texts = _joined(pieces, pc.list_value_length(lists).fill_null(0))
-            yield pc.if_else(lists.is_valid(), texts, None)
+    def join_token_bytes(lists: pa.Array) -> pa.Array:
+        starts = range(0, len(lists), TEXTS_PER_BATCH)
+        texts = [_decoded(lists.slice(start, TEXTS_PER_BATCH), table.value) for start in starts]
+        return pa.chunked_array(texts, pa.binary()).combine_chunks()
 
     return encoded.withColumn("decoded", join_token_bytes("token_ids"))
 
@@ -161,6 +158,14 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of[:size]) if end]
 
 
+def _decoded(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
+    pieces = token_bytes.take(pc.if_else(is_known, ids, None))
+    texts = _joined(pieces, pc.list_value_length(lists).fill_null(0))
+    return pc.if_else(lists.is_valid(), texts, None)
+
+
 def _joined(pieces: pa.Array, lengths: pa.Array) -> pa.Array:
     """Concatenate consecutive stretches of byte strings."""
     return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), pieces), b"")
