@@ -1,38 +1,39 @@
 """Split text into pre-tokens exactly where tiktoken splits it.
 
-tiktoken does not expose its splitting, and the ``regex`` package may know another version of
-Unicode, in which thousands of further characters are letters or numbers. So tiktoken is asked once
-what these classes hold, and the pattern is corrected for the characters on which the two disagree.
+tiktoken does not expose its splitting, and every other engine knows another version of Unicode, in
+which thousands of characters more or fewer are letters. So tiktoken is asked once what each
+character class of the pattern holds, and the classes are spelled out for Python's own engine.
 """
 
 import functools
 import itertools
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-import regex
 import tiktoken
 
-VERSIONED_CLASSES = r"\\p\{\w+\}"
-# The planes that hold letters and numbers, without the surrogates.
-CODE_POINTS = (range(0xD800), range(0xE000, 0x40000))
+# The planes that hold letters, numbers and spaces, without the surrogates.
+CODE_POINTS = (range(0xD800), range(0xE000, 0x40000), range(0xE0000, 0xE1000))
+PROPERTY = re.compile(r"\\p\{\w+\}")
+ESCAPE_OR_BRACKET = re.compile(rf"{PROPERTY.pattern}|\\.|[\[\]]")
+BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
 @functools.cache
 def splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function from a text to the matches of ``pattern``."""
     characters = "".join(map(chr, itertools.chain(*CODE_POINTS)))
-    corrected, disputed = pattern, set()
-    for name in set(re.findall(VERSIONED_CLASSES, pattern)):
-        if others := set(regex.findall(name, characters)) ^ set(_members(name, characters)):
-            corrected = corrected.replace(name, f"[{name}~~[{_ranges(others)}]]")
-            disputed |= others
-    plain, exact = regex.compile(pattern), regex.compile(corrected, regex.VERSION1)
-    if not disputed:
-        return lambda text: plain.findall(text)
-    # The corrected pattern takes twice as long, and texts in the older scripts do not need it.
-    may_differ = re.compile(f"[{re.escape(min(disputed))}-\U0010ffff]")
-    return lambda text: (exact if may_differ.search(text) else plain).findall(text)
+    classes = {name: _members(name, characters) for name in {r"\s", *PROPERTY.findall(pattern)}}
+    # Only classes within the basic plane become fast bitmaps, and few texts need more.
+    basic = {name: BEYOND_BASIC_PLANE.sub("", members) for name, members in classes.items()}
+    fast, complete = _spelled_out(pattern, basic), _spelled_out(pattern, classes)
+    any_member = f"[{_ranges(''.join(classes.values()))}]"
+
+    def split(text: str) -> list[str]:
+        beyond = "".join(BEYOND_BASIC_PLANE.findall(text))
+        return re.findall(complete if beyond and re.search(any_member, beyond) else fast, text)
+
+    return split
 
 
 def _members(character_class: str, characters: str) -> str:
@@ -42,10 +43,22 @@ def _members(character_class: str, characters: str) -> str:
     return bytes(probe.encode_ordinary(characters)).decode()
 
 
+def _spelled_out(pattern: str, classes: Mapping[str, str]) -> str:
+    inside = {name: _ranges(members) for name, members in classes.items()}
+    outside = {name: f"[{ranges}]" for name, ranges in inside.items()}
+    outside[r"\S"] = f"[^{inside[r'\s']}]"
+    spellings = outside
+
+    def spell(token: re.Match) -> str:
+        nonlocal spellings
+        spellings = {"[": inside, "]": outside}.get(token[0], spellings)
+        return spellings.get(token[0], token[0])
+
+    return ESCAPE_OR_BRACKET.sub(spell, pattern)
+
+
 def _ranges(characters: Iterable[str]) -> str:
     points = set(map(ord, characters))
     firsts = sorted(point for point in points if point - 1 not in points)
     lasts = sorted(point for point in points if point + 1 not in points)
-    return "".join(
-        rf"\U{first:08x}-\U{last:08x}" for first, last in zip(firsts, lasts, strict=True)
-    )
+    return "".join(rf"\U{a:08x}-\U{b:08x}" for a, b in zip(firsts, lasts, strict=True))
