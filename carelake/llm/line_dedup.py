@@ -5,6 +5,11 @@ and not with the square of a group of copies. Each pair's line hashes are aligne
 and the common blocks are deleted from the later document. Texts take no part in the search.
 """
 
+import bisect
+import itertools
+from collections.abc import Sequence
+
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +36,9 @@ def without_repeated_blocks(
 
     A line is rare if the corpus has it at most ``max_rare_count`` times, and one such line makes a
     pair. More frequent lines, such as a closing brace, are no sign of overlap by themselves. They
-    make a pair once those with the same first holder have the words of a block, so copies and
-    passages are found however many documents have them.
+    make a pair once they have the words of a block, alone or hashed with the lines next to them. So
+    no block is missed, however many documents have it and wherever its single lines stood first.
+    Blank lines go only with an aligned block.
 
     Every row is returned, also if nothing of its text is left. A null text stays null. Rows with
     the same id and text are one document and get the same result.
@@ -69,12 +75,7 @@ def _deletions(docs: DataFrame, min_block_words: int, max_rare_count: int) -> Da
 
     @F.udf("array<int>", useArrow=True)
     def aligned_lines(later: list[bytes], words: list[int], earlier: list[bytes]) -> list[int]:
-        return [
-            line
-            for block in common_blocks(later, earlier)
-            if sum(words[block.start : block.stop]) >= min_block_words
-            for line in block
-        ]
+        return _common_lines(later, words, earlier, min_block_words)
 
     def near_shared_lines(column: str, side: str, other: str) -> tuple[Column, Column]:
         """No common block is longer than the other document, so the rest need not be sent."""
@@ -98,8 +99,47 @@ def _deletions(docs: DataFrame, min_block_words: int, max_rare_count: int) -> Da
     return broadcast_if_small(lines.groupBy("key").agg(numbers.alias("lines")))
 
 
+def _common_lines(
+    later: list[bytes], words: list[int], earlier: list[bytes], min_block_words: int
+) -> list[int]:
+    """The lines of ``later`` in blocks of enough words that ``earlier`` has too."""
+    lines = {
+        line
+        for block in common_blocks(later, earlier)
+        if sum(words[block.start : block.stop]) >= min_block_words
+        for line in block
+    }
+    # The diff can align a short line with the wrong one of its repeats, and so cut up a block.
+    words_of, numbers = dict(zip(later, words, strict=True)), range(len(later))
+    earlier_words = [words_of.get(line, min_block_words) for line in earlier]
+    earlier_runs = {b"".join(earlier[run]) for run in _short_runs(earlier_words, min_block_words)}
+    for run in _short_runs(words, min_block_words):
+        if b"".join(later[run]) in earlier_runs:
+            lines.update(numbers[run])
+    return sorted(lines)
+
+
+def _short_runs(words: Sequence[int], min_block_words: int) -> set[slice]:
+    """The shortest blocks that start or end at a line which has too few words to be one itself."""
+    before, runs = [0, *itertools.accumulate(words)], set()
+    for line, count in enumerate(words):
+        if 0 < count < min_block_words:
+            stop = bisect.bisect_left(before, before[line] + min_block_words)
+            start = bisect.bisect_right(before, before[line + 1] - min_block_words) - 1
+            runs |= {slice(line, stop), slice(start, line + 1)}
+    return {run for run in runs if run.start >= 0 and run.stop <= len(words)}
+
+
 def _outlines(docs: DataFrame, min_block_words: int) -> DataFrame:
-    """Per document, a 128-bit hash of each line, and its words counted as far as a block needs."""
+    """Per document, a 128-bit hash of each line, and its words counted as far as a block needs.
+
+    ``runs`` holds the start and the hash of each of its ``_short_runs``.
+    """
+
+    @F.udf("array<struct<pos: int, hash: binary>>", useArrow=True)
+    def hashed_runs(hashes: list[bytes], words: list[int]) -> list[tuple[int, bytes]]:
+        runs = _short_runs(words, min_block_words)
+        return [(run.start, xxhash.xxh3_128_digest(b"".join(hashes[run]))) for run in runs]
 
     def n_words(line: Column) -> Column:
         return F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+", min_block_words)))
@@ -112,26 +152,29 @@ def _outlines(docs: DataFrame, min_block_words: int) -> DataFrame:
         F.transform("lines", lambda line: F.unhex(F.md5(line))).alias("hashes"),
         F.transform("lines", n_words).alias("words"),
     )
-    return outlines.dropDuplicates(["key"])
+    return outlines.dropDuplicates(["key"]).withColumn("runs", hashed_runs("hashes", "words"))
 
 
 def _pairs(outlines: DataFrame, min_block_words: int, max_rare_count: int) -> DataFrame:
     """The overlapping documents, with their sizes and the spans of the lines that paired them."""
-    held = outlines.select(
-        "key", F.size("hashes").alias("size"), F.posexplode(F.arrays_zip("hashes", "words"))
-    )
-    held = held.select("key", "size", "pos", F.col("col.hashes").alias("hash"), "col.words")
+
+    def sign(pos: Column, value: Column, words: Column) -> Column:
+        return F.struct(pos.alias("pos"), value.alias("hash"), words.alias("words"))
+
+    lines = F.transform("hashes", lambda value, pos: sign(pos, value, F.col("words")[pos]))
+    runs = F.transform("runs", lambda run: sign(run["pos"], run["hash"], F.lit(min_block_words)))
+    held = outlines.select("key", F.size("hashes").alias("size"), F.inline(F.concat(lines, runs)))
     held = held.where(F.col("words") > 0)
-    shared = held.groupBy("hash").agg(
+    counted = held.groupBy("hash", "words").agg(
         F.min(F.struct("key", "size", "pos")).alias("first"), F.count("*").alias("count")
     )
+    is_telling = (F.col("count") <= max_rare_count) | (F.col("words") >= min_block_words)
+    shared = counted.where((F.col("count") > 1) & is_telling).select("hash", "first")
     return (
-        held.join(broadcast_if_small(shared.where(F.col("count") > 1)), "hash")
+        held.join(broadcast_if_small(shared), "hash")
         .where(F.col("key") != F.col("first.key"))
         .groupBy("key", F.col("first.key").alias("earlier_key"))
         .agg(
-            F.min("count").alias("rarest"),
-            F.sum("words").alias("shared_words"),
             F.min("pos").alias("later_from"),
             F.max("pos").alias("later_to"),
             F.max("size").alias("later_size"),
@@ -139,7 +182,6 @@ def _pairs(outlines: DataFrame, min_block_words: int, max_rare_count: int) -> Da
             F.max("first.pos").alias("earlier_to"),
             F.max("first.size").alias("earlier_size"),
         )
-        .where((F.col("rarest") <= max_rare_count) | (F.col("shared_words") >= min_block_words))
     )
 
 

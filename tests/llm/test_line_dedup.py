@@ -1,5 +1,8 @@
 """Which blocks are deleted, and from which document."""
 
+import itertools
+import random
+
 import pytest
 
 from carelake.llm.line_dedup import drop_repeated_blocks, without_repeated_blocks
@@ -25,6 +28,12 @@ def text(letters):
         pytest.param(["Zb", "Ab C", "XAb CY"], ["Zb", "Ab C", "XY"], id="short lines in a block"),
         pytest.param(["Xabcde", "abcdeY"], ["Xabcde", "Y"], id="a block of short lines"),
         pytest.param(["A", "B", "AXB", "XY"], ["A", "B", "X", "Y"], id="several sources"),
+        pytest.param(
+            ["ab", "cde", "abcde", "XabcdeY"],
+            ["ab", "cde", "abcde", "XY"],
+            id="short lines that each stood elsewhere first",
+        ),
+        pytest.param(["b", "A", "Ab", "XAb"], ["b", "A", "b", "X"], id="a short end of a block"),
     ],
 )
 @pytest.mark.parametrize("max_rare_count", [1, 100])
@@ -33,6 +42,33 @@ def test_common_blocks_leave_the_later_document(spark, before, after, max_rare_c
     assert by_id(result, "text") == dict(enumerate(map(text, after)))
 
 
+def repeated_lines(texts, min_block_words):
+    """Per text, the lines with words in any stretch of enough words that an earlier text has."""
+    seen = set()
+    for lines in (tuple(text.split("\n")) for text in texts):
+        spans = list(itertools.combinations(range(len(lines) + 1), 2))
+        yield {
+            line
+            for start, stop in spans
+            if lines[start:stop] in seen
+            and len(" ".join(lines[start:stop]).split()) >= min_block_words
+            for line in range(start, stop)
+            if lines[line]
+        }
+        seen.update(lines[start:stop] for start, stop in spans)
+
+
+@pytest.mark.parametrize(("min_block_words", "max_rare_count"), [(5, 100), (3, 1), (10, 10_000)])
+def test_the_deletions_equal_a_search_of_all_stretches(spark, min_block_words, max_rare_count):
+    draw = random.Random(min_block_words)
+    texts = [text(draw.choices("aaabbbccd AB", k=draw.randrange(1, 25))) for _ in range(300)]
+    result = without_repeated_blocks(documents(spark, texts), min_block_words, max_rare_count)
+    deleted = by_id(result, "deleted_lines")
+    for doc_id, expected in enumerate(repeated_lines(texts, min_block_words)):
+        lines = texts[doc_id].split("\n")
+        assert {line for line in deleted[doc_id] if lines[line]} == expected
+
+
 def test_a_passage_stays_only_in_the_first_of_many_documents(spark, join_strategy):
     passage = "\n".join(prose(f"verse {n}", 3) for n in range(20))
     texts = {n: f"{prose(n, 9)}\n{passage}\n{prose(-n, 9)}" for n in range(1, 400)}
