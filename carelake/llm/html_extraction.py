@@ -127,14 +127,7 @@ def _shared_lines(path: str, page: Row, neighbours: list[Row]) -> list[int]:
 
 def _roles(lines: list[Line]) -> list[int]:
     """Judge each line by the markup of its own page."""
-    # An element with the headline and most of the text wraps the page, whatever its name.
-    sizes = Counter()
-    for line in lines:
-        sizes[line.place.furniture] += len(line.text)
-    headlines = [line.place for line in lines if line.place.block == "h1"]
-    most = sizes.total() / 2
-    wrappers = {at.furniture for at in headlines if not at.is_margin and sizes[at.furniture] > most}
-    wrappers.add(0)
+    wrappers = {0, _wrapper(lines)}
     zone = _content_zone([line for line in lines if line.place.furniture in wrappers])
 
     def role(line: Line) -> int:
@@ -149,6 +142,27 @@ def _roles(lines: list[Line]) -> list[int]:
     return [role(line) for line in lines]
 
 
+def _wrapper(lines: list[Line]) -> int:
+    """The element that is named like furniture but wraps the page; 0 if there is none.
+
+    It has most of the text and the headline. On a page without a headline, it is a form or a layout
+    that has most of the text, and the surest zone.
+    """
+    sizes = Counter()
+    for line in lines:
+        sizes[line.place.furniture] += len(line.text)
+    largest = max(sizes, key=sizes.get, default=0)
+    if not largest or 2 * sizes[largest] <= sizes.total():
+        return 0
+    central = [line for line in lines if not line.place.is_margin]
+    if headed := {line.place.furniture for line in central if line.place.block == "h1"}:
+        return largest if largest in headed else 0
+    places = [line.place for line in central if not line.is_links]
+    outside = max((at.zone for at in places if not at.furniture), default=BODY)
+    inside = [at for at in places if at.furniture == largest and at.may_be_layout]
+    return largest if any(at.zone > outside for at in inside) else 0
+
+
 def _content_zone(lines: list[Line]) -> int:
     """The surest zone that can hold the article. A mere name has to cover most of the text."""
     running_text = [line for line in lines if not line.is_links]

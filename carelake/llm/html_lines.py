@@ -15,6 +15,9 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A name such as "commentList", but not a generated one such as "kAdNqP".
+CAMEL_CASE = re.compile(r"\b[A-Za-z][a-z]+(?:[A-Z][a-z]{2,})+\b")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read such a number, which is no character anyway.
 ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 
@@ -30,13 +33,16 @@ BLOCKS = (PROSE | MARGINS).union(
     "main menu ol section summary table tbody tfoot thead tr ul".split(),
 )
 # Words in a class, id or role by which sites name what surrounds an article.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog
-    disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply search share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising".split())
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    """alert alertdialog banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog disqus foot footer gdpr header login masthead menu menubar
+    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
+    replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
+# Some sites put the whole page into a form, or name its layout after the sidebar.
+LAYOUT_KINDS = frozenset(["form", "sidebar"])
 # A class that starts with one of these describes its element, as in "has-sidebar".
 STATE_WORDS = frozenset("category has is no tag with without".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -54,6 +60,7 @@ class Place(NamedTuple):
     # The position in the page of the innermost menu, advert or the like; 0 outside of them.
     furniture: int = 0
     is_margin: bool = False
+    may_be_layout: bool = False
 
 
 class Line(NamedTuple):
@@ -110,9 +117,9 @@ def text_lines(page: str) -> tuple[str, list[Line]]:
 
 
 def _enter(outer: Place, tag: str, attributes: str, position: int) -> Place:
-    values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
+    values = _attribute_values(attributes) if attributes else {}
     zone, names = outer.zone, _name_words(tag, values)
-    if tag == "article" or "articlebody" in values.get("itemprop", ""):
+    if tag == "article" or "articlebody" in values.get("itemprop", "").replace("-", ""):
         zone = ARTICLE
     elif tag == "main" or values.get("role") == "main":
         return Place(tag, tag, max(zone, MAIN))
@@ -122,7 +129,7 @@ def _enter(outer: Place, tag: str, attributes: str, position: int) -> Place:
     if zone >= MAIN or names & (CONTENT_WORDS - {"main"}):
         # The header of an article holds its headline.
         kinds.discard("header")
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
     is_furniture = is_hidden or bool(kinds)
     return Place(
         tag,
@@ -131,14 +138,26 @@ def _enter(outer: Place, tag: str, attributes: str, position: int) -> Place:
         tag == "a" and "href" in values or outer.is_link,
         position if is_furniture else outer.furniture,
         is_furniture and tag in MARGINS or outer.is_margin,
+        kinds <= LAYOUT_KINDS and not is_hidden if is_furniture else outer.may_be_layout,
     )
 
 
+def _attribute_values(attributes: str) -> dict[str, str]:
+    """In lower case, with a hyphen between the words of a name in camel case."""
+    if not attributes.islower():
+        attributes = CAMEL_CASE.sub(lambda name: re.sub(r"\B(?=[A-Z])", "-", name[0]), attributes)
+    return {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
+
+
 def _name_words(tag: str, values: dict[str, str]) -> set[str]:
-    """The words by which a block is named. The id of a heading only repeats its text."""
-    if not values or tag not in BLOCKS or tag == "body":
+    """The words by which an element is named. The id of a heading only repeats its text.
+
+    Inside a line only adverts count: a "comment" there is likely to be part of quoted code.
+    """
+    if not values or tag in ("html", "body") or tag not in BLOCKS and "class" not in values:
         return set()
-    sources = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    sources = ("class", "role") if tag in HEADINGS else ("class", "role", "id", "itemprop")
     names = " ".join(values.get(source, "") for source in sources).split()
     worded = (re.findall("[a-z]+", name) for name in names)
-    return {word for words in worded if STATE_WORDS.isdisjoint(words[:1]) for word in words}
+    found = {word for words in worded if STATE_WORDS.isdisjoint(words[:1]) for word in words}
+    return found if tag in BLOCKS else found & ADVERT_WORDS

@@ -40,6 +40,15 @@ LONE_PAGES = {
     "<div class='main-header'>Site</div><div class='entry-header'><h1>Title</h1></div>"
     f"<div class='entry-content'>{STORY}</div><div>Weather: fine</div>": f"Title\n{STORY}",
     f"<div class='post-title'><h1>Title</h1></div><div>{STORY}</div>": f"Title\n{STORY}",
+    f"<form><div class='menu'>Home</div><div id='content'><p>{STORY}</div></form>": STORY,
+    f"<div class='sidebar-left'><article><p>{STORY}</article><aside>more</aside></div>": STORY,
+    f"<article><p>brief</article><div class='sidebar'><article><p>{STORY}</article></div>": "brief",
+    f"<article></article><div class='comments'><article><p>{STORY}</article></div>": "",
+    f"<form><p>{STORY}</form>": "",
+    f"<div itemprop='articleBody' class='kAdNqP hasSidebar'><p>{STORY}<div id='adSlot'>buy</div>"
+    "<div class='commentList'>first!</div><p itemprop='comment'>second</div><p>Weather": STORY,
+    "<p>x = 1 <span class='comment'># one</span><ins class='adsbygoogle'>buy</ins>": "x = 1 # one",
+    "<html class='ads'><p>shown<p style='Visibility: hidden'>no": "shown",
 }
 
 
