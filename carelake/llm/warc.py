@@ -59,12 +59,9 @@ def write_archives(
     A null page is an empty payload and a null time is the start of 1970. A null URL is written as a
     placeholder and read back as null. Spaces and control characters in a URL are percent-encoded.
     """
+    seconds = F.zeroifnull(F.unix_seconds(fetched_at))
     rows = pages.select(
-        F.struct(
-            page_key().alias("key"), F.zeroifnull(
-                F.unix_seconds(fetched_at)
-            ).alias("seconds"), "url"
-        ).alias("capture"),
+        F.struct(page_key().alias("key"), seconds.alias("seconds"), "url").alias("capture"),
         or_empty("html").cast("binary").alias("payload"),
     ).withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
     originals = (
