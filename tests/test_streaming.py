@@ -11,6 +11,7 @@ from carelake.ml.features import INPUT_TYPES, RATIO
 from carelake.ml.readmission_model import ReadmissionModel
 from carelake.reporting.adverse_events import quarter_counts
 from carelake.schemas import RAW_PAYMENTS
+from carelake.session import materialize
 from carelake.sources.csv_records import records_by_position
 from carelake.sources.files import decoded, page_files, stream_folder
 from carelake.sources.tables import read_table, stream_table
@@ -24,6 +25,8 @@ from tests.helpers import (
     payment,
     payment_csv,
     rows_of,
+    rows_scanned,
+    session_settings,
     stopped_before_publishing,
 )
 
@@ -125,6 +128,28 @@ def test_a_quarter_that_loses_its_last_report_disappears(spark, lake, inbox):
         assert rows_of(reports.count_reports_by_quarter(lake, arriving)) == [(2024, quarter, 1)]
 
 
+def test_one_late_report_reads_little_of_the_history(spark, lake, inbox, monkeypatch):
+    def arrive(ids, day, loaded_at):
+        rows = [{"primaryid": str(n), "rept_dt": day, "_loaded_at": loaded_at} for n in ids]
+        deliver(inbox, "raw_reports", *rows)
+        arriving = stream_table(spark, str(inbox), "raw_reports")
+        return rows_of(reports.count_reports_by_quarter(lake, arriving))
+
+    def materialize_and_count(rows):
+        stored = materialize(rows)
+        scanned.append(rows_scanned(rows))
+        return stored
+
+    # Small pages give a small history as many of them as a large one has.
+    with session_settings(spark, {"parquet.page.row.count.limit": "200"}):
+        arrive(range(20_000), "20241001", LATE)
+    scanned = []
+    monkeypatch.setattr(reports, "materialize", materialize_and_count)
+
+    assert arrive([7000], "20240101", EARLY) == [(2024, 1, 1), (2024, 4, 19_999)]
+    assert 0 < sum(scanned) < 4000
+
+
 def test_patient_risk_ends_as_the_mart(spark, lake, inbox, odd_dir, join_strategy, monkeypatch):
     monkeypatch.setattr(patients, "MAX_TALLY_BATCHES", 2)
 
