@@ -3,6 +3,9 @@
 Each stage's result is written as Parquet below ``spark.checkpoint.dir`` and read back by the next,
 so a lost executor costs part of one stage and never the stages before it.
 
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the
+last pass further columns through, whatever their names and whether or not they are null.
+
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
@@ -22,28 +25,44 @@ from carelake.sources.tables import table_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them null and empty texts."""
+    """Drop the documents that a quality rule rejects, among them null and empty texts.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return drop_junk(for_text_work(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that an earlier document has; drop what this leaves empty."""
+    """Delete the blocks of lines that an earlier document has; drop what this leaves empty.
+
+    Earlier means a smaller id, with null ids last and equal ids in the order of a hash of the text.
+    Repeated rows get the same result. Null and empty texts stay, and ``n_chars`` is counted anew.
+    """
     shortened = drop_repeated_blocks(for_text_work(docs))
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group, and one of its repeated rows."""
+    """Keep the first document of each SimHash group, and one of its repeated rows.
+
+    Documents are ordered as for ``dedup_lines``. Null and wordless texts fall into one group.
+    """
     return drop_near_copies(for_text_work(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the data folder's benchmark."""
+    """Drop the documents that contain an item of the data folder's benchmark.
+
+    Null and empty texts contain nothing and stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(for_text_work(docs), read_benchmark(spark, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of the bytes that they decode to."""
+    """Each document's token ids, with digests of them and of the bytes that they decode to.
+
+    Every row gives one, also if its id is null or repeated. A null or empty text has no tokens.
+    """
     return token_round_trip(for_text_work(docs))
 
 
