@@ -16,7 +16,7 @@ from carelake.sources.csv_records import records_by_position
 from carelake.sources.files import decoded, page_files, stream_folder
 from carelake.sources.tables import read_table, stream_table
 from carelake.streaming import patients, payments, reports
-from carelake.warehouse.marts import RISK_COLUMNS
+from carelake.warehouse.marts import RISK_COLUMNS, combined_tallies
 from carelake.warehouse.models import Models
 from tests.helpers import (
     deliver,
@@ -31,6 +31,8 @@ from tests.helpers import (
 )
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 6, 1, 23, 30)
+# These give a small history as many Parquet pages as a large one has.
+SMALL_PAGES = {"parquet.page.row.count.limit": "200"}
 
 
 @pytest.fixture
@@ -140,8 +142,7 @@ def test_one_late_report_reads_little_of_the_history(spark, lake, inbox, monkeyp
         scanned.append(rows_scanned(rows))
         return stored
 
-    # Small pages give a small history as many of them as a large one has.
-    with session_settings(spark, {"parquet.page.row.count.limit": "200"}):
+    with session_settings(spark, SMALL_PAGES):
         arrive(range(20_000), "20241001", LATE)
     scanned = []
     monkeypatch.setattr(reports, "materialize", materialize_and_count)
@@ -171,6 +172,29 @@ def test_patient_risk_ends_as_the_mart(spark, lake, inbox, odd_dir, join_strateg
     assert run(everyone) == run(everyone) == rows_of(mart, "patient_id", *RISK_COLUMNS)
 
 
+def test_one_late_diagnosis_reads_few_of_the_tallies(spark, lake, inbox, monkeypatch):
+    def arrive(ids, code):
+        deliver(inbox, "raw_conditions", *({"patient": f"p{n}", "code": code} for n in ids))
+        known = read_table(spark, str(inbox), "raw_patients")
+        arriving = stream_table(spark, str(inbox), "raw_conditions")
+        return patients.track_patient_risk(lake, known, arriving)
+
+    def combine_and_count(tallies):
+        tallies.collect()
+        scanned.append(rows_scanned(tallies))
+        return combined_tallies(tallies)
+
+    deliver(inbox, "raw_patients", *({"id": f"p{n}"} for n in range(20_000)))
+    with session_settings(spark, SMALL_PAGES):
+        arrive(range(20_000), "1")
+    scanned = []
+    monkeypatch.setattr(patients.marts, "combined_tallies", combine_and_count)
+
+    changed = arrive([7000], "2").where("total_condition_count != 1")
+    assert rows_of(changed, "patient_id", "total_condition_count") == [("p7000", 2)]
+    assert 0 < sum(scanned) < 4000
+
+
 def test_a_request_is_answered_once_however_late_it_is_retried(spark, lake, inbox):
     def run(probability):
         model = ReadmissionModel(INPUT_TYPES | {RATIO: "double"}, None, constant=probability)
