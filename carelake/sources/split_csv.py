@@ -8,6 +8,8 @@ they are, and only the lines of the other records are shuffled together.
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from carelake.operators.joins import broadcast_if_small
 from carelake.schemas import RawLayout
 from carelake.sources.csv_records import (
-    QUOTED,
     RECORDS_PER_BLOCK,
     blocks_by_name,
     blocks_by_position,
@@ -26,8 +27,13 @@ from carelake.sources.csv_records import (
 )
 from carelake.storage.filesystem import literal_path, plain_path
 
-# A quote opens quoting only at the start of a field.
-ENDS_INSIDE_QUOTES = rf'\A(?:[^"]++|(?<![^,]){QUOTED}|(?<=[^,])")*+"'
+# A quote opens quoting only at the start of a field. Arrow matches these in one pass over a line.
+IN_QUOTES = r'(?:[^"]|"")*'
+FIELD_END = r'(?:[^",][^,]*)?,'
+INTO_QUOTES = rf'(?:(?:"{IN_QUOTES}")?{FIELD_END})*"{IN_QUOTES}'
+# The lines that end inside quotes if they start outside of them, and if they start inside.
+OPENS = rf"\A{INTO_QUOTES}\z"
+STAYS = rf'\A{IN_QUOTES}(?:"{FIELD_END}{INTO_QUOTES})?\z'
 
 
 @dataclass(frozen=True)
@@ -83,19 +89,13 @@ class SplitCsv:
         )
 
     def _lines(self) -> DataFrame:
-        """Each line, and whether it ends inside quotes if it starts outside or inside of them."""
-        line = F.col("line")
+        """Each line, with the split that it is read from."""
         texts = self.spark.read.text(list(map(literal_path, self.names)), lineSep="\n")
         return texts.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("start"),
             F.col("_metadata.file_block_length").alias("length"),
             F.make_valid_utf8("value").alias("line"),
-        ).withColumns(
-            {
-                "opens": line.contains('"') & line.rlike(ENDS_INSIDE_QUOTES),
-                "stays": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(ENDS_INSIDE_QUOTES),
-            }
         )
 
     def _split_starts(self, lines: DataFrame) -> dict[tuple, tuple[str, int, int]]:
@@ -104,19 +104,11 @@ class SplitCsv:
         An odd number of changes means inside quotes. There is one entry for each task of the scan.
         """
 
-        def step(changes: Column, line: Column) -> Column:
-            is_inside = changes % 2 == 1
-            return changes + F.when(is_inside, ~line["stays"]).otherwise(line["opens"]).cast("int")
-
-        telling = F.when(F.expr("opens OR NOT stays"), F.struct("number", "opens", "stays"))
-        in_order = F.sort_array(F.collect_list(telling))
-        effects = (
-            lines.withColumn("number", F.monotonically_increasing_id())
-            .groupBy("file", "start", "length")
-            .agg(*[F.aggregate(in_order, F.lit(changes), step) - changes for changes in (0, 1)])
+        effects = lines.mapInArrow(
+            _split_effects, "file string, start bigint, length bigint, added array<bigint>"
         )
         before, totals = {}, {}
-        for file, start, length, *added in sorted(effects.collect()):
+        for file, start, length, added in sorted(effects.collect()):
             changes = before[file, start, length] = totals.get(file, 0)
             totals[file] = changes + added[changes % 2]
         names = {plain_path(uri): name for uri, name in self.names.items()}
@@ -129,6 +121,35 @@ def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
+def _quoting_changes(lines: pa.Array) -> np.ndarray:
+    """Whether each line changes the quoting: in row 0 from outside quotes, in row 1 from inside.
+
+    A line either settles the quoting, however it starts, or else keeps or flips it. So each line
+    ends as the last settling line did, flipped once for each flipping line since.
+    """
+    texts = lines.cast(pa.large_binary())
+    opens, stays = (
+        pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+        for pattern in (OPENS, STAYS)
+    )
+    flipped = np.logical_xor.accumulate(opens & ~stays)
+    settled_at = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
+    at_start = np.array([[False], [True]])
+    is_inside = np.where(settled_at < 0, at_start, (opens ^ flipped)[settled_at]) ^ flipped
+    return np.diff(is_inside, prepend=at_start)
+
+
+def _split_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per split: how often quoting changes in it, if it starts outside or inside quotes."""
+    for (file, start, length), parts in groupby(_by_split(batches), key=itemgetter(0)):
+        changes = at_start = np.arange(2)
+        for _, lines in parts:
+            changes = changes + _quoting_changes(lines["line"]).sum(axis=1)[changes % 2]
+        yield pa.record_batch(
+            {"file": [file], "start": [start], "length": [length], "added": [changes - at_start]}
+        )
+
+
 def _place_lines(batches: Iterable[pa.RecordBatch], starts: Mapping) -> Iterator[pa.RecordBatch]:
     """Give each line its ``place`` and, if its record has several lines, that ``record`` number."""
     current = None
@@ -137,12 +158,7 @@ def _place_lines(batches: Iterable[pa.RecordBatch], starts: Mapping) -> Iterator
             (name, changes, total), current = starts[split], split
             # A split has at most one line per byte and one more, so places never overlap.
             place, awaits_header = 2 * split[1], split[1] == 0
-        opens, stays = (lines[c].to_numpy(zero_copy_only=False) for c in ("opens", "stays"))
-        changed = np.zeros(len(lines), np.int64)
-        is_inside = changes % 2
-        for at in np.flatnonzero(opens | ~stays):
-            changed[at] = not stays[at] if is_inside else opens[at]
-            is_inside ^= changed[at]
+        changed = _quoting_changes(lines["line"])[changes % 2]
         after = changes + np.cumsum(changed)
         is_piece = (changed | after % 2).astype(bool) & (after + after % 2 <= total)
         has_text = ~pc.is_in(lines["line"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)

@@ -54,6 +54,30 @@ def test_splits_may_start_anywhere_in_a_quoted_value(spark, tmp_path, line_end):
     assert [row.rejection.record_text for row in found if row.rejection] == ["short"]
 
 
+def test_the_splits_of_a_fully_quoted_file_are_placed_without_a_shuffle(spark, tmp_path):
+    draw, text = Random(2), io.StringIO()
+    values = ["".join(draw.choices('aé,""\n', k=draw.randrange(1, 9))) for _ in range(600)]
+    records = list(zip(values[::2], values[1::2], strict=True))
+    csv.writer(text, quoting=csv.QUOTE_ALL).writerows([LAYOUT.columns, *records])
+    land(tmp_path, {"quoted.csv": text.getvalue()})
+    reader = SplitCsv(spark, list_files(spark, str(tmp_path), "*.csv"))
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    small_steps = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+
+    with session_settings(spark, small_steps):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        found = reader.records_by_position(LAYOUT)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_of(found, *LAYOUT.columns) == in_order(records)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    assert [len(job.stageIds) for job in jobs] == [1]
+
+
 def test_broken_quoting_does_not_swallow_the_file(spark, tmp_path):
     # The quotes are broken on purpose.
     land(tmp_path, {"f.csv": 'a,b\n5" pipe,1\n"never closed\nlast,2\n'})
