Read large CSV exports twice instead of three times

Symptom: append_large_exports read every line of each export three times.
Evidence: One scan followed the quoting, one took the one-line records, and a third read all 1,947,496 lines again only to find the few records that span lines.
Fix: Each split now joins its own multi-line records, and the first scan reports the short text at split borders for the records cut there. A third scan is left only for a cut piece that the first cannot report, such as one above 2 KB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1762 -> 1960 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.78 -> 10.26 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 9339 -> 9276 s, shuffle 0.08 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 88.68 -> 61.56 GB, longest task 35 -> 37 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -2,8 +2,8 @@
 
 Spark's CSV reader gives such a file to a single task, since a split cannot tell whether it starts
 inside quotes. Here the files are read as lines, twice. The first pass finds what each split does to
-the quoting, which tells every split how it starts. In the second pass whole-line records stay where
-they are, and only the lines of the other records are shuffled together.
+the quoting, which tells every split how it starts, and keeps the text at its edges. In the second
+pass each split puts its own records together. Only those that a border cuts are shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -14,11 +14,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import broadcast_if_small
 from carelake.schemas import RawLayout
+from carelake.session import literal_rows
 from carelake.sources.csv_records import (
     RECORDS_PER_BLOCK,
     blocks_by_name,
@@ -35,6 +37,16 @@ INTO_QUOTES = rf'(?:(?:"{IN_QUOTES}")?{FIELD_END})*"{IN_QUOTES}'
 OPENS = rf"\A{INTO_QUOTES}\z"
 STAYS = rf'\A{IN_QUOTES}(?:"{FIELD_END}{INTO_QUOTES})?\z'
 
+# The longest text that the first pass reports of a split's edge, so that its row stays small.
+MAX_EDGE_BYTES = 2048
+# The arrays have one entry for a split that starts outside quotes, and one for a start inside.
+SPLIT_SCHEMA = (
+    "file string, start bigint, length bigint, added array<bigint>, head string, "
+    "tails array<string>"
+)
+BLOCK_SCHEMA = "path string, is_header boolean, _block array<string>"
+PIECE_SCHEMA = "path string, is_header boolean, record bigint, place bigint, line string"
+
 
 @dataclass(frozen=True)
 class SplitCsv:
@@ -49,44 +61,22 @@ class SplitCsv:
 
     def records_by_position(self, layout: RawLayout) -> DataFrame:
         """Fill the layout's columns in order. Each file's first record is skipped."""
-        return blocks_by_position(self._blocks().where("NOT is_header").drop("is_header"), layout)
+        blocks = self._scan().blocks()
+        return blocks_by_position(blocks.where("NOT is_header").drop("is_header"), layout)
 
     def records_by_name(self, layout: RawLayout) -> DataFrame:
         """Fill the layout's columns by each file's own header."""
-        blocks = self._blocks()
+        blocks = self._scan().blocks()
         header = header_names(F.col("_block")[0]).alias("header")
         headers = broadcast_if_small(blocks.where("is_header").select("path", header))
         records = blocks.where("NOT is_header").drop("is_header")
         return blocks_by_name(records.join(headers, "path"), layout)
 
-    def _blocks(self) -> DataFrame:
+    def _scan(self) -> "_Scan":
+        """Make the first pass."""
         lines = self._lines()
-        starts = self.spark.sparkContext.broadcast(self._split_starts(lines))
-
-        def whole_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for placed in _place_lines(batches, starts.value):
-                whole = placed.filter(pc.and_(placed["record"].is_null(), placed["has_text"]))
-                for is_header in (True, False):
-                    rows = whole.filter(pc.equal(whole["is_header"], is_header))
-                    offsets = np.append(np.arange(0, len(rows), RECORDS_PER_BLOCK), len(rows))
-                    texts = pa.ListArray.from_arrays(offsets, rows["line"])
-                    yield rows.select([0, 1]).take(offsets[:-1]).append_column("_block", texts)
-
-        def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for placed in _place_lines(batches, starts.value):
-                yield placed.filter(placed["record"].is_valid()).drop_columns("has_text")
-
-        shared = "path string, is_header boolean"
-        in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
-        joined = (
-            lines.mapInArrow(pieces, f"{shared}, record bigint, place bigint, line string")
-            .groupBy("path", "record")
-            .agg(F.max("is_header"), F.array(F.array_join(in_order, "\n")))
-        )
-        blocks = lines.mapInArrow(whole_lines, f"{shared}, _block array<string>")
-        return blocks.union(joined.drop("record")).withColumns(
-            {"_block": F.transform("_block", _without_return), "_block_no": F.lit(None).cast("int")}
-        )
+        splits = sorted(lines.mapInArrow(_split_effects, SPLIT_SCHEMA).collect())
+        return _Scan(lines, splits, self.spark.sparkContext.broadcast(self._split_starts(splits)))
 
     def _lines(self) -> DataFrame:
         """Each line, with the split that it is read from."""
@@ -98,23 +88,72 @@ class SplitCsv:
             F.make_valid_utf8("value").alias("line"),
         )
 
-    def _split_starts(self, lines: DataFrame) -> dict[tuple, tuple[str, int, int]]:
-        """Per split: its file's name, and how often quoting changes before it and in all the file.
+    def _split_starts(self, splits: list[Row]) -> dict[tuple, tuple[str, int, int, int]]:
+        """Per split: its file's name, and the quoting changes by its start, its end and the file's.
 
         An odd number of changes means inside quotes. There is one entry for each task of the scan.
         """
+        spans, totals = {}, {}
+        for file, start, length, added, *_ in splits:
+            before = totals.get(file, 0)
+            totals[file] = before + added[before % 2]
+            spans[file, start, length] = before, totals[file]
+        names = {plain_path(uri): name for uri, name in self.names.items()}
+        return {at: (names[plain_path(at[0])], *span, totals[at[0]]) for at, span in spans.items()}
+
 
-        effects = lines.mapInArrow(
-            _split_effects, "file string, start bigint, length bigint, added array<bigint>"
+@dataclass(frozen=True)
+class _Scan:
+    """The ``lines`` of some files, and what the first pass found out about their ``splits``."""
+
+    lines: DataFrame
+    splits: list[Row]
+    starts: Broadcast
+
+    def blocks(self) -> DataFrame:
+        """The texts of all records, with the headers in blocks of their own."""
+        starts = self.starts
+
+        def whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in _join_lines(_place_lines(batches, starts.value)):
+                for is_header in (True, False):
+                    rows = whole.filter(pc.equal(whole["is_header"], is_header))
+                    offsets = np.append(np.arange(0, len(rows), RECORDS_PER_BLOCK), len(rows))
+                    texts = pa.ListArray.from_arrays(offsets, rows["text"])
+                    yield rows.select([0, 1]).take(offsets[:-1]).append_column("_block", texts)
+
+        blocks, pieces = self.lines.mapInArrow(whole_records, BLOCK_SCHEMA), self._cut_pieces()
+        if pieces is not None:
+            in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+            joined = pieces.groupBy("path", "record").agg(
+                F.max("is_header"), F.array(F.array_join(in_order, "\n"))
+            )
+            blocks = blocks.union(joined.drop("record"))
+        return blocks.withColumns(
+            {"_block": F.transform("_block", _without_return), "_block_no": F.lit(None).cast("int")}
         )
-        before, totals = {}, {}
-        for file, start, length, added in sorted(effects.collect()):
-            changes = before[file, start, length] = totals.get(file, 0)
-            totals[file] = changes + added[changes % 2]
-        names = {plain_path(uri): name for uri, name in self.names.items()}
-        return {
-            at: (names[plain_path(at[0])], changes, totals[at[0]]) for at, changes in before.items()
-        }
+
+    def _cut_pieces(self) -> DataFrame | None:
+        """The pieces of the records that lie in several splits; None if there are none."""
+        pieces = []
+        for split in self.splits:
+            name, before, after, total = self.starts.value[split[:3]]
+            for changes, text in ((before, split.head), (after, split.tails[before % 2])):
+                if changes % 2 and changes < total:
+                    if text is None:
+                        return self._read_pieces()
+                    pieces.append((name, False, (changes + 1) // 2, split.start, text))
+        return literal_rows(self.lines.sparkSession, pieces, PIECE_SCHEMA) if pieces else None
+
+    def _read_pieces(self) -> DataFrame:
+        """Take the pieces from the files, for want of one that the first pass could not keep."""
+        starts = self.starts
+
+        def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for placed in _place_lines(batches, starts.value):
+                yield placed.filter(placed["record"].is_valid()).drop_columns("goes_on")
+
+        return self.lines.mapInArrow(pieces, PIECE_SCHEMA)
 
 
 def _without_return(text: Column) -> Column:
@@ -139,43 +178,87 @@ def _quoting_changes(lines: pa.Array) -> np.ndarray:
     return np.diff(is_inside, prepend=at_start)
 
 
+def _has_text(lines: pa.Array) -> np.ndarray:
+    return ~pc.is_in(lines, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+
+
+def _edge_text(lines: pa.Array) -> str | None:
+    """Some lines as one text; None if it is too long to keep."""
+    size = pc.sum(pc.binary_length(lines)).as_py() + len(lines)
+    return "\n".join(lines.to_pylist()) if size <= MAX_EDGE_BYTES else None
+
+
 def _split_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per split: how often quoting changes in it, if it starts outside or inside quotes."""
+    """One row per split: how often quoting changes in it, if it starts outside or inside quotes.
+
+    Its ``head`` would end a record of the split before, and its ``tails`` would begin one that goes
+    on in the next. They are null if they are long or reach beyond its first or last batch.
+    """
     for (file, start, length), parts in groupby(_by_split(batches), key=itemgetter(0)):
         changes = at_start = np.arange(2)
-        for _, lines in parts:
-            changes = changes + _quoting_changes(lines["line"]).sum(axis=1)[changes % 2]
+        head, tails = None, [None, None]
+        for number, (_, part) in enumerate(parts):
+            lines = part["line"]
+            changed = _quoting_changes(lines)[changes % 2]
+            changes = changes + changed.sum(axis=1)
+            if start > 0 and number == 0 and changed[1].any():
+                head = _edge_text(lines[: changed[1].argmax() + 1])
+        for side in np.flatnonzero((changes % 2 == 1) & changed.any(axis=1)):
+            may_be_header = start == 0 and changes[side] == 1
+            if not may_be_header:
+                tails[side] = _edge_text(lines[np.flatnonzero(changed[side])[-1] :])
         yield pa.record_batch(
-            {"file": [file], "start": [start], "length": [length], "added": [changes - at_start]}
+            {
+                "file": [file],
+                "start": [start],
+                "length": [length],
+                "added": [changes - at_start],
+                "head": pa.array([head], pa.string()),
+                "tails": pa.array([tails], pa.list_(pa.string())),
+            }
         )
 
 
 def _place_lines(batches: Iterable[pa.RecordBatch], starts: Mapping) -> Iterator[pa.RecordBatch]:
-    """Give each line its ``place`` and, if its record has several lines, that ``record`` number."""
+    """Give each line its ``place`` and, if its record lies in several splits, that ``record``."""
     current = None
     for split, lines in _by_split(batches):
         if split != current:
-            (name, changes, total), current = starts[split], split
+            (name, changes, at_end, total), current = starts[split], split
+            cut_records = [(edge + 1) // 2 for edge in (changes, at_end) if edge % 2]
             # A split has at most one line per byte and one more, so places never overlap.
             place, awaits_header = 2 * split[1], split[1] == 0
         changed = _quoting_changes(lines["line"])[changes % 2]
         after = changes + np.cumsum(changed)
         is_piece = (changed | after % 2).astype(bool) & (after + after % 2 <= total)
-        has_text = ~pc.is_in(lines["line"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+        record, has_text = (after + 1) // 2, _has_text(lines["line"])
         yield pa.record_batch(
             {
                 "path": pa.repeat(name, len(lines)),
                 "is_header": has_text & (np.cumsum(has_text) == 1) & awaits_header,
-                "record": pa.array((after + 1) // 2, mask=~is_piece),
+                "record": pa.array(record, mask=~(is_piece & np.isin(record, cut_records))),
                 "place": place + np.arange(len(lines)),
                 "line": lines["line"],
-                "has_text": has_text,
+                "goes_on": is_piece & (after % 2 == 1),
             }
         )
         changes, place = after[-1], place + len(lines)
         awaits_header = awaits_header and not has_text.any()
 
 
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From placed lines to the ``text`` of each record that lies within one split."""
+    unfinished = []
+    for placed in batches:
+        lines = pa.concat_batches([*unfinished, placed.filter(placed["record"].is_null())])
+        ends = np.flatnonzero(~lines["goes_on"].to_numpy(zero_copy_only=False)) + 1
+        offsets = np.append(0, ends)
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, lines["line"]), "\n")
+        records = lines.select(["path", "is_header"]).take(offsets[:-1])
+        yield records.append_column("text", texts).filter(_has_text(texts))
+        unfinished = [lines[offsets[-1] :]]
+
+
 def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
         ends = [pc.run_end_encode(batch[name]).run_ends.to_numpy() for name in ("file", "start")]

@@ -12,7 +12,7 @@ from carelake.ingest import full_loads
 from carelake.ingest.folders import append_exports
 from carelake.schemas import RAW_PAYMENTS, RAW_REPORTS, RawLayout
 from carelake.sources.csv_records import records_by_position
-from carelake.sources.split_csv import SplitCsv
+from carelake.sources.split_csv import MAX_EDGE_BYTES, SplitCsv
 from carelake.storage.filesystem import list_files
 from carelake.warehouse.build import Warehouse
 from carelake.warehouse.refresh import FACTS, refresh_from_landing
@@ -23,6 +23,7 @@ from tests.helpers import (
     payment,
     payment_csv,
     rows_of,
+    rows_read,
     session_settings,
     stopped_before_publishing,
 )
@@ -78,6 +79,53 @@ def test_the_splits_of_a_fully_quoted_file_are_placed_without_a_shuffle(spark, t
     assert [len(job.stageIds) for job in jobs] == [1]
 
 
+@pytest.mark.parametrize("split_bytes", ["300", "1m"])
+def test_lines_are_read_twice_even_where_splits_cut_records(spark, tmp_path, split_bytes):
+    text = io.StringIO()
+    records = [(f'{number % 7}\n\n"é",', "x\n" * (number % 3) or None) for number in range(200)]
+    csv.writer(text).writerows([LAYOUT.columns, *records])
+    land(tmp_path, {"repeats.csv": text.getvalue(), "empty.csv": ""})
+    reader = SplitCsv(spark, list_files(spark, str(tmp_path), "*.csv"))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found, read = rows_read(spark, lambda: reader.records_by_position(LAYOUT).collect())
+
+    assert in_order((row.a, row.b) for row in found) == in_order(records)
+    assert read == 2 * text.getvalue().count("\n")
+
+
+def test_a_cut_record_that_is_too_long_to_keep_is_read_again(spark, tmp_path):
+    long = "x\n" * (2 * MAX_EDGE_BYTES)
+    text = f'a,b\n"{long}",1\n2,3\n'
+    land(tmp_path, {"long.csv": text})
+    reader = SplitCsv(spark, list_files(spark, str(tmp_path), "*.csv"))
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(text) // 2 + 1)}):
+        found, read = rows_read(spark, lambda: reader.records_by_position(LAYOUT).collect())
+
+    assert in_order((row.a, row.b) for row in found) == [("2", "3"), (long, "1")]
+    assert read == 3 * text.count("\n")
+
+
+@pytest.mark.parametrize("split_bytes", ["40", "1m"])
+def test_records_and_headers_may_be_longer_than_a_batch(spark, tmp_path, split_bytes):
+    long = "x\n\n" * 20
+    # The last quote is left open on purpose.
+    land(tmp_path, {"1.csv": f'\n"{long}",b\n"{long}",1\n\n"open\n,\n', "2.csv": "a,b\n2,3"})
+    reader = SplitCsv(spark, list_files(spark, str(tmp_path), "*.csv"))
+    small_steps = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+
+    with session_settings(spark, small_steps):
+        found = reader.records_by_position(LAYOUT).collect()
+
+    good = in_order((row.a, row.b) for row in found if not row.rejection)
+    assert good == [(None, None), ("2", "3"), (long, "1")]
+    assert [row.rejection.record_text for row in found if row.rejection] == ['"open']
+
+
 def test_broken_quoting_does_not_swallow_the_file(spark, tmp_path):
     # The quotes are broken on purpose.
     land(tmp_path, {"f.csv": 'a,b\n5" pipe,1\n"never closed\nlast,2\n'})
