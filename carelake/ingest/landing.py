@@ -1,6 +1,7 @@
 """The landing zone, where deliveries are kept as they came, before and after they are loaded."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from carelake.ingest.raw_tables import new_files
 from carelake.operators.reshape import union_tagged
 from carelake.schemas import RawLayout
-from carelake.session import shuffle_partitions
+from carelake.session import observing, shuffle_partitions
 from carelake.storage.lake import Lake
 
 NAMES_IN_ERROR = 10
@@ -80,14 +81,20 @@ class DailyExtracts:
         self.layout = layout
         self._options = {"format": file_format, **FORMAT_OPTIONS[file_format]}
 
-    def land(self, rows: DataFrame) -> None:
-        """Write the source columns of ``rows`` under their ``run_date``, replacing those dates."""
-        # Ranges give a small date one file, and cut a huge one along the input's own partitions.
-        by_date = rows.selectExpr(*self.layout.columns, "run_date").repartitionByRange(
-            shuffle_partitions(self.spark), "run_date", F.spark_partition_id()
+    def land(self, rows: DataFrame) -> date | None:
+        """Write the source columns of ``rows`` under their ``run_date``, replacing those dates.
+
+        Returns the latest of these dates; None if there is none.
+        """
+        # Adaptive execution cuts a huge date along the input's own partitions. Unlike ranges, that
+        # takes no pass over the rows to sample them.
+        by_date = rows.selectExpr(*self.layout.columns, "run_date").hint(
+            "rebalance", shuffle_partitions(self.spark), "run_date"
         )
-        writer = by_date.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic")
+        landed, seen = observing(by_date, latest=F.max("run_date"))
+        writer = landed.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite", **self._options)
+        return seen.get["latest"]
 
     def read(self) -> DataFrame:
         """The landed records with their ``run_date``."""

@@ -139,8 +139,7 @@ def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = read_table(spark, data_dir, layout.name)
         rows = raw.withColumn("run_date", F.col("_loaded_at").cast("date"))
         extracts = landing.DailyExtracts(lake, source, layout, file_format)
-        extracts.land(rows)
-        latest = rows.select(F.max("run_date")).first()[0]
+        latest = extracts.land(rows)
         extracts.land(rows.where(F.col("run_date") == F.lit(latest)))
         return source, extracts.volumes()
 

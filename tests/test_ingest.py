@@ -25,6 +25,7 @@ from tests.helpers import (
     payment_csv,
     physical_plan,
     rows_of,
+    rows_read,
     session_settings,
     stopped_before_publishing,
 )
@@ -185,6 +186,31 @@ def test_landing_a_date_again_replaces_only_that_date(spark, lake, file_format):
     assert rows_of(plain) == [("new", "new")]
 
 
+@pytest.mark.parametrize("days", [[1, 2, 2, None], [None], []])
+def test_landing_reads_its_rows_once_and_names_the_latest_date(spark, lake, tmp_path, days):
+    rows = [("x", None, day and date(2024, 5, day)) for day in days]
+    source = str(tmp_path / "source")
+    literal_rows(spark, rows, "a string, b string, run_date date").write.parquet(source)
+    extracts = landing.DailyExtracts(lake, "letters", RawLayout("t", ("a", "b")), "csv")
+
+    latest, read = rows_read(spark, lambda: extracts.land(spark.read.parquet(source)))
+
+    assert read == len(rows)
+    assert latest == max((day for *_, day in rows if day), default=None)
+    assert rows_of(extracts.read()) == in_order(rows)
+
+
+def test_a_huge_date_is_landed_by_many_tasks(spark, lake):
+    rows = spark.range(8000, numPartitions=8).selectExpr(
+        "string(id) a", "md5(string(id)) b", "DATE '2024-05-01' + int(id = 0) run_date"
+    )
+    extracts = landing.DailyExtracts(lake, "letters", RawLayout("t", ("a", "b")), "csv")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        extracts.land(rows)
+    assert sum("2024-05-01" in file for file in extracts.read().inputFiles()) >= 4
+    assert extracts.read().count() == 8000
+
+
 def test_loading_reaction_batches_again_adds_only_new_versions(spark, lake):
     def batch(number):
         values = {"reaction": "rash", "serious_flag": "Y"}
