@@ -41,7 +41,7 @@ STAYS = rf'\A{IN_QUOTES}(?:"{FIELD_END}{INTO_QUOTES})?\z'
 MAX_EDGE_BYTES = 2048
 # The arrays have one entry for a split that starts outside quotes, and one for a start inside.
 SPLIT_SCHEMA = (
-    "file string, start bigint, length bigint, added array<bigint>, head string, "
+    "file string, start bigint, length bigint, added array<bigint>, header string, head string, "
     "tails array<string>"
 )
 BLOCK_SCHEMA = "path string, is_header boolean, _block array<string>"
@@ -66,16 +66,17 @@ class SplitCsv:
 
     def records_by_name(self, layout: RawLayout) -> DataFrame:
         """Fill the layout's columns by each file's own header."""
-        blocks = self._scan().blocks()
-        header = header_names(F.col("_block")[0]).alias("header")
-        headers = broadcast_if_small(blocks.where("is_header").select("path", header))
-        records = blocks.where("NOT is_header").drop("is_header")
+        scan = self._scan(with_headers=True)
+        header = header_names(F.col("text")).alias("header")
+        headers = broadcast_if_small(scan.headers().select("path", header))
+        records = scan.blocks().where("NOT is_header").drop("is_header")
         return blocks_by_name(records.join(headers, "path"), layout)
 
-    def _scan(self) -> "_Scan":
+    def _scan(self, with_headers: bool = False) -> "_Scan":
         """Make the first pass."""
         lines = self._lines()
-        splits = sorted(lines.mapInArrow(_split_effects, SPLIT_SCHEMA).collect())
+        effects = lines.mapInArrow(_split_effects, SPLIT_SCHEMA)
+        splits = sorted((effects if with_headers else effects.drop("header")).collect())
         return _Scan(lines, splits, self.spark.sparkContext.broadcast(self._split_starts(splits)))
 
     def _lines(self) -> DataFrame:
@@ -133,6 +134,15 @@ class _Scan:
             {"_block": F.transform("_block", _without_return), "_block_no": F.lit(None).cast("int")}
         )
 
+    def headers(self) -> DataFrame:
+        """Each header's ``path`` and ``text``, from the files only if the first pass lacks one."""
+        firsts = [split for split in self.splits if split.start == 0 and split.header != ""]
+        if any(split.header is None for split in firsts):
+            return self.blocks().where("is_header").selectExpr("path", "_block[0] AS text")
+        texts = [(self.starts.value[split[:3]][0], split.header) for split in firsts]
+        kept = literal_rows(self.lines.sparkSession, texts, "path string, text string")
+        return kept.withColumn("text", _without_return(F.col("text")))
+
     def _cut_pieces(self) -> DataFrame | None:
         """The pieces of the records that lie in several splits; None if there are none."""
         pieces = []
@@ -188,19 +198,31 @@ def _edge_text(lines: pa.Array) -> str | None:
     return "\n".join(lines.to_pylist()) if size <= MAX_EDGE_BYTES else None
 
 
+def _first_record(lines: pa.Array, changed: np.ndarray) -> str | None:
+    """The first record's text: empty if all lines are blank, None if it is long or unfinished."""
+    has_text = _has_text(lines)
+    if not has_text.any():
+        return ""
+    ends = np.flatnonzero(has_text & (np.cumsum(changed) % 2 == 0))
+    return _edge_text(lines[has_text.argmax() : ends[0] + 1]) if len(ends) else None
+
+
 def _split_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per split: how often quoting changes in it, if it starts outside or inside quotes.
 
     Its ``head`` would end a record of the split before, and its ``tails`` would begin one that goes
     on in the next. They are null if they are long or reach beyond its first or last batch.
+    A file's first split also reports its ``header``.
     """
     for (file, start, length), parts in groupby(_by_split(batches), key=itemgetter(0)):
         changes = at_start = np.arange(2)
-        head, tails = None, [None, None]
+        header, head, tails = "", None, [None, None]
         for number, (_, part) in enumerate(parts):
             lines = part["line"]
             changed = _quoting_changes(lines)[changes % 2]
             changes = changes + changed.sum(axis=1)
+            if start == 0 and header == "":
+                header = _first_record(lines, changed[0])
             if start > 0 and number == 0 and changed[1].any():
                 head = _edge_text(lines[: changed[1].argmax() + 1])
         for side in np.flatnonzero((changes % 2 == 1) & changed.any(axis=1)):
@@ -213,6 +235,7 @@ def _split_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 "start": [start],
                 "length": [length],
                 "added": [changes - at_start],
+                "header": pa.array([header], pa.string()),
                 "head": pa.array([head], pa.string()),
                 "tails": pa.array([tails], pa.list_(pa.string())),
             }

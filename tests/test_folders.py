@@ -126,6 +126,31 @@ def test_records_and_headers_may_be_longer_than_a_batch(spark, tmp_path, split_b
     assert [row.rejection.record_text for row in found if row.rejection] == ['"open']
 
 
+def test_headers_are_found_without_reading_the_files_again(spark, tmp_path):
+    contents = {
+        "plain.csv": 'a,b\n1,"x\ny"\n1,"x\ny"\n,\n',
+        "late.csv": "\r\n" * 9 + '"B\n",a\r\n2,3\r\n',
+        "only header.csv": "a,b\n",
+        "blank.csv": "\n\n",
+        "empty.csv": "",
+    }
+    land(tmp_path, contents)
+    reader = SplitCsv(spark, list_files(spark, str(tmp_path), "*.csv"))
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found, read = rows_read(spark, lambda: rows_of(reader.records_by_name(LAYOUT), "a", "b"))
+
+    assert found == [(None, None), ("1", "x\ny"), ("1", "x\ny"), ("3", "2")]
+    assert read == 2 * "".join(contents.values()).count("\n")
+
+
+def test_a_header_whose_quote_never_closes_is_one_line(spark, tmp_path):
+    # The quote is left open on purpose.
+    land(tmp_path, {"1.csv": 'b,"a\n1,2\n', "2.csv": "a,b\n3,4\n"})
+    records = SplitCsv(spark, list_files(spark, str(tmp_path), "*")).records_by_name(LAYOUT)
+    assert rows_of(records, "a", "b") == [("2", "1"), ("3", "4")]
+
+
 def test_broken_quoting_does_not_swallow_the_file(spark, tmp_path):
     # The quotes are broken on purpose.
     land(tmp_path, {"f.csv": 'a,b\n5" pipe,1\n"never closed\nlast,2\n'})
